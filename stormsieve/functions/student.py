@@ -1,0 +1,65 @@
+"""Tail probabilities of Student's t distribution, which Spark SQL has no function for."""
+
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MAX_TERMS = 1000
+# From here on the distribution equals the normal one to within about 1e-9.
+NORMAL_FROM = 1e8
+
+
+def two_sided_p(t_value: Column, degrees: Column) -> Column:
+    """The chance of a t statistic at least this far from 0; null if either input is."""
+    return F.arrow_udf(_two_sided_p, "double")(t_value, degrees.cast("double"))
+
+
+def _two_sided_p(t_value: pa.Array, degrees: pa.Array) -> pa.Array:
+    t, nu = (column.to_numpy(zero_copy_only=False) for column in (t_value, degrees))
+    known = np.isfinite(t) & (nu > 0)
+    exact, normal = known & (nu < NORMAL_FROM), known & (nu >= NORMAL_FROM)
+    p = np.zeros(len(t))
+    p[exact] = _tails(t[exact] ** 2, nu[exact])
+    p[normal] = [math.erfc(abs(value) / math.sqrt(2)) for value in t[normal]]
+    return pa.array(p, mask=~known)
+
+
+def _tails(t_squared: np.ndarray, nu: np.ndarray) -> np.ndarray:
+    """The incomplete beta ratio I_x(nu/2, 1/2) at x = nu / (nu + t^2)."""
+    a, x, rest = nu / 2, nu / (nu + t_squared), t_squared / (nu + t_squared)
+    density = np.exp(_log_gamma_step(a) - a * np.log1p(t_squared / nu)) * np.sqrt(rest / math.pi)
+    # The continued fraction converges quickly on one side; the other follows by symmetry.
+    far = x < (a + 1) / (a + 2.5)
+    first, second = np.where(far, a, 0.5), np.where(far, 0.5, a)
+    area = density * _beta_fraction(first, second, np.where(far, x, rest)) / first
+    return np.where(far, area, 1 - area)
+
+
+def _log_gamma_step(a: np.ndarray) -> np.ndarray:
+    """ln Gamma(a + 1/2) - ln Gamma(a), by its series where the two terms would cancel."""
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    series = np.log(a) / 2 - 1 / (8 * a) + 1 / (192 * a**3)
+    return np.where(a > 200, series, log_gamma(a + 0.5) - log_gamma(a))
+
+
+def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The continued fraction of the incomplete beta ratio (DLMF 8.17.22), by Lentz's method."""
+    value, upper, lower = np.ones_like(x), np.ones_like(x), np.zeros_like(x)
+    for term in range(1, MAX_TERMS):
+        m = term // 2
+        top = -(a + m) * (a + b + m) if term % 2 else m * (b - m)
+        coefficient = top * x / ((a + term - 1) * (a + term))
+        upper, lower = 1 + coefficient / upper, 1 / (1 + coefficient * lower)
+        value *= upper * lower
+        if term % 2 and np.all(np.abs(upper * lower - 1) < 1e-13):
+            break
+    return 1 / value
+
+
+# Sent along with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
