@@ -1,17 +1,22 @@
 """Helpers for building small source folders and for comparing results."""
 
+import csv
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from stormsieve.operators.boosting import Boosting
+from stormsieve.plans.sql import equivalent_sql
 from stormsieve.sources.tables import SCHEMAS
 
+FEW_TREES = Boosting(n_trees=3)
 CALL = pa.struct({"feature_name": pa.string(), "call_count": pa.float64()})
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -37,6 +42,22 @@ def write_source(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
     return str(folder)
 
 
+def write_logs(folder: Path, lines: Iterable[tuple[int, str, str]]) -> str:
+    """Write rows of `log_lines` as text files."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for _, name, text in sorted(lines):
+        with open(folder / name, "a", encoding="utf-8") as file:
+            file.write(f"{text}\n")
+    return str(folder)
+
+
+def write_dictionary(path: Path, entries: Iterable[Sequence]) -> str:
+    """Write numbers and names as a CSV file."""
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([("feature_number", "feature_name"), *entries])
+    return str(path)
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a source folder as views."""
     with duckdb.connect() as connection:
@@ -45,12 +66,16 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def expected_frame(source: str, statement: str) -> pd.DataFrame:
+    """The result of one of the library's named SQL statements."""
+    return run_sql(source, equivalent_sql(statement)).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and up to rounding error."""
     actual, expected = _in_order(actual), _in_order(expected)
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (
-        f"{actual.schema} differs from {expected.schema}"
-    )
+    assert actual.schema.names == expected.schema.names, f"{actual.schema}\n{expected.schema}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
     for name, left, right in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_floating(left.type):
