@@ -13,10 +13,11 @@ from stormsieve.operators.boosting import Boosting
 from stormsieve.operators.splits import PLAIN_SEED
 from stormsieve.plans.malware.classifier import DECISION_THRESHOLD
 from stormsieve.plans.malware.run import STAGES, RunConfig, run_stages
-from stormsieve.plans.malware.score import read_verdicts, score_lines, score_payloads
-from stormsieve.plans.malware.train import read_report, train_classifier
+from stormsieve.plans.malware.score import score_lines, score_payloads
+from stormsieve.plans.malware.train import train_classifier
 from stormsieve.plans.reports import all_reports
 from stormsieve.plans.retail.quality import register_views
+from stormsieve.plans.retail.steps import table_sizes
 from stormsieve.plans.retail.study import retail_demand_study
 from stormsieve.plans.retail.tables import RetailTables
 from stormsieve.plans.telemetry.prepare import describe_splits, prepare_splits
@@ -24,11 +25,14 @@ from stormsieve.plans.telemetry.store import merge_delivery, merge_report
 from stormsieve.session import build_session
 from stormsieve.sources.csv import read_dictionary
 from stormsieve.sources.logs import read_logs, stream_logs
+from stormsieve.sources.outputs import read_published
+from stormsieve.sources.sqlite import import_sqlite
 from stormsieve.sources.tables import read_table, stream_table
 from stormsieve.streaming import retail, telemetry
 
 ARGUMENTS = {
     "source": {"help": "folder with the source tables as <table>.parquet"},
+    "database": {"help": "SQLite file with the tables train, key and weather"},
     "output": {"help": "folder to write to"},
     "logs": {"help": "folder of *.txt logs"},
     "dictionary": {"help": "CSV file with feature_number and feature_name"},
@@ -54,6 +58,7 @@ ARGUMENTS = {
 COMMANDS = {
     "reports": ("", "list the reports"),
     "report": ("report source --save", "run one report"),
+    "import-sqlite": ("database source", "copy the retail tables out of a SQLite file"),
     "sql": ("source statement", "query the retail tables"),
     "study": ("source output --items --seed", "run the retail demand study"),
     "prepare": ("logs dictionary output --strict", "turn logs into CSV splits"),
@@ -119,6 +124,9 @@ def _run_job(spark: SparkSession, given: Namespace) -> DataFrame:
                 return result
             result.write.parquet(given.save)
             return spark.read.parquet(given.save)
+        case "import-sqlite":
+            import_sqlite(spark, given.database, given.source)
+            return table_sizes(spark, given.source)
         case "sql":
             register_views(spark, given.source)
             return spark.sql(given.statement)
@@ -130,10 +138,10 @@ def _run_job(spark: SparkSession, given: Namespace) -> DataFrame:
         case "train":
             settings = Boosting(given.trees)
             train_classifier(spark, given.splits, given.model, settings, given.threshold)
-            return read_report(spark, given.model)
+            return read_published(spark, given.model, "test_report")
         case "score":
             score_payloads(spark, given.model, given.payloads, given.output, given.threshold)
-            return read_verdicts(spark, given.output)
+            return read_published(spark, given.output, "verdicts")
         case "score-logs":
             lines = read_logs(spark, given.logs)
             return score_lines(lines, given.model, given.output, given.threshold)

@@ -26,8 +26,8 @@ def is_weekend(date: Column) -> Column:
 
 def season(date: Column) -> Column:
     """The name of the date's season."""
-    month = F.month(date)
-    return F.coalesce(*(F.when(month.isin(*months), name) for name, months in SEASONS.items()))
+    by_month = {month: name for name, months in SEASONS.items() for month in months}
+    return F.get(F.lit([by_month[month] for month in sorted(by_month)]), F.month(date) - 1)
 
 
 def log_units(units: Column) -> Column:

@@ -37,21 +37,23 @@ def entries(keys: Column, values: Column) -> Column:
     return F.arrays_zip(keys.alias("key"), values.alias("value"))
 
 
-def sorted_entries(keys: Column, values: Column) -> Column:
-    """Entries sorted by key. Those with one key keep their order."""
-    places = F.slice(F.sequence(F.lit(0), F.size(keys)), 2, F.size(keys))
-    return F.sort_array(
-        F.arrays_zip(keys.alias("key"), places.alias("place"), values.alias("value"))
-    )
+def last_entries(keys: Column, values: Column) -> Column:
+    """The last entry of each key, sorted by key. Without repeated keys, that is only a sort."""
 
+    def last_of_each_run(ordered: Column) -> Column:
+        next_keys = F.slice(ordered["key"], 2, F.size(ordered))
+        return F.array_compact(F.zip_with(ordered, next_keys, unless_followed))
 
-def last_per_key(ordered: Column) -> Column:
-    """Of `sorted_entries`, the last one of each key."""
-    next_keys = F.slice(ordered["key"], 2, F.size(ordered))
-    kept = F.zip_with(
-        ordered, next_keys, lambda entry, after: F.when(~entry["key"].eqNullSafe(after), entry)
-    )
-    return F.filter(kept, lambda entry: entry.isNotNull())
+    def unless_followed(entry: Column, next_key: Column) -> Column:
+        pair = F.struct(entry["key"].alias("key"), entry["value"].alias("value"))
+        return F.when(~entry["key"].eqNullSafe(next_key), pair)
+
+    places = F.sequence(F.lit(1), F.size(keys)).alias("place")
+    ordered = F.sort_array(F.arrays_zip(keys.alias("key"), places, values.alias("value")))
+    # Going through an array of one element makes Spark sort once, not once per use.
+    deduplicated = F.transform(F.array(ordered), last_of_each_run)[0]
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, deduplicated).otherwise(F.sort_array(entries(keys, values)))
 
 
 def fingerprint(keys: Column, values: Column) -> Column:
@@ -81,20 +83,6 @@ def lookup_in(table: Mapping[str, object], value_type: str) -> Callable[[Column]
     return look_up
 
 
-def to_dense(slots: Column, values: Column, width: int, absent: float | None) -> Column:
-    """Spread values over an array of `width`, given their ascending slots."""
-    filler = F.lit(absent).cast("double")
-    gaps = F.zip_with(
-        F.array_append(slots, width),
-        F.array_prepend(slots, -1),
-        lambda slot, before: slot - before - 1,
-    )
-    runs = F.zip_with(
-        gaps, values, lambda gap, value: F.concat(F.array_repeat(filler, gap), F.array(value))
-    )
-    return F.slice(F.flatten(runs), 1, width)
-
-
 def to_vector(slots: Column, values: Column, width: int) -> Column:
     """A sparse ML vector, given values and their ascending slots.
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from stormsieve.functions.numeric import is_finite
 
 WHITESPACE = " \t\r\n"
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-PADDED_NUMBER = rf"\A[ \t\r\n]*+{NUMBER}[ \t\r\n]*+\z"
+PADDED_NUMBER = r"^[ \t\r\n]*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?[ \t\r\n]*\z"
 
 
 def trim(text: Column) -> Column:

@@ -12,7 +12,7 @@ BROADCAST_BYTES_SETTING = "spark.stormsieve.broadcastBytes"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 FIELD_BYTES = 8
-SPREAD_BELOW_BYTES_PER_CORE = 8 * 2**20
+SPREAD_BELOW_BYTES_PER_CORE = 3 * 2**20
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -49,7 +49,7 @@ def spread(table: DataFrame) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     if table.isStreaming or stored_bytes(table) >= cores * SPREAD_BELOW_BYTES_PER_CORE:
         return table
-    return table.repartition(cores)
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

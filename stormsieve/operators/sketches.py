@@ -1,7 +1,8 @@
 """Weighted summaries with guaranteed error bounds. Spark's own sketches take no weights.
 
 Each task condenses its rows to a summary of fixed size, so the shuffle carries summaries only,
-however many distinct values there are.
+however many distinct values there are. A summary depends on the order of the task's rows, so it
+is checkpointed before any shuffle: a task that is run again cannot contradict its first attempt.
 """
 
 import sys
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormsieve.operators.sizing import rows_per_task
+from stormsieve.sources.scratch import checkpointed
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -46,7 +48,7 @@ def frequent_keys(rows: DataFrame, key: str, weight: str, counters: int) -> Data
         )
 
     pairs = rows.select(F.col(key).cast("long"), F.col(weight).cast("long")).dropna()
-    summaries = pairs.mapInArrow(summarise, f"{key} long, estimate long")
+    summaries = checkpointed(pairs.mapInArrow(summarise, f"{key} long, estimate long"))
     return summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))
 
 
@@ -76,10 +78,10 @@ def thinned_counts(rows: DataFrame, columns: Sequence[str], weight: str, steps:
                     }
                 )
 
-    summaries = rows.select(*columns, F.col(weight).cast("long")).mapInArrow(
-        summarise, "column_name string, value double, weight long"
-    )
-    return summaries.groupBy("column_name", "value").agg(F.sum("weight").alias("weight"))
+    weighted = rows.select(*columns, F.col(weight).cast("long"))
+    summaries = weighted.mapInArrow(summarise, "column_name string, value double, weight long")
+    merged = checkpointed(summaries).groupBy("column_name", "value")
+    return merged.agg(F.sum("weight").alias("weight"))
 
 
 def _chunks(batches: Batches, chunk_rows: int) -> Iterator[pa.Table]:

@@ -79,7 +79,7 @@ def split_exact(rows: DataFrame, seed: int = PLAIN_SEED, ends: Shares = PLAIN_EN
     def quotas(counts: Mapping[int, int]) -> dict[int, Sizes]:
         return {stratum: plain_sizes(n, ends) for stratum, n in counts.items()}
 
-    name = _drawn_split(numbered, numbered.columns, F.lit(0), quotas, PLAIN_SPLITS, seed)
+    name = _drawn_split(numbered, ["_row", "_copy"], F.lit(0), quotas, PLAIN_SPLITS, seed)
     return numbered.select(*rows.columns, name.alias("split_name"))
 
 
@@ -133,14 +133,15 @@ def _largest_remainder(pool: Mapping[int, int], share: Fraction) -> dict[int, in
 
 
 def _number_copies(rows: DataFrame) -> DataFrame:
-    """Add `_copy`, which tells equal rows apart whatever their order.
+    """Add `_row`, a hash of the row, and `_copy`, which tells equal rows apart in any order.
 
     Equal rows are counted and then repeated. A row with very many copies is repeated in blocks
     that different tasks take.
     """
     block = rows_per_task(rows.sparkSession)
     copies, first = F.col("_copies"), F.col("_first")
-    counted = checkpointed(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    counted = checkpointed(counted.withColumn("_row", _content_hash(rows.columns)))
     blocks = counted.withColumn("_first", F.lit(1).cast("long"))
     most = counted.agg(F.max(copies)).first()[0] or 0
     if most > block:
@@ -149,7 +150,12 @@ def _number_copies(rows: DataFrame) -> DataFrame:
         many = many.repartition(math.ceil(most / block), *many.columns)
         blocks = blocks.where(copies <= block).unionByName(checkpointed(many))
     numbers = F.sequence(first, F.least(copies, first + block - 1))
-    return blocks.select(*rows.columns, F.explode(numbers).alias("_copy"))
+    return blocks.select(*rows.columns, "_row", F.explode(numbers).alias("_copy"))
+
+
+def _content_hash(columns: Sequence[str]) -> Column:
+    """Spark's hash skips nulls, so without the flags (null, 5) and (5, null) would hash alike."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
 def _drawn_split(
@@ -160,10 +166,8 @@ def _drawn_split(
     names: Sequence[str],
     seed: int,
 ) -> Column:
-    # The hash skips nulls, so without the flags (null, 5) and (5, null) would draw alike.
-    content = [part for column in identity for part in (F.isnull(column), F.col(column))]
     for attempt in range(MAX_DRAWS):
-        hashed = F.xxhash64(F.lit(seed), F.lit(attempt), *content)
+        hashed = F.xxhash64(F.lit(seed), F.lit(attempt), _content_hash(identity))
         draw = F.shiftrightunsigned(hashed, 64 - DRAW_BITS)
         limits = _find_limits(rows.select(stratum.alias("stratum"), draw.alias("draw")), quotas)
         if limits is not None:

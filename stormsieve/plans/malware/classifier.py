@@ -12,7 +12,7 @@ from stormsieve.functions.numeric import flag
 from stormsieve.operators.boosting import saved_nodes, with_probability
 from stormsieve.operators.ordered import top_rows
 from stormsieve.plans.telemetry.vocabulary import Vocabulary
-from stormsieve.sources.outputs import COMPLETE, publishing, status
+from stormsieve.sources.outputs import published, publishing
 
 DECISION_THRESHOLD = 0.38
 # The verdicts for predictions 0 and 1.
@@ -45,20 +45,26 @@ class Classifier:
     vocabulary: Vocabulary
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read a saved classifier, failing clearly if there is no whole one."""
-        if status(spark, folder) != COMPLETE:
+    def load(cls, spark: SparkSession, model: str) -> Self:
+        """Read the classifier last published in the folder `model`, failing clearly without one."""
+        folder = published(spark, model)
+        if folder is None:
             raise MissingInputError(
-                f"The model in {folder} is missing or half written. Run the 'train' stage first."
+                f"There is no finished model in {model}. Run the 'train' stage first."
             )
         trees = GBTClassificationModel.load(f"{folder}/{TREES_FOLDER}")
         return cls(trees, Vocabulary.load(spark, folder))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees and the ordered features, in place of an earlier classifier's."""
-        with publishing(spark, folder):
-            self.trees.write().overwrite().save(f"{folder}/{TREES_FOLDER}")
-            self.vocabulary.save(spark, folder)
+    def save(self, spark: SparkSession, model: str | None) -> str:
+        """Publish the classifier in place of an earlier one, and return its version's folder."""
+        with publishing(spark, model) as folder:
+            self.write(spark, folder)
+        return folder
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees and the ordered features into a version that is being published."""
+        self.trees.save(f"{folder}/{TREES_FOLDER}")
+        self.vocabulary.save(spark, folder)
 
     def score(self, records: DataFrame, by_name: bool = False) -> DataFrame:
         """Replace each record by its footprint and its `probability` of being malware."""
@@ -67,9 +73,9 @@ class Classifier:
 
 
 def most_split_features(spark: SparkSession, folder: str, k: int = TOP_FEATURES) -> DataFrame:
-    """The `k` inputs that a saved classifier tests most often, and its number of splits in all.
+    """The `k` inputs that the classifier in a version's folder tests most often.
 
-    MLlib's `featureImportances` are gains. These are counts.
+    MLlib's `featureImportances` are gains. These are counts, beside the count of all splits.
     """
     nodes = saved_nodes(spark, f"{folder}/{TREES_FOLDER}")
     per_slot = nodes.groupBy("slot").agg(F.count("*").alias("n_splits"))
@@ -81,7 +87,7 @@ def most_split_features(spark: SparkSession, folder: str, k: int = TOP_FEATURES)
 
 
 def tree_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tree of a saved classifier: its rows, its leaves, its smallest leaf and inputs used."""
+    """Per tree of the classifier in a version's folder: rows, leaves, smallest leaf and inputs."""
     is_leaf = F.col("slot").isNull()
     return (
         saved_nodes(spark, f"{folder}/{TREES_FOLDER}")

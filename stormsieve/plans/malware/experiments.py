@@ -17,9 +17,10 @@ from stormsieve.plans.malware.classifier import (
     most_split_features,
     tree_shapes,
 )
-from stormsieve.plans.malware.score import read_verdicts, score_lines, score_payloads
+from stormsieve.plans.malware.score import score_lines, score_payloads
 from stormsieve.plans.telemetry.samples import read_samples, with_split
 from stormsieve.plans.telemetry.vocabulary import Vocabulary
+from stormsieve.sources.outputs import read_published
 from stormsieve.sources.scratch import scratch_folder
 from stormsieve.sources.tables import literal_table, read_table, table_path
 
@@ -34,25 +35,25 @@ class Experiment:
 
     def __init__(self, spark: SparkSession, source: str, settings: Boosting, named: bool) -> None:
         dictionary = read_table(spark, source, "feature_dictionary") if named else None
-        self.spark = spark
         self.samples = with_split(read_samples(spark, source))
         vocabulary = Vocabulary.discover(self.samples, dictionary)
         self.vectors = vocabulary.with_vectors(self.samples)
         self.trees = fit_boosted(self.vectors.where(in_split(TRAIN)), settings)
         self.classifier = Classifier(self.trees, vocabulary)
 
-    def save(self, folder: str | None = None) -> str:
-        """Save the classifier, by default to a scratch folder, and return where it is."""
-        folder = folder or scratch_folder(self.spark, "model")
-        self.classifier.save(self.spark, folder)
-        return folder
+
+def train_and_save(
+    spark: SparkSession, source: str, model: str | None, settings: Boosting = Boosting()
+) -> str:
+    """Publish the classifier of a source in the folder `model`, and return its version's folder."""
+    return Experiment(spark, source, settings, named=True).classifier.save(spark, model)
 
 
 def boosted_classifier(
     spark: SparkSession, source: str, model: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Save the classifier, and list the shape of each of its trees."""
-    return tree_shapes(spark, Experiment(spark, source, settings, named=True).save(model))
+    return tree_shapes(spark, train_and_save(spark, source, model, settings))
 
 
 def boosted_training_curve(
@@ -109,7 +110,9 @@ def model_save_load(
 ) -> DataFrame:
     """Save the classifier, reload it from its files alone, and compare every sample's score."""
     fitted = Experiment(spark, source, settings, named=True)
-    reloaded = Classifier.load(spark, fitted.save(model))
+    model = model or scratch_folder(spark, "model")
+    fitted.classifier.save(spark, model)
+    reloaded = Classifier.load(spark, model)
     before, after = (
         classifier.score(fitted.samples).select("sample_id", F.col("probability").alias(name))
         for classifier, name in (
@@ -131,23 +134,23 @@ def split_importance(
     spark: SparkSession, source: str, model: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Save the classifier, and rank the features on which it splits most often."""
-    return most_split_features(spark, Experiment(spark, source, settings, named=True).save(model))
+    return most_split_features(spark, train_and_save(spark, source, model, settings))
 
 
 def malware_score_payloads(
     spark: SparkSession, source: str, output: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Save the classifier, and give every payload a verdict from the reloaded copy."""
-    output = output or scratch_folder(spark, "payload-verdicts")
-    model = Experiment(spark, source, settings, named=True).save(f"{output}/model")
+    model, output = scratch_folder(spark, "model"), output or scratch_folder(spark, "verdicts")
+    train_and_save(spark, source, model, settings)
     score_payloads(spark, model, table_path(source, "scoring_payloads"), output)
-    return read_verdicts(spark, output)
+    return read_published(spark, output, "verdicts")
 
 
 def score_log_lines(
     spark: SparkSession, source: str, output: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Save the classifier, and give every well-formed line a verdict from the reloaded copy."""
-    output = output or scratch_folder(spark, "line-verdicts")
-    model = Experiment(spark, source, settings, named=True).save(f"{output}/model")
+    model, output = scratch_folder(spark, "model"), output or scratch_folder(spark, "verdicts")
+    train_and_save(spark, source, model, settings)
     return score_lines(read_table(spark, source, "log_lines"), model, output)

@@ -19,8 +19,7 @@ from stormsieve.functions.weather import (
 )
 from stormsieve.operators.sizing import spread
 from stormsieve.plans.retail.tables import STATION_DAY, STORE_DAY, TABLE_NAMES, RetailTables
-from stormsieve.sources.outputs import write_tables
-from stormsieve.sources.scratch import scratch_folder
+from stormsieve.sources.outputs import publishing, write_tables
 from stormsieve.sources.tables import read_table
 
 PREVIEW_ROWS = 5
@@ -63,7 +62,8 @@ def retail_source_catalog(spark: SparkSession, source: str, output: str | None =
         "sales_preview": lambda: tables["daily_units"].limit(PREVIEW_ROWS),
         "weather_preview": lambda: tables["station_weather"].limit(PREVIEW_ROWS),
     }
-    write_tables(spark, output or scratch_folder(spark, "catalog"), previews)
+    with publishing(spark, output) as folder:
+        write_tables(spark, folder, previews)
     audits = (
         column_audit(table).select(F.lit(name).alias("table_name"), "*")
         for name, table in tables.items()

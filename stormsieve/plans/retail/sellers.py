@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stormsieve.operators.ordered import top_rows
 from stormsieve.operators.sketches import frequent_keys
 from stormsieve.plans.retail.tables import SALE, RetailTables
-from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import read_table
 
 TOP_K = 3
@@ -81,7 +80,7 @@ def approx_best_sellers(
     """
     sold = read_table(spark, source, "daily_units").where(F.col("units") > 0)
     error = share * SKETCH_SLACK
-    estimates = checkpointed(frequent_keys(sold, "item_nbr", "units", int(1 / error) + 1))
+    estimates = frequent_keys(sold, "item_nbr", "units", counters=int(1 / error) + 1)
     all_units = estimates.agg(F.sum("estimate")).first()[0] or 0
     notable = F.col("item_nbr").isNotNull() & (F.col("estimate") >= (share - error) * all_units)
     return estimates.where(notable).select(

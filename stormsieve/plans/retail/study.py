@@ -30,7 +30,7 @@ from stormsieve.plans.retail.tables import (
     with_features,
 )
 from stormsieve.sources.outputs import publishing, side_by_side, write_table, write_tables
-from stormsieve.sources.scratch import checkpointed, scratch_folder
+from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import literal_table
 
 MODEL_COLUMNS = [*JOINED_SALE, TARGET, "is_raining", "is_weekend", "season", "split_name"]
@@ -111,10 +111,9 @@ def retail_model_table(
     Writes `rows` (a folder per split), `train_medians` and `missing_counts`, and returns the rows.
     """
     unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
-    output = output or scratch_folder(spark, "model-table")
-    with publishing(spark, output):
-        rows, notes = _write_rows(unfilled, output)
-        write_tables(spark, output, notes)
+    with publishing(spark, output) as folder:
+        rows, notes = _write_rows(unfilled, folder)
+        write_tables(spark, folder, notes)
     return rows
 
 
@@ -131,10 +130,9 @@ def retail_training_reports(
     the size of each group in all splits.
     """
     unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
-    output = output or scratch_folder(spark, "training-reports")
-    with publishing(spark, output):
-        rows, notes = _write_rows(unfilled, output)
-        write_tables(spark, output, _charts(rows) | notes)
+    with publishing(spark, output) as folder:
+        rows, notes = _write_rows(unfilled, folder)
+        write_tables(spark, folder, _charts(rows) | notes)
 
     groups = F.create_map(F.lit("season"), "season", F.lit("rain"), day_type(F.col("is_raining")))
     return (
@@ -161,18 +159,17 @@ def retail_demand_study(
     Writes the model table, a column profile, the models, the chart data and that comparison.
     """
     unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
-    output = output or scratch_folder(spark, "demand-study")
-    with publishing(spark, output):
-        rows, notes = _write_rows(unfilled, output)
+    with publishing(spark, output) as folder:
+        rows, notes = _write_rows(unfilled, folder)
         overview = {"column_profile": lambda: profile(column_counts(unfilled, PROFILED))}
         builders = overview | FittedStudy(rows).tables() | _charts(rows) | notes
-        return write_tables(spark, output, builders)["comparison"]
+        return write_tables(spark, folder, builders)["comparison"]
 
 
-def _write_rows(unfilled: DataFrame, output: str) -> tuple[DataFrame, Builders]:
+def _write_rows(unfilled: DataFrame, folder: str) -> tuple[DataFrame, Builders]:
     """Fill and write the rows. Returns them as stored, and the data sets that explain the fill."""
     learned = training_medians(unfilled)
-    rows = write_table(fill_missing(unfilled, learned), output, "rows", "split_name")
+    rows = write_table(fill_missing(unfilled, learned), folder, "rows", "split_name")
     return rows, {
         "missing_counts": lambda: missing_counts(unfilled),
         "train_medians": lambda: median_table(unfilled.sparkSession, learned).coalesce(1),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stormsieve.functions.sales import is_weekend, log_units, season
 from stormsieve.functions.weather import MEASURES, is_raining, reading
 from stormsieve.operators.sizing import broadcast_bytes, stored_bytes
+from stormsieve.sources.outputs import side_by_side
 from stormsieve.sources.tables import read_table
 
 TABLE_NAMES = ("daily_units", "store_stations", "station_weather")
@@ -39,7 +40,7 @@ class RetailTables:
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Self:
         """Open the tables of a source folder, failing clearly on a missing table or column."""
-        return cls(*(read_table(spark, source, name) for name in TABLE_NAMES))
+        return cls(*side_by_side(spark, lambda name: read_table(spark, source, name), TABLE_NAMES))
 
     def sales_where(self, condition: Column) -> Self:
         """The same tables with only the sales that meet a condition."""

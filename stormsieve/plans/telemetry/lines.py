@@ -9,27 +9,29 @@ have, so the lines are parsed by column expressions:
 - A line is malformed if its risk or any of its values is neither a number nor `nan`.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormsieve.errors import MalformedLineError
 from stormsieve.functions.numeric import flag
-from stormsieve.functions.sparse import entries, footprint, last_per_key, sorted_entries
+from stormsieve.functions.sparse import entries, footprint, last_entries
 from stormsieve.functions.text import to_number, trim
 from stormsieve.operators.ordered import running_totals
 from stormsieve.operators.sizing import spread
-from stormsieve.sources.outputs import write_table
-from stormsieve.sources.scratch import scratch_folder
+from stormsieve.sources.outputs import publishing, write_table
 from stormsieve.sources.tables import read_table
 
 # A line is labelled malware from this risk score on.
 RISK_THRESHOLD = 0.30
 NAN = r"(?i)\A[ \t\r\n]*nan[ \t\r\n]*\z"
-# Most lines match this at a glance, which spares them the check token by token.
-PLAIN_DECIMAL = r"[0-9]{1,15}+(?:\.[0-9]++)?+"
-PLAIN_LINE = rf"\A{PLAIN_DECIMAL}(?: [0-9]++:{PLAIN_DECIMAL})*+\z"
-TOKEN_INDEX = r" ([^ :]*+):"
-TOKEN_VALUE = r":([^ :]*+)[^ ]*+"
+# Well-formed lines whose numbers are too short to overflow. Nearly all lines match this at a
+# glance, which spares them the check token by token.
+SHORT_NUMBER = r"[+-]?(?:\d{1,15}(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d\d?)?"
+PLAIN_LINE = rf"^[ \t]*+{SHORT_NUMBER}(?: [^ :]*(?::{SHORT_NUMBER}(?::[^ ]*)?)?)*+\t*\z"
+TOKEN_INDEX = r" ([^ :]*):"
+TOKEN_VALUE = r":([^ :]*)[^ ]*"
 IDS_PER_WORD = 64
 
 
@@ -74,15 +76,20 @@ def parse_lines(lines: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFram
     kept = [*lines.drop("raw_line").columns, "label"]
     indices = F.regexp_extract_all("raw_line", F.lit(TOKEN_INDEX))
     values = F.regexp_extract_all("raw_line", F.lit(TOKEN_VALUE)).try_cast("array<double>")
-    present = F.filter(last_per_key(F.col("tokens")), lambda entry: ~F.isnan(entry["value"]))
+    tokens = F.col("tokens")
     # Adding 0 turns -0 into 0, so that equal values also print and hash alike.
-    counts = F.transform("present", lambda entry: entry["value"] + 0.0)
+    tidied = F.transform(
+        F.filter(tokens, lambda token: ~F.isnan(token["value"])),
+        lambda token: token.withField("value", token["value"] + 0.0),
+    )
+    untidy = F.array_contains("values", 0.0) | F.array_contains("values", math.nan)
     return (
         spread(lines)
         .where(is_well_formed())
-        .withColumns({"label": risk_label(threshold), "tokens": sorted_entries(indices, values)})
-        .select(*kept, present.alias("present"))
-        .select(*kept, F.col("present.key").alias("apis"), counts.alias("counts"))
+        .withColumns({"label": risk_label(threshold), "indices": indices, "values": values})
+        .withColumn("tokens", last_entries(F.col("indices"), F.col("values")))
+        .withColumn("tokens", F.when(untidy, tidied).otherwise(tokens))
+        .select(*kept, tokens["key"].alias("apis"), tokens["value"].alias("counts"))
     )
 
 
@@ -122,11 +129,11 @@ class LineAudit:
     """
 
     def __init__(self, lines: DataFrame) -> None:
-        self._bit = F.expr(f"shiftleft(1L, int(pmod(line_id, {IDS_PER_WORD})))")
+        own_bit = F.expr(f"shiftleft(1L, int(pmod(line_id, {IDS_PER_WORD})))")
         word = (F.col("line_id") - F.pmod("line_id", IDS_PER_WORD)).alias("word")
         words = lines.groupBy("file_name", word).agg(
             F.count("*").alias("n"),
-            F.bit_or(self._bit).alias("bits"),
+            F.bit_or(own_bit).alias("bits"),
             F.collect_list(F.when(is_malformed(), F.struct("line_id", "raw_line"))).alias("bad"),
         )
         self._words = running_totals(words, ["file_name"], ["word"], ["n"])
@@ -172,4 +179,5 @@ def quarantine_malformed_lines(
     audit = LineAudit(read_table(spark, source, "log_lines"))
     if strict:
         audit.require_well_formed()
-    return write_table(audit.malformed(), output or scratch_folder(spark, "audit"), "quarantine")
+    with publishing(spark, output) as folder:
+        return write_table(audit.malformed(), folder, "quarantine")

@@ -10,14 +10,14 @@ from stormsieve.plans.telemetry.samples import read_samples
 from stormsieve.plans.telemetry.vocabulary import Vocabulary
 from stormsieve.sources.csv import read_csv, write_csv
 from stormsieve.sources.outputs import publishing, write_table
-from stormsieve.sources.scratch import checkpointed, scratch_folder
+from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import read_table
 
 
 def pivot_sparse_wide(spark: SparkSession, source: str) -> DataFrame:
     """Every well-formed line with one column per index seen anywhere, null where it is absent."""
     records = checkpointed(read_parsed(spark, source).drop("file_name"))
-    return Vocabulary.discover(records).widen(records, ["line_id", "label"])
+    return Vocabulary.discover(records).widen(records, ["line_id", "label"], fill_zeros=False)
 
 
 def feature_vectors(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -28,10 +28,9 @@ def feature_vectors(spark: SparkSession, source: str, output: str | None = None)
     samples = checkpointed(read_samples(spark, source).drop("fingerprint"))
     vocabulary = Vocabulary.discover(samples)
     vectors = vocabulary.with_vectors(samples).select("sample_id", "label", "features")
-    output = output or scratch_folder(spark, "vectors")
-    with publishing(spark, output):
-        vocabulary.save(spark, output)
-        stored = write_table(vectors, output, "vectors")
+    with publishing(spark, output) as folder:
+        vocabulary.save(spark, folder)
+        stored = write_table(vectors, folder, "vectors")
     return vocabulary.each_input(stored, "sample_id", "label").select(
         "sample_id", "slot", "slot_value", "label", F.lit(vocabulary.n_inputs).alias("n_slots")
     )
@@ -44,13 +43,13 @@ def flat_csv_roundtrip(spark: SparkSession, source: str, output: str | None = No
     """
     samples = checkpointed(read_samples(spark, source).select("label", "apis", "counts"))
     vocabulary = Vocabulary.discover(samples, read_table(spark, source, "feature_dictionary"))
-    flat = vocabulary.widen(samples, ["label"], absent=0.0)
-    output = output or scratch_folder(spark, "export")
-    write_csv(flat, output, "flat")
+    flat = vocabulary.widen(samples, ["label"])
+    with publishing(spark, output) as folder:
+        write_csv(flat, folder, "flat")
+        loaded = read_csv(spark, f"{folder}/flat", inferSchema=True)
+        if loaded.columns != flat.columns:
+            raise SchemaError(f"The header of {folder}/flat does not read back as it was written.")
 
-    loaded = read_csv(spark, f"{output}/flat", inferSchema=True)
-    if loaded.columns != flat.columns:
-        raise SchemaError(f"The header of {output}/flat does not read back as it was written.")
     cells = [f"cell{slot}" for slot in range(len(vocabulary.indices))]
     value = F.col("value")
     values = F.expr(f"array({', '.join(cells)})").cast("array<double>")

@@ -32,14 +32,14 @@ def line_api_counts(spark: SparkSession, source: str) -> DataFrame:
 def zero_filled_samples(spark: SparkSession, source: str) -> DataFrame:
     """Every sample with one column per index, where an API that it never called counts 0."""
     samples = checkpointed(read_samples(spark, source).drop("fingerprint"))
-    return Vocabulary.discover(samples).widen(samples, ["sample_id", "label"], absent=0.0)
+    return Vocabulary.discover(samples).widen(samples, ["sample_id", "label"])
 
 
 def model_inputs(spark: SparkSession, source: str) -> DataFrame:
     """Every sample's label, followed by the classifier's named inputs in the order it takes them."""
     samples = checkpointed(read_samples(spark, source).drop("fingerprint"))
     vocabulary = Vocabulary.discover(samples, read_table(spark, source, "feature_dictionary"))
-    return vocabulary.widen(samples, ["sample_id", "label"], FOOTPRINT, absent=0.0)
+    return vocabulary.widen(samples, ["sample_id", "label"], FOOTPRINT)
 
 
 def export_splits(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -36,8 +36,8 @@ def samples_per_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def insert_new_samples(per_file: DataFrame, store: str, batch: int) -> None:
-    """Store the samples that no earlier batch has, each under the first file that holds it."""
+def insert_new_samples(per_file: DataFrame, store: str, batch: int) -> DataFrame:
+    """Store and return the samples that no earlier batch has, each under its first file."""
     stored = SAMPLES.read(per_file.sparkSession, store, before=batch)
     new = not_yet_stored(per_file, stored, SAMPLE_KEY, SAMPLE_KEY_BYTES).groupBy(SAMPLE_KEY)
     firsts = new.agg(
@@ -45,7 +45,7 @@ def insert_new_samples(per_file: DataFrame, store: str, batch: int) -> None:
         F.first("counts").alias("counts"),
         F.min("file_name").alias("file_name"),
     )
-    SAMPLES.write(firsts, store, batch)
+    return SAMPLES.write(firsts, store, batch)
 
 
 def merge_delivery(spark: SparkSession, logs: str, store: str) -> int:
@@ -60,17 +60,16 @@ def merge_delivery(spark: SparkSession, logs: str, store: str) -> int:
         return 0
     batch = len(FILES.batches(spark, store))
     per_file = samples_per_file(read_logs(spark, logs, new_names))
-    insert_new_samples(per_file, store, batch)
-
-    inserted = SAMPLES.read_batches(spark, store, [batch]).select("file_name", "batch")
+    new_samples = insert_new_samples(per_file, store, batch)
+    inserted = new_samples.select("file_name", F.lit(True).alias("inserted"))
     ledger = (
         unmerged.unionByName(per_file.select("file_name", "n_lines"), allowMissingColumns=True)
         .unionByName(inserted, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_parsed"),
-            F.count("batch").alias("n_inserted"),
-            (F.count("n_lines") - F.count("batch")).alias("n_known"),
+            F.count("inserted").alias("n_inserted"),
+            (F.count("n_lines") - F.count("inserted")).alias("n_known"),
         )
     )
     FILES.write(ledger, store, batch)
@@ -84,7 +83,7 @@ def stored_samples(spark: SparkSession, store: str) -> DataFrame:
 
 def merge_report(spark: SparkSession, store: str) -> DataFrame:
     """What each merged file added, and the `store_size` once it was in."""
-    ledger = FILES.read_batches(spark, store, FILES.batches(spark, store))
+    ledger = FILES.history(spark, store)
     store_size = (F.col("n_inserted_before") + F.col("n_inserted")).alias("store_size")
     totalled = running_totals(ledger, [], ["batch", "file_name"], ["n_inserted"])
     return totalled.select(*ledger.drop("batch").columns, store_size)

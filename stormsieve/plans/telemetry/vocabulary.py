@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormsieve.functions.sparse import entries, footprint, lookup_in, to_dense, to_vector
+from stormsieve.functions.sparse import entries, footprint, lookup_in, to_vector
 from stormsieve.operators.sizing import collect_at_most
 from stormsieve.plans.telemetry.dictionary import with_names
 from stormsieve.plans.telemetry.lines import each_feature
@@ -134,16 +135,22 @@ class Vocabulary:
         records: DataFrame,
         before: Sequence[str],
         after: Sequence[str] = (),
-        absent: float | None = None,
+        fill_zeros: bool = True,
     ) -> DataFrame:
-        """One column per feature between the columns `before` and `after` (which may name the
-        footprint). A feature that a record lacks has the value `absent`.
+        """One column per feature, between the columns `before` and `after`.
+
+        Those may name the footprint. A feature that a record lacks is 0 or else null.
         """
         width = len(self.indices)
-        cells = to_dense(F.col("slots"), F.col("counts"), width, absent).alias("_cells")
+        if fill_zeros:
+            content, cell = F.col("counts"), "_cells[{}]"
+        else:
+            # A vector cannot hold nulls, so it holds each value's place in `counts`, from 1.
+            content = F.transform("counts", lambda _, place: place + 1.0)
+            cell = "get(counts, int(_cells[{}]) - 1)"
         return (
             self.align(records)
-            .select(*before, cells, *after)
-            .selectExpr(*before, *(f"_cells[{slot}]" for slot in range(width)), *after)
+            .withColumn("_cells", vector_to_array(to_vector(F.col("slots"), content, width)))
+            .selectExpr(*before, *map(cell.format, range(width)), *after)
             .toDF(*before, *self.headers([*before, *after]), *after)
         )

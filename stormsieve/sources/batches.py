@@ -1,20 +1,21 @@
 """Parquet tables that grow by numbered batches, for jobs that must survive being stopped.
 
-Batch n lives in `<folder>/<table>/batch=<n>` and counts only once Spark has marked it with
-`_SUCCESS`. A half-written batch is invisible, and writing a batch again replaces it, so a replay
-after a stop neither loses nor doubles a row. One job at a time may write a table.
+Batch n is published under `<folder>/<table>/batch=<n>`. A half-written batch is invisible, and a
+batch that is written again replaces itself, so a replay after a stop neither loses nor doubles a
+row. One job at a time may write a table.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stormsieve.sources.files import escape_glob, matching
+from stormsieve.sources.files import escape_glob, folder_number, matching
+from stormsieve.sources.outputs import PUBLISHED_MARK, publishing
 from stormsieve.sources.tables import literal_table
 
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 SNAPSHOT_EVERY = 16
 
 
@@ -25,28 +26,35 @@ class AppendTable:
     name: str
     schema: str
 
-    def batches(self, spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        marks = matching(spark, f"{folder}/{self.name}", "batch=*/_SUCCESS")
-        numbers = (int(mark.split("/")[-2].removeprefix("batch=")) for mark in marks)
-        return sorted(number for number in numbers if before is None or number < before)
+    def write(self, rows: DataFrame, folder: str, batch: int) -> DataFrame:
+        """Store a batch in place of any earlier attempt at it, and return its rows as stored."""
+        spark = rows.sparkSession
+        with publishing(spark, f"{folder}/{self.name}/batch={batch}") as path:
+            rows.to(StructType.fromDDL(self.schema)).write.parquet(path)
+        return spark.read.schema(self.schema).parquet(escape_glob(path))
 
     def read(self, spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
-        return self.read_batches(spark, folder, self.batches(spark, folder, before)).drop("batch")
+        return self.history(spark, folder, before).drop("batch")
 
-    def read_batches(self, spark: SparkSession, folder: str, batches: list[int]) -> DataFrame:
-        """The rows that the given batches wrote, each with its `batch`."""
+    def history(self, spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+        """Every row that a finished batch wrote, with the number of that `batch`."""
+        return self._scan(spark, folder, self.batches(spark, folder, before))
+
+    def batches(
+        self, spark: SparkSession, folder: str, before: int | None = None
+    ) -> dict[int, int]:
+        """The finished batches, each with its version in force."""
+        marks = matching(spark, f"{folder}/{self.name}", f"batch=*/version=*/{PUBLISHED_MARK}")
+        found = sorted((folder_number(m, "batch"), folder_number(m, "version")) for m in marks)
+        return {batch: version for batch, version in found if before is None or batch < before}
+
+    def _scan(self, spark: SparkSession, folder: str, batches: Mapping[int, int]) -> DataFrame:
         schema, root = f"{self.schema}, batch long", f"{folder}/{self.name}"
         if not batches:
             return literal_table(spark, [], schema)
-        paths = [f"{escape_glob(root)}/batch={batch}" for batch in batches]
-        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
-
-    def write(self, rows: DataFrame, folder: str, batch: int) -> None:
-        """Store a batch, in place of any earlier attempt at it."""
-        writer = rows.to(StructType.fromDDL(self.schema)).write.options(**MARK_SUCCESS)
-        writer.parquet(f"{folder}/{self.name}/batch={batch}", mode="overwrite")
+        paths = (f"{escape_glob(root)}/batch={n}/version={version}" for n, version in batches.items())
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("version")
 
 
 @dataclass(frozen=True)
@@ -59,22 +67,22 @@ class UpsertTable(AppendTable):
 
     key: tuple[str, ...]
 
-    def read(self, spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        batches = self.batches(spark, folder, before)
-        snapshot = max((batch for batch in batches if batch % SNAPSHOT_EVERY == 0), default=0)
-        versions = self.read_batches(spark, folder, [b for b in batches if b >= snapshot])
-        return self._latest(versions)
-
-    def write(self, rows: DataFrame, folder: str, batch: int) -> None:
-        """Store a batch of changed rows, in place of any earlier attempt at it."""
+    def write(self, rows: DataFrame, folder: str, batch: int) -> DataFrame:
+        """Store a batch of changed rows, and return all rows that the batch stored."""
         if batch > 0 and batch % SNAPSHOT_EVERY == 0:
             stored = self.read(rows.sparkSession, folder, before=batch)
             changed = rows.select(stored.columns).withColumn("batch", F.lit(batch))
             rows = self._latest(changed.unionByName(stored.withColumn("batch", F.lit(batch - 1))))
-        super().write(rows, folder, batch)
+        return super().write(rows, folder, batch)
+
+    def read(self, spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch."""
+        batches = self.batches(spark, folder, before)
+        snapshot = max((batch for batch in batches if batch % SNAPSHOT_EVERY == 0), default=0)
+        recent = {batch: version for batch, version in batches.items() if batch >= snapshot}
+        return self._latest(self._scan(spark, folder, recent))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        columns = versions.drop("batch").columns
+    def _latest(self, history: DataFrame) -> DataFrame:
+        columns = history.drop("batch").columns
         newest = (F.max_by(name, "batch").alias(name) for name in columns if name not in self.key)
-        return versions.groupBy(*self.key).agg(*newest).select(columns)
+        return history.groupBy(*self.key).agg(*newest).select(columns)

@@ -29,6 +29,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or []]
 
 
+def folder_number(path: str, key: str) -> int:
+    """The number in the last folder of a path that is named `<key>=<number>`."""
+    return int(re.findall(rf"/{key}=(\d+)", path)[-1])
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it is missing."""
     file_system, target = resolve(spark, path)
@@ -42,10 +47,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, making its folder if needed."""
+    """Write a small new UTF-8 file. It gets its name only once it is whole."""
     file_system, target = resolve(spark, path)
-    stream = file_system.create(target)
+    unfinished = target.suffix(".unfinished")
+    stream = file_system.create(unfinished, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not file_system.rename(unfinished, target):
+        raise OSError(f"Could not finish writing {path}.")

@@ -1,4 +1,9 @@
-"""Output folders that hold several data sets and say whether they are whole."""
+"""Output folders in which each run publishes a new, whole version of its data sets.
+
+A run writes to `<output>/version=<n>` and marks that folder when everything is in it. Readers take
+the highest marked version. So a rerun replaces all data sets at one stroke, a run that stops
+halfway leaves the earlier output in force, and no job ever deletes a file.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,12 +13,11 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from stormsieve.sources.files import read_text, write_text
-from stormsieve.sources.scratch import shared_folder
+from stormsieve.errors import MissingInputError
+from stormsieve.sources.files import folder_number, matching, write_text
+from stormsieve.sources.scratch import scratch_folder
 
-STATUS_FILE = "_STATUS"
-WRITING = "writing"
-COMPLETE = "complete"
+PUBLISHED_MARK = "_PUBLISHED"
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -21,36 +25,45 @@ Result = TypeVar("Result")
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Mark `folder` as being written, and as complete only if the block ends without error.
+def publishing(spark: SparkSession, output: str | None) -> Iterator[str]:
+    """Give the folder of a new version, and publish it if the block ends without an error.
 
-    Spark commits each data set on its own. Without the mark, a rerun that stopped halfway would
-    leave old and new data sets side by side, each of them looking finished.
+    Without an `output`, the version goes to a scratch folder.
     """
-    write_text(spark, f"{folder}/{STATUS_FILE}", WRITING)
-    yield
-    write_text(spark, f"{folder}/{STATUS_FILE}", COMPLETE)
+    output = output or scratch_folder(spark, "output")
+    begun = (folder_number(path, "version") for path in matching(spark, output, "version=*"))
+    folder = f"{output}/version={max(begun, default=0) + 1}"
+    yield folder
+    write_text(spark, f"{folder}/{PUBLISHED_MARK}", "")
+
+
+def published(spark: SparkSession, output: str) -> str | None:
+    """The folder of the version that is in force, or None if no run has finished."""
+    marks = matching(spark, output, f"version=*/{PUBLISHED_MARK}")
+    latest = max((folder_number(mark, "version") for mark in marks), default=None)
+    return None if latest is None else f"{output}/version={latest}"
 
 
-def status(spark: SparkSession, folder: str) -> str | None:
-    """The mark that `publishing` left on a folder; None if no job of this library wrote it."""
-    return read_text(spark, f"{folder}/{STATUS_FILE}")
+def read_published(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The Parquet data set `name` of the version that is in force."""
+    if folder := published(spark, output):
+        return spark.read.parquet(f"{folder}/{name}")
+    raise MissingInputError(f"No run has finished writing to {output}.")
 
 
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent Spark actions at once, so that small ones do not leave executors idle."""
-    shared_folder(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Write the Parquet data set `name` in place of an earlier run's, and return it as stored."""
+    """Write the Parquet data set `name`, and return it as stored."""
     path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

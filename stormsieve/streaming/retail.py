@@ -1,6 +1,6 @@
 """Retail figures that follow a stream of sales."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,10 +76,9 @@ def maintain_month_ranking(
     """
 
     def store(changed: DataFrame, batch: int) -> None:
-        spark = changed.sparkSession
-        MONTH_TOTALS.write(changed.sortWithinPartitions("month_start"), folder, batch)
-        in_changed_month = _dated_like(MONTH_TOTALS.read_batches(spark, folder, [batch]), "month_start")
-        totals = MONTH_TOTALS.read(spark, folder, before=batch + 1).where(in_changed_month)
+        stored = MONTH_TOTALS.write(changed.sortWithinPartitions("month_start"), folder, batch)
+        totals = MONTH_TOTALS.read(changed.sparkSession, folder)
+        totals = totals.where(_dated_like(stored, "month_start"))
         ranking = top_rows(totals, ["month_start"], best_first(), k, "item_rank")
         MONTH_RANKING.write(ranking, folder, batch)
 
@@ -99,8 +98,9 @@ def match_sales_with_weather(
     """
 
     def store(arrived: DataFrame, batch: int) -> None:
-        ARRIVALS.write(arrived.sortWithinPartitions("is_sale", "cal_date"), folder, batch)
-        MATCHES.write(_new_matches(arrived.sparkSession, folder, batch), folder, batch)
+        new = ARRIVALS.write(arrived.sortWithinPartitions("is_sale", "cal_date"), folder, batch)
+        earlier = ARRIVALS.read(arrived.sparkSession, folder, before=batch)
+        MATCHES.write(_new_matches(new, earlier), folder, batch)
 
     sales = tables.sales.join(tables.stations, "store_nbr").withColumn("is_sale", F.lit(True))
     reports = tables.weather.select(
@@ -113,13 +113,13 @@ def match_sales_with_weather(
     return start(arrivals, store, folder, interval)
 
 
-def _new_matches(spark: SparkSession, folder: str, batch: int) -> DataFrame:
+def _new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
     def sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         reports = arrivals.where(~F.col("is_sale")).select(*STATION_DAY, "tavg", "is_raining")
         return arrivals.where("is_sale").select(JOINED_SALE), reports
 
-    new_sales, new_reports = sides(ARRIVALS.read_batches(spark, folder, [batch]))
-    old_sales, old_reports = sides(ARRIVALS.read(spark, folder, before=batch))
+    new_sales, new_reports = sides(new)
+    old_sales, old_reports = sides(earlier)
     reports = old_reports.where(_dated_like(new_sales, "cal_date")).union(new_reports)
     waiting = old_sales.where(_dated_like(new_reports, "cal_date"))
     return new_sales.join(reports, STATION_DAY).union(waiting.join(new_reports, STATION_DAY))

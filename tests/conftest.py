@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stormsieve.operators.sizing import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
-from stormsieve.plans.malware.experiments import Experiment
+from stormsieve.plans.malware.experiments import train_and_save
 from stormsieve.session import build_session
 from tests.odd_tables import DICTIONARY, retail_rows, telemetry_rows
 from tests.support import FEW_TREES, write_dictionary, write_logs, write_source
@@ -82,6 +82,8 @@ def odd_dictionary(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_model(spark: SparkSession, odd_source: str) -> str:
+def odd_model(spark: SparkSession, odd_source: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The folder of a small classifier of the odd logs."""
-    return Experiment(spark, odd_source, FEW_TREES, named=True).save()
+    model = str(tmp_path_factory.mktemp("model"))
+    train_and_save(spark, odd_source, model, FEW_TREES)
+    return model

@@ -113,4 +113,4 @@ def test_every_line_scores_like_its_sample(spark, odd_source, scored, tmp_path):
     verdicts = experiments.score_log_lines(spark, odd_source, str(tmp_path), FEW_TREES)
     assert_rows(verdicts, lines.drop(columns=["apis", "counts"]).itertuples(index=False))
     malformed = expected_frame(odd_source, "quarantine_malformed_lines")
-    assert len(pd.read_parquet(tmp_path / "quarantine")) == len(malformed)
+    assert len(pd.read_parquet(tmp_path / "version=1" / "quarantine")) == len(malformed)

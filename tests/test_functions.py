@@ -82,13 +82,11 @@ def test_the_first_bad_token_is_named(spark):
     assert_rows(lines.withColumn("fault", first_fault()).select("raw_line", "fault.*"), cases)
 
 
-def test_dense_and_vector_layouts(spark):
-    records = [([], []), ([0, 3], [1.5, -2.0]), ([1, 2], [0.0, 1e-300])]
+def test_records_become_sparse_vectors(spark):
+    records = [([], []), ([0, 3], [1 / 3, -2.0]), ([1, 2], [0.0, 1e-300])]
     table = literal_table(spark, records, "slots array<int>, counts array<double>")
-    record = (F.col("slots"), F.col("counts"), 4)
-    rows = table.select(sparse.to_dense(*record, None), sparse.to_vector(*record)).collect()
-    assert [row[0] for row in rows] == [[None] * 4, [1.5, None, None, -2], [None, 0, 1e-300, None]]
-    assert [row[1] for row in rows] == [SparseVector(4, *record) for record in records]
+    rows = table.select(sparse.to_vector(F.col("slots"), F.col("counts"), 4)).collect()
+    assert [row[0] for row in rows] == [SparseVector(4, *record) for record in records]
 
 
 @pytest.mark.parametrize("table", [{}, {"": 0, "é": 1, 'a"b': 2, **{str(n): n for n in range(99)}}])

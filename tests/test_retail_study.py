@@ -18,7 +18,7 @@ from tests.support import assert_rows, assert_same_rows, run_sql
 def output(spark, odd_source, tmp_path_factory):
     folder = tmp_path_factory.mktemp("study")
     study.retail_demand_study(spark, odd_source, str(folder))
-    return folder
+    return folder / "version=1"
 
 
 @pytest.fixture(scope="module")

@@ -46,7 +46,7 @@ def test_a_stop_between_samples_and_ledger_loses_and_doubles_nothing(spark, tmp_
     def stop_at_ledger(table, *arguments):
         if table is FILES:
             raise InterruptedError
-        write(table, *arguments)
+        return write(table, *arguments)
 
     merge_delivery(spark, deliver(inbox, NAMES[:1]), store)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
