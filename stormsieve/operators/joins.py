@@ -1,42 +1,48 @@
-"""Joins between a large table and one whose size is only known at run time."""
+"""Joins of a large, skewed table to one whose size is only known at run time.
+
+A small side is broadcast. Otherwise the large table's biggest groups are salted over as many
+tasks as their sizes call for, and their partner rows are repeated once per salt. Adaptive execution
+alone does not do this reliably: it goes by compressed bytes, and copies of a row compress well.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormsieve.operators.sizing import fits_broadcast, rows_per_task
+from stormsieve.operators.sizing import fits_broadcast, planned_as_broadcast, rows_per_task
 from stormsieve.sources.scratch import checkpointed
 
 GROUP_ROWS = "group_rows"
+# The list of salted groups is broadcast. Any group beyond it holds under 0.01% of the rows.
 SALTED_GROUPS = 10_000
+SAMPLED_ROWS_PER_TASK = 100
+
+
+def join_evenly(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which no key of `rows` overloads a task.
+
+    A sample of the keys estimates the group sizes. It decides only where rows go, never which.
+    """
+    keys = list(keys)
+    if planned_as_broadcast(other):
+        return rows.join(other, keys)
+    fraction = min(SAMPLED_ROWS_PER_TASK / rows_per_task(rows.sparkSession), 1.0)
+    sampled = rows.select(keys).sample(fraction, seed=0)
+    sizes = sampled.groupBy(keys).agg((F.count("*") / fraction).alias(GROUP_ROWS))
+    return _join_salted(rows, other, keys, sizes)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join rows to numbers computed per group of them, such as each item's model.
 
-    `summary` says in `group_rows` about how many rows each group has. A small summary is
-    broadcast. Otherwise each of the largest groups is salted over as many tasks as its size calls
-    for, and its summary is repeated once per salt. As in a grouping, null keys match each other.
+    `summary` says in the column `group_rows` about how many rows each group has.
     """
-    summary = checkpointed(summary)
-    other_keys = {key: f"_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in other_keys.items()]
-    summary = summary.withColumnsRenamed(other_keys)
+    keys, summary = list(keys), checkpointed(summary)
     if fits_broadcast(summary):
-        return rows.join(F.broadcast(summary), same_group).drop(*other_keys.values(), GROUP_ROWS)
-
-    salts = F.greatest(F.ceil(F.col(GROUP_ROWS) / rows_per_task(rows.sparkSession)), F.lit(1))
-    summary = summary.withColumn("_salts", salts)
-    hot = summary.where(F.col("_salts") > 1).select(*other_keys.values(), "_salts").distinct()
-    hot = hot.orderBy(F.desc("_salts"), *other_keys.values()).limit(SALTED_GROUPS)
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", F.lit(1)))
-    salted = rows.join(F.broadcast(hot), same_group, "left").select(
-        *rows.columns, salt.alias("_salt")
-    )
-    copies = summary.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    joined = salted.join(copies, [*same_group, F.col("_salt") == F.col("_copy")])
-    return joined.drop(*other_keys.values(), GROUP_ROWS, "_salt", "_salts", "_copy")
+        return rows.join(F.broadcast(summary.drop(GROUP_ROWS)), keys)
+    sizes = summary.groupBy(keys).agg(F.max(GROUP_ROWS).alias(GROUP_ROWS))
+    return _join_salted(rows, summary.drop(GROUP_ROWS), keys, sizes)
 
 
 def not_yet_stored(
@@ -51,3 +57,19 @@ def not_yet_stored(
     if fits_broadcast(rows, key_bytes):
         known = known.join(F.broadcast(rows.select(keys)), keys, "left_semi")
     return rows.join(known, keys, "left_anti")
+
+
+def _join_salted(rows: DataFrame, other: DataFrame, keys: list[str], sizes: DataFrame) -> DataFrame:
+    n_salts = F.ceil(F.col(GROUP_ROWS) / rows_per_task(rows.sparkSession)).alias("_salts")
+    hot = sizes.select(*keys, n_salts).where(F.col("_salts") > 1).dropna()
+    hot = checkpointed(hot.orderBy(F.desc("_salts")).limit(SALTED_GROUPS))
+    if hot.isEmpty():
+        return rows.join(other, keys)
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition number scatters copies of a row. Unlike a random number, a retry repeats it.
+    salt = F.pmod(F.xxhash64(*rows.columns) % salts + F.spark_partition_id(), salts)
+    salted, repeated = (
+        side.join(F.broadcast(hot), keys, "left").select(*side.columns, value.alias("_salt"))
+        for side, value in ((rows, salt), (other, F.explode(F.sequence(F.lit(0), salts - 1))))
+    )
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")

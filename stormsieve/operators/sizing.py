@@ -20,20 +20,21 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The size of the largest table that is copied to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def stored_bytes(table: DataFrame) -> int:
     """The planner's size of a table: that of its files, or a huge number if it is unknown."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def planned_as_broadcast(table: DataFrame) -> bool:
+    """Whether Spark broadcasts a table of its own accord, under `autoBroadcastJoinThreshold`."""
+    return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, row_bytes: int | None = None) -> bool:
     """Count rows of fixed width, by default of numbers, and say whether they can be broadcast."""
     row_bytes = row_bytes or FIELD_BYTES * (len(rows.columns) + 1)
-    return rows.count() * row_bytes <= broadcast_bytes(rows.sparkSession)
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return rows.count() * row_bytes <= int(limit)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,10 +38,10 @@ def demand_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 def item_days(tables: RetailTables) -> DataFrame:
-    """Per item and day: `n_rows`, the mean `tavg` over those joined rows, and `total_units`.
+    """Per item and day: the joined rows, the mean of their temperatures, and their units.
 
     Sales whose station reported no temperature are left out. Junk in place of a temperature stays
-    out of the mean, but its sales count.
+    out of the mean and of `n_temperatures`, but its sales count.
     """
     reported = is_reported(F.col("tavg")).alias("reported")
     return (
@@ -53,6 +53,7 @@ def item_days(tables: RetailTables) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.avg("tavg").alias("tavg"),
             F.sum("units").alias("total_units"),
+            F.count("tavg").alias("n_temperatures"),
         )
     )
 

@@ -30,9 +30,9 @@ def item_cells(observations: DataFrame, *by: str) -> DataFrame:
     return to_cells(observations, [*ITEM, *by, *PREDICTORS], TARGET)
 
 
-def coefficients(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of least-squares coefficients per group. The observations may be a stream."""
-    return linear.fit_rows(observations, keys, PREDICTORS, TARGET).select(
+def coefficients(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each linear model's size and coefficients, null for a term that was left out."""
+    return models.select(
         *keys,
         "n_rows",
         *(snap_to_zero(F.col(column)).alias(name) for column, name in COEFFICIENT_NAMES.items()),
@@ -62,7 +62,8 @@ def ols_fit_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def ols_by_store_item(spark: SparkSession, source: str) -> DataFrame:
     """Fit a separate linear demand model for every store and item, pooling nothing."""
-    return coefficients(RetailTables.read(spark, source).observations(), ["store_nbr", *ITEM])
+    observations, keys = RetailTables.read(spark, source).observations(), ["store_nbr", *ITEM]
+    return coefficients(linear.fit_rows(observations, keys, PREDICTORS, TARGET), keys)
 
 
 def predict_linear(spark: SparkSession, source: str) -> DataFrame:

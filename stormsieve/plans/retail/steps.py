@@ -21,6 +21,7 @@ from stormsieve.functions.weather import (
 )
 from stormsieve.operators import linear, trees
 from stormsieve.operators.imputation import fill_missing, medians
+from stormsieve.operators.joins import join_evenly
 from stormsieve.operators.ordered import with_rank
 from stormsieve.operators.splits import TEST, TRAIN, VALIDATE, in_split, split_exact
 from stormsieve.plans.retail.features import FEATURED_ITEM, item_days
@@ -80,7 +81,7 @@ def sales_of_top_items(spark: SparkSession, source: str, k: int = TOP_K) -> Data
 def sales_with_stations(spark: SparkSession, source: str) -> DataFrame:
     """Every sale with the station that serves its store."""
     sales, stations = (read_table(spark, source, t) for t in ("daily_units", "store_stations"))
-    return sales.join(stations, "store_nbr").select(JOINED_SALE)
+    return join_evenly(sales, stations, ["store_nbr"]).select(JOINED_SALE)
 
 
 def sales_with_reports(spark: SparkSession, source: str) -> DataFrame:
@@ -99,7 +100,7 @@ def sales_with_temperature(
 
 def item_days_in_order(spark: SparkSession, source: str) -> DataFrame:
     """The daily series of all items, numbered by date and item as `row_no` and sorted by it."""
-    days = item_days(RetailTables.read(spark, source))
+    days = item_days(RetailTables.read(spark, source)).drop("n_temperatures")
     return with_rank(days, [], ["cal_date", "item_nbr"], "row_no").orderBy("row_no")
 
 

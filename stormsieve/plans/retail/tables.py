@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stormsieve.functions.sales import is_weekend, log_units, season
 from stormsieve.functions.weather import MEASURES, is_raining, reading
-from stormsieve.operators.sizing import broadcast_bytes, stored_bytes
+from stormsieve.operators.joins import join_evenly
+from stormsieve.operators.sizing import planned_as_broadcast
 from stormsieve.sources.outputs import side_by_side
 from stormsieve.sources.tables import read_table
 
@@ -31,7 +32,7 @@ DAY_BUCKETS = 64
 
 @dataclass(frozen=True)
 class RetailTables:
-    """Sales, the station of each store, and station reports. The sales may be a stream."""
+    """Sales, the station of each store, and station reports."""
 
     sales: DataFrame
     stations: DataFrame
@@ -58,11 +59,11 @@ class RetailTables:
         return self.reporting(*map(reading, measures))
 
     def joined(self) -> DataFrame:
-        """Every sale with its station and that day's report. The sales are shuffled at most once."""
-        if stored_bytes(self.stations) <= broadcast_bytes(self.stations.sparkSession):
-            located = self.sales.join(F.broadcast(self.stations), "store_nbr")
-            return located.join(self.weather, STATION_DAY)
-        return self.sales.join(self.store_days(), STORE_DAY)
+        """Every sale with its station and that day's report, shuffling the sales at most once."""
+        if planned_as_broadcast(self.stations):
+            located = self.sales.join(self.stations, "store_nbr")
+            return join_evenly(located, self.weather, STATION_DAY)
+        return join_evenly(self.sales, self.store_days(), STORE_DAY)
 
     def store_days(self) -> DataFrame:
         """Every report, once for each store that its station serves.

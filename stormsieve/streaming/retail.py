@@ -1,23 +1,45 @@
-"""Retail figures that follow a stream of sales."""
+"""Retail figures that follow a stream of sales.
+
+Sales meet their weather inside each micro-batch. A join in the streaming plan would shuffle the
+whole weather table for every batch, and could not split a hot key. A batch instead reads only the
+reports of its own days, and adds its sums to those that the earlier batches stored.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormsieve.functions.weather import is_raining, reading
+from stormsieve.operators import linear
+from stormsieve.operators.joins import join_evenly
 from stormsieve.operators.ordered import top_rows
 from stormsieve.plans.retail.features import item_days
 from stormsieve.plans.retail.models import coefficients
 from stormsieve.plans.retail.sellers import TOP_K, best_first, item_totals
-from stormsieve.plans.retail.tables import ITEM, JOINED_SALE, STATION_DAY, RetailTables
+from stormsieve.plans.retail.tables import (
+    ITEM,
+    JOINED_SALE,
+    PREDICTORS,
+    STATION_DAY,
+    TARGET,
+    RetailTables,
+)
 from stormsieve.sources.batches import AppendTable, UpsertTable
 from stormsieve.streaming.runner import start
 
+VARIABLES = [*PREDICTORS, TARGET]
+
 ITEM_DAYS = UpsertTable(
     "item_days",
-    "item_nbr long, cal_date date, n_rows long, tavg double, total_units long",
+    "item_nbr long, cal_date date, n_rows long, tavg double, total_units long, n_temperatures long",
     key=("item_nbr", "cal_date"),
 )
+ITEM_MOMENTS = UpsertTable(
+    "item_moments",
+    "item_nbr long, n_rows long, "
+    + ", ".join(f"{name} double" for name in linear.moment_columns(len(VARIABLES))),
+    key=("item_nbr",),
+)
 ITEM_MODELS = UpsertTable(
     "item_models",
     "item_nbr long, n_rows long, intercept double, b_tavg double, b_weekend double, "
@@ -45,26 +67,48 @@ ARRIVALS = AppendTable("arrivals", f"is_sale boolean, {MATCHES.schema}")
 def maintain_item_days(
     tables: RetailTables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every item's daily units and mean temperature in `ITEM_DAYS`."""
-
-    def store(changed: DataFrame, batch: int) -> None:
-        ITEM_DAYS.write(changed, folder, batch)
-
-    return start(item_days(tables), store, folder, interval, "update")
+    """Keep every item's daily units and mean temperature in `ITEM_DAYS`, as `tables.sales` streams."""
+
+    def store(sales: DataFrame, batch: int) -> None:
+        same_days = _dated_like(sales, "cal_date")
+        added = item_days(RetailTables(sales, tables.stations, tables.weather.where(same_days)))
+        stored = ITEM_DAYS.read(sales.sparkSession, folder, before=batch).where(same_days)
+        temperatures = F.col("n_temperatures")
+        changed = (
+            added.withColumn("is_new", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*ITEM_DAYS.key)
+            .agg(
+                *(F.sum(name).alias(name) for name in ("n_rows", "total_units", "n_temperatures")),
+                F.try_divide(F.sum(F.col("tavg") * temperatures), F.sum(temperatures)).alias("tavg"),
+                F.bool_or("is_new").alias("is_new"),
+            )
+            .where("is_new")
+        )
+        ITEM_DAYS.write(changed.sortWithinPartitions("cal_date"), folder, batch)
+
+    return start(tables.sales, store, folder, interval)
 
 
 def maintain_item_models(
     tables: RetailTables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every item's linear demand model in `ITEM_MODELS`.
+    """Keep every item's linear demand model in `ITEM_MODELS`, as `tables.sales` streams.
 
-    An item's state is its means and cross-products, so old sales are never read again.
+    A model follows from its means and cross-products in `ITEM_MOMENTS`, so old sales are never
+    read again.
     """
 
-    def store(changed: DataFrame, batch: int) -> None:
-        ITEM_MODELS.write(changed, folder, batch)
+    def store(sales: DataFrame, batch: int) -> None:
+        weather = tables.weather.where(_dated_like(sales, "cal_date"))
+        observations = RetailTables(sales, tables.stations, weather).observations()
+        added = linear.row_moments(observations, ITEM, VARIABLES)
+        stored = ITEM_MOMENTS.read(sales.sparkSession, folder, before=batch)
+        merged = linear.add_moments(added, stored, ITEM, len(VARIABLES))
+        models = linear.solve(ITEM_MOMENTS.write(merged, folder, batch), ITEM, PREDICTORS)
+        ITEM_MODELS.write(coefficients(models, ITEM), folder, batch)
 
-    return start(coefficients(tables.observations(), ITEM), store, folder, interval, "update")
+    return start(tables.sales, store, folder, interval)
 
 
 def maintain_month_ranking(
@@ -122,11 +166,12 @@ def _new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
     old_sales, old_reports = sides(earlier)
     reports = old_reports.where(_dated_like(new_sales, "cal_date")).union(new_reports)
     waiting = old_sales.where(_dated_like(new_reports, "cal_date"))
-    return new_sales.join(reports, STATION_DAY).union(waiting.join(new_reports, STATION_DAY))
+    matched_now = join_evenly(new_sales, reports, STATION_DAY)
+    return matched_now.union(join_evenly(waiting, new_reports, STATION_DAY))
 
 
 def _dated_like(rows: DataFrame, column: str) -> Column:
     """A filter for the dates that occur in `rows`, which a Parquet scan can skip pages by."""
-    days = rows.select(F.unix_date(column)).distinct().collect()
+    days = rows.select(F.unix_date(column)).dropna().distinct().collect()
     dates = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
     return F.expr(f"{column} IN ({dates})") if days else F.lit(False)

@@ -11,14 +11,14 @@ from stormsieve.errors import TooLargeError
 from stormsieve.operators import linear, metrics, trees
 from stormsieve.operators.cells import to_cells
 from stormsieve.operators.imputation import fill_missing, medians
-from stormsieve.operators.joins import GROUP_ROWS, join_summary, not_yet_stored
+from stormsieve.operators.joins import GROUP_ROWS, join_evenly, join_summary, not_yet_stored
 from stormsieve.operators.ordered import running_totals, with_rank
 from stormsieve.operators.quantiles import box_plots, column_counts, quantiles
 from stormsieve.operators.sizing import collect_at_most
 from stormsieve.operators.sketches import frequent_keys, thinned_counts
 from stormsieve.sources.tables import literal_table
 from tests.brute_force import Line, Tree
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same_rows
 
 
 @pytest.fixture
@@ -82,12 +82,26 @@ def test_every_row_gets_its_groups_summary_once(spark, skewed, any_limits):
     summary = rows.groupBy("key").agg(F.count("*").alias(GROUP_ROWS), F.max("value"))
     expected = [
         (key, value, weight, group["value"].max())
-        for key, group in groups(skewed)
+        for key, group in skewed.groupby("key")
         for value, weight in zip(group["value"], group["weight"])
     ]
     assert_rows(join_summary(rows, summary, ["key"]), expected)
 
 
+def test_copies_of_one_row_are_joined_in_many_tasks(spark, tiny_limits):
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).alias("key")
+    rows = spark.range(3000, numPartitions=24).select(key)
+    other = spark.range(0, 6000).select((F.col("id") % 3000).alias("key"), "id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_evenly(rows, other, ["key"])
+        assert_same_rows(joined, rows.join(other, "key"))
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 def test_rows_not_yet_stored(spark, any_limits):
     assert_rows(not_yet_stored(spark.range(97, 102), spark.range(100), ["id"], 8), [(100,), (101,)])
 
