@@ -13,6 +13,7 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 FIELD_BYTES = 8
 SPREAD_BELOW_BYTES_PER_CORE = 3 * 2**20
+CALENDAR_DAYS = 10_000 * 366
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -59,3 +60,9 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(collected) > limit:
         raise TooLargeError(f"There are more than {limit:,} {what}.")
     return collected
+
+
+def distinct_days(rows: DataFrame, date: str) -> list[int]:
+    """The dates that occur in a column, in order, as days since 1970."""
+    days = rows.select(F.unix_date(date)).dropna().distinct()
+    return sorted(day for (day,) in collect_at_most(days, CALENDAR_DAYS, "distinct dates"))

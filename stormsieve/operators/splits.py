@@ -32,7 +32,7 @@ DRAW_BITS = 60
 BITS_PER_PASS = 12
 MAX_DRAWS = 3
 MAX_STRATA = 64
-CALENDAR_DAYS = 10_000 * 366
+MANY_COPIES = 16
 
 Shares = tuple[Fraction, Fraction]
 
@@ -104,20 +104,19 @@ def split_stratified(
     return rows.withColumn("split_name", name)
 
 
-def split_forward(rows: DataFrame, date: str, ends: Shares = PLAIN_ENDS) -> DataFrame:
-    """Add `split_name` by time: the earliest distinct dates train and the latest test.
+def split_forward(
+    rows: DataFrame, date: str, days: Sequence[int], ends: Shares = PLAIN_ENDS
+) -> DataFrame:
+    """Add `split_name` by time: of the `distinct_days`, the earliest train and the latest test.
 
     Rows without a date are in no split.
     """
-    day = F.unix_date(date)
-    distinct = rows.select(day).dropna().distinct()
-    days = sorted(row[0] for row in collect_at_most(distinct, CALENDAR_DAYS, "distinct dates"))
     if not days:
         return rows.withColumn("split_name", F.lit(None).cast("string"))
     sizes = plain_sizes(len(days), ends)
-    days.append(days[-1] + 1)
-    limits = [F.lit(days[sizes.train]), F.lit(days[sizes.train + sizes.validation])]
-    return rows.withColumn("split_name", _name_by_limits(day, limits, PLAIN_SPLITS))
+    starts = [*days, days[-1] + 1]
+    limits = [F.lit(starts[sizes.train]), F.lit(starts[sizes.train + sizes.validation])]
+    return rows.withColumn("split_name", _name_by_limits(F.unix_date(date), limits, PLAIN_SPLITS))
 
 
 def _largest_remainder(pool: Mapping[int, int], share: Fraction) -> dict[int, int]:
@@ -135,20 +134,20 @@ def _largest_remainder(pool: Mapping[int, int], share: Fraction) -> dict[int, in
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Add `_row`, a hash of the row, and `_copy`, which tells equal rows apart in any order.
 
-    Equal rows are counted and then repeated. A row with very many copies is repeated in blocks
-    that different tasks take.
+    Equal rows are counted and then repeated. Rows with many copies are repeated in blocks that
+    different tasks take.
     """
-    block = rows_per_task(rows.sparkSession)
+    block = max(rows_per_task(rows.sparkSession), MANY_COPIES)
     copies, first = F.col("_copies"), F.col("_first")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     counted = checkpointed(counted.withColumn("_row", _content_hash(rows.columns)))
     blocks = counted.withColumn("_first", F.lit(1).cast("long"))
-    most = counted.agg(F.max(copies)).first()[0] or 0
-    if most > block:
+    n_repeated = counted.where(copies > MANY_COPIES).agg(F.sum(copies)).first()[0] or 0
+    if n_repeated > block:
         starts = F.explode(F.sequence(first, copies, F.lit(block)))
-        many = blocks.where(copies > block).withColumn("_first", starts)
-        many = many.repartition(math.ceil(most / block), *many.columns)
-        blocks = blocks.where(copies <= block).unionByName(checkpointed(many))
+        many = blocks.where(copies > MANY_COPIES).withColumn("_first", starts)
+        many = many.repartition(math.ceil(n_repeated / block), "_row", "_first")
+        blocks = blocks.where(copies <= MANY_COPIES).unionByName(checkpointed(many))
     numbers = F.sequence(first, F.least(copies, first + block - 1))
     return blocks.select(*rows.columns, "_row", F.explode(numbers).alias("_copy"))
 

@@ -8,6 +8,7 @@ from stormsieve.functions.sales import weekday_number
 from stormsieve.functions.weather import MEASURES, is_reported, reading
 from stormsieve.operators.ordered import with_rank
 from stormsieve.operators.quantiles import column_counts, quantiles
+from stormsieve.operators.sizing import distinct_days
 from stormsieve.operators.splits import PLAIN_SEED, TRAIN, in_split, split_exact, split_forward
 from stormsieve.plans.retail.tables import JOINED_SALE, STATION_DAY, RetailTables, with_features
 from stormsieve.sources.scratch import checkpointed
@@ -103,7 +104,7 @@ def forward_median_imputation(spark: SparkSession, source: str) -> DataFrame:
     Counts and medians are over joined sales, so a report counts once for each sale it joins.
     """
     reports = checkpointed(RetailTables.read(spark, source).cleaned().weighted_reports())
-    reports = split_forward(reports, "cal_date")
+    reports = split_forward(reports, "cal_date", distinct_days(reports, "cal_date"))
     counts = checkpointed(column_counts(reports, MEASURES, ["split_name"], "n_sales"))
     learned = quantiles(counts.where(in_split(TRAIN)), ["column_name"], {"train_median": 0.5})
 

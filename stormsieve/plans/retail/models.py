@@ -1,6 +1,7 @@
 """A linear model and a regression tree of log sales for every item, and how well they forecast."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,18 @@ from stormsieve.functions.numeric import EPSILON, snap_to_zero
 from stormsieve.operators import linear, trees
 from stormsieve.operators.cells import to_cells
 from stormsieve.operators.metrics import r_squared
+from stormsieve.operators.sizing import distinct_days
 from stormsieve.operators.splits import TEST, TRAIN, VALIDATE, in_split, split_forward
 from stormsieve.operators.trees import TreeRules
-from stormsieve.plans.retail.tables import ITEM, PREDICTORS, SALE, TARGET, RetailTables
+from stormsieve.plans.retail.tables import (
+    ITEM,
+    PREDICTORS,
+    SALE,
+    STORE_DAY,
+    TARGET,
+    RetailTables,
+    has_target,
+)
 from stormsieve.sources.scratch import checkpointed
 
 COEFFICIENT_NAMES = {
@@ -179,5 +189,10 @@ def _scorable(tables: RetailTables) -> DataFrame:
 
 
 def _forward_cells(spark: SparkSession, source: str) -> DataFrame:
-    observations = split_forward(RetailTables.read(spark, source).observations(), "cal_date")
+    """Cells per item and period. One sale per store and day is enough to find the days."""
+    usable = F.col("item_nbr").isNotNull() & has_target()
+    tables = RetailTables.read(spark, source).sales_where(usable)
+    one_per_day = replace(tables, sales=tables.sales.dropDuplicates(STORE_DAY))
+    days = distinct_days(one_per_day.cleaned(["tavg"]).joined().dropna(subset="tavg"), "cal_date")
+    observations = split_forward(tables.observations(), "cal_date", days)
     return checkpointed(item_cells(observations, "split_name"))

@@ -29,7 +29,7 @@ NAN = r"(?i)\A[ \t\r\n]*nan[ \t\r\n]*\z"
 # Well-formed lines whose numbers are too short to overflow. Nearly all lines match this at a
 # glance, which spares them the check token by token.
 SHORT_NUMBER = r"[+-]?(?:\d{1,15}(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d\d?)?"
-PLAIN_LINE = rf"^[ \t]*+{SHORT_NUMBER}(?: [^ :]*(?::{SHORT_NUMBER}(?::[^ ]*)?)?)*+\t*\z"
+PLAIN_LINE = rf"^[ \t]*+{SHORT_NUMBER}(?: [^ :]*(?::{SHORT_NUMBER}(?::[^ ]*)?)?)*+[\t\r]*\z"
 TOKEN_INDEX = r" ([^ :]*):"
 TOKEN_VALUE = r":([^ :]*)[^ ]*"
 IDS_PER_WORD = 64
@@ -105,7 +105,7 @@ def each_feature(records: DataFrame, *kept: str) -> DataFrame:
 
 
 def file_summary(lines: DataFrame) -> DataFrame:
-    """Account for every line of every file: blank, malformed or parsed, and how many are malware."""
+    """Count each file's blank, malformed and parsed lines, and those labelled malware."""
     kind = F.when(is_well_formed(), "parsed").when(is_blank(), "blank").otherwise("malformed")
     return (
         lines.select("file_name", kind.alias("kind"), risk_label().alias("label"))

@@ -175,7 +175,7 @@ def approx_distinct_samples(spark: SparkSession, source: str) -> DataFrame:
     """
     is_sample, hashed = F.col("is_sample"), F.xxhash64("identity")
     kinds = {"est_samples": is_sample, "est_features": ~is_sample}
-    return (
+    per_file = (
         _samples_and_indices(read_parsed(spark, source))
         .groupBy("file_name")
         .agg(
@@ -185,13 +185,14 @@ def approx_distinct_samples(spark: SparkSession, source: str) -> DataFrame:
                 for name, kind in kinds.items()
             ),
         )
-        .withColumn("file_name", F.explode(F.array("file_name", F.lit(ALL_FILES))))
-        .groupBy("file_name")
-        .agg(
-            F.sum("n_parsed").alias("n_parsed"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in kinds),
-        )
     )
+    all_files = per_file.agg(
+        F.lit(ALL_FILES).alias("file_name"),
+        F.coalesce(F.sum("n_parsed"), F.lit(0)).alias("n_parsed"),
+        *(F.hll_union_agg(name).alias(name) for name in kinds),
+    )
+    estimates = {name: F.hll_sketch_estimate(name) for name in kinds}
+    return per_file.unionByName(all_files).withColumns(estimates)
 
 
 def _samples_and_indices(records: DataFrame) -> DataFrame:

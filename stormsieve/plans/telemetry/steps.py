@@ -36,7 +36,7 @@ def zero_filled_samples(spark: SparkSession, source: str) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, source: str) -> DataFrame:
-    """Every sample's label, followed by the classifier's named inputs in the order it takes them."""
+    """Every sample's label, followed by the classifier's named inputs in their order."""
     samples = checkpointed(read_samples(spark, source).drop("fingerprint"))
     vocabulary = Vocabulary.discover(samples, read_table(spark, source, "feature_dictionary"))
     return vocabulary.widen(samples, ["sample_id", "label"], FOOTPRINT)

@@ -53,7 +53,7 @@ class AppendTable:
         schema, root = f"{self.schema}, batch long", f"{folder}/{self.name}"
         if not batches:
             return literal_table(spark, [], schema)
-        paths = (f"{escape_glob(root)}/batch={n}/version={version}" for n, version in batches.items())
+        paths = (f"{escape_glob(root)}/batch={n}/version={batches[n]}" for n in batches)
         return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("version")
 
 

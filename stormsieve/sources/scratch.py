@@ -1,12 +1,12 @@
 """Intermediate results, kept in a folder that outlives any one executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormsieve.errors import ConfigurationError
+from stormsieve.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ConfigurationError(
                 f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach."
             )

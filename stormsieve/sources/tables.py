@@ -60,6 +60,7 @@ def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet as one of the declared tables, ignoring any further columns.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls.
+    A timestamp may be stored with a time zone, and is then read as its time in UTC.
     """
     try:
         stored = dict(spark.read.parquet(path).dtypes)

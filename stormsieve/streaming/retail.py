@@ -13,6 +13,7 @@ from stormsieve.functions.weather import is_raining, reading
 from stormsieve.operators import linear
 from stormsieve.operators.joins import join_evenly
 from stormsieve.operators.ordered import top_rows
+from stormsieve.operators.sizing import distinct_days
 from stormsieve.plans.retail.features import item_days
 from stormsieve.plans.retail.models import coefficients
 from stormsieve.plans.retail.sellers import TOP_K, best_first, item_totals
@@ -67,25 +68,13 @@ ARRIVALS = AppendTable("arrivals", f"is_sale boolean, {MATCHES.schema}")
 def maintain_item_days(
     tables: RetailTables, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every item's daily units and mean temperature in `ITEM_DAYS`, as `tables.sales` streams."""
+    """Keep every item's daily units and temperature in `ITEM_DAYS`, as `tables.sales` streams."""
 
     def store(sales: DataFrame, batch: int) -> None:
         same_days = _dated_like(sales, "cal_date")
         added = item_days(RetailTables(sales, tables.stations, tables.weather.where(same_days)))
         stored = ITEM_DAYS.read(sales.sparkSession, folder, before=batch).where(same_days)
-        temperatures = F.col("n_temperatures")
-        changed = (
-            added.withColumn("is_new", F.lit(True))
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*ITEM_DAYS.key)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_rows", "total_units", "n_temperatures")),
-                F.try_divide(F.sum(F.col("tavg") * temperatures), F.sum(temperatures)).alias("tavg"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-            .where("is_new")
-        )
-        ITEM_DAYS.write(changed.sortWithinPartitions("cal_date"), folder, batch)
+        ITEM_DAYS.write(_add_days(added, stored).sortWithinPartitions("cal_date"), folder, batch)
 
     return start(tables.sales, store, folder, interval)
 
@@ -157,6 +146,22 @@ def match_sales_with_weather(
     return start(arrivals, store, folder, interval)
 
 
+def _add_days(added: DataFrame, stored: DataFrame) -> DataFrame:
+    """The item days of `added`, each combined with what is stored for it."""
+    weight = F.col("n_temperatures")
+    return (
+        added.withColumn("changed", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*ITEM_DAYS.key)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_rows", "total_units", "n_temperatures")),
+            F.try_divide(F.sum(F.col("tavg") * weight), F.sum(weight)).alias("tavg"),
+            F.bool_or("changed").alias("changed"),
+        )
+        .where("changed")
+    )
+
+
 def _new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
     def sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         reports = arrivals.where(~F.col("is_sale")).select(*STATION_DAY, "tavg", "is_raining")
@@ -172,6 +177,5 @@ def _new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _dated_like(rows: DataFrame, column: str) -> Column:
     """A filter for the dates that occur in `rows`, which a Parquet scan can skip pages by."""
-    days = rows.select(F.unix_date(column)).dropna().distinct().collect()
-    dates = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
-    return F.expr(f"{column} IN ({dates})") if days else F.lit(False)
+    dates = ", ".join(f"date_from_unix_date({day})" for day in distinct_days(rows, column))
+    return F.expr(f"{column} IN ({dates})") if dates else F.lit(False)

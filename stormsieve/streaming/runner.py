@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stormsieve.session import is_local
+
 # Without a watermark state only grows, so it is kept on disk and checkpointed by its changes.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,17 +30,20 @@ def start(
     With an `interval` such as "1 minute" the query keeps running. Without one it works off what
     has arrived and stops, which suits a scheduler. The session's own state settings come first.
     """
-    conf = stream.sparkSession.conf
-    unset = [key for key in STATE_DEFAULTS if conf.get(key, None) is None]
+    spark, defaults = stream.sparkSession, dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition gets a state store, and 200 of them swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(store_batch).outputMode(output_mode).trigger(**trigger)
     for key in unset:
-        conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     finally:
         for key in unset:
-            conf.unset(key)
+            spark.conf.unset(key)
 
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -82,7 +82,9 @@ def odd_dictionary(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_model(spark: SparkSession, odd_source: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+def odd_model(
+    spark: SparkSession, odd_source: str, tmp_path_factory: pytest.TempPathFactory
+) -> str:
     """The folder of a small classifier of the odd logs."""
     model = str(tmp_path_factory.mktemp("model"))
     train_and_save(spark, odd_source, model, FEW_TREES)

@@ -29,9 +29,10 @@ DICTIONARY = [
 
 
 def retail_rows() -> dict[str, list]:
-    """Sales that respond to cold, rain and weekends, with every kind of dirt in all three tables."""
+    """Sales that respond to cold and weekends, with every kind of dirt in all three tables."""
     rng = random.Random(1)
-    stations = [(1, 10), (2, 10), (2, 10), (3, 11), (3, 12), (4, None), (None, 10), (6, 99), (7, 11)]
+    stations = [(1, 10), (2, 10), (2, 10), (3, 11), (3, 12), (7, 11)]
+    stations += [(4, None), (None, 10), (6, 99)]
     weather, warmth = [], {}
     for station in (10, 11, 12, 13, None):
         for day in [*rng.sample(DAYS, 66), *rng.sample(DAYS, 3), None]:

@@ -30,7 +30,8 @@ def classifier(spark, odd_model) -> Classifier:
 
 def test_held_out_samples_are_classified_well(scored):
     held_out = scored.query("split_name != 'train'")
-    assert (held_out["eval_flag"] == held_out["label"]).groupby(held_out["label"]).mean().min() > 0.75
+    recalls = (held_out["eval_flag"] == held_out["label"]).groupby(held_out["label"]).mean()
+    assert recalls.min() > 0.75
     assert scored["probability"].between(0, 1).all()
 
 

@@ -50,6 +50,6 @@ def test_each_stream_stores_a_batch(
     assert list(paths["output"].glob("*/batch=0/version=1/_PUBLISHED"))
 
 
-def test_an_error_is_one_line_and_a_failing_exit_code(spark, odd_logs, odd_dictionary, tmp_path, capsys):
+def test_an_error_is_one_line_and_exit_code_1(spark, odd_logs, odd_dictionary, tmp_path, capsys):
     assert main(["prepare", odd_logs, odd_dictionary, str(tmp_path), "--strict"]) == 1
     assert capsys.readouterr().err == "error: Line 1 of a.txt is malformed: bad_risk in 'first'.\n"

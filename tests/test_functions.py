@@ -32,7 +32,8 @@ def test_readings_and_the_rain_flag(spark):
     schema = "raw string, preciptotal string, tavg string"
     reports = literal_table(spark, [[case[0]] * 3 for case in cases], schema)
     rain = weather.reading("preciptotal")
-    assert_rows(reports.select("raw", rain, weather.reading("tavg"), weather.is_raining(rain)), cases)
+    cleaned = reports.select("raw", rain, weather.reading("tavg"), weather.is_raining(rain))
+    assert_rows(cleaned, cases)
 
 
 def test_calendar_features(spark):

@@ -160,10 +160,10 @@ def test_r_squared_can_be_negative_and_needs_a_varying_target(spark):
 
 def test_classification_report_of_a_worked_example(spark):
     outcomes = [(0, 0)] * 7 + [(0, 1)] * 2 + [(1, 0)] + [(1, 1)] * 2
-    report = metrics.classification_report(literal_table(spark, outcomes, "label int, prediction int"))
+    scored = literal_table(spark, outcomes, "label int, prediction int")
     benign, malware = np.array([7 / 8, 7 / 9, 14 / 17]), np.array([2 / 4, 2 / 3, 4 / 7])
     assert_rows(
-        report,
+        metrics.classification_report(scored),
         [
             ("Benign", *benign, 9),
             ("Malware", *malware, 3),

@@ -19,7 +19,8 @@ def test_the_item_filter_and_the_column_choice_reach_the_scans(spark, odd_source
     plan = plan_of(REPORTS["daily_sales_temperature"](spark, odd_source))
     assert "EqualTo(item_nbr,5)" in plan
     assert "ReadSchema: struct<station_nbr:bigint,cal_date:date,tavg:string>" in plan
-    assert "In(item_nbr, [45,5,9])" in plan_of(REPORTS["retail_top_item_extract"](spark, odd_source))
+    plan = plan_of(REPORTS["retail_top_item_extract"](spark, odd_source))
+    assert "In(item_nbr, [45,5,9])" in plan
 
 
 def test_sales_are_shuffled_once_when_nothing_can_be_broadcast(spark, odd_source, tiny_limits):

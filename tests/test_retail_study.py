@@ -59,7 +59,8 @@ def test_chart_data_comes_from_the_train_rows(output, rows):
         ("cold_weather_view", "tavg", train.query("item_nbr == 45")),
     ):
         written = pd.read_parquet(output / name).set_index(["item_nbr", by])["mean_sales"]
-        assert dict(written) == pytest.approx(dict(own.groupby(["item_nbr", by])["units_log"].mean()))
+        means = own.groupby(["item_nbr", by])["units_log"].mean()
+        assert dict(written) == pytest.approx(dict(means))
     plots = pd.read_parquet(output / "box_plots").set_index("variable_name")
     assert dict(plots["q3"]) == pytest.approx(dict(train[["units", "units_log"]].quantile(0.75)))
 

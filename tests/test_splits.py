@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from stormsieve.operators.sizing import distinct_days
 from stormsieve.operators.splits import (
     split_exact,
     split_forward,
@@ -27,7 +28,13 @@ def sizes(rows, names=("train", "validate", "test")) -> tuple[int, ...]:
 
 @pytest.mark.parametrize(
     ("n", "expected"),
-    [(0, (0, 0, 0)), (1, (0, 0, 1)), (2, (1, 0, 1)), (11, (6, 2, 3)), (50_001, (30000, 10000, 10001))],
+    [
+        (0, (0, 0, 0)),
+        (1, (0, 0, 1)),
+        (2, (1, 0, 1)),
+        (11, (6, 2, 3)),
+        (50_001, (30_000, 10_000, 10_001)),
+    ],
 )
 def test_plain_sizes_are_exact(spark, n, expected):
     assert sizes(split_exact(spark.range(n))) == expected
@@ -89,5 +96,5 @@ def test_an_identity_that_repeats_is_refused(spark):
 def test_forward_split_counts_days_not_rows(spark):
     days = [date(2024, 1, day) for day in (1, 1, 1, 2, 9, 20, 31)] + [None]
     names = ["train"] * 5 + ["validate", "test", None]
-    split = split_forward(literal_table(spark, [(day,) for day in days], "day date"), "day")
-    assert_rows(split, zip(days, names))
+    rows = literal_table(spark, [(day,) for day in days], "day date")
+    assert_rows(split_forward(rows, "day", distinct_days(rows, "day")), zip(days, names))
