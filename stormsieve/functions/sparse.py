@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+# The two summary features that the classifier gets beside the raw ones.
+FOOTPRINT = ("total_api_calls", "unique_apis_used")
+
 
 def total_api_calls(values: Column) -> Column:
     """The sum of a record's values, 0 if it has none."""
@@ -25,11 +28,8 @@ def unique_apis_used(values: Column) -> Column:
 
 
 def footprint(values: Column) -> dict[str, Column]:
-    """The two summary features that the classifier gets beside the raw ones, by name."""
-    return {
-        "total_api_calls": total_api_calls(values),
-        "unique_apis_used": unique_apis_used(values),
-    }
+    """Both summary features, by name."""
+    return dict(zip(FOOTPRINT, (total_api_calls(values), unique_apis_used(values))))
 
 
 def entries(keys: Column, values: Column) -> Column:

@@ -6,11 +6,28 @@ from pyspark.sql import functions as F
 from stormsieve.functions.numeric import flag
 from stormsieve.functions.text import to_number, trim
 
-# The numeric columns of a station report.
-MEASURES = tuple(
-    "tmax tmin tavg depart dewpoint wetbulb heat cool sunrise sunset snowfall preciptotal "
-    "stnpressure sealevel resultspeed resultdir avgspeed".split()
+# The fields of a station report. All but the weather codes are numeric measures.
+REPORT_FIELDS = (
+    "tmax",
+    "tmin",
+    "tavg",
+    "depart",
+    "dewpoint",
+    "wetbulb",
+    "heat",
+    "cool",
+    "sunrise",
+    "sunset",
+    "codesum",
+    "snowfall",
+    "preciptotal",
+    "stnpressure",
+    "sealevel",
+    "resultspeed",
+    "resultdir",
+    "avgspeed",
 )
+MEASURES = tuple(field for field in REPORT_FIELDS if field != "codesum")
 # Markers that stand in for a reading, and the inches that a trace counts as.
 NOT_MEASURED = "M"
 TRACE = "T"

@@ -30,8 +30,11 @@ STRATIFIED_SEED = 42
 
 DRAW_BITS = 60
 BITS_PER_PASS = 12
+# All rows draw again if equal draws straddle a cut: about once in a million trillion-row splits.
 MAX_DRAWS = 3
-MAX_STRATA = 64
+# Enough for both cuts of 64 labels.
+MAX_BUCKETS = 2 * 64 * 2**BITS_PER_PASS
+# Up to this many copies of a row are expanded where the row lies.
 MANY_COPIES = 16
 
 Shares = tuple[Fraction, Fraction]
@@ -210,9 +213,8 @@ def _find_limits(draws: DataFrame, quotas: Quotas) -> list[dict[int, int]] | Non
 def _count_buckets(draws: DataFrame, shift: int) -> dict[tuple[int, int], Counter]:
     """Rows per bucket, filed under the stratum and the bucket of the previous pass."""
     counted = draws.groupBy("stratum", F.shiftright("draw", shift)).count()
-    limit = 2 * MAX_STRATA << BITS_PER_PASS
     buckets = defaultdict(Counter)
-    for stratum, bucket, n in collect_at_most(counted, limit, "buckets of labels to stratify by"):
+    for stratum, bucket, n in collect_at_most(counted, MAX_BUCKETS, "pairs of label and bucket"):
         buckets[stratum, bucket >> BITS_PER_PASS][bucket] = n
     return buckets
 

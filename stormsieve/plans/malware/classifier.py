@@ -14,9 +14,11 @@ from stormsieve.operators.ordered import top_rows
 from stormsieve.plans.telemetry.vocabulary import Vocabulary
 from stormsieve.sources.outputs import published, publishing
 
+# The probability at which a record is called malware.
 DECISION_THRESHOLD = 0.38
 # The verdicts for predictions 0 and 1.
 VERDICTS = ("Benign (Low Risk)", "Malware (High Risk)")
+# How many inputs the importance ranking lists.
 TOP_FEATURES = 15
 TREES_FOLDER = "trees"
 

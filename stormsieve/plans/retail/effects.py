@@ -10,6 +10,7 @@ from stormsieve.operators.ordered import with_rank
 from stormsieve.operators.trees import TreeRules
 from stormsieve.plans.retail.tables import ITEM, TARGET, RetailTables, has_target
 
+# A lift needs this many rows on both sides, and lifts that agree to this many decimals are tied.
 MIN_ROWS_FOR_LIFT = 20
 LIFT_DECIMALS = 9
 

@@ -14,6 +14,7 @@ from stormsieve.plans.retail.tables import JOINED_SALE, STATION_DAY, RetailTable
 from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import read_table
 
+# The item whose daily series is shown by default.
 FEATURED_ITEM = 5
 
 

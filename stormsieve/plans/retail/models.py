@@ -30,6 +30,7 @@ COEFFICIENT_NAMES = {
     "b_is_weekend": "b_weekend",
     "b_is_raining": "b_raining",
 }
+# The values of the complexity parameter cp that the pruning path shows and cross-validation tries.
 PRUNING_PATH = (0.001, 0.003, 0.01, 0.03, 0.1)
 CANDIDATE_CPS = (0.001, 0.01, 0.1)
 N_FOLDS = 10

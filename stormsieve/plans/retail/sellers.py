@@ -10,6 +10,7 @@ from stormsieve.operators.sketches import frequent_keys
 from stormsieve.plans.retail.tables import SALE, RetailTables
 from stormsieve.sources.tables import read_table
 
+# How many items count as best sellers, and the share of all units that makes an item notable.
 TOP_K = 3
 NOTABLE_SHARE = 0.001
 # The sketch may miss this fraction of the notable share.

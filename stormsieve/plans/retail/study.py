@@ -34,6 +34,7 @@ from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import literal_table
 
 MODEL_COLUMNS = [*JOINED_SALE, TARGET, "is_raining", "is_weekend", "season", "split_name"]
+# The item whose response to cold gets a chart of its own.
 COLD_WEATHER_ITEM = 45
 
 Builders = dict[str, Callable[[], DataFrame]]
@@ -112,9 +113,7 @@ def retail_model_table(
     """
     unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
     with publishing(spark, output) as folder:
-        rows, notes = _write_rows(unfilled, folder)
-        write_tables(spark, folder, notes)
-    return rows
+        return _write_model_table(unfilled, folder)
 
 
 def retail_training_reports(
@@ -131,8 +130,8 @@ def retail_training_reports(
     """
     unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
     with publishing(spark, output) as folder:
-        rows, notes = _write_rows(unfilled, folder)
-        write_tables(spark, folder, _charts(rows) | notes)
+        rows = _write_model_table(unfilled, folder)
+        write_tables(spark, folder, _charts(rows))
 
     groups = F.create_map(F.lit("season"), "season", F.lit("rain"), day_type(F.col("is_raining")))
     return (
@@ -160,20 +159,21 @@ def retail_demand_study(
     """
     unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
     with publishing(spark, output) as folder:
-        rows, notes = _write_rows(unfilled, folder)
+        rows = _write_model_table(unfilled, folder)
         overview = {"column_profile": lambda: profile(column_counts(unfilled, PROFILED))}
-        builders = overview | FittedStudy(rows).tables() | _charts(rows) | notes
+        builders = overview | FittedStudy(rows).tables() | _charts(rows)
         return write_tables(spark, folder, builders)["comparison"]
 
 
-def _write_rows(unfilled: DataFrame, folder: str) -> tuple[DataFrame, Builders]:
-    """Fill and write the rows. Returns them as stored, and the data sets that explain the fill."""
-    learned = training_medians(unfilled)
-    rows = write_table(fill_missing(unfilled, learned), folder, "rows", "split_name")
-    return rows, {
-        "missing_counts": lambda: missing_counts(unfilled),
-        "train_medians": lambda: median_table(unfilled.sparkSession, learned).coalesce(1),
-    }
+def _write_model_table(unfilled: DataFrame, folder: str) -> DataFrame:
+    """Write the filled rows and the two data sets that explain the fill. Returns the rows."""
+    spark, learned = unfilled.sparkSession, training_medians(unfilled)
+    writes = [
+        (fill_missing(unfilled, learned), folder, "rows", "split_name"),
+        (missing_counts(unfilled), folder, "missing_counts"),
+        (median_table(spark, learned).coalesce(1), folder, "train_medians"),
+    ]
+    return side_by_side(spark, lambda arguments: write_table(*arguments), writes)[0]
 
 
 def _charts(rows: DataFrame) -> Builders:

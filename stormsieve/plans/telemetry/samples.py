@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormsieve.functions.sparse import entries, fingerprint
+from stormsieve.functions.sparse import FOOTPRINT, entries, fingerprint
 from stormsieve.operators.boosting import with_class_weights
 from stormsieve.operators.joins import GROUP_ROWS, join_summary
 from stormsieve.operators.splits import (
@@ -147,7 +147,7 @@ def telemetry_dataset_shape(spark: SparkSession, source: str) -> DataFrame:
             F.sum(F.when(is_sample, F.col("count"))).alias("n_parsed"),
             F.count_if(is_sample).alias("n_samples"),
             F.count_if(~is_sample).alias("n_features"),
-            (F.count_if(~is_sample) + 3).alias("n_columns"),
+            (F.count_if(~is_sample) + len(["label", *FOOTPRINT])).alias("n_columns"),
         ),
         name_lookup(read_table(spark, source, "feature_dictionary")).agg(
             F.count("*").alias("n_dictionary")

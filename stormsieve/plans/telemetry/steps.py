@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormsieve.functions.sparse import total_api_calls, unique_apis_used
+from stormsieve.functions.sparse import FOOTPRINT, total_api_calls, unique_apis_used
 from stormsieve.plans.telemetry.lines import read_parsed
 from stormsieve.plans.telemetry.prepare import describe_splits, write_splits
 from stormsieve.plans.telemetry.samples import read_samples
-from stormsieve.plans.telemetry.vocabulary import FOOTPRINT, Vocabulary
+from stormsieve.plans.telemetry.vocabulary import Vocabulary
 from stormsieve.sources.scratch import checkpointed, scratch_folder
 from stormsieve.sources.tables import read_table
 

@@ -9,14 +9,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormsieve.functions.sparse import entries, footprint, lookup_in, to_vector
+from stormsieve.functions.sparse import FOOTPRINT, entries, footprint, lookup_in, to_vector
 from stormsieve.operators.sizing import collect_at_most
 from stormsieve.plans.telemetry.dictionary import with_names
 from stormsieve.plans.telemetry.lines import each_feature
 from stormsieve.sources.outputs import write_table
 from stormsieve.sources.tables import literal_table
 
-FOOTPRINT = ("total_api_calls", "unique_apis_used")
 # A wide table's columns and a model's inputs are part of a plan, so their number is checked.
 MAX_FEATURES = 100_000
 FEATURES_TABLE = "features"

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stormsieve.errors import MissingInputError, SchemaError
+from stormsieve.functions.weather import REPORT_FIELDS
 
 SCHEMAS: dict[str, dict[str, str]] = {
     "daily_units": {
@@ -21,11 +22,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "station_weather": {
         "station_nbr": "bigint",
         "cal_date": "date",
-        **dict.fromkeys(
-            "tmax tmin tavg depart dewpoint wetbulb heat cool sunrise sunset codesum snowfall "
-            "preciptotal stnpressure sealevel resultspeed resultdir avgspeed".split(),
-            "string",
-        ),
+        **dict.fromkeys(REPORT_FIELDS, "string"),
     },
     "log_lines": {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
     "feature_dictionary": {

@@ -39,11 +39,11 @@ def test_call_quantiles(spark, source):
 
 def test_distinct_samples(spark, source):
     lines = expected_frame(source, "parsed_lines")
-    files = pd.concat([lines, lines.assign(file_name="ALL")]).groupby("file_name")
+    files = dict(list(lines.groupby("file_name")), ALL=lines)
     rows = approx_distinct_samples(spark, source).collect()
-    assert sorted(row.file_name for row in rows) == sorted(files.groups)
+    assert sorted(row.file_name for row in rows) == sorted(files)
     for row in rows:
-        own = files.get_group(row.file_name)
+        own = files[row.file_name]
         samples = set(zip(own["label"], map(tuple, own["apis"]), map(tuple, own["counts"])))
         assert row.n_parsed == len(own)
         for estimate, truth in (
