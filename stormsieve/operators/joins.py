@@ -10,7 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormsieve.operators.sizing import fits_broadcast, planned_as_broadcast, rows_per_task
+from stormsieve.operators.sizing import (
+    fits_broadcast,
+    most_pieces,
+    planned_as_broadcast,
+    rows_per_task,
+)
 from stormsieve.sources.scratch import checkpointed
 
 GROUP_ROWS = "group_rows"
@@ -34,7 +39,7 @@ def join_evenly(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join rows to numbers computed per group of them, such as each item's model.
+    """Inner-join rows to figures computed per group of them, such as each item's model.
 
     `summary` says in the column `group_rows` about how many rows each group has.
     """
@@ -45,22 +50,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return _join_salted(rows, summary.drop(GROUP_ROWS), keys, sizes)
 
 
-def not_yet_stored(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], key_bytes: int
-) -> DataFrame:
+def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys a much larger stored table lacks. `rows` is read more than once.
 
     If the new keys can be broadcast, the stored table is only scanned, never shuffled.
     """
     keys = list(keys)
     known = stored.select(keys)
-    if fits_broadcast(rows, key_bytes):
+    if fits_broadcast(rows.select(keys)):
         known = known.join(F.broadcast(rows.select(keys)), keys, "left_semi")
     return rows.join(known, keys, "left_anti")
 
 
 def _join_salted(rows: DataFrame, other: DataFrame, keys: list[str], sizes: DataFrame) -> DataFrame:
-    n_salts = F.ceil(F.col(GROUP_ROWS) / rows_per_task(rows.sparkSession)).alias("_salts")
+    n_tasks = F.ceil(F.col(GROUP_ROWS) / rows_per_task(rows.sparkSession))
+    n_salts = F.least(n_tasks, F.lit(most_pieces(rows.sparkSession))).alias("_salts")
     hot = sizes.select(*keys, n_salts).where(F.col("_salts") > 1).dropna()
     hot = checkpointed(hot.orderBy(F.desc("_salts")).limit(SALTED_GROUPS))
     if hot.isEmpty():

@@ -12,6 +12,7 @@ BROADCAST_BYTES_SETTING = "spark.stormsieve.broadcastBytes"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 FIELD_BYTES = 8
+PIECES_PER_PARTITION = 8
 SPREAD_BELOW_BYTES_PER_CORE = 3 * 2**20
 CALENDAR_DAYS = 10_000 * 366
 
@@ -21,6 +22,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """How many pieces of one group are enough to load all tasks of a shuffle evenly."""
+    return PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The planner's size of a table: that of its files, or a huge number if it is unknown."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -31,11 +37,13 @@ def planned_as_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame, row_bytes: int | None = None) -> bool:
-    """Count rows of fixed width, by default of numbers, and say whether they can be broadcast."""
-    row_bytes = row_bytes or FIELD_BYTES * (len(rows.columns) + 1)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a flat table in one pass, and say whether it is small enough to broadcast."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(FIELD_BYTES * (len(rows.columns) + 1))
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return rows.count() * row_bytes <= int(limit)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

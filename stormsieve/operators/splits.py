@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormsieve.operators.sizing import collect_at_most, rows_per_task
+from stormsieve.operators.sizing import collect_at_most, most_pieces, rows_per_task
 from stormsieve.sources.scratch import checkpointed
 
 TRAIN, VALIDATE, VALIDATION, TEST = "train", "validate", "validation", "test"
@@ -149,7 +149,8 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     if n_repeated > block:
         starts = F.explode(F.sequence(first, copies, F.lit(block)))
         many = blocks.where(copies > MANY_COPIES).withColumn("_first", starts)
-        many = many.repartition(math.ceil(n_repeated / block), "_row", "_first")
+        n_tasks = min(math.ceil(n_repeated / block), most_pieces(rows.sparkSession))
+        many = many.repartition(n_tasks, "_row", "_first")
         blocks = blocks.where(copies <= MANY_COPIES).unionByName(checkpointed(many))
     numbers = F.sequence(first, F.least(copies, first + block - 1))
     return blocks.select(*rows.columns, "_row", F.explode(numbers).alias("_copy"))

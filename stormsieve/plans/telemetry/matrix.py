@@ -7,7 +7,13 @@ from stormsieve.errors import SchemaError
 from stormsieve.functions.numeric import sum_where
 from stormsieve.plans.telemetry.lines import read_parsed
 from stormsieve.plans.telemetry.samples import read_samples
-from stormsieve.plans.telemetry.vocabulary import Vocabulary
+from stormsieve.plans.telemetry.vocabulary import (
+    FEATURES_TABLE,
+    Vocabulary,
+    each_input,
+    used_features,
+    vectorize,
+)
 from stormsieve.sources.csv import read_csv, write_csv
 from stormsieve.sources.outputs import publishing, write_table
 from stormsieve.sources.scratch import checkpointed
@@ -26,14 +32,12 @@ def feature_vectors(spark: SparkSession, source: str, output: str | None = None)
     Returns the stored vectors as one row per sample and slot.
     """
     samples = checkpointed(read_samples(spark, source).drop("fingerprint"))
-    vocabulary = Vocabulary.discover(samples)
-    vectors = vocabulary.with_vectors(samples).select("sample_id", "label", "features")
+    vectors, inputs = vectorize(samples, used_features(samples))
     with publishing(spark, output) as folder:
-        vocabulary.save(spark, folder)
-        stored = write_table(vectors, folder, "vectors")
-    return vocabulary.each_input(stored, "sample_id", "label").select(
-        "sample_id", "slot", "slot_value", "label", F.lit(vocabulary.n_inputs).alias("n_slots")
-    )
+        write_table(inputs, folder, FEATURES_TABLE)
+        stored = write_table(vectors.select("sample_id", "label", "features"), folder, "vectors")
+    slots = each_input(stored, "sample_id", "label")
+    return slots.select("sample_id", "slot", "slot_value", "label", "n_slots")
 
 
 def flat_csv_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -26,7 +26,6 @@ from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import read_table
 
 SAMPLE_KEY = ["label", "fingerprint"]
-SAMPLE_KEY_BYTES = 56
 ALL_FILES = "ALL"
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_LOG_REGISTERS = 14
@@ -37,17 +36,18 @@ def with_fingerprint(records: DataFrame) -> DataFrame:
     return records.withColumn("fingerprint", fingerprint(F.col("apis"), F.col("counts")))
 
 
+def one_record() -> list[Column]:
+    """Aggregates that keep the features of a group with one fingerprint, which all share them."""
+    return [F.first(name).alias(name) for name in ("apis", "counts")]
+
+
 def distinct_samples(records: DataFrame, *aggregates: Column) -> DataFrame:
     """One record per label and fingerprint, with any further aggregates of its lines.
 
     Copies merge within each task before the shuffle, so a much repeated line makes no hot spot.
     If the caller drops `apis` and `counts`, they are not shuffled at all.
     """
-    return (
-        with_fingerprint(records)
-        .groupBy(SAMPLE_KEY)
-        .agg(F.first("apis").alias("apis"), F.first("counts").alias("counts"), *aggregates)
-    )
+    return with_fingerprint(records).groupBy(SAMPLE_KEY).agg(*one_record(), *aggregates)
 
 
 def read_samples(spark: SparkSession, source: str) -> DataFrame:
@@ -175,7 +175,7 @@ def approx_distinct_samples(spark: SparkSession, source: str) -> DataFrame:
     """
     is_sample, hashed = F.col("is_sample"), F.xxhash64("identity")
     kinds = {"est_samples": is_sample, "est_features": ~is_sample}
-    per_file = (
+    per_file = checkpointed(
         _samples_and_indices(read_parsed(spark, source))
         .groupBy("file_name")
         .agg(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stormsieve.operators.joins import not_yet_stored
 from stormsieve.operators.ordered import running_totals
+from stormsieve.operators.sizing import collect_at_most
 from stormsieve.plans.telemetry.lines import parse_lines
-from stormsieve.plans.telemetry.samples import SAMPLE_KEY, SAMPLE_KEY_BYTES, with_fingerprint
+from stormsieve.plans.telemetry.samples import SAMPLE_KEY, one_record, with_fingerprint
 from stormsieve.sources.batches import AppendTable
 from stormsieve.sources.logs import list_logs, read_logs
 from stormsieve.sources.scratch import checkpointed
@@ -23,56 +24,30 @@ SAMPLES = AppendTable(
 FILES = AppendTable("files", "file_name string, n_parsed long, n_inserted long, n_known long")
 
 
-def samples_per_file(lines: DataFrame) -> DataFrame:
-    """Each file's distinct samples, with the number of its lines that have them. Checkpointed."""
-    return checkpointed(
-        with_fingerprint(parse_lines(lines.select("file_name", "raw_line")))
-        .groupBy(*SAMPLE_KEY, "file_name")
-        .agg(
-            F.first("apis").alias("apis"),
-            F.first("counts").alias("counts"),
-            F.count("*").alias("n_lines"),
-        )
-    )
-
-
-def insert_new_samples(per_file: DataFrame, store: str, batch: int) -> DataFrame:
-    """Store and return the samples that no earlier batch has, each under its first file."""
-    stored = SAMPLES.read(per_file.sparkSession, store, before=batch)
-    new = not_yet_stored(per_file, stored, SAMPLE_KEY, SAMPLE_KEY_BYTES).groupBy(SAMPLE_KEY)
-    firsts = new.agg(
-        F.first("apis").alias("apis"),
-        F.first("counts").alias("counts"),
-        F.min("file_name").alias("file_name"),
-    )
-    return SAMPLES.write(firsts, store, batch)
-
-
 def merge_delivery(spark: SparkSession, logs: str, store: str) -> int:
     """Merge the logs of a folder into the store, and return how many files were new.
 
-    A file whose name is in the ledger is not opened, so merging again changes nothing.
+    A file whose name is in the ledger is not opened, so merging again changes nothing. A new
+    sample is credited to the first of its files by name.
     """
-    names = literal_table(spark, [(name,) for name in list_logs(spark, logs)], "file_name string")
+    listed = list_logs(spark, logs)
+    names = literal_table(spark, [(name,) for name in listed], "file_name string")
     unmerged = names.join(FILES.read(spark, store), "file_name", "left_anti")
-    new_names = [row.file_name for row in unmerged.collect()]
+    new_names = [name for (name,) in collect_at_most(unmerged, len(listed), "new files")]
     if not new_names:
         return 0
+
     batch = len(FILES.batches(spark, store))
-    per_file = samples_per_file(read_logs(spark, logs, new_names))
-    new_samples = insert_new_samples(per_file, store, batch)
-    inserted = new_samples.select("file_name", F.lit(True).alias("inserted"))
-    ledger = (
-        unmerged.unionByName(per_file.select("file_name", "n_lines"), allowMissingColumns=True)
-        .unionByName(inserted, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_parsed"),
-            F.count("inserted").alias("n_inserted"),
-            (F.count("n_lines") - F.count("inserted")).alias("n_known"),
-        )
+    records = parse_lines(read_logs(spark, logs, new_names).drop("line_id"))
+    per_file = checkpointed(
+        with_fingerprint(records)
+        .groupBy(*SAMPLE_KEY, "file_name")
+        .agg(*one_record(), F.count("*").alias("n_lines"))
     )
-    FILES.write(ledger, store, batch)
+    new = not_yet_stored(per_file, SAMPLES.read(spark, store, before=batch), SAMPLE_KEY)
+    credited = new.groupBy(SAMPLE_KEY).agg(*one_record(), F.min("file_name").alias("file_name"))
+    inserted = SAMPLES.write(credited, store, batch)
+    FILES.write(_ledger_entries(unmerged, per_file, inserted), store, batch)
     return len(new_names)
 
 
@@ -87,3 +62,15 @@ def merge_report(spark: SparkSession, store: str) -> DataFrame:
     store_size = (F.col("n_inserted_before") + F.col("n_inserted")).alias("store_size")
     totalled = running_totals(ledger, [], ["batch", "file_name"], ["n_inserted"])
     return totalled.select(*ledger.drop("batch").columns, store_size)
+
+
+def _ledger_entries(files: DataFrame, per_file: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Count each file's lines and samples. A file without any gets an entry too."""
+    return (
+        files.selectExpr("file_name", "0 AS n_parsed", "0 AS n_held", "0 AS n_inserted")
+        .union(per_file.selectExpr("file_name", "n_lines", "1", "0"))
+        .union(inserted.selectExpr("file_name", "0", "0", "1"))
+        .groupBy("file_name")
+        .agg(*(F.sum(name).alias(name) for name in ("n_parsed", "n_held", "n_inserted")))
+        .withColumn("n_known", F.col("n_held") - F.col("n_inserted"))
+    )

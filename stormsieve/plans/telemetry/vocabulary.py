@@ -1,4 +1,7 @@
-"""The ordered features of a data set or model, and how records are laid out by them."""
+"""The ordered features of a data set or model, and how records are laid out by them.
+
+The indices that occur, sorted as text, take the slots from 0. The footprint takes the last two.
+"""
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -6,14 +9,17 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormsieve.functions.sparse import FOOTPRINT, entries, footprint, lookup_in, to_vector
-from stormsieve.operators.sizing import collect_at_most
+from stormsieve.operators.joins import join_evenly
+from stormsieve.operators.ordered import with_rank
+from stormsieve.operators.sizing import collect_at_most, fits_broadcast
 from stormsieve.plans.telemetry.dictionary import with_names
 from stormsieve.plans.telemetry.lines import each_feature
 from stormsieve.sources.outputs import write_table
+from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import literal_table
 
 # A wide table's columns and a model's inputs are part of a plan, so their number is checked.
@@ -22,40 +28,48 @@ FEATURES_TABLE = "features"
 FEATURES_SCHEMA = "slot int, feature_index string, feature_name string"
 
 
+def used_features(records: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+    """Each `feature_index` that the records use, and its `feature_name` in the dictionary."""
+    used = each_feature(records).select("feature_index").distinct()
+    if dictionary is None:
+        return used.withColumn("feature_name", F.col("feature_index"))
+    return with_names(used, dictionary).drop("is_mapped")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Feature indices in slot order, and their names. The footprint takes the last two slots."""
+    """Feature indices in slot order, and their names. It lays records out without a shuffle."""
 
     indices: tuple[str, ...]
     names: tuple[str, ...]
 
     @classmethod
     def discover(cls, records: DataFrame, dictionary: DataFrame | None = None) -> Self:
-        """The indices that the records use, sorted as text and named by the dictionary."""
-        used = each_feature(records).select("feature_index").distinct()
-        if dictionary is None:
-            named = used.withColumn("feature_name", F.col("feature_index"))
-        else:
-            named = with_names(used, dictionary)
-        rows = sorted(collect_at_most(named, MAX_FEATURES, "distinct feature indices"))
-        return cls(tuple(r.feature_index for r in rows), tuple(r.feature_name for r in rows))
+        """The vocabulary that the records use."""
+        return cls.of(used_features(records, dictionary))
+
+    @classmethod
+    def of(cls, features: DataFrame, order: str = "feature_index") -> Self:
+        """The vocabulary of a table of indices and names."""
+        listed = features.select(order, "feature_index", "feature_name")
+        rows = sorted(collect_at_most(listed, MAX_FEATURES, "features"))
+        return cls(tuple(index for _, index, _ in rows), tuple(name for _, _, name in rows))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what `save` wrote."""
         stored = spark.read.schema(FEATURES_SCHEMA).parquet(f"{folder}/{FEATURES_TABLE}")
-        rows = sorted(collect_at_most(stored.dropna(), MAX_FEATURES, "stored features"))
-        return cls(tuple(r.feature_index for r in rows), tuple(r.feature_name for r in rows))
+        return cls.of(stored.dropna(), order="slot")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the table `features`."""
-        write_table(self.table(spark).coalesce(1), folder, FEATURES_TABLE)
+        write_table(self.table(spark), folder, FEATURES_TABLE)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per input: its `slot`, `feature_index` (null in the footprint) and name."""
-        inputs = [*zip(self.indices, self.names), *((None, name) for name in FOOTPRINT)]
-        rows = [(slot, *feature) for slot, feature in enumerate(inputs)]
-        return literal_table(spark, rows, FEATURES_SCHEMA)
+        width = len(self.indices)
+        rows = [*zip(range(width), self.indices, self.names), *_footprint_slots(width)]
+        return literal_table(spark, rows, FEATURES_SCHEMA).coalesce(1)
 
     @property
     def n_inputs(self) -> int:
@@ -80,54 +94,12 @@ class Vocabulary:
             headers.append(name)
         return headers
 
-    def align(self, records: DataFrame, by_name: bool = False) -> DataFrame:
-        """Replace `apis` by ascending `slots`, and add the footprint of the values that remain.
+    def with_vectors(self, records: DataFrame, by_name: bool = False) -> DataFrame:
+        """Replace each record by its footprint and its sparse input vector, `features`.
 
-        Unknown APIs are dropped. By name, all features that share a name take its value.
+        Unknown APIs count for nothing. By name, all features that share a name take its value.
         """
-        slots_by_api = defaultdict(list)
-        for slot, api in enumerate(self.names if by_name else self.indices):
-            slots_by_api[api].append(slot)
-        slots_of = lookup_in(slots_by_api, "array<int>")
-        per_api = F.zip_with(
-            "apis",
-            "counts",
-            lambda api, count: F.transform(
-                slots_of(api), lambda slot: F.struct(slot.alias("slot"), count.alias("count"))
-            ),
-        )
-        return (
-            records.withColumn("_placed", F.sort_array(F.flatten(F.array_compact(per_api))))
-            .withColumns({"slots": F.col("_placed.slot"), "counts": F.col("_placed.count")})
-            .drop("apis", "_placed")
-            .withColumns(footprint(F.col("counts")))
-        )
-
-    def with_inputs(self, records: DataFrame, by_name: bool = False) -> DataFrame:
-        """Like `align`, with the footprint appended to `slots` and `counts`."""
-        last_slots = F.lit(list(range(len(self.indices), self.n_inputs)))
-        return self.align(records, by_name).withColumns(
-            {
-                "slots": F.concat("slots", last_slots),
-                "counts": F.concat("counts", F.array(*FOOTPRINT)),
-            }
-        )
-
-    def with_vectors(self, records: DataFrame, by_name: bool = False) -> DataFrame:
-        """Replace each record by its footprint and its sparse input vector, `features`."""
-        vector = to_vector(F.col("slots"), F.col("counts"), self.n_inputs)
-        inputs = self.with_inputs(records, by_name)
-        return inputs.withColumn("features", vector).drop("slots", "counts")
-
-    def each_input(self, vectors: DataFrame, *kept: str) -> DataFrame:
-        """One row per vector and `slot`, leaving out raw features whose `slot_value` is 0."""
-        stored = F.col("_stored")
-        inputs = F.inline(entries(stored["indices"], stored["values"])).alias("slot", "slot_value")
-        return (
-            vectors.withColumn("_stored", F.unwrap_udt("features"))
-            .select(*kept, inputs)
-            .where((F.col("slot_value") != 0) | (F.col("slot") >= len(self.indices)))
-        )
+        return _as_vectors(self._align(records, by_name), len(self.indices))
 
     def widen(
         self,
@@ -148,8 +120,88 @@ class Vocabulary:
             content = F.transform("counts", lambda _, place: place + 1.0)
             cell = "get(counts, int(_cells[{}]) - 1)"
         return (
-            self.align(records)
+            self._align(records, by_name=False)
             .withColumn("_cells", vector_to_array(to_vector(F.col("slots"), content, width)))
             .selectExpr(*before, *map(cell.format, range(width)), *after)
             .toDF(*before, *self.headers([*before, *after]), *after)
         )
+
+    def _align(self, records: DataFrame, by_name: bool) -> DataFrame:
+        slots_by_api = defaultdict(list)
+        for slot, api in enumerate(self.names if by_name else self.indices):
+            slots_by_api[api].append(slot)
+        slots_of = lookup_in(slots_by_api, "array<int>")
+
+        def place(api: Column, count: Column) -> Column:
+            return F.transform(slots_of(api), lambda slot: _in_slot(slot, count))
+
+        placed = F.flatten(F.array_compact(F.zip_with("apis", "counts", place)))
+        return _aligned(records.withColumn("_placed", placed))
+
+
+def vectorize(
+    records: DataFrame, features: DataFrame, by_name: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """`Vocabulary.with_vectors` and `Vocabulary.table` for any number of `used_features`.
+
+    Too many to broadcast are joined to the records' entries, which are then gathered again. The
+    records' other columns must tell them apart for that.
+    """
+    spark, features = records.sparkSession, checkpointed(features)
+    width = features.count()
+    if width <= MAX_FEATURES and fits_broadcast(features):
+        vocabulary = Vocabulary.of(features)
+        return vocabulary.with_vectors(records, by_name), vocabulary.table(spark)
+
+    records, identity = checkpointed(records), records.drop("apis", "counts").columns
+    ranked = with_rank(features, [], ["feature_index"], "rank")
+    slots = checkpointed(ranked.selectExpr("int(rank - 1) AS slot", *features.columns))
+    api = F.col("feature_name" if by_name else "feature_index").alias("feature_index")
+    listed = each_feature(records, *identity)
+    known = join_evenly(listed, slots.select(api, "slot"), ["feature_index"])
+    gathered = (
+        known.select(*identity, _in_slot(F.col("slot"), F.col("feature_value")).alias("entry"))
+        .unionByName(records.select(identity), allowMissingColumns=True)
+        .groupBy(identity)
+        .agg(F.collect_list("entry").alias("_placed"))
+    )
+    inputs = slots.union(literal_table(spark, _footprint_slots(width), FEATURES_SCHEMA))
+    return _as_vectors(_aligned(gathered), width), inputs
+
+
+def each_input(vectors: DataFrame, *kept: str) -> DataFrame:
+    """Vectors as rows of `slot`, `slot_value` and `n_slots`, without raw features that are 0."""
+    stored = F.col("_stored")
+    inputs = F.inline(entries(stored["indices"], stored["values"])).alias("slot", "slot_value")
+    in_footprint = F.col("slot") >= F.col("n_slots") - len(FOOTPRINT)
+    return (
+        vectors.withColumn("_stored", F.unwrap_udt("features"))
+        .select(*kept, inputs, stored["size"].alias("n_slots"))
+        .where((F.col("slot_value") != 0) | in_footprint)
+    )
+
+
+def _footprint_slots(width: int) -> list[tuple[int, None, str]]:
+    return [(slot, None, name) for slot, name in enumerate(FOOTPRINT, start=width)]
+
+
+def _in_slot(slot: Column, count: Column) -> Column:
+    return F.struct(slot.alias("slot"), count.alias("count"))
+
+
+def _aligned(records: DataFrame) -> DataFrame:
+    """Turn the entries in `_placed` into ascending `slots`, their `counts` and the footprint."""
+    return (
+        records.withColumn("_placed", F.sort_array("_placed"))
+        .withColumns({"slots": F.col("_placed.slot"), "counts": F.col("_placed.count")})
+        .drop("apis", "_placed")
+        .withColumns(footprint(F.col("counts")))
+    )
+
+
+def _as_vectors(aligned: DataFrame, width: int) -> DataFrame:
+    n_inputs = width + len(FOOTPRINT)
+    slots = F.concat("slots", F.lit(list(range(width, n_inputs))))
+    values = F.concat("counts", F.array(*FOOTPRINT))
+    vectors = aligned.withColumn("features", to_vector(slots, values, n_inputs))
+    return vectors.drop("slots", "counts")

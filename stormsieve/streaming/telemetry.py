@@ -10,7 +10,8 @@ from stormsieve.plans.malware.score import payload_verdicts
 from stormsieve.plans.telemetry.dictionary import with_names
 from stormsieve.plans.telemetry.lines import each_feature, first_fault, is_malformed, parse_lines
 from stormsieve.plans.telemetry.payloads import parse_payloads
-from stormsieve.plans.telemetry.store import SAMPLES, insert_new_samples, samples_per_file
+from stormsieve.plans.telemetry.samples import SAMPLE_KEY, with_fingerprint
+from stormsieve.plans.telemetry.store import SAMPLES
 from stormsieve.sources.batches import AppendTable, UpsertTable
 from stormsieve.streaming.runner import first_deliveries, start
 
@@ -39,15 +40,22 @@ PAYLOAD_HOURS = UpsertTable(
 def collect_samples(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append each sample to `SAMPLES` when it is first seen, and malformed lines to `QUARANTINE`.
 
-    The stored fingerprints are the job's memory, so it needs no streaming state.
+    The state holds fingerprints only, so a batch never has to read the stored samples.
     """
 
-    def store(arrived: DataFrame, batch: int) -> None:
-        malformed = arrived.where(is_malformed()).withColumn("fault", first_fault())
-        QUARANTINE.write(malformed.select("file_name", "fault.*", "raw_line"), folder, batch)
-        insert_new_samples(samples_per_file(arrived), folder, batch)
-
-    return start(lines, store, folder, interval)
+    def store(rows: DataFrame, batch: int) -> None:
+        rows.persist()
+        try:
+            SAMPLES.write(rows.where(F.col("reason").isNull()), folder, batch)
+            QUARANTINE.write(rows.where(F.col("reason").isNotNull()), folder, batch)
+        finally:
+            rows.unpersist()
+
+    new_samples = first_deliveries(with_fingerprint(parse_lines(lines)), SAMPLE_KEY)
+    faulty = lines.where(is_malformed()).withColumn("fault", first_fault())
+    malformed = faulty.select("file_name", "fault.*", "raw_line")
+    both = new_samples.unionByName(malformed, allowMissingColumns=True)
+    return start(both, store, folder, interval)
 
 
 def describe_samples(spark: SparkSession, folder: str) -> DataFrame:

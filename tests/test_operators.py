@@ -103,7 +103,7 @@ def test_copies_of_one_row_are_joined_in_many_tasks(spark, tiny_limits):
 
 
 def test_rows_not_yet_stored(spark, any_limits):
-    assert_rows(not_yet_stored(spark.range(97, 102), spark.range(100), ["id"], 8), [(100,), (101,)])
+    assert_rows(not_yet_stored(spark.range(97, 102), spark.range(100), ["id"]), [(100,), (101,)])
 
 
 def test_a_bounded_collect_fails_rather_than_truncates(spark):

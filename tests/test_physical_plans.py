@@ -40,7 +40,7 @@ def test_deduplication_shuffles_fingerprints_not_features(spark, odd_source):
 
 
 @pytest.mark.parametrize(
-    "name", ["parse_sparse_lines", "line_footprints", "dedup_samples", "approx_distinct_samples"]
+    "name", ["parse_sparse_lines", "line_footprints", "dedup_samples", "label_conflicts"]
 )
 def test_a_line_is_taken_apart_only_once(spark, odd_source, name):
     assert plan_of(REPORTS[name](spark, odd_source)).count("regexp_extract_all") == 2

@@ -21,6 +21,9 @@ SIZE_AWARE = [
     "quarantine_malformed_lines",
     "zero_fill_twins",
     "feature_split_gains",
+    "feature_vectors",
+    "align_payloads",
+    "payload_feature_drift",
 ]
 
 
