@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormsieve.functions.weather import is_raining, reading
 from stormsieve.operators import linear
-from stormsieve.operators.joins import join_evenly
 from stormsieve.operators.ordered import top_rows
 from stormsieve.operators.sizing import distinct_days
 from stormsieve.plans.retail.features import item_days
@@ -19,8 +18,8 @@ from stormsieve.plans.retail.models import coefficients
 from stormsieve.plans.retail.sellers import TOP_K, best_first, item_totals
 from stormsieve.plans.retail.tables import (
     ITEM,
-    JOINED_SALE,
     PREDICTORS,
+    SALE,
     STATION_DAY,
     TARGET,
     RetailTables,
@@ -133,16 +132,16 @@ def match_sales_with_weather(
     def store(arrived: DataFrame, batch: int) -> None:
         new = ARRIVALS.write(arrived.sortWithinPartitions("is_sale", "cal_date"), folder, batch)
         earlier = ARRIVALS.read(arrived.sparkSession, folder, before=batch)
-        MATCHES.write(_new_matches(new, earlier), folder, batch)
+        MATCHES.write(_new_matches(new, earlier, tables.stations), folder, batch)
 
-    sales = tables.sales.join(tables.stations, "store_nbr").withColumn("is_sale", F.lit(True))
+    sales = tables.sales.withColumn("is_sale", F.lit(True))
     reports = tables.weather.select(
         *STATION_DAY,
         reading("tavg"),
         is_raining(reading("preciptotal")).alias("is_raining"),
         F.lit(False).alias("is_sale"),
     )
-    arrivals = sales.unionByName(reports, allowMissingColumns=True).dropna(subset=STATION_DAY)
+    arrivals = sales.unionByName(reports, allowMissingColumns=True).dropna(subset="cal_date")
     return start(arrivals, store, folder, interval)
 
 
@@ -162,17 +161,17 @@ def _add_days(added: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
+def _new_matches(new: DataFrame, earlier: DataFrame, stations: DataFrame) -> DataFrame:
     def sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         reports = arrivals.where(~F.col("is_sale")).select(*STATION_DAY, "tavg", "is_raining")
-        return arrivals.where("is_sale").select(JOINED_SALE), reports
+        return arrivals.where("is_sale").select(SALE), reports
 
     new_sales, new_reports = sides(new)
     old_sales, old_reports = sides(earlier)
     reports = old_reports.where(_dated_like(new_sales, "cal_date")).union(new_reports)
     waiting = old_sales.where(_dated_like(new_reports, "cal_date"))
-    matched_now = join_evenly(new_sales, reports, STATION_DAY)
-    return matched_now.union(join_evenly(waiting, new_reports, STATION_DAY))
+    matched_at_once = RetailTables(new_sales, stations, reports).joined()
+    return matched_at_once.unionByName(RetailTables(waiting, stations, new_reports).joined())
 
 
 def _dated_like(rows: DataFrame, column: str) -> Column:
