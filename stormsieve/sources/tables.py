@@ -1,6 +1,7 @@
 """The source tables, their declared schemas, and readers that hold the files to them."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from stormsieve.errors import MissingInputError, SchemaError
 from stormsieve.functions.weather import REPORT_FIELDS
+from stormsieve.sources.files import exists
 
 SCHEMAS: dict[str, dict[str, str]] = {
     "daily_units": {
@@ -80,7 +82,14 @@ def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the Parquet files that arrive in `inbox` as a stream of one of the declared tables."""
+    """Read the Parquet files that arrive in `inbox` as a stream of one of the declared tables.
+
+    The folder must exist. If files have arrived already, their schema is checked.
+    """
+    if not exists(spark, inbox):
+        raise MissingInputError(f"The folder {inbox}, in which {table} arrives, does not exist.")
+    with suppress(MissingInputError):
+        read_declared(spark, inbox, table)
     reader = spark.readStream.schema(declared_schema(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
