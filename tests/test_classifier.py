@@ -13,7 +13,7 @@ from stormsieve.operators.boosting import Boosting
 from stormsieve.plans.malware import experiments
 from stormsieve.plans.malware.classifier import Classifier, evaluation_flag, with_verdict
 from stormsieve.sources.tables import literal_table
-from tests.support import FEW_TREES, assert_rows, expected_frame
+from tests.support import FEW_TREES, assert_rows, expected_frame, write_source
 
 BENIGN, MALWARE = "Benign (Low Risk)", "Malware (High Risk)"
 
@@ -87,6 +87,14 @@ def test_a_missing_model_or_training_set_is_a_clear_error(spark, empty_source, t
         experiments.predict_probability(spark, empty_source)
 
 
+def test_logs_of_one_class_give_a_model_without_splits(spark, tmp_path):
+    lines = [(n, "a.txt", f"0.1 1:{n}" if n else "0.1") for n in range(80)]
+    source = write_source(tmp_path, log_lines=lines, scoring_payloads=[(1, None, None)])
+    assert experiments.split_importance(spark, source, settings=Boosting(n_trees=1)).isEmpty()
+    verdicts = experiments.malware_score_payloads(spark, source, settings=FEW_TREES)
+    assert_rows(verdicts.drop("probability"), [(1, 0.0, 0, 0, BENIGN)])
+
+
 def test_split_counts_match_the_printed_trees(spark, odd_source, classifier):
     names = [*classifier.vocabulary.names, "total_api_calls", "unique_apis_used"]
     splits = Counter(map(int, re.findall(r"If \(feature (\d+)", classifier.trees.toDebugString)))
