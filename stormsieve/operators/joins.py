@@ -24,18 +24,35 @@ SALTED_GROUPS = 10_000
 SAMPLED_ROWS_PER_TASK = 100
 
 
-def join_evenly(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_evenly(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
     """An inner join in which no key of `rows` overloads a task.
 
     A sample of the keys estimates the group sizes. It decides only where rows go, never which.
+    `sized_by` is sampled instead of `rows`, where it has the same keys and is cheaper to read.
     """
     keys = list(keys)
     if planned_as_broadcast(other):
         return rows.join(other, keys)
+    sample = sample_for_sizes((rows if sized_by is None else sized_by).select(keys))
+    return join_salted(rows, other, keys, hot_keys(sample, keys))
+
+
+def sample_for_sizes(rows: DataFrame) -> DataFrame:
+    """A sample that is just large enough to show hot keys. Each row stands for `group_rows`."""
     fraction = min(SAMPLED_ROWS_PER_TASK / rows_per_task(rows.sparkSession), 1.0)
-    sampled = rows.select(keys).sample(fraction, seed=0)
-    sizes = sampled.groupBy(keys).agg((F.count("*") / fraction).alias(GROUP_ROWS))
-    return _join_salted(rows, other, keys, sizes)
+    return rows.sample(fraction, seed=0).withColumn(GROUP_ROWS, F.lit(1 / fraction))
+
+
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys whose `group_rows` add up to more than a task should get, or None if none do."""
+    spark = sizes.sparkSession
+    n_tasks = F.ceil(F.sum(GROUP_ROWS) / rows_per_task(spark))
+    salts = sizes.groupBy(*keys).agg(F.least(n_tasks, F.lit(most_pieces(spark))).alias("_salts"))
+    hot = salts.where(F.col("_salts") > 1).dropna()
+    largest = hot.orderBy(F.desc("_salts")).limit(SALTED_GROUPS).toArrow()
+    return spark.createDataFrame(largest, hot.schema) if len(largest) else None
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +64,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     if fits_broadcast(summary):
         return rows.join(F.broadcast(summary.drop(GROUP_ROWS)), keys)
     sizes = summary.groupBy(keys).agg(F.max(GROUP_ROWS).alias(GROUP_ROWS))
-    return _join_salted(rows, summary.drop(GROUP_ROWS), keys, sizes)
+    return join_salted(rows, summary.drop(GROUP_ROWS), keys, hot_keys(sizes, keys))
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,12 +79,12 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return rows.join(known, keys, "left_anti")
 
 
-def _join_salted(rows: DataFrame, other: DataFrame, keys: list[str], sizes: DataFrame) -> DataFrame:
-    n_tasks = F.ceil(F.col(GROUP_ROWS) / rows_per_task(rows.sparkSession))
-    n_salts = F.least(n_tasks, F.lit(most_pieces(rows.sparkSession))).alias("_salts")
-    hot = sizes.select(*keys, n_salts).where(F.col("_salts") > 1).dropna()
-    hot = checkpointed(hot.orderBy(F.desc("_salts")).limit(SALTED_GROUPS))
-    if hot.isEmpty():
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> DataFrame:
+    """An inner join that spreads the keys which `hot_keys` has found in `rows`."""
+    keys = list(keys)
+    if hot is None:
         return rows.join(other, keys)
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number scatters copies of a row. Unlike a random number, a retry repeats it.

@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,17 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether all of a session's tasks run in its own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting at a value for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
+            spark.conf.set(key, before)

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormsieve.errors import ConfigurationError
-from stormsieve.session import is_local
+from stormsieve.session import is_local, setting
+from stormsieve.sources.files import escape_glob, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,3 +44,32 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later passes only read them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute large `rows` once into the shared folder, as Parquet.
+
+    Unlike a checkpoint, a later pass reads only the columns that it uses, and the planner knows
+    the size of the result.
+    """
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function like `stored` whose tables last only until the block ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, own_folder = resolve(spark, folder)
+    file_system.mkdirs(own_folder)
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(own_folder, True)
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing reads the shuffles behind a written table again, so Spark may free them at once."""
+    spark = rows.sparkSession
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
