@@ -1,0 +1,52 @@
+"""Binary files that tasks write and read themselves, on any store that Arrow can open."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from stormsieve.sources.files import resolve
+
+BUFFER_BYTES = 2**20
+
+
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, which means the same on every executor."""
+    file_system, target = resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for tasks to write in, and return its full address."""
+    file_system, target = resolve(spark, path)
+    file_system.mkdirs(target)
+    return shared_uri(spark, path)
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Spread a table with a row per file over about as many tasks."""
+    return files.repartition(max(files.count(), 1))
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only when it is whole, so a task can safely run twice."""
+    store, path = _locate(uri)
+    unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
+    with store.open_output_stream(unfinished, None, BUFFER_BYTES) as stream:
+        yield stream
+    store.move(unfinished, path)
+
+
+def open_file(uri: str, compression: str | None = None) -> pa.NativeFile:
+    """Read a file as a stream. The compression `detect` goes by its extension."""
+    store, path = _locate(uri)
+    return store.open_input_stream(path, compression, BUFFER_BYTES)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop and Arrow have different names for the S3 scheme."""
+    return FileSystem.from_uri(f"s3:{uri[4:]}" if uri.startswith("s3a:") else uri)
