@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stormsieve.operators.boosting import Boosting
 from stormsieve.plans.sql import equivalent_sql
@@ -85,8 +86,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), f"{name} differs"
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
-    """The result holds just these tuples."""
+def assert_columns(actual: DataFrame, schema: str) -> None:
+    """The result has just the names and types of this DDL, in its order."""
+    assert actual.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[Sequence], schema: str | None = None) -> None:
+    """The result holds just these tuples, and has the columns of `schema` if that is given."""
+    if schema:
+        assert_columns(actual, schema)
     table = actual.toArrow()
     records = [dict(zip(table.column_names, row, strict=True)) for row in expected]
     assert_same_rows(table, pa.Table.from_pylist(records, table.schema))
