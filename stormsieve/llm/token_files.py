@@ -26,12 +26,12 @@ from stormsieve.errors import MissingInputError, SchemaError
 from stormsieve.llm import varbyte
 from stormsieve.llm.arrays import batch_ranges, from_binary, offsets_of, runs, to_binary
 from stormsieve.llm.columns import Values, arrow_schema, ids_and_texts, with_computed
-from stormsieve.llm.task_files import new_file, new_folder, one_task_each, open_file, shared_uri
 from stormsieve.llm.texts import Texts
 from stormsieve.llm.tokenizer import encode, ship_tokenizer
 from stormsieve.operators.ordered import running_totals
 from stormsieve.sources.outputs import published, publishing, write_table
 from stormsieve.sources.scratch import workspace
+from stormsieve.sources.task_files import new_file, new_folder, one_task_each, open_file, shared_uri
 
 MAGIC = b"TOKRANK1"
 # Documents, tokens, bytes of the block's body, and the CRC-32 of that body.

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from stormsieve.errors import MissingInputError, SchemaError
 from stormsieve.llm.arrays import BATCH_BYTES, batch_ranges
-from stormsieve.llm.task_files import new_file, new_folder, one_task_each, open_file, shared_uri
 from stormsieve.sources.files import exists, matching
 from stormsieve.sources.tables import literal_table
+from stormsieve.sources.task_files import new_file, new_folder, one_task_each, open_file, shared_uri
 
 RECORDS = "header string, block binary"
 VERSION = "WARC/1.1"
