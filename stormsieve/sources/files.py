@@ -1,14 +1,25 @@
 """Small file operations on whatever file system a path names (HDFS, object store, local)."""
 
+import hashlib
 import re
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    """A file's name within the listed folder, its bytes, and when it was last changed."""
+
+    name: str
+    size: int
+    changed: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -29,6 +40,36 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or []]
 
 
+def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[FileInfo]:
+    """The files of a folder in name order, hidden ones too, or the one file that `path` names."""
+    file_system, target = resolve(spark, path)
+    files, folders = [], [("", target)]
+    while folders:
+        prefix, folder = folders.pop()
+        for status in file_system.listStatus(folder):
+            name = prefix + status.getPath().getName()
+            if status.isFile():
+                files.append(FileInfo(name, status.getLen(), status.getModificationTime()))
+            elif recursive:
+                folders.append((f"{name}/", status.getPath()))
+    return sorted(files)
+
+
+def listing_digest(files: Iterable[FileInfo]) -> str:
+    """A digest that changes when a file is added, removed or written again."""
+    return hashlib.sha256(repr([tuple(file) for file in files]).encode()).hexdigest()
+
+
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file begins with these few bytes."""
+    file_system, target = resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()
+
+
 def folder_number(path: str, key: str) -> int:
     """The number in the last folder of a path that is named `<key>=<number>`."""
     return int(re.findall(rf"/{key}=(\d+)", path)[-1])
@@ -47,12 +88,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new UTF-8 file. It gets its name only once it is whole."""
+    """Write a small new UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. It gets its name only once it is whole."""
     file_system, target = resolve(spark, path)
     unfinished = target.suffix(".unfinished")
     stream = file_system.create(unfinished, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(unfinished, target):
