@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stormsieve.llm.arrays import batch_ranges, from_binary, runs
 from stormsieve.llm.columns import Values, arrow_schema
+from stormsieve.llm.workers import ship_package
 
 BLOCK_BYTES = 12 * 2**20
 SMALLEST_BLOCK_BYTES = 2**17
@@ -48,6 +49,7 @@ class Blocks:
     @classmethod
     def of(cls, texts: DataFrame) -> "Blocks":
         """Measure the texts, and deal them by a hash into blocks of about `BLOCK_BYTES` at most."""
+        ship_package(texts.sparkSession)
         size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
         n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         count = max(math.ceil(size / BLOCK_BYTES), min(n_tasks, size // SMALLEST_BLOCK_BYTES))

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stormsieve.llm.arrays import batch_ranges
+from stormsieve.llm.workers import ship_package
 
 Values = Sequence[np.ndarray | pa.Array | list]
 
@@ -37,6 +38,7 @@ def with_computed(
     `compute` gets the inputs as Arrow arrays, in batches that are bounded by the bytes of the first
     one, and returns an array per new column. Only the inputs travel to Python.
     """
+    ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 

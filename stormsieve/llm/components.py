@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormsieve.llm.workers import ship_package
 from stormsieve.operators.joins import join_evenly
 from stormsieve.operators.sizing import rows_per_task
 from stormsieve.sources.scratch import Store
@@ -23,6 +24,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     its lowest one, and the node jumps to its grandparent, so paths shrink by half. Both steps are
     aggregates and salted joins: a node of any degree is spread over many tasks.
     """
+    ship_package(links.sparkSession)
     ends = F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent")
     edges = store(links.select(*ends))
     while True:

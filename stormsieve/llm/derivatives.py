@@ -27,6 +27,7 @@ from stormsieve.llm.warc import (
     write_warc,
 )
 from stormsieve.llm.web_pages import Page, Response
+from stormsieve.llm.workers import ship_package
 from stormsieve.sources.outputs import publishing
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -54,6 +55,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return to_batches(new for record in from_batches(batches) for new in _derivatives(record))
 
+    ship_package(records.sparkSession)
     responses = records.where(F.lower(F.trim(header_field("WARC-Type"))) == "response")
     return responses.select("header", "block").mapInArrow(derive, RECORDS)
 

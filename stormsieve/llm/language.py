@@ -32,6 +32,7 @@ from stormsieve.llm.lattice import Lattice, PieceTrie
 from stormsieve.llm.lexicon import SpanCache
 from stormsieve.llm.tables import drawn
 from stormsieve.llm.texts import Texts
+from stormsieve.llm.workers import ship_package
 from stormsieve.operators.sizing import collect_at_most
 from stormsieve.sources.scratch import workspace
 
@@ -130,6 +131,7 @@ def keep_languages(
 
 def _improved(words: DataFrame, trie: Broadcast, log_probabilities: np.ndarray) -> np.ndarray:
     """One round: tasks count the expected uses of each piece, and the sums become probabilities."""
+    ship_package(words.sparkSession)
     current = words.sparkSession.sparkContext.broadcast(log_probabilities)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

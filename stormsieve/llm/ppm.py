@@ -23,6 +23,7 @@ from stormsieve.llm.blocks import Blocks, Lookup, Tally, added_up
 from stormsieve.llm.columns import Values, ids_and_texts
 from stormsieve.llm.lexicon import key_hashes
 from stormsieve.llm.texts import Texts
+from stormsieve.llm.workers import ship_package
 from stormsieve.sources.scratch import stored, workspace
 
 ORDERS = range(2, 5)
@@ -62,6 +63,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 4) -> DataFr
 
 def gram_log_probabilities(grams: DataFrame, order: int) -> DataFrame:
     """For grams (`key`) and their training `count`, which may be 0, the `value` log10 P(byte)."""
+    ship_package(grams.sparkSession)
     pairs = grams.groupBy(F.col("key").bitwiseAND(0xFFFF)).agg(F.sum("count")).toArrow()
     top = [_level(*(column.to_numpy() for column in pairs), depth) for depth in (0, 1)]
 

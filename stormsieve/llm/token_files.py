@@ -28,6 +28,7 @@ from stormsieve.llm.arrays import batch_ranges, from_binary, offsets_of, runs, t
 from stormsieve.llm.columns import Values, arrow_schema, ids_and_texts, with_computed
 from stormsieve.llm.texts import Texts
 from stormsieve.llm.tokenizer import encode, ship_tokenizer
+from stormsieve.llm.workers import ship_package
 from stormsieve.operators.ordered import running_totals
 from stormsieve.sources.outputs import published, publishing, write_table
 from stormsieve.sources.scratch import workspace
@@ -74,6 +75,7 @@ def read_token_files(spark: SparkSession, output: str) -> DataFrame:
     """
     if not (folder := published(spark, output)):
         raise MissingInputError(f"No run has finished writing token files to {output}.")
+    ship_package(spark)
     ranks = spark.read.parquet(f"{folder}/ranks").toArrow().sort_by("rank")
     by_rank = spark.sparkContext.broadcast(ranks["token_id"].to_numpy().astype("<u4"))
     tokens_uri, schema = shared_uri(spark, f"{folder}/tokens"), arrow_schema(DOCUMENTS)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stormsieve.errors import MissingInputError, SchemaError
 from stormsieve.llm.arrays import BATCH_BYTES, batch_ranges
+from stormsieve.llm.workers import ship_package
 from stormsieve.sources.files import exists, matching
 from stormsieve.sources.tables import literal_table
 from stormsieve.sources.task_files import new_file, new_folder, one_task_each, open_file, shared_uri
@@ -75,6 +76,7 @@ def read_warc(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) ->
     """The records of a folder's plain or gzipped archives. A damaged one is an error that names it."""
     if not exists(spark, folder):
         raise MissingInputError(f"The archive folder {folder} does not exist.")
+    ship_package(spark)
     uris = [(shared_uri(spark, path),) for path in sorted(matching(spark, folder, pattern))]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,6 +98,7 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
     """
     if exists(records.sparkSession, folder):
         raise FileExistsError(f"The archive folder {folder} exists already.")
+    ship_package(records.sparkSession)
     folder_uri = new_folder(records.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
