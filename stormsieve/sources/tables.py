@@ -1,5 +1,6 @@
 """The source tables, their declared schemas, and readers that hold the files to them."""
 
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import suppress
 
@@ -59,20 +60,28 @@ def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet as one of the declared tables, ignoring any further columns.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls.
-    A timestamp may be stored with a time zone, and is then read as its time in UTC.
+    A timestamp may be stored with a time zone, and is then read as its time in UTC. A partition
+    column is stored only in folder names, and takes its declared type.
     """
     try:
-        stored = dict(spark.read.parquet(path).dtypes)
+        found = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInputError(f"Table {table} is missing: no Parquet at {path}.") from None
         raise
+    stored = dict(found.dtypes)
+    unlike = {
+        column: kind
+        for column, kind in SCHEMAS[table].items()
+        if stored.get(column) not in (kind, kind.removesuffix("_ntz"))
+    }
+    in_folder_names = re.findall(r"/(\w+)=(?=.*/)", found.inputFiles()[0]) if unlike else []
     problems = [
         f"column {column} is {stored[column]}, not {kind}"
         if column in stored
         else f"column {column} is missing"
-        for column, kind in SCHEMAS[table].items()
-        if stored.get(column) not in (kind, kind.removesuffix("_ntz"))
+        for column, kind in unlike.items()
+        if column not in stored or column not in in_folder_names
     ]
     if problems:
         raise SchemaError(f"Table {table} at {path}: {'; '.join(problems)}.")
