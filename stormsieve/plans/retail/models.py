@@ -1,7 +1,6 @@
 """A linear model and a regression tree of log sales for every item, and how well they forecast."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,6 +70,12 @@ def ols_fit_summary(spark: SparkSession, source: str) -> DataFrame:
     return linear.fit_summaries(cells, models, ITEM, PREDICTORS)
 
 
+def ols_f_test(spark: SparkSession, source: str) -> DataFrame:
+    """Test whether each item's linear demand model explains anything at all."""
+    observations = RetailTables.read(spark, source).observations()
+    return linear.f_tests(linear.fit_rows(observations, ITEM, PREDICTORS, TARGET), ITEM)
+
+
 def ols_by_store_item(spark: SparkSession, source: str) -> DataFrame:
     """Fit a separate linear demand model for every store and item, pooling nothing."""
     observations, keys = RetailTables.read(spark, source).observations(), ["store_nbr", *ITEM]
@@ -193,7 +198,7 @@ def _forward_cells(spark: SparkSession, source: str) -> DataFrame:
     """Cells per item and period. One sale per store and day is enough to find the days."""
     usable = F.col("item_nbr").isNotNull() & has_target()
     tables = RetailTables.read(spark, source).sales_where(usable)
-    one_per_day = replace(tables, sales=tables.sales.dropDuplicates(STORE_DAY))
-    days = distinct_days(one_per_day.cleaned(["tavg"]).joined().dropna(subset="tavg"), "cal_date")
+    measured = tables.cleaned(["tavg"]).store_days().dropna(subset="tavg")
+    days = distinct_days(tables.sales.select(STORE_DAY).distinct().join(measured, STORE_DAY), "cal_date")
     observations = split_forward(tables.observations(), "cal_date", days)
     return checkpointed(item_cells(observations, "split_name"))

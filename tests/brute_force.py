@@ -30,13 +30,19 @@ def distinct_samples(texts: list[str]) -> set[tuple[int, frozenset]]:
 
 
 def two_sided_p(t: float, degrees: int) -> float:
-    """Student's tail probability, by integrating the density in the angle atan(t / sqrt(df))."""
+    """Student's tail probability."""
+    return f_tail_p(t * t, 1, degrees)
+
+
+def f_tail_p(f: float, k: int, degrees: int) -> float:
+    """The F distribution's tail probability, by integrating in the angle atan(sqrt(k f / df))."""
     nodes, weights = np.polynomial.legendre.leggauss(96)
-    start = math.atan(abs(t) / math.sqrt(degrees))
+    start = math.atan(math.sqrt(k * f / degrees))
     half = (min(math.pi / 2, start + 12 / math.sqrt(degrees)) - start) / 2
-    area = half * weights @ np.cos(start + half * (nodes + 1)) ** (degrees - 1)
-    scale = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)
-    return 2 * area * math.exp(scale) / math.sqrt(math.pi)
+    angles = start + half * (nodes + 1)
+    area = half * weights @ (np.sin(angles) ** (k - 1) * np.cos(angles) ** (degrees - 1))
+    scale = math.lgamma((degrees + k) / 2) - math.lgamma(degrees / 2) - math.lgamma(k / 2)
+    return 2 * area * math.exp(scale)
 
 
 def sse(y: np.ndarray) -> float:

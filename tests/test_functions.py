@@ -8,7 +8,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from stormsieve.functions import sales, sparse, weather
-from stormsieve.functions.student import two_sided_p
+from stormsieve.functions.tails import f_tail_p, two_sided_p
 from stormsieve.plans.telemetry.lines import first_fault, parse_lines
 from stormsieve.sources.tables import literal_table
 from tests import brute_force
@@ -108,3 +108,24 @@ def test_student_tail_probabilities(spark):
     cases += [(12.706204736, 1, 0.05), (2.228138852, 10, 0.05), (None, 4, None), (1.0, 0, None)]
     table = literal_table(spark, [case[:2] for case in cases], "t double, degrees long")
     assert_rows(table.select("*", two_sided_p(F.col("t"), F.col("degrees"))), cases)
+
+
+def test_t_probabilities_keep_their_first_order_term_at_any_size(spark):
+    t, sizes = 5.5, [10**6 - 1, 10**6 + 1, 10**8 - 1, 10**8 + 1, 10**12]
+    table = literal_table(spark, zip(sizes), "degrees long")
+    for degrees, p in table.select("degrees", two_sided_p(F.lit(t), F.col("degrees"))).collect():
+        surplus = math.exp(-t * t / 2) / math.sqrt(2 * math.pi) * (t**3 + t) / (2 * degrees)
+        assert p == pytest.approx(math.erfc(t / 2**0.5) + surplus, rel=1e-7, abs=0)
+
+
+def test_f_tail_probabilities(spark):
+    cases = [
+        (f, 2, nu, math.exp(-nu / 2 * math.log1p(2 * f / nu)))
+        for f in (0.0, 0.2, 1.0, 4.0, 15.0)
+        for nu in (1, 7, 1999, 2001, 10**6, 10**8, 10**13)
+    ]
+    # Published 5% points, and inputs without a test.
+    cases += [(3.708264819, 3, 10, 0.05), (215.707345370, 3, 1, 0.05), (2.604909301, 3, 10**12, 0.05)]
+    cases += [(None, 3, 4, None), (1.0, 0, 4, None)]
+    table = literal_table(spark, [case[:3] for case in cases], "f double, k int, nu long")
+    assert_rows(table.select("*", f_tail_p(*map(F.col, table.columns))), cases)
