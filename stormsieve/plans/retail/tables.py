@@ -5,7 +5,7 @@ match, and a sale without a station or without that day's report drops out.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stormsieve.functions.sales import is_weekend, log_units, season
 from stormsieve.functions.weather import MEASURES, is_raining, reading
-from stormsieve.operators.joins import join_evenly
+from stormsieve.operators.joins import hot_keys, join_salted, sample_for_sizes
 from stormsieve.operators.sizing import planned_as_broadcast
 from stormsieve.sources.outputs import side_by_side
 from stormsieve.sources.tables import read_table
@@ -37,6 +37,8 @@ class RetailTables:
     sales: DataFrame
     stations: DataFrame
     weather: DataFrame
+    # Shared by all tables derived from these, so that no sales are sampled twice.
+    _hot_keys: dict[int, DataFrame | None] = field(default_factory=dict, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Self:
@@ -62,18 +64,12 @@ class RetailTables:
         """Every sale with its station and that day's report, shuffling the sales at most once."""
         if planned_as_broadcast(self.stations):
             located = self.sales.join(self.stations, "store_nbr")
-            return join_evenly(located, self.weather, STATION_DAY)
-        return join_evenly(self.sales, self.store_days(), STORE_DAY)
+            return self._join_evenly(located, self.weather, STATION_DAY)
+        return self._join_evenly(self.sales, self.store_days(), STORE_DAY)
 
     def store_days(self) -> DataFrame:
-        """Every report, once for each store that its station serves.
-
-        The days are dealt into buckets, which spreads a station with many stores over many tasks.
-        """
-        buckets = F.explode(F.sequence(F.lit(0), F.lit(DAY_BUCKETS - 1)))
-        stations = self.stations.withColumn("_bucket", buckets)
-        weather = self.weather.withColumn("_bucket", F.pmod(F.unix_date("cal_date"), DAY_BUCKETS))
-        return stations.join(weather, ["station_nbr", "_bucket"]).drop("_bucket")
+        """Every report, once for each store that its station serves."""
+        return join_with_days(self.stations, self.weather, "station_nbr")
 
     def weighted_reports(self) -> DataFrame:
         """Every report that joins any sale, with the number of joined rows as `n_sales`.
@@ -98,6 +94,23 @@ class RetailTables:
         """The rows of `demand` that a model can be fitted on."""
         return self.demand().where(is_observation())
 
+    def _join_evenly(self, sales: DataFrame, reports: DataFrame, keys: list[str]) -> DataFrame:
+        if planned_as_broadcast(reports):
+            return sales.join(reports, keys)
+        if (plan := sales.select(keys).semanticHash()) not in self._hot_keys:
+            self._hot_keys[plan] = hot_keys(sample_for_sizes(sales.select(keys)), keys)
+        return join_salted(sales, reports, keys, self._hot_keys[plan])
+
+
+def join_with_days(rows: DataFrame, days: DataFrame, key: str) -> DataFrame:
+    """Join each row to all of its key's rows in `days` that have a `cal_date`.
+
+    The days are dealt into buckets, which spreads a key with many rows over many tasks.
+    """
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(DAY_BUCKETS - 1)))
+    dealt = days.withColumn("_bucket", F.pmod(F.unix_date("cal_date"), DAY_BUCKETS))
+    return rows.withColumn("_bucket", buckets).join(dealt, [key, "_bucket"]).drop("_bucket")
+
 
 def with_features(rows: DataFrame) -> DataFrame:
     """Add the rain flag, weekend flag, season and log units to cleaned, joined sales."""
