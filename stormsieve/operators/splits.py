@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormsieve.operators.sizing import collect_at_most, most_pieces, rows_per_task
-from stormsieve.sources.scratch import checkpointed
+from stormsieve.sources.scratch import stored
 
 TRAIN, VALIDATE, VALIDATION, TEST = "train", "validate", "validation", "test"
 # Plain and forward splits: their names, the shares at which the first two end, and the seed.
@@ -95,10 +95,10 @@ def split_stratified(
 ) -> DataFrame:
     """Add `split_name` at random, keeping the shares of an integer label in every split.
 
-    The `identity` columns must tell all rows apart. The rows are checkpointed, so the result is
-    cheap to read again.
+    The `identity` columns must tell all rows apart. The rows are stored by column, so the counting
+    passes read only those, and the result is cheap to read again.
     """
-    rows = checkpointed(rows)
+    rows = stored(rows)
 
     def quotas(counts: Mapping[int, int]) -> dict[int, Sizes]:
         return stratified_sizes(counts, shares)
@@ -143,7 +143,7 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     block = max(rows_per_task(rows.sparkSession), MANY_COPIES)
     copies, first = F.col("_copies"), F.col("_first")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted = checkpointed(counted.withColumn("_row", _content_hash(rows.columns)))
+    counted = stored(counted.withColumn("_row", content_hash(rows.columns)))
     blocks = counted.withColumn("_first", F.lit(1).cast("long"))
     n_repeated = counted.where(copies > MANY_COPIES).agg(F.sum(copies)).first()[0] or 0
     if n_repeated > block:
@@ -151,13 +151,13 @@ def _number_copies(rows: DataFrame) -> DataFrame:
         many = blocks.where(copies > MANY_COPIES).withColumn("_first", starts)
         n_tasks = min(math.ceil(n_repeated / block), most_pieces(rows.sparkSession))
         many = many.repartition(n_tasks, "_row", "_first")
-        blocks = blocks.where(copies <= MANY_COPIES).unionByName(checkpointed(many))
+        blocks = blocks.where(copies <= MANY_COPIES).unionByName(stored(many))
     numbers = F.sequence(first, F.least(copies, first + block - 1))
     return blocks.select(*rows.columns, "_row", F.explode(numbers).alias("_copy"))
 
 
-def _content_hash(columns: Sequence[str]) -> Column:
-    """Spark's hash skips nulls, so without the flags (null, 5) and (5, null) would hash alike."""
+def content_hash(columns: Sequence[str]) -> Column:
+    """A hash of the columns. Spark's skips nulls, and would not tell (null, 5) from (5, null)."""
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
@@ -170,7 +170,7 @@ def _drawn_split(
     seed: int,
 ) -> Column:
     for attempt in range(MAX_DRAWS):
-        hashed = F.xxhash64(F.lit(seed), F.lit(attempt), _content_hash(identity))
+        hashed = F.xxhash64(F.lit(seed), F.lit(attempt), content_hash(identity))
         draw = F.shiftrightunsigned(hashed, 64 - DRAW_BITS)
         limits = _find_limits(rows.select(stratum.alias("stratum"), draw.alias("draw")), quotas)
         if limits is not None:

@@ -30,10 +30,9 @@ from stormsieve.plans.retail.quality import PREVIEW_ROWS, register_views
 from stormsieve.plans.retail.sellers import TOP_K, best_first, item_totals, of_best_sellers
 from stormsieve.plans.retail.study import (
     FittedStudy,
+    SplitSales,
     median_table,
     missing_counts,
-    split_rows,
-    training_medians,
 )
 from stormsieve.plans.retail.tables import (
     ITEM,
@@ -155,13 +154,13 @@ def measure_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 def learned_medians(spark: SparkSession, source: str) -> DataFrame:
     """Each measure's median over a random 60% of the joined sales."""
-    return median_table(spark, training_medians(split_rows(RetailTables.read(spark, source))))
+    return median_table(spark, SplitSales(RetailTables.read(spark, source)).training_medians())
 
 
 def filled_sales(spark: SparkSession, source: str) -> DataFrame:
     """The joined sales, split at random, with every gap filled by its training median."""
-    rows = split_rows(RetailTables.read(spark, source))
-    return fill_missing(rows, training_medians(rows))
+    sales = SplitSales(RetailTables.read(spark, source))
+    return fill_missing(sales.rows(), sales.training_medians())
 
 
 def item_subsets(spark: SparkSession, source: str) -> DataFrame:
@@ -211,7 +210,7 @@ def validation_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def best_seller_comparison(spark: SparkSession, source: str) -> DataFrame:
     """The study's closing table, labelled for print, without writing any of the study's output."""
-    rows = split_rows(of_best_sellers(RetailTables.read(spark, source)))
+    rows = SplitSales(of_best_sellers(RetailTables.read(spark, source))).rows()
     return (
         FittedStudy(_with_temperature_filled(rows))
         .comparison()

@@ -5,6 +5,7 @@ sales. `stormsieve.plans.retail.models` tests the same models as forecasts.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,16 @@ from pyspark.sql import functions as F
 from stormsieve.functions.weather import MEASURES, day_type
 from stormsieve.operators import linear, trees
 from stormsieve.operators.imputation import fill_missing, medians
+from stormsieve.operators.joins import join_evenly
 from stormsieve.operators.quantiles import column_counts
-from stormsieve.operators.splits import PLAIN_SEED, TRAIN, VALIDATE, in_split, split_exact
+from stormsieve.operators.splits import (
+    PLAIN_SEED,
+    TRAIN,
+    VALIDATE,
+    content_hash,
+    in_split,
+    split_exact,
+)
 from stormsieve.plans.retail.effects import rain_means, season_means, temperature_means
 from stormsieve.plans.retail.models import held_out_scores, item_cells, node_report
 from stormsieve.plans.retail.profiles import PROFILED, profile, units_box_plots
@@ -23,6 +32,7 @@ from stormsieve.plans.retail.tables import (
     ITEM,
     JOINED_SALE,
     PREDICTORS,
+    STATION_DAY,
     TARGET,
     RetailTables,
     has_target,
@@ -30,28 +40,43 @@ from stormsieve.plans.retail.tables import (
     with_features,
 )
 from stormsieve.sources.outputs import publishing, side_by_side, write_table, write_tables
-from stormsieve.sources.scratch import checkpointed
+from stormsieve.sources.scratch import checkpointed, stored
 from stormsieve.sources.tables import literal_table
 
 MODEL_COLUMNS = [*JOINED_SALE, TARGET, "is_raining", "is_weekend", "season", "split_name"]
+REPORT = [*STATION_DAY, "report_hash"]
 # The item whose response to cold gets a chart of its own.
 COLD_WEATHER_ITEM = 45
 
 Builders = dict[str, Callable[[], DataFrame]]
 
 
-def split_rows(tables: RetailTables, seed: int = PLAIN_SEED) -> DataFrame:
-    """Joined, cleaned sales with their features and a 60/20/20 split. Gaps are not yet filled.
+class SplitSales:
+    """The joined sales under a 60/20/20 split.
 
-    The rain flag is set here, so that a filled-in precipitation never makes a day rainy.
+    While they are split, the sales carry only a hash of their report. Its measures are attached
+    last, and only where they are needed.
     """
-    rows = split_exact(tables.cleaned().joined().select(*JOINED_SALE, *MEASURES), seed)
-    return with_features(rows).select(*MODEL_COLUMNS, *MEASURES)
 
+    def __init__(self, tables: RetailTables, seed: int = PLAIN_SEED) -> None:
+        hashed = tables.cleaned().reporting(content_hash(MEASURES).alias("report_hash"), *MEASURES)
+        self._reports = stored(hashed.weather.groupBy(*REPORT, *MEASURES).count())
+        copies = self._reports.select(*REPORT, F.explode(F.sequence(F.lit(1), "count")))
+        joined = replace(tables, weather=copies.select(REPORT)).joined()
+        self._sales = split_exact(joined.select(*JOINED_SALE, "report_hash"), seed)
+
+    def training_medians(self) -> dict[str, float | None]:
+        """Each measure's median over the train rows, so that held-out rows influence no fill."""
+        uses = self._sales.where(in_split(TRAIN)).groupBy(REPORT).agg(F.count("*").alias("n_train"))
+        return medians(self._reports.join(uses, REPORT), MEASURES, weight="n_train")
+
+    def rows(self) -> DataFrame:
+        """The sales with their features and cleaned measures. Gaps are not yet filled.
 
-def training_medians(rows: DataFrame) -> dict[str, float | None]:
-    """Each measure's median over the train rows, so that held-out rows influence no fill."""
-    return medians(rows.where(in_split(TRAIN)), MEASURES)
+        The rain flag is set here, so that a filled-in precipitation never makes a day rainy.
+        """
+        rows = join_evenly(self._sales, self._reports, REPORT)
+        return with_features(rows).select(*MODEL_COLUMNS, *MEASURES)
 
 
 def median_table(spark: SparkSession, learned: dict[str, float | None]) -> DataFrame:
@@ -111,9 +136,9 @@ def retail_model_table(
 
     Writes `rows` (a folder per split), `train_medians` and `missing_counts`, and returns the rows.
     """
-    unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
+    sales = SplitSales(of_best_sellers(RetailTables.read(spark, source), items), seed)
     with publishing(spark, output) as folder:
-        return _write_model_table(unfilled, folder)
+        return _write_model_table(sales, folder)
 
 
 def retail_training_reports(
@@ -128,9 +153,9 @@ def retail_training_reports(
     Returns the mean training log sales per item and season, and per item and kind of day, beside
     the size of each group in all splits.
     """
-    unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
+    sales = SplitSales(of_best_sellers(RetailTables.read(spark, source), items), seed)
     with publishing(spark, output) as folder:
-        rows = _write_model_table(unfilled, folder)
+        rows = _write_model_table(sales, folder)
         write_tables(spark, folder, _charts(rows))
 
     groups = F.create_map(F.lit("season"), "season", F.lit("rain"), day_type(F.col("is_raining")))
@@ -157,17 +182,18 @@ def retail_demand_study(
 
     Writes the model table, a column profile, the models, the chart data and that comparison.
     """
-    unfilled = split_rows(of_best_sellers(RetailTables.read(spark, source), items), seed)
+    sales = SplitSales(of_best_sellers(RetailTables.read(spark, source), items), seed)
     with publishing(spark, output) as folder:
-        rows = _write_model_table(unfilled, folder)
-        overview = {"column_profile": lambda: profile(column_counts(unfilled, PROFILED))}
+        rows = _write_model_table(sales, folder)
+        overview = {"column_profile": lambda: profile(column_counts(sales.rows(), PROFILED))}
         builders = overview | FittedStudy(rows).tables() | _charts(rows)
         return write_tables(spark, folder, builders)["comparison"]
 
 
-def _write_model_table(unfilled: DataFrame, folder: str) -> DataFrame:
+def _write_model_table(sales: SplitSales, folder: str) -> DataFrame:
     """Write the filled rows and the two data sets that explain the fill. Returns the rows."""
-    spark, learned = unfilled.sparkSession, training_medians(unfilled)
+    unfilled, learned = sales.rows(), sales.training_medians()
+    spark = unfilled.sparkSession
     writes = [
         (fill_missing(unfilled, learned), folder, "rows", "split_name"),
         (missing_counts(unfilled), folder, "missing_counts"),

@@ -84,7 +84,7 @@ def test_the_rows_are_the_joined_sales_with_only_their_gaps_filled(spark, odd_so
 
 
 def test_medians_and_rain_flags_are_set_before_the_fill(spark, odd_source):
-    unfilled = study.split_rows(RetailTables.read(spark, odd_source)).toPandas()
+    unfilled = study.SplitSales(RetailTables.read(spark, odd_source)).rows().toPandas()
     learned = unfilled.query("split_name == 'train'")[list(MEASURES)].median()
     known = learned.astype(object).where(learned.notna(), None)
     assert_rows(steps.learned_medians(spark, odd_source), known.items())
