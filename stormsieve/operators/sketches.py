@@ -1,101 +1,26 @@
-"""Weighted summaries with guaranteed error bounds. Spark's own sketches take no weights.
+"""The heaviest keys of a table, found without a total for every key."""
 
-Each task condenses its rows to a summary of fixed size, so the shuffle carries summaries only,
-however many distinct values there are. A summary depends on the order of the task's rows, so it
-is checkpointed before any shuffle: a task that is run again cannot contradict its first attempt.
-"""
+import math
 
-import sys
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormsieve.operators.sizing import rows_per_task
-from stormsieve.sources.scratch import checkpointed
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def frequent_keys(rows: DataFrame, key: str, weight: str, counters: int) -> DataFrame:
-    """Estimate the total weight of the heaviest integer keys (Misra and Gries, 1982).
-
-    Weights are positive integers. An `estimate` is never too high and at most 1 / `counters` of
-    all weight too low; a key without a row has the estimate 0. The row with a null key holds the
-    weight that is credited to no key, so the estimates add up to the exact total.
-    """
-    chunk_rows = rows_per_task(rows.sparkSession)
-
-    def summarise(batches: Batches) -> Batches:
-        keys, counts, total = np.empty(0, np.int64), np.empty(0, np.int64), 0
-        for chunk in _chunks(batches, chunk_rows):
-            new_keys, weights = (column.to_numpy() for column in chunk.columns)
-            total += int(weights.sum())
-            both = pa.table({"key": np.append(keys, new_keys), "n": np.append(counts, weights)})
-            merged = both.group_by("key", use_threads=False).aggregate([("n", "sum")])
-            keys, counts = merged["key"].to_numpy(), merged["n_sum"].to_numpy()
-            if len(keys) > counters:
-                counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
-                keys, counts = keys[counts > 0], counts[counts > 0]
-        yield pa.record_batch(
-            {
-                key: pa.array([*keys, None], pa.int64()),
-                "estimate": np.append(counts, total - counts.sum()),
-            }
-        )
+# With this many buckets per key that could be heavy, the second pass totals 1% of the keys at most.
+BUCKETS_PER_HEAVY_KEY = 100
 
-    pairs = rows.select(F.col(key).cast("long"), F.col(weight).cast("long")).dropna()
-    summaries = checkpointed(pairs.mapInArrow(summarise, f"{key} long, estimate long"))
-    return summaries.groupBy(key).agg(F.sum("estimate").alias("estimate"))
 
+def heavy_keys(rows: DataFrame, key: str, weight: str, share: float) -> DataFrame:
+    """The keys with at least `share` of all positive weight: their `total`, and the `grand_total`.
 
-def thinned_counts(rows: DataFrame, columns: Sequence[str], weight: str, steps: int) -> DataFrame:
-    """Value counts (`column_name`, `value`, `weight`) that keep every rank within 1 / `steps`.
-
-    Each chunk of rows is sorted and cut into `steps` runs of about equal weight, and each run's
-    weight goes to its last value. Total weights are exact, and every value kept is a real one.
+    The first pass is a one-row count-min sketch (Cormode and Muthukrishnan, 2005): it adds the
+    weights up in a fixed number of hash buckets. A heavy key lies in a heavy bucket, of which there
+    are at most 1 / `share`, and the second pass totals only their keys. The result is exact.
     """
-    chunk_rows = rows_per_task(rows.sparkSession)
-
-    def summarise(batches: Batches) -> Batches:
-        for chunk in _chunks(batches, chunk_rows):
-            for name in columns:
-                known = chunk.select([name, weight]).drop_null().sort_by(name)
-                if len(known) == 0:
-                    continue
-                reached = np.cumsum(known[weight].to_numpy())
-                marks = np.searchsorted(reached, np.linspace(0, reached[-1], steps + 1))
-                # The value before a mark ends a run too: a heavy value must not absorb a full run.
-                ends = np.unique(np.concatenate([marks - 1, marks]).clip(0, len(known) - 1))
-                yield pa.record_batch(
-                    {
-                        "column_name": pa.repeat(name, len(ends)),
-                        "value": known[name].to_numpy()[ends].astype(float),
-                        "weight": np.diff(reached[ends], prepend=0),
-                    }
-                )
-
-    weighted = rows.select(*columns, F.col(weight).cast("long"))
-    summaries = weighted.mapInArrow(summarise, "column_name string, value double, weight long")
-    merged = checkpointed(summaries).groupBy("column_name", "value")
-    return merged.agg(F.sum("weight").alias("weight"))
-
-
-def _chunks(batches: Batches, chunk_rows: int) -> Iterator[pa.Table]:
-    """Regroup a task's batches into tables of about `chunk_rows`."""
-    held, n_held = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_held += len(batch)
-        if n_held >= chunk_rows:
-            yield pa.Table.from_batches(held)
-            held, n_held = [], 0
-    if n_held:
-        yield pa.Table.from_batches(held)
-
-
-# Sent along with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rows = rows.where(F.col(key).isNotNull() & (F.col(weight) > 0))
+    bucket = F.pmod(F.xxhash64(key), F.lit(math.ceil(BUCKETS_PER_HEAVY_KEY / share)))
+    buckets, sums = (c.to_numpy() for c in rows.groupBy(bucket).agg(F.sum(weight)).toArrow())
+    grand_total = int(sums.sum())
+    candidates = rows.where(bucket.isin(buckets[sums >= share * grand_total].tolist()))
+    totals = candidates.groupBy(key).agg(F.sum(weight).alias("total"))
+    heavy = totals.where(F.col("total") >= share * grand_total)
+    return heavy.withColumn("grand_total", F.lit(grand_total).cast("long"))

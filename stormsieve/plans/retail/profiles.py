@@ -1,11 +1,12 @@
 """How units and weather measures are distributed, and which sales are outliers."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormsieve.functions.numeric import snap_to_zero
+from stormsieve.functions.numeric import snap_to_zero, sum_where
 from stormsieve.functions.sales import log_units
 from stormsieve.functions.weather import MEASURES
 from stormsieve.operators.joins import join_summary
@@ -17,29 +18,25 @@ from stormsieve.operators.quantiles import (
     outlier_side,
     quantiles,
 )
-from stormsieve.operators.sketches import thinned_counts
+from stormsieve.operators.sizing import spread
 from stormsieve.plans.retail.tables import ITEM, SALE, TARGET, RetailTables, has_target
+from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import literal_table, read_table
 
 PROFILED = ("units", *MEASURES)
 QUARTILE_PERCENTS = (25, 50, 75)
-SKETCH_STEPS = 2000
+FIVE_POINTS = {"min_value": 0, **QUARTILES, "max_value": 1}
+SUMMARY = ("min_value", "q1", "median_value", "mean_value", "q3", "max_value")
+DESCRIPTIVE = ("cal_date", "store_nbr", "item_nbr", "station_nbr", "codesum")
+# A sketch misses a rank by at most one part in this many.
+SKETCH_ACCURACY = 2500
 
 
 def profile(counts: DataFrame) -> DataFrame:
     """Extremes, exact quartiles, mean and missing count of each column, from its value counts."""
-    points = {"min_value": 0, **QUARTILES, "max_value": 1}
-    summary = quantiles(counts, ["column_name"], points)
-    return _for_every_column(summary, PROFILED, ["n_rows", "n_values"]).select(
-        "column_name",
-        "n_rows",
-        (F.col("n_rows") - F.col("n_values")).alias("n_missing"),
-        "min_value",
-        "q1",
-        "median_value",
-        "mean_value",
-        "q3",
-        "max_value",
+    summary = quantiles(counts, ["column_name"], FIVE_POINTS)
+    return _for_every_column(summary, PROFILED, ["n_rows", "n_values"]).selectExpr(
+        "column_name", "n_rows", "n_rows - n_values AS n_missing", *SUMMARY
     )
 
 
@@ -61,23 +58,53 @@ def profile_columns(spark: SparkSession, source: str) -> DataFrame:
     return profile(units.unionByName(measures))
 
 
+def profile_date_key_text(spark: SparkSession, source: str) -> DataFrame:
+    """Summarise the date, the keys and the weather codes of all joined sales, in one pass.
+
+    Dates count as days since 1970. The codes are compared as they are, and have only counts.
+    """
+    joined = RetailTables.read(spark, source).joined().select(*DESCRIPTIVE)
+    numbers = F.array(F.unix_date("cal_date"), *DESCRIPTIVE[1:-1], F.lit(None))
+    text = F.when(F.col("place") == len(DESCRIPTIVE) - 1, F.col("codesum")).alias("text")
+    counts = checkpointed(
+        joined.select("codesum", F.posexplode(numbers).alias("place", "number"))
+        .groupBy("place", "number", text)
+        .agg(F.count("*").alias("weight"))
+        .withColumn("column_name", F.get(F.lit(list(DESCRIPTIVE)), "place"))
+        .withColumn("value", F.col("number").cast("double"))
+    )
+    missing = F.col("number").isNull() & F.col("text").isNull()
+    distinct = counts.groupBy("column_name").agg(
+        sum_where(missing, F.col("weight")).alias("n_missing"),
+        F.count_if(~missing).alias("n_distinct"),
+    )
+    summary = quantiles(counts, ["column_name"], FIVE_POINTS).join(distinct, "column_name")
+    return (
+        literal_table(spark, joined.dtypes, "column_name string, data_type string")
+        .join(summary, "column_name", "left")
+        .fillna(0, ["n_rows", "n_missing", "n_distinct"])
+        .select("column_name", "data_type", "n_rows", "n_missing", "n_distinct", *SUMMARY)
+    )
+
+
 def approx_profile_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the quartiles of units and every measure, to within 0.05% of the rows.
 
-    Unlike the exact profile, what this shuffles does not grow with the number of distinct values.
+    It is one job. After the join, each task sends on only a sketch of bounded size per column.
     """
     tables = RetailTables.read(spark, source)
-    per_value = tables.joined().groupBy("units").count()
-    counts = thinned_counts(per_value, ["units"], "count", SKETCH_STEPS).unionByName(
-        thinned_counts(tables.cleaned().weighted_reports(), MEASURES, "n_sales", SKETCH_STEPS)
+    joined = replace(tables, sales=spread(tables.sales), weather=spread(tables.weather)).cleaned().joined()
+    shares = ", ".join(str(pct / 100) for pct in QUARTILE_PERCENTS)
+    sketches = ", ".join(
+        f"struct('{name}' AS column_name, count({name}) AS n_values, "
+        f"percentile_approx(double({name}), array({shares}), {SKETCH_ACCURACY}) AS estimates)"
+        for name in PROFILED
     )
-    points = {f"p{pct}": pct / 100 for pct in QUARTILE_PERCENTS}
-    summary = quantiles(counts, ["column_name"], points, interpolate=False)
-    by_percent = F.map_from_arrays(F.lit(list(QUARTILE_PERCENTS)), F.array(*points))
     return (
-        _for_every_column(summary, PROFILED, ["n_values"])
-        .select("*", F.explode(by_percent).alias("pct", "estimate"))
-        .select("column_name", "pct", "n_values", "estimate")
+        joined.agg(F.expr(f"array({sketches})").alias("columns"))
+        .select(F.inline("columns"))
+        .select("*", F.posexplode(F.lit(list(QUARTILE_PERCENTS))).alias("place", "pct"))
+        .select("column_name", "pct", "n_values", F.get("estimates", "place").alias("estimate"))
     )
 
 

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormsieve.operators.ordered import top_rows
-from stormsieve.operators.sketches import frequent_keys
+from stormsieve.operators.sketches import heavy_keys
 from stormsieve.plans.retail.tables import SALE, RetailTables
 from stormsieve.sources.tables import read_table
 
 # How many items count as best sellers, and the share of all units that makes an item notable.
 TOP_K = 3
 NOTABLE_SHARE = 0.001
-# The sketch may miss this fraction of the notable share.
-SKETCH_SLACK = 0.1
 
 
 def item_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -75,20 +73,9 @@ def top_items_by_store(spark: SparkSession, source: str, k: int = TOP_K) -> Data
 def approx_best_sellers(
     spark: SparkSession, source: str, share: float = NOTABLE_SHARE
 ) -> DataFrame:
-    """Items with a notable share of all units sold, found without a total for every item.
-
-    Every item with at least `share` is listed, and none with less than nine tenths of it.
-    """
-    sold = read_table(spark, source, "daily_units").where(F.col("units") > 0)
-    error = share * SKETCH_SLACK
-    estimates = frequent_keys(sold, "item_nbr", "units", counters=int(1 / error) + 1)
-    all_units = estimates.agg(F.sum("estimate")).first()[0] or 0
-    notable = F.col("item_nbr").isNotNull() & (F.col("estimate") >= (share - error) * all_units)
-    return estimates.where(notable).select(
-        "item_nbr",
-        F.col("estimate").alias("est_units"),
-        F.lit(all_units).cast("long").alias("all_units"),
-    )
+    """Items with at least `share` of all units sold, found without a total for every item."""
+    heavy = heavy_keys(read_table(spark, source, "daily_units"), "item_nbr", "units", share)
+    return heavy.toDF("item_nbr", "est_units", "all_units")
 
 
 def retail_top_item_extract(

@@ -53,7 +53,7 @@ def test_distinct_samples(spark, source):
             assert abs(estimate - truth) <= max(3, 0.05 * truth)
 
 
-def test_best_sellers_among_more_items_than_counters(spark, tmp_path):
+def test_best_sellers_among_many_items(spark, tmp_path):
     items = np.arange(1, 40_001)
     units = 200_000 // items + 20
     sales = [(None, None, item, sold) for item, sold in zip(items, units)]
@@ -63,7 +63,7 @@ def test_best_sellers_among_more_items_than_counters(spark, tmp_path):
     assert set(items[units >= 0.001 * total]) <= listed <= set(items[units >= 0.0009 * total])
     for row in rows:
         assert row.all_units == total
-        assert 0 < units[row.item_nbr - 1] - row.est_units <= 0.0001 * total
+        assert row.est_units == units[row.item_nbr - 1]
 
 
 def test_no_best_sellers_without_sales(spark, empty_source):

@@ -15,7 +15,7 @@ from stormsieve.operators.joins import GROUP_ROWS, join_evenly, join_summary, no
 from stormsieve.operators.ordered import running_totals, with_rank
 from stormsieve.operators.quantiles import box_plots, column_counts, quantiles
 from stormsieve.operators.sizing import collect_at_most
-from stormsieve.operators.sketches import frequent_keys, thinned_counts
+from stormsieve.operators.sketches import heavy_keys
 from stormsieve.sources.tables import literal_table
 from tests.brute_force import Line, Tree
 from tests.support import assert_rows, assert_same_rows
@@ -195,25 +195,11 @@ def test_threshold_sweep_is_exact_on_and_beside_every_threshold(spark):
     assert_rows(sweep, [(*row, row is best) for row in expected])
 
 
-def test_frequent_keys_stay_within_their_bound(spark, any_limits):
+@pytest.mark.parametrize("share", [0.005, 0.05, 0.9])
+def test_heavy_keys_are_found_with_their_exact_totals(spark, share):
     rng = np.random.default_rng(4)
     frame = pd.DataFrame({"key": rng.zipf(1.3, 5000) % 900, "weight": rng.integers(1, 50, 5000)})
     truth = frame.groupby("key")["weight"].sum()
-    found = frequent_keys(spark.createDataFrame(frame).repartition(3), "key", "weight", 20)
-    estimates = Counter(dict(found.collect()))
-    assert len(estimates) <= 3 * 20 + 1
-    assert estimates.total() == truth.sum()
-    assert all(0 <= total - estimates[key] <= truth.sum() / 20 for key, total in truth.items())
-
-
-def test_thinned_counts_keep_every_rank_within_their_bound(spark):
-    rng = np.random.default_rng(5)
-    frame = pd.DataFrame({"x": rng.normal(size=4000), "weight": rng.zipf(1.7, 4000)})
-    thinned = thinned_counts(spark.createDataFrame(frame).repartition(3), ["x"], "weight", 50)
-    kept, total = thinned.toPandas(), frame["weight"].sum()
-    assert len(kept) <= 3 * 2 * 51
-    assert kept["weight"].sum() == total
-    assert set(kept["value"]) <= set(frame["x"])
-    for value in frame["x"][::10]:
-        missed = frame["weight"][frame["x"] <= value].sum()
-        assert 0 <= missed - kept["weight"][kept["value"] <= value].sum() <= total / 50
+    found = heavy_keys(spark.createDataFrame(frame).repartition(3), "key", "weight", share)
+    heavy = truth[truth >= share * truth.sum()]
+    assert_rows(found, [(key, total, truth.sum()) for key, total in heavy.items()])

@@ -15,6 +15,7 @@ SIZE_AWARE = [
     "item_days_in_order",
     "forward_median_imputation",
     "profile_columns",
+    "profile_date_key_text",
     "boxplot_stats",
     "item_outlier_days",
     "best_temperature_split",
