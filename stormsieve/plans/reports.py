@@ -6,14 +6,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stormsieve.plans.malware import experiments
-from stormsieve.plans.retail import effects, features, models, profiles, quality, sellers, study
+from stormsieve.plans.retail import (
+    effects,
+    features,
+    forecast,
+    models,
+    profiles,
+    quality,
+    sellers,
+    study,
+)
 from stormsieve.plans.retail import steps as retail_steps
 from stormsieve.plans.telemetry import dictionary, lines, matrix, payloads, samples, usage
 from stormsieve.plans.telemetry import steps as telemetry_steps
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-RETAIL = (quality, sellers, features, profiles, effects, models, study, retail_steps)
+RETAIL = (quality, sellers, features, profiles, effects, models, forecast, study, retail_steps)
 TELEMETRY = (lines, dictionary, samples, matrix, usage, payloads, telemetry_steps, experiments)
 
 
