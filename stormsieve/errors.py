@@ -22,4 +22,4 @@ class MalformedLineError(StormsieveError, ValueError):
 
 
 class TooLargeError(StormsieveError, ValueError):
-    """Something that must fit in one process, such as a model's feature list, does not."""
+    """Something that must fit in one process, such as a wide table's header, does not."""

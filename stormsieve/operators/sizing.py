@@ -9,8 +9,10 @@ from stormsieve.errors import TooLargeError
 
 ROWS_PER_TASK_SETTING = "spark.stormsieve.rowsPerTask"
 BROADCAST_BYTES_SETTING = "spark.stormsieve.broadcastBytes"
+MAX_COLUMNS_SETTING = "spark.stormsieve.maxColumns"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
+DEFAULT_MAX_COLUMNS = 131_072
 FIELD_BYTES = 8
 PIECES_PER_PARTITION = 8
 SPREAD_BELOW_BYTES_PER_CORE = 3 * 2**20
@@ -22,6 +24,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def max_columns(spark: SparkSession) -> int:
+    """The most columns that a wide table or a CSV file may have. Each one is part of a plan."""
+    return int(spark.conf.get(MAX_COLUMNS_SETTING, str(DEFAULT_MAX_COLUMNS)))
+
+
 def most_pieces(spark: SparkSession) -> int:
     """How many pieces of one group are enough to load all tasks of a shuffle evenly."""
     return PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))

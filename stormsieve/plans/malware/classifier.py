@@ -11,7 +11,7 @@ from stormsieve.errors import MissingInputError
 from stormsieve.functions.numeric import flag
 from stormsieve.operators.boosting import saved_nodes, with_probability
 from stormsieve.operators.ordered import top_rows
-from stormsieve.plans.telemetry.vocabulary import Vocabulary
+from stormsieve.plans.telemetry.vocabulary import AnyVocabulary, load_vocabulary
 from stormsieve.sources.outputs import published, publishing
 
 # The probability at which a record is called malware.
@@ -39,23 +39,30 @@ def with_verdict(scored: DataFrame, threshold: float = DECISION_THRESHOLD) -> Da
     return decided.withColumn("verdict", F.get(F.lit(list(VERDICTS)), "prediction"))
 
 
+def model_folder(spark: SparkSession, model: str) -> str:
+    """The folder of the version in force, or an error that says how to make one."""
+    if folder := published(spark, model):
+        return folder
+    raise MissingInputError(f"There is no finished model in {model}. Run the 'train' stage first.")
+
+
 @dataclass(frozen=True)
 class Classifier:
     """All that is needed to score a record."""
 
     trees: GBTClassificationModel
-    vocabulary: Vocabulary
+    vocabulary: AnyVocabulary
 
     @classmethod
     def load(cls, spark: SparkSession, model: str) -> Self:
         """Read the classifier last published in the folder `model`, failing clearly without one."""
-        folder = published(spark, model)
-        if folder is None:
-            raise MissingInputError(
-                f"There is no finished model in {model}. Run the 'train' stage first."
-            )
+        return cls.read(spark, model_folder(spark, model))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the classifier in a version's folder."""
         trees = GBTClassificationModel.load(f"{folder}/{TREES_FOLDER}")
-        return cls(trees, Vocabulary.load(spark, folder))
+        return cls(trees, load_vocabulary(spark, folder))
 
     def save(self, spark: SparkSession, model: str | None) -> str:
         """Publish the classifier in place of an earlier one, and return its version's folder."""
@@ -81,7 +88,7 @@ def most_split_features(spark: SparkSession, folder: str, k: int = TOP_FEATURES)
     """
     nodes = saved_nodes(spark, f"{folder}/{TREES_FOLDER}")
     per_slot = nodes.groupBy("slot").agg(F.count("*").alias("n_splits"))
-    used = per_slot.join(Vocabulary.load(spark, folder).table(spark), "slot")
+    used = per_slot.join(load_vocabulary(spark, folder).table(spark), "slot")
     # At most one row per model input is left, so the windows need no partitioning.
     used = used.withColumn("total_splits", F.sum("n_splits").over(Window.partitionBy()))
     ranked = top_rows(used, [], [F.desc("n_splits"), "feature_name", "slot"], k, "feature_rank")

@@ -17,9 +17,10 @@ from stormsieve.plans.malware.classifier import (
     most_split_features,
     tree_shapes,
 )
+from stormsieve.plans.malware.explain import explain_verdicts
 from stormsieve.plans.malware.score import score_lines, score_payloads
 from stormsieve.plans.telemetry.samples import read_samples, with_split
-from stormsieve.plans.telemetry.vocabulary import Vocabulary
+from stormsieve.plans.telemetry.vocabulary import vocabulary_of
 from stormsieve.sources.outputs import read_published
 from stormsieve.sources.scratch import scratch_folder
 from stormsieve.sources.tables import literal_table, read_table, table_path
@@ -36,7 +37,7 @@ class Experiment:
     def __init__(self, spark: SparkSession, source: str, settings: Boosting, named: bool) -> None:
         dictionary = read_table(spark, source, "feature_dictionary") if named else None
         self.samples = with_split(read_samples(spark, source))
-        vocabulary = Vocabulary.discover(self.samples, dictionary)
+        vocabulary = vocabulary_of(self.samples, dictionary)
         self.vectors = vocabulary.with_vectors(self.samples)
         self.trees = fit_boosted(self.vectors.where(in_split(TRAIN)), settings)
         self.classifier = Classifier(self.trees, vocabulary)
@@ -147,6 +148,15 @@ def malware_score_payloads(
     return read_published(spark, output, "verdicts")
 
 
+def malware_explain_verdicts(
+    spark: SparkSession, source: str, output: str | None = None, settings: Boosting = Boosting()
+) -> DataFrame:
+    """Save the classifier, and list for every payload the inputs that moved its score most."""
+    model = scratch_folder(spark, "model")
+    train_and_save(spark, source, model, settings)
+    return explain_verdicts(spark, model, table_path(source, "scoring_payloads"), output)
+
+
 def score_log_lines(
     spark: SparkSession, source: str, output: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:

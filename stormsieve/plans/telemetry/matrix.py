@@ -7,22 +7,16 @@ from stormsieve.errors import SchemaError
 from stormsieve.functions.numeric import sum_where
 from stormsieve.plans.telemetry.lines import read_parsed
 from stormsieve.plans.telemetry.samples import read_samples
-from stormsieve.plans.telemetry.vocabulary import (
-    FEATURES_TABLE,
-    Vocabulary,
-    each_input,
-    used_features,
-    vectorize,
-)
+from stormsieve.plans.telemetry.vocabulary import Vocabulary, each_input, vocabulary_of
 from stormsieve.sources.csv import read_csv, write_csv
 from stormsieve.sources.outputs import publishing, write_table
-from stormsieve.sources.scratch import checkpointed
+from stormsieve.sources.scratch import stored
 from stormsieve.sources.tables import read_table
 
 
 def pivot_sparse_wide(spark: SparkSession, source: str) -> DataFrame:
     """Every well-formed line with one column per index seen anywhere, null where it is absent."""
-    records = checkpointed(read_parsed(spark, source).drop("file_name"))
+    records = stored(read_parsed(spark, source).drop("file_name"))
     return Vocabulary.discover(records).widen(records, ["line_id", "label"], fill_zeros=False)
 
 
@@ -31,10 +25,11 @@ def feature_vectors(spark: SparkSession, source: str, output: str | None = None)
 
     Returns the stored vectors as one row per sample and slot.
     """
-    samples = checkpointed(read_samples(spark, source).drop("fingerprint"))
-    vectors, inputs = vectorize(samples, used_features(samples))
+    samples = stored(read_samples(spark, source).drop("fingerprint"))
+    vocabulary = vocabulary_of(samples)
+    vectors = vocabulary.with_vectors(samples)
     with publishing(spark, output) as folder:
-        write_table(inputs, folder, FEATURES_TABLE)
+        vocabulary.save(spark, folder)
         stored = write_table(vectors.select("sample_id", "label", "features"), folder, "vectors")
     slots = each_input(stored, "sample_id", "label")
     return slots.select("sample_id", "slot", "slot_value", "label", "n_slots")
@@ -45,7 +40,7 @@ def flat_csv_roundtrip(spark: SparkSession, source: str, output: str | None = No
 
     The files are read as a stranger would read them, with names and types found from the text.
     """
-    samples = checkpointed(read_samples(spark, source).select("label", "apis", "counts"))
+    samples = stored(read_samples(spark, source).select("label", "apis", "counts"))
     vocabulary = Vocabulary.discover(samples, read_table(spark, source, "feature_dictionary"))
     flat = vocabulary.widen(samples, ["label"])
     with publishing(spark, output) as folder:

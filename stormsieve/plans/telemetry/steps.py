@@ -8,7 +8,7 @@ from stormsieve.plans.telemetry.lines import read_parsed
 from stormsieve.plans.telemetry.prepare import describe_splits, write_splits
 from stormsieve.plans.telemetry.samples import read_samples
 from stormsieve.plans.telemetry.vocabulary import Vocabulary
-from stormsieve.sources.scratch import checkpointed, scratch_folder
+from stormsieve.sources.scratch import scratch_folder, stored
 from stormsieve.sources.tables import read_table
 
 
@@ -31,13 +31,13 @@ def line_api_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def zero_filled_samples(spark: SparkSession, source: str) -> DataFrame:
     """Every sample with one column per index, where an API that it never called counts 0."""
-    samples = checkpointed(read_samples(spark, source).drop("fingerprint"))
+    samples = stored(read_samples(spark, source).drop("fingerprint"))
     return Vocabulary.discover(samples).widen(samples, ["sample_id", "label"])
 
 
 def model_inputs(spark: SparkSession, source: str) -> DataFrame:
     """Every sample's label, followed by the classifier's named inputs in their order."""
-    samples = checkpointed(read_samples(spark, source).drop("fingerprint"))
+    samples = stored(read_samples(spark, source).drop("fingerprint"))
     vocabulary = Vocabulary.discover(samples, read_table(spark, source, "feature_dictionary"))
     return vocabulary.widen(samples, ["sample_id", "label"], FOOTPRINT)
 

@@ -14,7 +14,7 @@ from stormsieve.plans.telemetry.lines import parse_lines
 from stormsieve.plans.telemetry.samples import SAMPLE_KEY, one_record, with_fingerprint
 from stormsieve.sources.batches import AppendTable
 from stormsieve.sources.logs import list_logs, read_logs
-from stormsieve.sources.scratch import checkpointed
+from stormsieve.sources.scratch import stored
 from stormsieve.sources.tables import literal_table
 
 SAMPLES = AppendTable(
@@ -39,7 +39,7 @@ def merge_delivery(spark: SparkSession, logs: str, store: str) -> int:
 
     batch = len(FILES.batches(spark, store))
     records = parse_lines(read_logs(spark, logs, new_names).drop("line_id"))
-    per_file = checkpointed(
+    per_file = stored(
         with_fingerprint(records)
         .groupBy(*SAMPLE_KEY, "file_name")
         .agg(*one_record(), F.count("*").alias("n_lines"))

@@ -1,6 +1,7 @@
 """The ordered features of a data set or model, and how records are laid out by them.
 
 The indices that occur, sorted as text, take the slots from 0. The footprint takes the last two.
+A `Vocabulary` is small enough to be part of a plan, and a `TableVocabulary` can have any size.
 """
 
 from collections import Counter, defaultdict
@@ -12,18 +13,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormsieve.errors import TooLargeError
 from stormsieve.functions.sparse import FOOTPRINT, entries, footprint, lookup_in, to_vector
 from stormsieve.operators.joins import join_evenly
 from stormsieve.operators.ordered import with_rank
-from stormsieve.operators.sizing import collect_at_most, fits_broadcast
+from stormsieve.operators.sizing import MAX_COLUMNS_SETTING, fits_broadcast, max_columns
 from stormsieve.plans.telemetry.dictionary import with_names
 from stormsieve.plans.telemetry.lines import each_feature
 from stormsieve.sources.outputs import write_table
-from stormsieve.sources.scratch import checkpointed
+from stormsieve.sources.scratch import checkpointed, stored
 from stormsieve.sources.tables import literal_table
 
-# A wide table's columns and a model's inputs are part of a plan, so their number is checked.
-MAX_FEATURES = 100_000
+# Up to this many features are looked up within the plan. More are joined, with the same result.
+LISTED_FEATURES = 100_000
 FEATURES_TABLE = "features"
 FEATURES_SCHEMA = "slot int, feature_index string, feature_name string"
 
@@ -45,22 +47,21 @@ class Vocabulary:
 
     @classmethod
     def discover(cls, records: DataFrame, dictionary: DataFrame | None = None) -> Self:
-        """The vocabulary that the records use."""
-        return cls.of(used_features(records, dictionary))
+        """The vocabulary that the records use, as the columns of a wide table."""
+        limit = max_columns(records.sparkSession)
+        vocabulary = cls.of(used_features(records, dictionary).limit(limit))
+        if len(["id", "label"]) + vocabulary.n_inputs > limit:
+            raise TooLargeError(
+                f"A wide table would have over {limit:,} columns. Raise {MAX_COLUMNS_SETTING}."
+            )
+        return vocabulary
 
     @classmethod
     def of(cls, features: DataFrame, order: str = "feature_index") -> Self:
-        """The vocabulary of a table of indices and names."""
-        listed = features.select(order, "feature_index", "feature_name")
-        rows = sorted(collect_at_most(listed, MAX_FEATURES, "features"))
+        """The vocabulary of a table of indices and names, whose size has been checked."""
+        rows = sorted(features.select(order, "feature_index", "feature_name").collect())
         return cls(tuple(index for _, index, _ in rows), tuple(name for _, _, name in rows))
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read what `save` wrote."""
-        stored = spark.read.schema(FEATURES_SCHEMA).parquet(f"{folder}/{FEATURES_TABLE}")
-        return cls.of(stored.dropna(), order="slot")
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the table `features`."""
         write_table(self.table(spark), folder, FEATURES_TABLE)
@@ -139,34 +140,62 @@ class Vocabulary:
         return _aligned(records.withColumn("_placed", placed))
 
 
-def vectorize(
-    records: DataFrame, features: DataFrame, by_name: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """`Vocabulary.with_vectors` and `Vocabulary.table` for any number of `used_features`.
+@dataclass(frozen=True)
+class TableVocabulary:
+    """A table of `width` features with their `slots`. It lays records out by a join."""
+
+    slots: DataFrame
+    width: int
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the table `features`."""
+        write_table(self.table(spark), folder, FEATURES_TABLE)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per input: its `slot`, `feature_index` (null in the footprint) and name."""
+        return self.slots.union(literal_table(spark, _footprint_slots(self.width), FEATURES_SCHEMA))
+
+    @property
+    def n_inputs(self) -> int:
+        """The length of an input vector."""
+        return self.width + len(FOOTPRINT)
+
+    def with_vectors(self, records: DataFrame, by_name: bool = False) -> DataFrame:
+        """As `Vocabulary.with_vectors`: each record's entries are joined and gathered again."""
+        numbered = stored(records.withColumn("_record", F.monotonically_increasing_id()))
+        api = F.col("feature_name" if by_name else "feature_index").alias("feature_index")
+        listed, slots = each_feature(numbered, "_record"), self.slots.select(api, "slot")
+        placed = F.collect_list(_in_slot(F.col("slot"), F.col("feature_value"))).alias("_placed")
+        gathered = join_evenly(listed, slots, ["feature_index"]).groupBy("_record").agg(placed)
+        whole = numbered.drop("apis", "counts").join(gathered, "_record", "left").drop("_record")
+        aligned = _aligned(whole.withColumn("_placed", F.coalesce("_placed", F.array())))
+        return stored(_as_vectors(aligned, self.width))
 
-    Too many to broadcast are joined to the records' entries, which are then gathered again. The
-    records' other columns must tell them apart for that.
-    """
-    spark, features = records.sparkSession, checkpointed(features)
-    width = features.count()
-    if width <= MAX_FEATURES and fits_broadcast(features):
-        vocabulary = Vocabulary.of(features)
-        return vocabulary.with_vectors(records, by_name), vocabulary.table(spark)
 
-    records, identity = checkpointed(records), records.drop("apis", "counts").columns
+AnyVocabulary = Vocabulary | TableVocabulary
+
+
+def vocabulary_of(records: DataFrame, dictionary: DataFrame | None = None) -> AnyVocabulary:
+    """The vocabulary that the records use, however many features that makes."""
+    features = checkpointed(used_features(records, dictionary))
+    if _can_be_listed(features):
+        return Vocabulary.of(features)
     ranked = with_rank(features, [], ["feature_index"], "rank")
-    slots = checkpointed(ranked.selectExpr("int(rank - 1) AS slot", *features.columns))
-    api = F.col("feature_name" if by_name else "feature_index").alias("feature_index")
-    listed = each_feature(records, *identity)
-    known = join_evenly(listed, slots.select(api, "slot"), ["feature_index"])
-    gathered = (
-        known.select(*identity, _in_slot(F.col("slot"), F.col("feature_value")).alias("entry"))
-        .unionByName(records.select(identity), allowMissingColumns=True)
-        .groupBy(identity)
-        .agg(F.collect_list("entry").alias("_placed"))
-    )
-    inputs = slots.union(literal_table(spark, _footprint_slots(width), FEATURES_SCHEMA))
-    return _as_vectors(_aligned(gathered), width), inputs
+    slots = stored(ranked.selectExpr("int(rank - 1) AS slot", *features.columns))
+    return TableVocabulary(slots, slots.count())
+
+
+def load_vocabulary(spark: SparkSession, folder: str) -> AnyVocabulary:
+    """Read what a vocabulary's `save` wrote."""
+    slots = saved_features(spark, folder)
+    if _can_be_listed(slots):
+        return Vocabulary.of(slots, order="slot")
+    return TableVocabulary(slots, slots.count())
+
+
+def saved_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved table `features`, without the footprint."""
+    return spark.read.schema(FEATURES_SCHEMA).parquet(f"{folder}/{FEATURES_TABLE}").dropna()
 
 
 def each_input(vectors: DataFrame, *kept: str) -> DataFrame:
@@ -181,6 +210,10 @@ def each_input(vectors: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _can_be_listed(features: DataFrame) -> bool:
+    return features.count() <= LISTED_FEATURES and fits_broadcast(features)
+
+
 def _footprint_slots(width: int) -> list[tuple[int, None, str]]:
     return [(slot, None, name) for slot, name in enumerate(FOOTPRINT, start=width)]
 

@@ -39,9 +39,13 @@ def publishing(spark: SparkSession, output: str | None) -> Iterator[str]:
 
 def published(spark: SparkSession, output: str) -> str | None:
     """The folder of the version that is in force, or None if no run has finished."""
+    return next(reversed(published_versions(spark, output)), None)
+
+
+def published_versions(spark: SparkSession, output: str) -> list[str]:
+    """The folders of all finished versions, the oldest first."""
     marks = matching(spark, output, f"version=*/{PUBLISHED_MARK}")
-    latest = max((folder_number(mark, "version") for mark in marks), default=None)
-    return None if latest is None else f"{output}/version={latest}"
+    return [f"{output}/version={n}" for n in sorted(folder_number(m, "version") for m in marks)]
 
 
 def read_published(spark: SparkSession, output: str, name: str) -> DataFrame:

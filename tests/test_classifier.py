@@ -1,7 +1,9 @@
 """The classifier learns from the train split alone, and scores alike by every route."""
 
+import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -123,3 +125,24 @@ def test_every_line_scores_like_its_sample(spark, odd_source, scored, tmp_path):
     assert_rows(verdicts, lines.drop(columns=["apis", "counts"]).itertuples(index=False))
     malformed = expected_frame(odd_source, "quarantine_malformed_lines")
     assert len(pd.read_parquet(tmp_path / "version=1" / "quarantine")) == len(malformed)
+
+
+def test_the_full_classifier_meets_its_quality_bounds(spark, monkeypatch):
+    source = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    trees = experiments.Experiment(spark, source, Boosting(), named=False).trees
+    monkeypatch.setattr(experiments, "fit_boosted", lambda *_: trees)
+
+    verdicts = experiments.malware_score_payloads(spark, source).toPandas()
+    assert 0.05 <= verdicts["prediction"].mean() <= 0.3
+    last = experiments.boosted_training_curve(spark, source).collect()[-1]
+    assert last.round_no == 150 and max(last.train_loss, last.validation_loss) < 0.6
+    chosen = experiments.threshold_tuning(spark, source).where("chosen").first()
+    assert min(chosen.malware_recall, chosen.benign_recall) >= 0.75
+    lines = experiments.score_log_lines(spark, source).toPandas()
+    right = (lines["verdict"] == MALWARE) == lines["label"]
+    assert right.groupby(lines["label"]).mean().min() >= 0.8
+
+    reasons = experiments.malware_explain_verdicts(spark, source).toPandas().groupby("payload_id")
+    shared = reasons[["base_value", "other_contribution"]].first().sum(axis=1)
+    explained = 1 / (1 + np.exp(-shared - reasons["contribution"].sum()))
+    assert dict(explained) == pytest.approx(dict(verdicts.set_index("payload_id")["probability"]))
