@@ -5,15 +5,16 @@ batch that is written again replaces itself, so a replay after a stop neither lo
 row. One job at a time may write a table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stormsieve.operators.sizing import distinct_days
 from stormsieve.sources.files import escape_glob, folder_number, matching
-from stormsieve.sources.outputs import PUBLISHED_MARK, publishing
+from stormsieve.sources.outputs import PUBLISHED_MARK, publishing, side_by_side
 from stormsieve.sources.tables import literal_table
 
 SNAPSHOT_EVERY = 16
@@ -86,3 +87,61 @@ class UpsertTable(AppendTable):
         columns = history.drop("batch").columns
         newest = (F.max_by(name, "batch").alias(name) for name in columns if name not in self.key)
         return history.groupBy(*self.key).agg(*newest).select(columns)
+
+
+@dataclass(frozen=True)
+class DatedTable:
+    """A table of rows with a `cal_date`, to which batches add, and which is read a few days at a time.
+
+    Rows lie under `<name>/period=<p>/batch=<n>/version=<v>/whole=<0 or 1>`, and a period spans
+    `period_days`. So a reader lists and opens only the periods that it asks for. When a period has
+    sixteen parts, its next batch writes it `whole`, and readers skip the earlier parts.
+
+    Only batches before the running one may be read. Their highest version is then the finished one.
+    """
+
+    name: str
+    schema: str
+    period_days: int = 1
+
+    def write(self, rows: DataFrame, folder: str, batch: int) -> None:
+        """Store a batch in place of any earlier attempt at it. `rows` is read twice."""
+        spark, period = rows.sparkSession, F.floor(F.unix_date("cal_date") / self.period_days)
+        parts = self._parts(spark, folder, distinct_days(rows, "cal_date"), batch)
+        full = [number for number, paths in parts.items() if len(paths) >= SNAPSHOT_EVERY]
+        carried = self._scan(spark, (parts[number] for number in full))
+        with publishing(spark, f"{folder}/{self.name}_attempts/batch={batch}") as attempt:
+            place = {
+                "period": period,
+                "batch": F.lit(batch),
+                "version": F.lit(folder_number(attempt, "version")),
+                "whole": period.isin(full).cast("int"),
+            }
+            placed = carried.union(rows.select(carried.columns)).withColumns(place)
+            writer = placed.hint("rebalance", "period").write.mode("append")
+            writer.parquet(self._root(folder), partitionBy=list(place))
+
+    def read(self, spark: SparkSession, folder: str, days: Iterable[int], before: int) -> DataFrame:
+        """What the batches before one stored for the periods of these days since 1970."""
+        return self._scan(spark, self._parts(spark, folder, days, before).values())
+
+    def _parts(
+        self, spark: SparkSession, folder: str, days: Iterable[int], before: int
+    ) -> dict[int, list[str]]:
+        def in_force(period: int) -> list[str]:
+            paths = matching(spark, f"{self._root(folder)}/period={period}", "*/*/whole=?")
+            found = sorted((folder_number(p, "batch"), folder_number(p, "version"), p) for p in paths)
+            latest = list({batch: path for batch, _, path in found if batch < before}.values())
+            wholes = [place for place, path in enumerate(latest) if folder_number(path, "whole")]
+            return latest[max(wholes, default=0) :]
+
+        periods = sorted({day // self.period_days for day in days})
+        return dict(zip(periods, side_by_side(spark, in_force, periods)))
+
+    def _scan(self, spark: SparkSession, parts: Iterable[list[str]]) -> DataFrame:
+        nothing = literal_table(spark, [], self.schema)
+        paths = [escape_glob(path) for some in parts for path in some]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else nothing
+
+    def _root(self, folder: str) -> str:
+        return f"{folder}/{self.name}"

@@ -5,6 +5,8 @@ whole weather table for every batch, and could not split a hot key. A batch inst
 reports of its own days, and adds its sums to those that the earlier batches stored.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,8 @@ from stormsieve.plans.retail.tables import (
     TARGET,
     RetailTables,
 )
-from stormsieve.sources.batches import AppendTable, UpsertTable
+from stormsieve.sources.batches import AppendTable, DatedTable, UpsertTable
+from stormsieve.sources.scratch import workspace
 from stormsieve.streaming.runner import start
 
 VARIABLES = [*PREDICTORS, TARGET]
@@ -61,7 +64,8 @@ MATCHES = AppendTable(
     "cal_date date, store_nbr long, item_nbr long, station_nbr long, units long, tavg double, "
     "is_raining int",
 )
-ARRIVALS = AppendTable("arrivals", f"is_sale boolean, {MATCHES.schema}")
+SALES = DatedTable("sales", "cal_date date, store_nbr long, item_nbr long, units long")
+REPORTS = DatedTable("reports", "station_nbr long, cal_date date, tavg double, is_raining int")
 
 
 def maintain_item_days(
@@ -120,19 +124,32 @@ def maintain_month_ranking(
 
 
 def match_sales_with_weather(
-    tables: RetailTables, folder: str, interval: str | None = None
+    tables: RetailTables, folder: str, interval: str | None = None, period_days: int = 1
 ) -> StreamingQuery:
     """Append to `MATCHES` each pair of a sale and its report, once both have arrived.
 
     Either side may wait without limit, so a stream-stream join would hold every sale in its state
-    for ever. Here arrivals go to a Parquet table in date order instead. Each batch joins its sales
-    to all reports so far, and its reports to the earlier sales, reading only the dates concerned.
+    for ever. Here each side goes to a table with a folder per day instead. A batch joins its sales to
+    all reports so far, and its reports to the earlier sales, opening only the days concerned. A small
+    chain can keep several `period_days` in a folder, but must not change that number later.
     """
+    sides = [replace(table, period_days=period_days) for table in (SALES, REPORTS)]
 
     def store(arrived: DataFrame, batch: int) -> None:
-        new = ARRIVALS.write(arrived.sortWithinPartitions("is_sale", "cal_date"), folder, batch)
-        earlier = ARRIVALS.read(arrived.sparkSession, folder, before=batch)
-        MATCHES.write(_new_matches(new, earlier, tables.stations), folder, batch)
+        spark = arrived.sparkSession
+        with workspace(spark, "arrivals") as keep:
+            new = keep(arrived)
+            sales = new.where("is_sale").select(SALE)
+            reports = new.where("NOT is_sale").select(*STATION_DAY, "tavg", "is_raining")
+            waiting, reported = (
+                side.read(spark, folder, distinct_days(partners, "cal_date"), before=batch)
+                for side, partners in zip(sides, (reports, sales))
+            )
+            at_once = RetailTables(sales, tables.stations, reported.union(reports)).joined()
+            at_last = RetailTables(waiting, tables.stations, reports).joined()
+            MATCHES.write(at_once.unionByName(at_last), folder, batch)
+            for side, rows in zip(sides, (sales, reports)):
+                side.write(rows, folder, batch)
 
     sales = tables.sales.withColumn("is_sale", F.lit(True))
     reports = tables.weather.select(
@@ -161,19 +178,6 @@ def _add_days(added: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _new_matches(new: DataFrame, earlier: DataFrame, stations: DataFrame) -> DataFrame:
-    def sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-        reports = arrivals.where(~F.col("is_sale")).select(*STATION_DAY, "tavg", "is_raining")
-        return arrivals.where("is_sale").select(SALE), reports
-
-    new_sales, new_reports = sides(new)
-    old_sales, old_reports = sides(earlier)
-    reports = old_reports.where(_dated_like(new_sales, "cal_date")).union(new_reports)
-    waiting = old_sales.where(_dated_like(new_reports, "cal_date"))
-    matched_at_once = RetailTables(new_sales, stations, reports).joined()
-    return matched_at_once.unionByName(RetailTables(waiting, stations, new_reports).joined())
-
-
 def _dated_like(rows: DataFrame, column: str) -> Column:
     """A filter for the dates that occur in `rows`, which a Parquet scan can skip pages by."""
     dates = ", ".join(f"date_from_unix_date({day})" for day in distinct_days(rows, column))

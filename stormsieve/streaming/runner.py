@@ -1,9 +1,9 @@
 """Starting a stream the way all jobs here do."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormsieve.session import is_local
@@ -15,7 +15,6 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-DEDUP_SALTS = 64
 
 
 def start(
@@ -49,8 +48,15 @@ def start(
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each key through once, however long after its first delivery it comes again.
 
-    Deduplication of a stream has no partial step, so one flooding key would fill one task. A salted
-    first step lets at most 64 of its copies reach the second.
+    Deduplication of a stream has no partial step, so one flooding key would fill one task. Each task
+    therefore first drops the repeats within its own Arrow batches, which takes no state.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % DEDUP_SALTS)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    key = list(key)
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("place", pa.array(range(len(batch))))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates(key)

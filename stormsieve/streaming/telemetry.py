@@ -98,14 +98,15 @@ def score_arriving_payloads(
 ) -> StreamingQuery:
     """Append one verdict per payload to `VERDICTS`. Fails before reading if there is no model.
 
-    Redeliveries are dropped after scoring, when a payload has shrunk to a few numbers.
+    Payloads are scored within each micro-batch, where a vocabulary of any size can be joined.
     """
+    classifier = Classifier.load(payloads.sparkSession, model)
 
     def store(new: DataFrame, batch: int) -> None:
-        VERDICTS.write(new, folder, batch)
+        VERDICTS.write(payload_verdicts(new, classifier, threshold), folder, batch)
 
-    verdicts = payload_verdicts(payloads, Classifier.load(payloads.sparkSession, model), threshold)
-    return start(first_deliveries(verdicts, ["payload_id"]), store, folder, interval)
+    first = first_deliveries(payloads.select("payload_id", "calls"), ["payload_id"])
+    return start(first, store, folder, interval)
 
 
 def maintain_payload_hours(
