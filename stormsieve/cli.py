@@ -12,10 +12,12 @@ from stormsieve.errors import StormsieveError
 from stormsieve.operators.boosting import Boosting
 from stormsieve.operators.splits import PLAIN_SEED
 from stormsieve.plans.malware.classifier import DECISION_THRESHOLD
-from stormsieve.plans.malware.run import STAGES, RunConfig, run_stages
+from stormsieve.plans.malware.explain import explain_verdicts
+from stormsieve.plans.malware.run import STAGES, RunConfig, refresh_verdicts, run_stages
 from stormsieve.plans.malware.score import score_lines, score_payloads
-from stormsieve.plans.malware.train import train_classifier
+from stormsieve.plans.malware.train import recall_by_split, train_classifier
 from stormsieve.plans.reports import all_reports
+from stormsieve.plans.retail.forecast import forecast_demand, save_demand_models
 from stormsieve.plans.retail.quality import register_views
 from stormsieve.plans.retail.steps import table_sizes
 from stormsieve.plans.retail.study import retail_demand_study
@@ -24,12 +26,14 @@ from stormsieve.plans.telemetry.prepare import describe_splits, prepare_splits
 from stormsieve.plans.telemetry.store import merge_delivery, merge_report
 from stormsieve.session import build_session
 from stormsieve.sources.csv import read_dictionary
-from stormsieve.sources.logs import read_logs, stream_logs
+from stormsieve.sources.logs import read_logs, require_plain_names, stream_logs
 from stormsieve.sources.outputs import read_published
 from stormsieve.sources.sqlite import import_sqlite
 from stormsieve.sources.tables import read_table, stream_table
 from stormsieve.streaming import retail, telemetry
 
+# How often a running log stream looks for files that it cannot read.
+INBOX_CHECK_SECONDS = 60
 ARGUMENTS = {
     "source": {"help": "folder with the source tables as <table>.parquet"},
     "database": {"help": "SQLite file with the tables train, key and weather"},
@@ -37,6 +41,8 @@ ARGUMENTS = {
     "logs": {"help": "folder of *.txt logs"},
     "dictionary": {"help": "CSV file with feature_number and feature_name"},
     "splits": {"help": "folder that 'prepare' wrote"},
+    "csv": {"nargs": 3, "help": "CSV files or folders for training, validation and testing"},
+    "models": {"help": "folder of the saved demand models"},
     "model": {"help": "folder of the saved classifier"},
     "payloads": {"help": "Parquet file or folder of payloads"},
     "sales": {"help": "folder in which Parquet files of sales arrive"},
@@ -61,14 +67,22 @@ COMMANDS = {
     "import-sqlite": ("database source", "copy the retail tables out of a SQLite file"),
     "sql": ("source statement", "query the retail tables"),
     "study": ("source output --items --seed", "run the retail demand study"),
+    "fit-demand": ("source models", "fit and save every item's demand models"),
+    "forecast": ("models source output", "forecast units for the days without sales"),
     "prepare": ("logs dictionary output --strict", "turn logs into CSV splits"),
     "train": ("splits model --trees --threshold", "train, evaluate and save the classifier"),
+    "train-csv": ("csv model --trees", "train from three CSV splits of your own"),
     "score": ("model payloads output --threshold", "give payloads a verdict"),
+    "explain": ("model payloads output", "list the reasons for each payload's verdict"),
     "score-logs": ("model logs output --threshold", "give log lines a verdict"),
     "run": (
         "logs dictionary payloads output --strict --trees --threshold --stages --redo",
         "prepare, train and score, continuing where an earlier run stopped",
     ),
+    "refresh": (
+        "logs dictionary payloads output --strict --trees --threshold",
+        "retrain and rescore if the inputs have changed, and compare the verdicts",
+    ),
     "merge": ("logs output", "merge new log files into a store of distinct samples"),
 }
 STREAMS = {
@@ -93,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(arguments.master)
     try:
         if arguments.command in STREAMS:
-            _start_stream(spark, arguments).awaitTermination()
+            _follow_stream(spark, arguments)
         else:
             _run_job(spark, arguments).show(arguments.rows, truncate=False)
     except StormsieveError as error:
@@ -132,6 +146,11 @@ def _run_job(spark: SparkSession, given: Namespace) -> DataFrame:
             return spark.sql(given.statement)
         case "study":
             return retail_demand_study(spark, given.source, given.output, given.items, given.seed)
+        case "fit-demand":
+            save_demand_models(spark, given.source, given.models)
+            return read_published(spark, given.models, "linear_models")
+        case "forecast":
+            return forecast_demand(spark, given.models, given.source, given.output)
         case "prepare":
             prepare_splits(spark, given.logs, given.dictionary, given.output, given.strict)
             return describe_splits(spark, given.output)
@@ -139,6 +158,11 @@ def _run_job(spark: SparkSession, given: Namespace) -> DataFrame:
             settings = Boosting(given.trees)
             train_classifier(spark, given.splits, given.model, settings, given.threshold)
             return read_published(spark, given.model, "test_report")
+        case "train-csv":
+            train_classifier(spark, given.csv, given.model, Boosting(given.trees))
+            return recall_by_split(spark, given.csv, given.model)
+        case "explain":
+            return explain_verdicts(spark, given.model, given.payloads, given.output)
         case "score":
             score_payloads(spark, given.model, given.payloads, given.output, given.threshold)
             return read_published(spark, given.output, "verdicts")
@@ -151,9 +175,21 @@ def _run_job(spark: SparkSession, given: Namespace) -> DataFrame:
         case _:
             paths = (given.logs, given.dictionary, given.payloads, given.output)
             config = RunConfig(*paths, given.strict, Boosting(given.trees), given.threshold)
+            if given.command == "refresh":
+                return refresh_verdicts(spark, config)
             return run_stages(spark, config, given.stages, given.redo)
 
 
+def _follow_stream(spark: SparkSession, given: Namespace) -> None:
+    query = _start_stream(spark, given)
+    try:
+        while not query.awaitTermination(INBOX_CHECK_SECONDS):
+            if "logs" in given:
+                require_plain_names(spark, given.logs)
+    finally:
+        query.stop()
+
+
 def _start_stream(spark: SparkSession, given: Namespace) -> StreamingQuery:
     target = (given.output, given.interval)
 

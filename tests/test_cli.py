@@ -31,10 +31,16 @@ def test_logs_become_verdicts(run, odd_source, odd_logs, odd_dictionary, tmp_pat
     assert "|prepare" in run(*staged)
     assert "macro avg" in run("train", splits, model, "--trees", 1)
     assert "High Risk" not in run("score", model, payloads, scores, "--threshold", 1)
+    assert "contribution" in run("explain", model, payloads, tmp_path / "reasons")
     assert "Low Risk" in run("score-logs", model, odd_logs, scores)
     assert "blank.txt" in run("merge", odd_logs, tmp_path / "store")
 
 
+def test_saved_demand_models_give_forecasts(run, odd_source, tmp_path):
+    assert "b_tavg" in run("fit-demand", odd_source, tmp_path / "models")
+    assert "tree_units" in run("forecast", tmp_path / "models", odd_source, tmp_path / "forecasts")
+
+
 @pytest.mark.parametrize("command", STREAMS)
 def test_each_stream_stores_a_batch(
     run, odd_source, odd_logs, odd_dictionary, odd_model, tmp_path, command
