@@ -72,6 +72,12 @@ def expected_frame(source: str, statement: str) -> pd.DataFrame:
     return run_sql(source, equivalent_sql(statement)).to_pandas()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and up to rounding error."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -3,16 +3,37 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrameWriter
 
 from stormsieve.plans.reports import all_reports
+from tests.support import plan_of
 
 REPORTS = all_reports()
 
 
-def plan_of(rows: DataFrame) -> str:
-    utilities = rows.sparkSession._jvm.PythonSQLUtils
-    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+@pytest.fixture
+def plans_of(spark, odd_source, monkeypatch):
+    """Gives the plans of all that a report stores or collects on its way, and then of its result."""
+    plans = []
+
+    def record(owner, name, rows_of):
+        action = getattr(owner, name)
+
+        def recorded(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        record(type(spark.range(0)), name, lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+
+    def run(report: str) -> list[str]:
+        result = plan_of(REPORTS[report](spark, odd_source))
+        return [*plans, result]
+
+    return run
 
 
 def test_the_item_filter_and_the_column_choice_reach_the_scans(spark, odd_source):
@@ -54,12 +75,41 @@ def test_a_line_is_taken_apart_only_once(spark, odd_source, name):
         "item_outlier_days",
         "ols_by_store_item",
         "predict_linear",
-        "predict_tree",
         "dedup_samples",
         "pivot_sparse_wide",
         "align_payloads",
     ],
 )
-def test_large_results_stay_in_the_jvm_and_in_many_tasks(spark, odd_source, name):
-    plan = plan_of(REPORTS[name](spark, odd_source))
-    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
+def test_large_results_stay_in_the_jvm_and_in_many_tasks(plans_of, name):
+    plans = plans_of(name)
+    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
+    assert "SinglePartition" not in plans[-1]
+
+
+def test_python_grows_trees_from_cells_and_never_sees_a_sale(plans_of):
+    *earlier, result = plans_of("predict_tree")
+    inputs = re.findall(r"InArrow\nInput (.*)", "".join(earlier))
+    assert inputs and all("n_rows#" in columns and "units#" not in columns for columns in inputs)
+    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", result)
+
+
+@pytest.mark.parametrize("name", ["approx_profile_quantiles", "approx_best_sellers"])
+def test_estimates_stay_in_the_jvm(plans_of, name):
+    assert not re.search("EvalPython|InArrow|InPandas", "".join(plans_of(name)))
+
+
+@pytest.mark.parametrize("name", ["learned_medians", "export_splits"])
+def test_counting_for_a_split_reads_neither_measures_nor_features(plans_of, name):
+    counting = [plan for plan in plans_of(name) if "stratum#" in plan]
+    schemas = re.findall(r"ReadSchema: (.*)", "".join(counting))
+    assert schemas and not re.search("tavg|apis|counts", "".join(schemas))
+
+
+def test_training_medians_shuffle_no_measures_per_sale(plans_of, tiny_limits):
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans_of("learned_medians")))
+    assert shuffled and not any("store_nbr#" in each and "tavg#" in each for each in shuffled)
+
+
+@pytest.mark.parametrize("name", ["predict_linear", "predict_tree", "forward_validation_r2"])
+def test_the_sales_are_sampled_for_hot_keys_once(plans_of, tiny_limits, name):
+    assert sum(") Sample" in plan for plan in plans_of(name)) == 1
