@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_TERMS = 1000
-# The continued fraction loses digits as the degrees of freedom grow, so it is given this many at most.
+# The continued fraction loses digits as the degrees of freedom grow, so it gets this many at most.
 LARGEST_DEGREES = 1e6
 
 

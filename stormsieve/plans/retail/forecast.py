@@ -51,9 +51,8 @@ def forecast_demand(
     """
     if not (folder := published(spark, models)):
         raise MissingInputError(f"There are no demand models in {models}. Run 'fit-demand' first.")
-    lines, nodes, ceilings = (
-        spark.read.parquet(f"{folder}/{name}") for name in ("linear_models", "tree_nodes", "ceilings")
-    )
+    saved = ("linear_models", "tree_nodes", "ceilings")
+    lines, nodes, ceilings = (spark.read.parquet(f"{folder}/{name}") for name in saved)
     days = _days_without_sales(RetailTables.read(spark, source))
     scored = join_summary(days, ceilings.withColumnRenamed("n_rows", GROUP_ROWS), ITEM)
     scored = linear.predict(scored, lines, ITEM, PREDICTORS, "linear")
@@ -63,7 +62,9 @@ def forecast_demand(
         return write_table(scored.groupBy(STORE_ITEM_DAY).agg(*means), target, "forecasts")
 
 
-def retail_demand_forecast(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def retail_demand_forecast(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Save the demand models, forecast from the saved copies, and total the forecasts by month."""
     models = scratch_folder(spark, "demand-models")
     save_demand_models(spark, source, models)
@@ -76,14 +77,16 @@ def retail_demand_forecast(spark: SparkSession, source: str, output: str | None
 
 
 def _days_without_sales(tables: RetailTables) -> DataFrame:
-    """The predictors of every report of a store, once for each carried item that has no row then."""
+    """The predictors of every report of a store, once per carried item that has no row then."""
     reports = tables.reporting(
         reading("tavg"),
         is_weekend(F.col("cal_date")).alias("is_weekend"),
         is_raining(reading("preciptotal")).alias("is_raining"),
     )
     store_days = reports.store_days().dropna(subset="tavg").drop("station_nbr")
-    carried, sold = (tables.sales.select(k).dropna().distinct() for k in (STORE_ITEM, STORE_ITEM_DAY))
+    carried, sold = (
+        tables.sales.select(k).dropna().distinct() for k in (STORE_ITEM, STORE_ITEM_DAY)
+    )
     return join_with_days(carried, store_days, "store_nbr").join(sold, STORE_ITEM_DAY, "left_anti")
 
 

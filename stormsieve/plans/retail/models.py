@@ -199,6 +199,7 @@ def _forward_cells(spark: SparkSession, source: str) -> DataFrame:
     usable = F.col("item_nbr").isNotNull() & has_target()
     tables = RetailTables.read(spark, source).sales_where(usable)
     measured = tables.cleaned(["tavg"]).store_days().dropna(subset="tavg")
-    days = distinct_days(tables.sales.select(STORE_DAY).distinct().join(measured, STORE_DAY), "cal_date")
+    selling = tables.sales.select(STORE_DAY).distinct()
+    days = distinct_days(selling.join(measured, STORE_DAY), "cal_date")
     observations = split_forward(tables.observations(), "cal_date", days)
     return checkpointed(item_cells(observations, "split_name"))

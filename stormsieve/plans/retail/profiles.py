@@ -93,7 +93,8 @@ def approx_profile_quantiles(spark: SparkSession, source: str) -> DataFrame:
     It is one job. After the join, each task sends on only a sketch of bounded size per column.
     """
     tables = RetailTables.read(spark, source)
-    joined = replace(tables, sales=spread(tables.sales), weather=spread(tables.weather)).cleaned().joined()
+    tables = replace(tables, sales=spread(tables.sales), weather=spread(tables.weather))
+    joined = tables.cleaned().joined()
     shares = ", ".join(str(pct / 100) for pct in QUARTILE_PERCENTS)
     sketches = ", ".join(
         f"struct('{name}' AS column_name, count({name}) AS n_values, "

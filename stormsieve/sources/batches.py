@@ -91,7 +91,7 @@ class UpsertTable(AppendTable):
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table of rows with a `cal_date`, to which batches add, and which is read a few days at a time.
+    """A growing table of rows with a `cal_date`, which is read a few days at a time.
 
     Rows lie under `<name>/period=<p>/batch=<n>/version=<v>/whole=<0 or 1>`, and a period spans
     `period_days`. So a reader lists and opens only the periods that it asks for. When a period has
@@ -130,7 +130,9 @@ class DatedTable:
     ) -> dict[int, list[str]]:
         def in_force(period: int) -> list[str]:
             paths = matching(spark, f"{self._root(folder)}/period={period}", "*/*/whole=?")
-            found = sorted((folder_number(p, "batch"), folder_number(p, "version"), p) for p in paths)
+            found = sorted(
+                (folder_number(p, "batch"), folder_number(p, "version"), p) for p in paths
+            )
             latest = list({batch: path for batch, _, path in found if batch < before}.values())
             wholes = [place for place, path in enumerate(latest) if folder_number(path, "whole")]
             return latest[max(wholes, default=0) :]

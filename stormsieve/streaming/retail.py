@@ -129,9 +129,9 @@ def match_sales_with_weather(
     """Append to `MATCHES` each pair of a sale and its report, once both have arrived.
 
     Either side may wait without limit, so a stream-stream join would hold every sale in its state
-    for ever. Here each side goes to a table with a folder per day instead. A batch joins its sales to
-    all reports so far, and its reports to the earlier sales, opening only the days concerned. A small
-    chain can keep several `period_days` in a folder, but must not change that number later.
+    for ever. Here each side goes to a table with a folder per day instead. A batch joins its sales
+    to all reports so far, and its reports to the earlier sales, opening only the days concerned. A
+    small chain can keep several `period_days` in a folder, but must not change that number later.
     """
     sides = [replace(table, period_days=period_days) for table in (SALES, REPORTS)]
 

@@ -48,8 +48,8 @@ def start(
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each key through once, however long after its first delivery it comes again.
 
-    Deduplication of a stream has no partial step, so one flooding key would fill one task. Each task
-    therefore first drops the repeats within its own Arrow batches, which takes no state.
+    Deduplication of a stream has no partial step, so one flooding key would fill one task. Each
+    task therefore first drops the repeats within its own Arrow batches, which takes no state.
     """
     key = list(key)
 

@@ -36,7 +36,9 @@ def test_forecasts_fill_the_days_without_sales(spark, source, tmp_path):
             name: np.expm1(model.predict(own[PREDICTORS].to_numpy(float)).clip(0, y.max()))
             for name, model in (("line", Line(x, y)), ("tree", Tree.grow(x, y).pruned(0.001)))
         }
-        days = own.assign(**units).groupby(["store_nbr", "month_start", "cal_date"])[[*units]].mean()
+        days = own.assign(**units).groupby(
+            ["store_nbr", "month_start", "cal_date"]
+        )[[*units]].mean()
         for (store, month), of_month in days.groupby(["store_nbr", "month_start"]):
             expected.append((store, item, month, len(of_month), *of_month.sum()))
     columns = "store_nbr long, item_nbr long, month_start date, n_days long"

@@ -125,7 +125,11 @@ def test_f_tail_probabilities(spark):
         for nu in (1, 7, 1999, 2001, 10**6, 10**8, 10**13)
     ]
     # Published 5% points, and inputs without a test.
-    cases += [(3.708264819, 3, 10, 0.05), (215.707345370, 3, 1, 0.05), (2.604909301, 3, 10**12, 0.05)]
+    cases += [
+        (3.708264819, 3, 10, 0.05),
+        (215.707345370, 3, 1, 0.05),
+        (2.604909301, 3, 10**12, 0.05),
+    ]
     cases += [(None, 3, 4, None), (1.0, 0, 4, None)]
     table = literal_table(spark, [case[:3] for case in cases], "f double, k int, nu long")
     assert_rows(table.select("*", f_tail_p(*map(F.col, table.columns))), cases)

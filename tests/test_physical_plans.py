@@ -13,7 +13,7 @@ REPORTS = all_reports()
 
 @pytest.fixture
 def plans_of(spark, odd_source, monkeypatch):
-    """Gives the plans of all that a report stores or collects on its way, and then of its result."""
+    """Gives the plans of all that a report stores or collects on its way, and of its result."""
     plans = []
 
     def record(owner, name, rows_of):
