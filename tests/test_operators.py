@@ -1,7 +1,5 @@
 """The generic operators against NumPy, on groups of which one holds most of the rows."""
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pytest
