@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stormsieve.llm.arrays import batch_ranges, from_binary, runs
 from stormsieve.llm.columns import Values, arrow_schema
-from stormsieve.llm.workers import ship_package
+from stormsieve.llm.workers import forget, ship_package
 
 BLOCK_BYTES = 12 * 2**20
 SMALLEST_BLOCK_BYTES = 2**17
@@ -132,6 +132,8 @@ def added_up(tallies: Iterable[Tally]) -> Tally:
 
 
 def _batches(rows: pa.Table) -> Iterator[pa.Table]:
+    """The rows of a block in batches. A block needs the memory that a word cache would hold."""
+    forget()
     return (rows[batch] for batch in batch_ranges(rows["text"]))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stormsieve.llm.arrays import batch_ranges
-from stormsieve.llm.workers import ship_package
+from stormsieve.llm.workers import release_buffers, ship_package
 
 Values = Sequence[np.ndarray | pa.Array | list]
 
@@ -48,6 +48,7 @@ def with_computed(
             values = zip(compute(*(column[batch] for column in columns)), fields, strict=True)
             arrays = [pa.array(array, field.type) for array, field in values]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        release_buffers()
         return pa.concat_arrays(parts)
 
     kept = [quoted(name) for name in rows.columns if name.lower() not in struct.names]
@@ -65,37 +66,27 @@ def set_aside(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
 
 
-def restored(rows: DataFrame, text: Column | None = None) -> DataFrame:
-    """Undo `set_aside`. Where a new `text` differs from the old, any `n_chars` follows it."""
-    original = F.col("original")
-    if text is not None:
-        columns = rows.schema["original"].dataType
-        if "n_chars" in columns.names:
-            length = F.when(text != F.col("text"), F.length(text).cast(columns["n_chars"].dataType))
-            original = original.withField("n_chars", length.otherwise(original["n_chars"]))
-        original = original.withField("text", text)
+def restored(rows: DataFrame) -> DataFrame:
+    """Undo `set_aside`. A non-null `edited` takes the place of the text, and `n_chars` follows it."""
+    original, columns = F.col("original"), rows.schema["original"].dataType
+    if "edited" in rows.columns:
+        for name, value in {"text": F.col("edited"), "n_chars": F.length("edited")}.items():
+            if name in columns.names:
+                new = F.coalesce(value.cast(columns[name].dataType), F.col("original")[name])
+                original = original.withField(name, new)
     return rows.select(original.alias("original")).select("original.*")
 
 
-def with_spans_replaced(rows: DataFrame, spans: str, filler: str) -> DataFrame:
-    """Add `edited`: the `text` with `filler` in place of each run of overlapping spans.
+def with_filler(text: pa.Scalar, spans: Sequence[Sequence[int]], filler: str) -> str | None:
+    """The text with `filler` for each run of overlapping spans, or None if there are no spans.
 
-    `spans` names an array of structs with a `start` and an `end` in code points, sorted by start.
-    A text without spans stays as it is, null included, and is not sent to Python.
+    Each span is a start and an end in code points, and they are sorted by start.
     """
-
-    def replace(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Values:
-        edited = []
-        for text, *bounds in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
-            kept, done = [], 0
-            for start, end in zip(*bounds):
-                if start >= done:
-                    kept.append(text[done:start])
-                done = max(done, end)
-            edited.append(text and filler.join([*kept, text[done:]]))
-        return [edited]
-
-    affected = F.when(F.size(spans) > 0, whole_text())
-    bounds = F.col(f"{spans}.start"), F.col(f"{spans}.end")
-    edited = with_computed(rows, replace, "edited string", affected, *bounds)
-    return edited.withColumn("edited", F.coalesce("edited", "text"))
+    if not spans:
+        return None
+    whole, kept, done = text.as_py(), [], 0
+    for start, end in spans:
+        if start >= done:
+            kept.append(whole[done:start])
+        done = max(done, end)
+    return filler.join([*kept, whole[done:]])

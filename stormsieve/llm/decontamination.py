@@ -24,7 +24,7 @@ from stormsieve.llm.columns import (
     set_aside,
     whole_text,
     with_computed,
-    with_spans_replaced,
+    with_filler,
 )
 from stormsieve.llm.lexicon import ABSENT, Lexicon
 from stormsieve.llm.suffix_automaton import SuffixAutomaton
@@ -92,7 +92,13 @@ def decontaminate(
     tolerable = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
     if max_coverage == 0:
         return restored(tolerable)
-    return restored(with_spans_replaced(tolerable, "passages", filler), F.col("edited"))
+
+    def cut(texts: pa.Array, passages: pa.Array) -> Values:
+        spans = ([(each["start"], each["end"]) for each in some] for some in passages.to_pylist())
+        return [[with_filler(text, some, filler) for text, some in zip(texts, spans)]]
+
+    hit_text = F.when(F.col("n_hit") > 0, whole_text())
+    return restored(with_computed(tolerable, cut, "edited string", hit_text, F.col("passages")))
 
 
 class _Matcher:

@@ -10,7 +10,6 @@ sum factors by word, and a worker runs the forward algorithm once for each word
 import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +31,7 @@ from stormsieve.llm.lattice import Lattice, PieceTrie
 from stormsieve.llm.lexicon import SpanCache
 from stormsieve.llm.tables import drawn
 from stormsieve.llm.texts import Texts
-from stormsieve.llm.workers import ship_package
+from stormsieve.llm.workers import remembered, ship_package
 from stormsieve.operators.sizing import collect_at_most
 from stormsieve.sources.scratch import workspace
 
@@ -103,8 +102,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not model.languages:
             return [[UNDETERMINED] * len(column), np.zeros(len(column))]
         words = Texts.of(column).words(SEPARATORS)
-        scores, _ = from_binary(_word_scores(model).results(words.raw, words.starts, words.ends), "<f4")
-        joint = sums(scores.reshape(-1, len(model.languages)), words.offsets) + model.log_priors
+        packed = remembered(_word_scores, model).results(words.raw, words.starts, words.ends)
+        scores = from_binary(packed, "<f4")[0].reshape(-1, len(model.languages))
+        joint = sums(scores, words.offsets) + model.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         known = column.is_valid().to_numpy(zero_copy_only=False)
         best = np.array(model.languages, object)[joint.argmax(axis=1)]
@@ -151,7 +151,6 @@ def _improved(words: DataFrame, trie: Broadcast, log_probabilities: np.ndarray)
     return np.log((1 - SMOOTHING) * shares + SMOOTHING / len(uses)).astype(np.float32)
 
 
-@lru_cache(maxsize=1)
 def _word_scores(model: LanguageModel) -> SpanCache:
     """A worker's memory of each word's log likelihood in every language."""
     width = len(model.languages)

@@ -32,7 +32,7 @@ from stormsieve.llm.columns import (
     set_aside,
     whole_text,
     with_computed,
-    with_spans_replaced,
+    with_filler,
 )
 from stormsieve.llm.tables import drawn
 from stormsieve.llm.texts import Texts, all_but
@@ -54,6 +54,8 @@ SHORTEST_RUN = 16
 # Within a run of key characters: no dots at either end, and equals signs only as padding.
 CANDIDATE = re.compile(rb"[^.=][^=]{%d,}[^.=]=*" % (SHORTEST_RUN - 2))
 
+# A learned format must explain a candidate about a million times better than ordinary text does.
+MIN_BITS = 20.0
 LONGEST_EXAMPLE = 128
 FEWEST_EXAMPLES = 10
 MOST_KINDS = 200
@@ -123,7 +125,7 @@ def labelled_examples(docs: DataFrame, sample_bytes: int = 64 * 2**20) -> DataFr
     return with_computed(sample, label, schema, F.col("text")).select(F.inline("found"))
 
 
-def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 20.0) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = MIN_BITS) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each find, ordered by start and then kind.
 
     Places count code points, and the end is exclusive. An `assign` span is the value alone. Finds
@@ -134,29 +136,41 @@ def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 20.0) -> D
     shipped = docs.sparkSession.sparkContext.broadcast(formats)
 
     def scan(column: pa.Array) -> Values:
-        texts = Texts.of(column)
-        spans = _pattern_spans(texts)
-        for start, end in _candidates(texts, spans):
-            if (bits := shipped.value.evidence(texts.raw[start:end])) >= min_bits:
-                spans.append((start, KINDS.index(LEARNED), end, bits))
-        spans.sort()
-        places = np.array([(start, end) for start, _, end, _ in spans], np.int64).reshape(-1, 2)
-        offsets = np.searchsorted(places[:, 0], texts.offsets)
-        origins = np.repeat(texts.code_points(texts.offsets[:-1]), np.diff(offsets))
-        points = (texts.code_points(places) - origins[:, None]).tolist()
-        found = [(KINDS[kind], *place, bits) for (_, kind, _, bits), place in zip(spans, points)]
-        return [[found[first:stop] for first, stop in pairwise(offsets)]]
+        return [_secrets(Texts.of(column), shipped.value, min_bits)]
 
     return with_computed(docs, scan, SECRETS, whole_text())
 
 
-def redact_secrets(docs: DataFrame, formats: Formats, filler: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, formats: Formats, min_bits: float = MIN_BITS, filler: str = "[REDACTED]"
+) -> DataFrame:
     """The same rows and columns, with `filler` in place of each secret and `n_chars` to match.
 
     Rows without secrets, null and empty texts among them, stay exactly as they are.
     """
-    found = find_secrets(set_aside(docs), formats)
-    return restored(with_spans_replaced(found, "secrets", filler), F.col("edited"))
+    shipped = docs.sparkSession.sparkContext.broadcast(formats)
+
+    def redact(column: pa.Array) -> Values:
+        found = _secrets(Texts.of(column), shipped.value, min_bits)
+        spans = ([(start, end) for _, start, end, _ in some] for some in found)
+        return [[with_filler(text, some, filler) for text, some in zip(column, spans)]]
+
+    return restored(with_computed(set_aside(docs), redact, "edited string", whole_text()))
+
+
+def _secrets(texts: Texts, formats: Formats, min_bits: float) -> list[list[tuple]]:
+    """For each text, the elements of `SECRETS`."""
+    spans = _pattern_spans(texts)
+    for start, end in _candidates(texts, spans):
+        if (bits := formats.evidence(texts.raw[start:end])) >= min_bits:
+            spans.append((start, KINDS.index(LEARNED), end, bits))
+    spans.sort()
+    places = np.array([(start, end) for start, _, end, _ in spans], np.int64).reshape(-1, 2)
+    offsets = np.searchsorted(places[:, 0], texts.offsets)
+    origins = np.repeat(texts.code_points(texts.offsets[:-1]), np.diff(offsets))
+    points = (texts.code_points(places) - origins[:, None]).tolist()
+    found = [(KINDS[kind], *place, bits) for (_, kind, _, bits), place in zip(spans, points)]
+    return [found[first:stop] for first, stop in pairwise(offsets)]
 
 
 def _pattern_spans(texts: Texts) -> list[Span]:

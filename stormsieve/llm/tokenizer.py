@@ -9,8 +9,8 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from stormsieve.errors import ConfigurationError, MissingInputError
 from stormsieve.llm.arrays import from_binary, offsets_of, to_binary
 from stormsieve.llm.lexicon import SpanCache
 from stormsieve.llm.texts import WHITE_SPACE, Texts
+from stormsieve.llm.workers import remembered
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_BYTES = 4
@@ -78,13 +79,13 @@ class Tokens:
 
 def encode(definition: str, texts: Texts) -> Tokens:
     """The ids of each text as little-endian 32-bit numbers, without added special tokens."""
-    ids, first_ids, cuts = _encoder(definition, spans=False).encode(texts)
+    ids, first_ids, cuts = remembered(_ChunkEncoder, definition, "ids").encode(texts)
     return Tokens(ids, first_ids[np.searchsorted(cuts, texts.offsets)])
 
 
 def token_spans(definition: str, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's start and end in code points of the batch, and each text's first token."""
-    bounds, first_bounds, cuts = _encoder(definition, spans=True).encode(texts)
+    bounds, first_bounds, cuts = remembered(_ChunkEncoder, definition, "spans").encode(texts)
     first_tokens = first_bounds // 2
     chunk_starts = np.repeat(texts.code_points(cuts[:-1]), np.diff(first_tokens))
     offsets = first_tokens[np.searchsorted(cuts, texts.offsets)]
@@ -94,7 +95,7 @@ def token_spans(definition: str, texts: Texts) -> tuple[np.ndarray, np.ndarray,
 class _ChunkEncoder:
     """Turns chunks into their token ids, or into the start and end of each of their tokens."""
 
-    def __init__(self, definition: str, spans: bool) -> None:
+    def __init__(self, definition: str, wanted: Literal["ids", "spans"]) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         rules = json.loads(definition)
@@ -102,8 +103,9 @@ class _ChunkEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _cuts_at_words(rules)
-        self._ends_word = None if spans or not self._cuts_at_words else self._word_end_flags(rules)
-        self._spans = spans
+        self._spans = wanted == "spans"
+        joins_words = self._cuts_at_words and not self._spans
+        self._ends_word = self._word_end_flags(rules) if joins_words else None
         self._cache = SpanCache(self._encode_chunks)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,12 +147,6 @@ class _ChunkEncoder:
         return flags
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, spans: bool) -> _ChunkEncoder:
-    """One encoder per Python worker, so that what it has learned serves the next task too."""
-    return _ChunkEncoder(definition, spans)
-
-
 def _word_ends(texts: Texts) -> np.ndarray:
     """The text bounds, the starts of white space, and closing marks that follow a letter."""
     data, space = texts.data, texts.among(WHITE_SPACE)

@@ -1,10 +1,16 @@
-"""Getting the package's code to Spark's Python workers."""
+"""Spark's Python workers: getting the package's code to them, and bounding what they keep.
+
+A worker outlives its task, and in a pipeline it serves one operator after another.
+"""
 
 import io
 import zipfile
+from collections.abc import Callable, Hashable
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -13,6 +19,9 @@ from stormsieve.sources.files import write_bytes
 from stormsieve.sources.scratch import scratch_folder
 from stormsieve.sources.task_files import shared_uri
 
+State = TypeVar("State")
+
+_kept: dict[Hashable, object] = {}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -29,3 +38,22 @@ def ship_package(spark: SparkSession) -> None:
         write_bytes(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(shared_uri(spark, path))
     _supplied.add(spark.sparkContext)
+
+
+def remembered(build: Callable[..., State], *arguments: Hashable) -> State:
+    """`build(*arguments)`, kept for later tasks. A worker keeps one such thing at a time."""
+    if (key := (build, arguments)) not in _kept:
+        forget()
+        _kept[key] = build(*arguments)
+    return _kept[key]
+
+
+def forget() -> None:
+    """Drop what an earlier operator has left in this worker."""
+    _kept.clear()
+    release_buffers()
+
+
+def release_buffers() -> None:
+    """Return freed Arrow memory to the system. Its allocator would hold on to whole batches."""
+    pa.default_memory_pool().release_unused()
