@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stormsieve.llm.arrays import batch_ranges, from_binary, runs
@@ -28,10 +28,10 @@ from stormsieve.llm.columns import Values, arrow_schema
 from stormsieve.llm.workers import forget, ship_package
 
 BLOCK_BYTES = 12 * 2**20
-SMALLEST_BLOCK_BYTES = 2**17
+SMALLEST_BLOCK_BYTES = 2**18
 ROW_BYTES = 64
-TALLY = "block long, shard long, tally binary"
-ANSWER = "block long, keys binary, values binary"
+TALLY = "block int, shard int, tally binary"
+ANSWER = "target int, keys binary, values binary"
 
 # Signed 64-bit keys, which may repeat, and what each occurrence counts.
 Tally = tuple[np.ndarray, np.ndarray]
@@ -45,16 +45,18 @@ class Blocks:
 
     rows: DataFrame
     count: int
+    n_tasks: int
 
     @classmethod
     def of(cls, texts: DataFrame) -> "Blocks":
         """Measure the texts, and deal them by a hash into blocks of about `BLOCK_BYTES` at most."""
         ship_package(texts.sparkSession)
         size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-        n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(math.ceil(size / BLOCK_BYTES), min(n_tasks, size // SMALLEST_BLOCK_BYTES))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(texts.withColumn("block", block), count)
+        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(partitions, math.ceil(size / SMALLEST_BLOCK_BYTES))
+        count = n_tasks * math.ceil(size / n_tasks / BLOCK_BYTES)
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+        return cls(texts.withColumn("block", block), count, n_tasks)
 
     def tallies(self, keys_of: Callable[[pa.Table], Tally]) -> DataFrame:
         """The tally of each block for each shard. `keys_of` is called on batches of rows."""
@@ -69,7 +71,7 @@ class Blocks:
             targets = [int(shards[group[0]]) for group in groups]
             return pa.table([[rows["block"][0].as_py()] * len(groups), targets, packed], schema=schema)
 
-        return self.rows.groupBy("block").applyInArrow(tally, TALLY)
+        return self._by(self.rows, "block").applyInArrow(tally, TALLY)
 
     def totals(self, tallies: DataFrame) -> DataFrame:
         """Each distinct `key` of the corpus with its `count`."""
@@ -78,7 +80,7 @@ class Blocks:
         def total(shard: pa.Table) -> pa.Table:
             return pa.table(list(added_up(_unpacked(shard, n_shards))), ["key", "count"])
 
-        return tallies.groupBy("shard").applyInArrow(total, "key long, count long")
+        return self._by(tallies, "shard").applyInArrow(total, "key long, count long")
 
     def answers(self, tallies: DataFrame, values: DataFrame) -> DataFrame:
         """Answer each tally from a table with one `value` per `key`."""
@@ -88,8 +90,9 @@ class Blocks:
             lookup = _lookup(known["key"].to_numpy(), known["value"].to_numpy())
             return _answers(shard, n_shards, lookup, schema)
 
-        sharded = values.select("key", "value", F.pmod("key", F.lit(n_shards)).alias("shard"))
-        return tallies.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInArrow(answer, ANSWER)
+        sharded = values.withColumn("shard", F.pmod("key", F.lit(n_shards)).cast("int"))
+        both = self._by(tallies, "shard").cogroup(self._by(sharded, "shard"))
+        return both.applyInArrow(answer, ANSWER)
 
     def repeat_counts(self, tallies: DataFrame) -> DataFrame:
         """Answer each tally with the total count of those keys that occur more than once."""
@@ -99,7 +102,7 @@ class Blocks:
             keys, counts = added_up(_unpacked(shard, n_shards))
             return _answers(shard, n_shards, _lookup(keys[counts > 1], counts[counts > 1]), schema)
 
-        return tallies.groupBy("shard").applyInArrow(answer, ANSWER)
+        return self._by(tallies, "shard").applyInArrow(answer, ANSWER)
 
     def map_with(
         self, answers: DataFrame, compute: Callable[[pa.Table, Lookup], Values], schema: str
@@ -112,8 +115,12 @@ class Blocks:
             results = (pa.table(list(compute(b, lookup)), schema=columns) for b in _batches(rows))
             return pa.concat_tables([columns.empty_table(), *results])
 
-        told = answers.select(F.col("block").alias("target"), "keys", "values")
-        return self.rows.groupBy("block").cogroup(told.groupBy("target")).applyInArrow(apply, schema)
+        both = self._by(self.rows, "block").cogroup(self._by(answers, "target"))
+        return both.applyInArrow(apply, schema)
+
+    def _by(self, rows: DataFrame, number: str) -> GroupedData:
+        """Deal blocks or shards to the tasks in turn. Hashing so few keys would deal them unevenly."""
+        return rows.repartitionById(self.n_tasks, number).groupBy(number)
 
 
 def added_up(tallies: Iterable[Tally]) -> Tally:
