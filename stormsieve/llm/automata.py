@@ -49,7 +49,10 @@ class Automaton:
         kept = [_prefix_tree(examples)]
         numbers = {kept[0]: 0}
         while frontier := [
-            (state, edge) for state in kept for edge in sorted(state.edges) if state.edges[edge] not in numbers
+            (state, edge)
+            for state in kept
+            for edge in sorted(state.edges)
+            if state.edges[edge] not in numbers
         ]:
             parent, edge = max(frontier, key=lambda step: step[0].edges[step[1]].counts.sum())
             child = parent.edges[edge]

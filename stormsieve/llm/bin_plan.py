@@ -46,7 +46,7 @@ def reduce_by_dominance(histogram: np.ndarray) -> tuple[list[Bins], np.ndarray]:
         n_before = len(fixed)
         for size in np.flatnonzero(counts)[::-1].tolist():
             while counts[size] and (items := _dominating_bin(counts, size)):
-                # Taking items away adds no rival, so the bin dominates for as long as it can be made.
+                # Taking items away adds no rival, so the bin dominates while it can be made.
                 count = int(min(counts[item] // items.count(item) for item in items))
                 np.subtract.at(counts, list(items), count)
                 fixed.append(Bins(count, tuple((item, 1) for item in items)))
@@ -70,8 +70,10 @@ def best_fit_decreasing(histogram: np.ndarray) -> list[Bins]:
         left = int(histogram[size])
         while left:
             place = bisect_left(rooms, size)
-            opening = place == len(rooms)
-            room, bins = (capacity, Bins(left, ())) if opening else (rooms.pop(place), groups.pop(place))
+            if place < len(rooms):
+                room, bins = rooms.pop(place), groups.pop(place)
+            else:
+                room, bins = capacity, Bins(left, ())
             # A bin that takes an item stays the fullest with room, until no more of them fit.
             copies = min(room // size, left)
             filled = min(bins.count, left // copies)
@@ -94,7 +96,8 @@ def _dominating_bin(counts: np.ndarray, size: int) -> tuple[int, ...] | None:
     if len(others) >= LARGEST_FIXED_SET and others[:LARGEST_FIXED_SET].sum() <= room:
         return None
     # At most two more items fit. Pair each with the largest partner that is no larger than it.
-    partners = np.minimum(np.searchsorted(others, room - others, "right"), np.arange(len(others))) - 1
+    n_fitting = np.searchsorted(others, room - others, "right")
+    partners = np.minimum(n_fitting, np.arange(len(others))) - 1
     seconds = np.where(partners >= 0, others[partners], 0)
     rivals = others + seconds > largest
     if not rivals.any():

@@ -69,7 +69,9 @@ class Blocks:
             groups = [order[run] for run in runs(shards[order])]
             packed = [_pack(keys[group] // n_shards, counts[group]) for group in groups]
             targets = [int(shards[group[0]]) for group in groups]
-            return pa.table([[rows["block"][0].as_py()] * len(groups), targets, packed], schema=schema)
+            return pa.table(
+                [[rows["block"][0].as_py()] * len(groups), targets, packed], schema=schema
+            )
 
         return self._by(self.rows, "block").applyInArrow(tally, TALLY)
 
@@ -111,7 +113,9 @@ class Blocks:
         columns = arrow_schema(schema)
 
         def apply(rows: pa.Table, told: pa.Table) -> pa.Table:
-            lookup = _lookup(from_binary(told["keys"], "<i8")[0], from_binary(told["values"], "<f8")[0])
+            lookup = _lookup(
+                from_binary(told["keys"], "<i8")[0], from_binary(told["values"], "<f8")[0]
+            )
             results = (pa.table(list(compute(b, lookup)), schema=columns) for b in _batches(rows))
             return pa.concat_tables([columns.empty_table(), *results])
 
@@ -119,7 +123,7 @@ class Blocks:
         return both.applyInArrow(apply, schema)
 
     def _by(self, rows: DataFrame, number: str) -> GroupedData:
-        """Deal blocks or shards to the tasks in turn. Hashing so few keys would deal them unevenly."""
+        """Deal blocks or shards to the tasks in turn. So few keys would hash unevenly."""
         return rows.repartitionById(self.n_tasks, number).groupBy(number)
 
 

@@ -67,7 +67,7 @@ def set_aside(docs: DataFrame) -> DataFrame:
 
 
 def restored(rows: DataFrame) -> DataFrame:
-    """Undo `set_aside`. A non-null `edited` takes the place of the text, and `n_chars` follows it."""
+    """Undo `set_aside`. A non-null `edited` replaces the text, and `n_chars` follows it."""
     original, columns = F.col("original"), rows.schema["original"].dataType
     if "edited" in rows.columns:
         for name, value in {"text": F.col("edited"), "n_chars": F.length("edited")}.items():

@@ -77,7 +77,7 @@ def expectations(
 ) -> tuple[np.ndarray, np.ndarray]:
     """By forward-backward: each element's probability of label 1, and the expected transitions.
 
-    The chains lie end to end. `steps` lists the elements that are second in theirs, third, and so on.
+    The chains lie end to end. `steps` lists their second elements, their third, and so on.
     """
     one = 0.5 + 0.5 * np.tanh(np.clip(scores, -30, 30) / 2)
     local, moves = np.stack([1 - one, one]), np.exp(transitions)

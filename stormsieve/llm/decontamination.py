@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stormsieve.llm.arrays import run_starts
 from stormsieve.llm.columns import (
     Values,
+    arrow_schema,
     restored,
     set_aside,
     whole_text,
@@ -70,7 +71,7 @@ def find_leaks(
     )
     rows = join_evenly(set_aside(docs).select("*", digest), earlier, ["digest"], sized_by=finds[0])
     found = _scan(rows, first, window, carry_on=True)
-    added = [name for name in found.columns if name not in rows.drop("item_ids", "passages").columns]
+    added = arrow_schema(LEAKS).names
     kept = [name for name in docs.columns if name.lower() not in added]
     return found.select(*(F.col("original")[name].alias(name) for name in kept), *added)
 

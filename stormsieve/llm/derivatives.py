@@ -1,10 +1,10 @@
 """Derivatives of a web crawl: a metadata record and a plain-text record for each response.
 
 Both name their response in `WARC-Refers-To`, and keep its target URI and date. They carry its
-digests as `WARC-Refers-To-Block-Digest` and `WARC-Refers-To-Payload-Digest`, computed if the crawler
-gave none. The metadata block is JSON with every WARC and HTTP header field of the response in order,
-and the page's title and links. A derivative's own id follows from its response, so a rerun or a
-retried task writes the same records. Nothing is shuffled.
+digests as `WARC-Refers-To-Block-Digest` and `WARC-Refers-To-Payload-Digest`, computed if the
+crawler gave none. The metadata block is JSON with every WARC and HTTP header field of the response
+in order, and the page's title and links. A derivative's own id follows from its response, so a
+rerun or a retried task writes the same records. Nothing is shuffled.
 """
 
 import json
@@ -102,8 +102,14 @@ def _derivatives(source: Record) -> Iterator[Record]:
     ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {origin}').urn}>" for kind in kinds}
 
     def record(kind: str, sibling: str, content_type: str, content: str) -> Record:
-        own = {"WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Concurrent-To": ids.get(sibling)}
-        return Record.of(own | shared | {"Content-Type": content_type}, content.encode(errors="replace"))
+        own = {
+            "WARC-Type": kind,
+            "WARC-Record-ID": ids[kind],
+            "WARC-Concurrent-To": ids.get(sibling),
+        }
+        return Record.of(
+            own | shared | {"Content-Type": content_type}, content.encode(errors="replace")
+        )
 
     yield record("metadata", "conversion", "application/json", json.dumps(metadata))
     if page:

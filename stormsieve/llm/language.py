@@ -61,9 +61,10 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from `text` and `lang` by some rounds of expectation maximisation.
 
-        `vocabulary` is a tiktoken rank file. The priors count all labelled documents. The pieces are
-        learned from whole documents drawn at random: per language about `sample_bytes`, or twenty
-        documents if they hold more. Rows without a letter, or with a null or `und` label, teach nothing.
+        `vocabulary` is a tiktoken rank file. The priors count all labelled documents. The pieces
+        are learned from whole documents drawn at random: per language about `sample_bytes`, or
+        twenty documents if they hold more. Rows without a letter, or with a null or `und` label,
+        teach nothing.
         """
         trie = PieceTrie.from_ranks(vocabulary)
         labelled = ids_and_texts(docs, F.col("lang").cast("string"))
@@ -81,9 +82,10 @@ class LanguageModel:
             number.alias("language"), F.explode(F.split("text", SEPARATOR_PATTERN)).alias("word")
         )
         context = docs.sparkSession.sparkContext
+        shipped = context.broadcast(trie)
         with workspace(docs.sparkSession, "language") as store:
             counted = words.where(F.col("word") != "").groupBy("language", "word").count()
-            counted, shipped = store(counted.repartition(context.defaultParallelism)), context.broadcast(trie)
+            counted = store(counted.repartition(context.defaultParallelism))
             for _ in range(rounds):
                 log_probabilities = _improved(counted, shipped, log_probabilities)
         return cls(languages, np.log(np.array(n_docs) / sum(n_docs)), log_probabilities, trie)
@@ -115,9 +117,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_score: float = 0.65
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Collection[str] | None = None,
+    min_score: float = 0.65,
 ) -> DataFrame:
-    """The unchanged rows that are in a `wanted` language, by default any, with at least `min_score`.
+    """The unchanged rows in a `wanted` language, by default any, with at least `min_score`.
 
     Null texts and those without a letter always go. A model that had no labels to learn from cannot
     judge the other texts, so they stay.
@@ -144,7 +149,8 @@ def _improved(words: DataFrame, trie: Broadcast, log_probabilities: np.ndarray)
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
 
-    totals = words.mapInArrow(expect, "cell long, uses double").groupBy("cell").sum("uses").toArrow()
+    per_task = words.mapInArrow(expect, "cell long, uses double")
+    totals = per_task.groupBy("cell").sum("uses").toArrow()
     uses = np.zeros(log_probabilities.shape)
     uses.ravel()[totals[0].to_numpy()] = totals[1].to_numpy()
     shares = uses / np.maximum(uses.sum(axis=0), 1)
@@ -158,7 +164,9 @@ def _word_scores(model: LanguageModel) -> SpanCache:
     def score(words: list[bytes]) -> pa.Array:
         lattices = _lattices(model.trie, [word.decode() for word in words], width)
         scores = [lattice.log_likelihoods(model.log_probabilities) for _, lattice in lattices]
-        return to_binary(np.concatenate(scores, dtype="<f4").ravel(), width * np.arange(len(words) + 1))
+        return to_binary(
+            np.concatenate(scores, dtype="<f4").ravel(), width * np.arange(len(words) + 1)
+        )
 
     return SpanCache(score)
 

@@ -85,7 +85,11 @@ class Lattice:
         return self._sweep(log_probabilities, self._sources, self._targets, steps)
 
     def _sweep(
-        self, log_probabilities: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: np.ndarray
+        self,
+        log_probabilities: np.ndarray,
+        sources: np.ndarray,
+        targets: np.ndarray,
+        steps: np.ndarray,
     ) -> np.ndarray:
         """Sum the paths to every node. All words advance together, one byte per step."""
         n_nodes = self._last[-1] + 1

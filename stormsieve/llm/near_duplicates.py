@@ -160,7 +160,7 @@ class _Join:
     def pairs_across(self, groups: DataFrame) -> DataFrame:
         """All pairs of one bucket and different `groups` that no exact bound rules out.
 
-        Such a pair has a member outside the leader's group, so only those members look for partners.
+        Such a pair has a member outside the leader's group, so only those look for partners.
         """
         members = self._members_of_mixed_buckets(groups)
         outside = F.col("component") != F.col("home")
@@ -201,11 +201,13 @@ class _Join:
         pairs, sets = self.store(pairs), self.sets.select("doc_id", "shingles")
         both = join_evenly(pairs, sets.toDF("left", "a"), ["left"])
         both = join_evenly(both, sets.toDF("right", "b"), ["right"], sized_by=pairs)
-        similar = self.similarity.reached(F.size(F.array_intersect("a", "b")).cast("long"), F.size("a"), F.size("b"))
+        similar = self.similarity.reached(
+            F.size(F.array_intersect("a", "b")).cast("long"), F.size("a"), F.size("b")
+        )
         return both.where(similar).select("left", "right")
 
     def _members_of_mixed_buckets(self, groups: DataFrame) -> DataFrame:
-        """The members that could link with the smallest set of a bucket that holds several groups."""
+        """Of buckets with several groups, the members that could link with the smallest set."""
         placed = self.store(
             self.members.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn(
                 "component", F.coalesce("component", "doc_id")

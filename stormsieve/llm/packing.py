@@ -26,7 +26,7 @@ from stormsieve.sources.tables import literal_table
 SEQUENCE_TOKENS = 2048
 PLACEMENT = ("sequence_id", "offset", "fixed")
 SMALLEST_SLICE = 100
-# The pieces of a length from `first` to before `stop` go to consecutive sequences, `copies` in each.
+# A length's pieces from `first` to before `stop` go to consecutive sequences, `copies` in each.
 SLOTS = """length long, first long, stop long, first_sequence long, copies long, first_offset long,
     fixed boolean"""
 
@@ -115,7 +115,8 @@ def _numbered(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     starts = sliced.groupBy("length", "slice").count().withColumn("before", before)
     place = F.row_number().over(Window.partitionBy("length", "slice").orderBy("key"))
-    return sliced.join(starts, ["length", "slice"]).withColumn("number", F.col("before") + place - 1)
+    number = F.col("before") + place - 1
+    return sliced.join(starts, ["length", "slice"]).withColumn("number", number)
 
 
 def _slots(fixed: list[Bins], fitted: list[Bins]) -> list[tuple]:

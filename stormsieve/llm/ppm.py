@@ -2,7 +2,7 @@
 
 After Cleary and Witten (1984), with Moffat's escape method C (1990) and full exclusion. A byte is
 predicted from the longest context of earlier bytes that training has seen it in. Each longer
-context on the way costs an escape, and the bytes that it offered are excluded from the shorter ones.
+context on the way costs an escape, and the bytes that it offered are excluded from shorter ones.
 
 The context trie is a table. A *gram* packs a context and the next byte into one number, the latest
 byte lowest, so a node's parent is found by a bit mask and its children stand side by side once

@@ -5,7 +5,7 @@ paragraphs stays content while one amid junk does not. It sees only the shape of
 symbols, capitals, repetition, place), which carries over between languages. Two fixed rules come
 first: a document needs twenty words, and at most 30% of them may lie in repeated runs of eight.
 
-Words are parted by ASCII white space and lines by line feeds. A line without a word is not labelled.
+Words are parted by ASCII white space and lines by line feeds. Wordless lines get no label.
 """
 
 import string
@@ -36,7 +36,7 @@ BYTE_CLASSES = (
 )
 N_FEATURES = len(BYTE_CLASSES) + 9
 CHAIN_LINES = 64
-# A line of a good document is template text if this share of the sampled chains has it, and five do.
+# A line is template text if this share of the sampled chains has it, and at least five do.
 TEMPLATE_SHARE = 0.005
 FEWEST_TEMPLATE_USES = 5
 MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -44,12 +44,12 @@ MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 
 
 def fit_line_model(docs: DataFrame, labels: DataFrame, sample_size: int = 2_000) -> ChainModel:
-    """Learn line labels from documents that `labels` (`doc_id`, `quality`) calls good (1) or bad (0).
+    """Learn from the documents that `labels` (`doc_id`, `quality`) calls good (1) or bad (0).
 
     The lines of a bad document are boilerplate, and so are those that recur across many documents.
-    The others are content. At most `sample_size` labelled documents are drawn by a hash and cut into
-    chains of up to 64 lines, of which at most `sample_size` are learned from. Null and contradictory
-    labels are ignored. Without examples of both kinds, the model calls every line content.
+    The others are content. At most `sample_size` labelled documents are drawn by a hash and cut
+    into chains of up to 64 lines, of which at most `sample_size` are learned from. Null and
+    contradictory labels are ignored. Without examples of both kinds, all lines count as content.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
@@ -85,7 +85,8 @@ def judge_quality(docs: DataFrame, model: ChainModel, min_content_share: float =
     - `n_repeat_words`: the words in runs of eight that occur twice or more, the first time included
     - `boilerplate`: the `start` and `end` of each such line, in code points
     - `content_share`: the share of `word_chars` in the other lines
-    - `base_failed`: a fixed rule is broken; `kept`: none is, and the share is `min_content_share` or more
+    - `base_failed`: a fixed rule is broken; `kept`: none is, and the share is `min_content_share`
+      or more
 
     A null or empty text has zeros throughout and fails. Every row is kept with its other columns.
     """
@@ -101,7 +102,7 @@ def judge_quality(docs: DataFrame, model: ChainModel, min_content_share: float =
         return [
             lines.words.per_text,
             word_chars,
-            np.diff(np.searchsorted(np.flatnonzero(texts.among(SYMBOLS)), texts.offsets)),
+            texts.count(SYMBOLS, texts.offsets[:-1], texts.offsets[1:]),
             sums(lines.duplicates, offsets),
             sums(lines.repeated_words, lines.words.offsets),
             np.diff(offsets),
@@ -110,7 +111,8 @@ def judge_quality(docs: DataFrame, model: ChainModel, min_content_share: float =
         ]
 
     n_words = F.col("n_words")
-    failed = (n_words < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * n_words)
+    repetitive = 100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * n_words
+    failed = (n_words < FEWEST_WORDS) | repetitive
     return with_computed(docs, measure, MEASURES, whole_text()).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("content_share") >= min_content_share)}
     )
@@ -133,8 +135,9 @@ class _Lines:
         self._word_offsets = np.append(first_words[filled], len(words.starts))
         self._codes = Lexicon().add(words.keys())[0]
         self._word_bytes = sums(words.ends - words.starts, self._word_offsets)
-        in_bytes, in_points = np.diff(self.bounds, axis=0)[0], np.diff(texts.code_points(np.array(self.bounds)), axis=0)[0]
-        self.word_chars = self._word_bytes - (in_bytes - in_points)
+        # White space is ASCII, so all of a line's extra bytes belong to its words.
+        extra_before, extra_after = (places - texts.code_points(places) for places in self.bounds)
+        self.word_chars = self._word_bytes - (extra_after - extra_before)
         self.repeated_words = _repeated_words(self._codes, words)
         self.duplicates = np.ones(len(self.keys), bool)
         in_text = _row_codes(Lexicon().add(self.keys)[0], self.owners)
@@ -145,12 +148,8 @@ class _Lines:
         n_words, last_words = np.diff(self._word_offsets), self._word_offsets[1:] - 1
         stutters = np.diff(self._codes, prepend=-1) == 0
         stutters[self._word_offsets[:-1]] = False
-        byte_counts = [
-            np.diff(np.searchsorted(np.flatnonzero(self.texts.among(members)), self.bounds), axis=0)[0]
-            for members in BYTE_CLASSES
-        ]
-        numbers = np.arange(len(n_words))
-        at_edge = (numbers == self.offsets[self.owners]) | (numbers + 1 == self.offsets[self.owners + 1])
+        byte_counts = [self.texts.count(members, *self.bounds) for members in BYTE_CLASSES]
+        at_edge = np.isin(np.arange(len(n_words)), [self.offsets, self.offsets - 1])
         return np.column_stack(
             [
                 *(np.sqrt(count / (self._word_bytes + 10)) for count in byte_counts),

@@ -2,7 +2,7 @@
 
 Three patterns find the secrets that announce themselves:
 
-- `assign`: a value of 12 or more characters that is assigned to a password, secret, token or API key
+- `assign`: 12 or more characters that are assigned to a password, secret, token or API key
 - `access`: an access key id of 18 or more characters that starts with `AKIA`
 - `hex`: 16 or more lower-case hexadecimal digits
 

@@ -65,6 +65,11 @@ class Texts:
         """Flag the bytes that are one of `members`."""
         return np.frombuffer(self.raw.translate(bytes(b in members for b in range(256))), bool)
 
+    def count(self, members: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How many bytes of each span are one of `members`."""
+        places = np.flatnonzero(self.among(members))
+        return np.searchsorted(places, ends) - np.searchsorted(places, starts)
+
     def code_points(self, places: np.ndarray) -> np.ndarray:
         """How many code points of the batch begin before each byte place."""
         return places - np.searchsorted(self._continuations, places)

@@ -68,7 +68,9 @@ def consecutive_sections(**lengths: Column) -> Column:
     sections, start = [], F.lit(0)
     for name, length in lengths.items():
         end = start + F.coalesce(length, F.lit(0))
-        sections.append(F.struct(F.lit(name).alias("section"), start.alias("start"), end.alias("end")))
+        sections.append(
+            F.struct(F.lit(name).alias("section"), start.alias("start"), end.alias("end"))
+        )
         start = end
     return F.array(*sections)
 

@@ -4,7 +4,7 @@ Ids are replaced by their rank in the corpus's own frequencies, and ranks are st
 A published version of the output folder holds:
 
 - `ranks`: Parquet with each `rank` and its `token_id`
-- `index`: Parquet with each `file`, its `n_docs` and `n_tokens`, and the tokens before it as `start`
+- `index`: Parquet with each `file`, its `n_docs` and `n_tokens`, and its `start` in tokens
 - `tokens/*.bin`: the documents in the order of their ids, with file names in the same order
 
 A file is `MAGIC` and then blocks. A block is a `BLOCK_HEADER`, a `DOCUMENT` entry for each of its
@@ -56,7 +56,8 @@ def write_token_files(docs: DataFrame, tokenizer: Path | str, end_id: int, outpu
         tokens = encode(definition.value, Texts.of(column)).closed_with(end_id)
         return [to_binary(tokens.ids, tokens.offsets)]
 
-    ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = ids_and_texts(docs).repartitionByRange("doc_id")
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     numbered = ordered.withColumn("place", F.monotonically_increasing_id())
     with workspace(spark, "tokens") as store, publishing(spark, output) as folder:
         encoded = store(with_computed(numbered, tokenize, "ids binary", F.col("text")).drop("text"))
@@ -65,7 +66,9 @@ def write_token_files(docs: DataFrame, tokenizer: Path | str, end_id: int, outpu
         write_table(spark.createDataFrame(ranks).coalesce(1), folder, "ranks")
         files = _write_files(encoded, by_rank, new_folder(spark, f"{folder}/tokens"))
         index = running_totals(store(files), [], ["file"], ["n_tokens"])
-        write_table(index.select(*files.columns, F.col("n_tokens_before").alias("start")), folder, "index")
+        write_table(
+            index.select(*files.columns, F.col("n_tokens_before").alias("start")), folder, "index"
+        )
 
 
 def read_token_files(spark: SparkSession, output: str) -> DataFrame:
@@ -87,7 +90,9 @@ def read_token_files(spark: SparkSession, output: str) -> DataFrame:
                 offsets = offsets_of(entries["n_tokens"])
                 doc_ids = pa.array(entries["doc_id"].copy(), mask=~entries["has_id"])
                 ids = to_binary(by_rank.value.take(ranks), offsets)
-                yield pa.record_batch([doc_ids, start + offsets[:-1], np.diff(offsets), ids], schema=schema)
+                yield pa.record_batch(
+                    [doc_ids, start + offsets[:-1], np.diff(offsets), ids], schema=schema
+                )
                 start += len(ranks)
 
     return one_task_each(spark.read.parquet(f"{folder}/index")).mapInArrow(read, DOCUMENTS)
@@ -100,7 +105,9 @@ def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:
         totals = np.zeros(0, np.int64)
         for batch in batches:
             for some in batch_ranges(batch["ids"]):
-                counts = np.bincount(from_binary(batch["ids"][some], "<u4")[0], minlength=len(totals))
+                counts = np.bincount(
+                    from_binary(batch["ids"][some], "<u4")[0], minlength=len(totals)
+                )
                 counts[: len(totals)] += totals
                 totals = counts
         yield pa.record_batch({"id": np.flatnonzero(totals), "uses": totals[totals > 0]})

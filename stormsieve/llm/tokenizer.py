@@ -135,7 +135,8 @@ class _ChunkEncoder:
         (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
         offsets = np.flatnonzero(np.append(True, self._ends_word[ids]))
-        return to_binary(ids, offsets) if len(offsets) == len(words) + 1 else self._encode_any(words)
+        one_end_each = len(offsets) == len(words) + 1
+        return to_binary(ids, offsets) if one_end_each else self._encode_any(words)
 
     def _word_end_flags(self, rules: dict) -> np.ndarray | None:
         """For each id, whether its token ends a word. None if the vocabulary does not say."""

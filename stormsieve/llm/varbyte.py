@@ -1,9 +1,9 @@
 """Byte-aligned variable-length integers with their lengths in separate control bytes.
 
 This is the layout of Lemire, Kurz and Rupp, "Stream VByte" (2018). A number takes one to four data
-bytes, the lowest first. A control byte holds the lengths of four numbers in two bits each, the first
-number lowest. Decoding needs no branches: a table gives, for each control byte, which of the sixteen
-bytes of its four numbers are stored.
+bytes, the lowest first. A control byte holds the lengths of four numbers in two bits each, the
+first number lowest. Decoding needs no branches: a table gives, for each control byte, which of the
+sixteen bytes of its four numbers are stored.
 """
 
 import numpy as np

@@ -67,13 +67,13 @@ def parse_fields(header: str) -> list[tuple[str, str]]:
 
 
 def header_field(name: str) -> Column:
-    """The first value of a field of `header`, whatever the case of its name. Null if it is absent."""
+    """The first value of a field of `header`, whatever the case of its name. Null if absent."""
     pattern = rf"(?i)\n{re.escape(name)}[ \t]*:[ \t]*([^\r\n]*)"
     return F.get(F.regexp_extract_all("header", F.lit(pattern)), 0)
 
 
 def read_warc(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> DataFrame:
-    """The records of a folder's plain or gzipped archives. A damaged one is an error that names it."""
+    """The records of a folder's plain or gzipped archives. A damaged one is a named error."""
     if not exists(spark, folder):
         raise MissingInputError(f"The archive folder {folder} does not exist.")
     ship_package(spark)
@@ -93,8 +93,8 @@ def read_warc(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) ->
 def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
     """Write records into a new folder, in a file `<type>-<task>.warc.gz` per record type and task.
 
-    Each record is a gzip member of its own, so an index can point into a file. Rows without a header
-    are no records and are left out. A null block is empty.
+    Each record is a gzip member of its own, so an index can point into a file. Rows without a
+    header are no records and are left out. A null block is empty.
     """
     if exists(records.sparkSession, folder):
         raise FileExistsError(f"The archive folder {folder} exists already.")
@@ -122,7 +122,8 @@ def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     """The records in Arrow batches. A null header or block is empty."""
     for batch in batches:
         for some in batch_ranges(batch["block"]):
-            headers, blocks = batch["header"][some].fill_null(""), batch["block"][some].fill_null(b"")
+            headers = batch["header"][some].fill_null("")
+            blocks = batch["block"][some].fill_null(b"")
             yield from map(Record, headers.to_numpy(False), blocks.to_numpy(False))
 
 

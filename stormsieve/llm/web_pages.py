@@ -26,8 +26,9 @@ MARKUP = re.compile(
 LINK = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
 # The HTML elements that start a new line.
 BLOCK_TAGS = frozenset(
-    """address article aside blockquote body br dd details div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th tr ul""".split()
+    """address article aside blockquote body br dd details div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th tr
+    ul""".split()
 )
 
 
@@ -64,12 +65,14 @@ class Response:
             body = _inflated(body)
         if body is None:
             return None
-        named = CHARSET.search(b"%b %b" % (self.field("content-type").encode(), body[:CHARSET_SEARCH_BYTES]))
+        named = CHARSET.search(
+            b"%b %b" % (self.field("content-type").encode(), body[:CHARSET_SEARCH_BYTES])
+        )
         try:
             text = body.decode(named[1].decode() if named else "utf-8", "replace")
         except (LookupError, UnicodeError):
             text = body.decode("utf-8", "replace")
-        return text.removeprefix("﻿")
+        return text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
 
 
 @dataclass(frozen=True)

@@ -15,9 +15,18 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Null, empty, awkward, equal and very long texts, with nulls in the other columns too."""
     texts = [*ODD_TEXTS, LONG_TEXT, *(prose(seed, 80) for seed in range(10, 30))]
     rows = [(7 * n - 20, text, None if n % 5 == 4 else "en") for n, text in enumerate(texts)]
-    items = [(1, prose(10, 80)[40:200]), (1, "SAME, line"), (20, "la la"), (3, None), (None, "x"), (4, "")]
+    items = [
+        (1, prose(10, 80)[40:200]),
+        (1, "SAME, line"),
+        (20, "la la"),
+        (3, None),
+        (None, "x"),
+        (4, ""),
+    ]
     labels = [(doc_id, None if doc_id % 4 == 0 else int(doc_id > 40)) for doc_id, *_ in rows]
-    return write_corpus(tmp_path_factory.mktemp("odd"), documents=rows, benchmark=items, labels=labels)
+    return write_corpus(
+        tmp_path_factory.mktemp("odd"), documents=rows, benchmark=items, labels=labels
+    )
 
 
 @pytest.fixture(scope="session")

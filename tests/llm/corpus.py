@@ -19,7 +19,13 @@ from stormsieve.sources.tables import literal_table
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {
+            "doc_id": "int64",
+            "text": "string",
+            "lang": "string",
+            "source": "string",
+            "n_chars": "int64",
+        }
     ),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32"}),
@@ -45,7 +51,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "12345 !!!",
-    "Ünï  cödé  wörds  　 日本語。 é J̌ İ ſ ß 🙂🙂 \x1c \x00 end ",
+    "Ünï  cödé\u00a0 wörds\u2003 \u3000 日本語。 e\u0301 J\u030c İ ſ ß 🙂🙂 \x1c \x00 end ",
     "it's  they're,\n\n <|endoftext|> <|ENDOFTEXT|>.  a.b,c;d:e!f?g 3.14 don't' ' s\r\n",
     "a" * 3000,
     "same line\nsame line\n\n\nsame line \n" + "la " * 40,
@@ -60,7 +66,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write a source folder. Rows may leave out their last columns, and missing tables are empty."""
+    """Write a source folder. Rows may leave out their last columns. Other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
         records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
@@ -70,7 +76,9 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def read_rows(source: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a table, without Spark."""
-    return list(zip(*pq.read_table(f"{source}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{source}/{table}.parquet", columns=list(columns)).to_pydict().values())
+    )
 
 
 def corpus_sql(source: str, name: str) -> pa.Table:

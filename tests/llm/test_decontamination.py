@@ -25,11 +25,15 @@ def occurrences(items, words, window):
     for item, content in items:
         width = min(window, len(content))
         windows = [content[i : i + width] for i in range(len(content) - width + 1) if width]
-        yield from ((i + width, width, item) for i in range(len(words)) if words[i : i + width] in windows)
+        yield from (
+            (i + width, width, item) for i in range(len(words)) if words[i : i + width] in windows
+        )
 
 
 def test_report_matches_its_sql(spark, corpus):
-    assert_same_rows(benchmark_contamination(spark, corpus), corpus_sql(corpus, "benchmark_contamination"))
+    assert_same_rows(
+        benchmark_contamination(spark, corpus), corpus_sql(corpus, "benchmark_contamination")
+    )
 
 
 @given(st.lists(WORDS, max_size=6), st.lists(st.integers(0, 3), max_size=40), st.integers(1, 5))
@@ -38,7 +42,9 @@ def test_automaton_finds_every_window_and_its_items(contents, words, window):
     items = list(enumerate(contents))
     automaton = SuffixAutomaton(items, window)
     found = automaton.windows_in(words)
-    reported = [(end, length, item) for end, length, name in found for item in automaton.items_of[name]]
+    reported = [
+        (end, length, item) for end, length, name in found for item in automaton.items_of[name]
+    ]
     assert sorted(reported) == sorted(occurrences(items, words, window))
 
 
@@ -47,7 +53,9 @@ def test_any_number_of_shards_gives_the_same_leaks(spark, shard_bytes):
     rng = random.Random(0)
     items = [(n % 12, rng.choices("abc", k=rng.randint(3, 9))) for n in range(14)]
     texts = [rng.choices("abcd", k=rng.randint(0, 40)) for _ in range(40)]
-    rows = [(n % 3 or None, " ".join(words), "kept", "replaced") for n, words in enumerate(texts * 2)]
+    rows = [
+        (n % 3 or None, " ".join(words), "kept", "replaced") for n, words in enumerate(texts * 2)
+    ]
     docs = literal_table(spark, rows, "doc_id long, text string, digest string, n_hit string")
     table = benchmark(spark, [(item, "-".join(words).upper()) for item, words in items])
     found = find_leaks(docs, table, 5, shard_bytes)
@@ -63,7 +71,12 @@ def test_any_number_of_shards_gives_the_same_leaks(spark, shard_bytes):
 
 def test_passages_are_cut_and_heavily_covered_documents_dropped(spark):
     body, disguised = prose(1, 100), QUESTION.upper().replace(" ", ",\n")
-    rows = [(1, f"é {disguised} {body}", 0), (2, f"Well: {QUESTION}", 0), (3, body, 7), (None, None, None)]
+    rows = [
+        (1, f"é {disguised} {body}", 0),
+        (2, f"Well: {QUESTION}", 0),
+        (3, body, 7),
+        (None, None, None),
+    ]
     docs = literal_table(spark, rows, schema := "doc_id long, text string, n_chars long")
     items = benchmark(spark, [(5, QUESTION)])
     assert_rows(decontaminate(docs, items), [(1, f"é …? {body}", len(body) + 5), *rows[2:]], schema)

@@ -57,7 +57,9 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark, tmp_path):
     block = http(HTML, b"content-type: TEXT/HTML", b"Set-Cookie: a", b"Set-Cookie: b,\r\n\tc")
     header = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:test:1>\r\nX-Crawler: own"
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.warc").write_bytes(b"%b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (header, len(block), block))
+    (tmp_path / "in/a.warc").write_bytes(
+        b"%b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (header, len(block), block)
+    )
     derived = build_derivatives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     text, metadata = describe_derivatives(derived).orderBy("warc_type").collect()
 
@@ -74,12 +76,15 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark, tmp_path):
 
 def test_records_survive_a_round_trip_as_separate_gzip_members(spark, tmp_path):
     blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\xff\x00", LONG_TEXT.encode()]
-    records = [response(n, block, "https://é.example/\r\nWARC-Type: x") for n, block in enumerate(blocks)]
+    records = [
+        response(n, block, "https://é.example/\r\nWARC-Type: x") for n, block in enumerate(blocks)
+    ]
     folder = tmp_path / "my crawl"
     write_warc(literal_table(spark, [*records, (None, b"x")], RECORDS).coalesce(1), str(folder))
     assert_rows(read_warc(spark, str(folder)), records, RECORDS)
     (file,) = folder.iterdir()
-    assert zlib.decompressobj(31).decompress(file.read_bytes()) == f"{records[0].header}\r\n\r\n\r\n\r\n".encode()
+    first_member = zlib.decompressobj(31).decompress(file.read_bytes())
+    assert first_member == f"{records[0].header}\r\n\r\n\r\n\r\n".encode()
     assert records[0].header.count("\nWARC-Type") == 1
 
 
@@ -97,7 +102,16 @@ def test_odd_records_have_defined_derivatives(spark):
     table = literal_table(spark, [(*record, 1) for record in records], f"{RECORDS}, kind int")
     described = describe_derivatives(derive_records(table))
     sizes = described.selectExpr("refers_to", "if(warc_type = 'conversion', content_length, NULL)")
-    expected = [(1, 0), (1, None), (1, 0), (1, None), (2, None), (3, None), (4, len(LONG_TEXT)), (4, None)]
+    expected = [
+        (1, 0),
+        (1, None),
+        (1, 0),
+        (1, None),
+        (2, None),
+        (3, None),
+        (4, len(LONG_TEXT)),
+        (4, None),
+    ]
     assert_rows(sizes, [(f"<urn:test:{number}>", size) for number, size in expected])
     assert described.select("record_id").distinct().count() == 6
 
@@ -123,7 +137,7 @@ def test_a_cut_archive_is_an_error_that_names_it(spark, tmp_path):
         (b"not gzip", b"Content-Encoding: gzip", None),
         (b"\xe9", b"Content-Type: text/html; charset=ISO-8859-1", "é"),
         (b"<meta charset=cp1252>\x80", b"Content-Type: text/html", "<meta charset=cp1252>€"),
-        (b"\xc3\xa9\xff", b"Content-Type: text/html; charset=unheard-of", "é�"),
+        (b"\xc3\xa9\xff", b"Content-Type: text/html; charset=unheard-of", "é\ufffd"),
     ],
     ids=range(7),
 )

@@ -16,7 +16,11 @@ from stormsieve.sources.tables import literal_table
 from tests.llm.corpus import documents, held_out, prose, read_rows, write_corpus
 from tests.support import assert_rows, assert_same_rows
 
-SYLLABLES = {"en": "th er on an re in ing ly", "de": "sch ung keit ü ge ein", "ru": "по на сть ко ли"}
+SYLLABLES = {
+    "en": "th er on an re in ing ly",
+    "de": "sch ung keit ü ge ein",
+    "ru": "по на сть ко ли",
+}
 LABELLED = [(n, prose(n, 40, s), lang) for n, (lang, s) in enumerate(list(SYLLABLES.items()) * 12)]
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -30,7 +34,9 @@ def segmentations(word, pieces):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(literal_table(spark, LABELLED, SCHEMA), vocabulary_file(LANGUAGE_PIECES))
+    return LanguageModel.fit(
+        literal_table(spark, LABELLED, SCHEMA), vocabulary_file(LANGUAGE_PIECES)
+    )
 
 
 def test_forward_and_backward_sum_over_all_segmentations():
@@ -38,7 +44,9 @@ def test_forward_and_backward_sum_over_all_segmentations():
     table = np.log(np.random.default_rng(0).dirichlet(np.ones(len(trie)), 2).T)
     lattice, weights, uses = Lattice(trie, words), np.array([2, 1, 5]), Counter()
     for word, weight, actual in zip(words, weights, lattice.log_likelihoods(table)):
-        ways = [[trie.pieces.index(piece) for piece in way] for way in segmentations(word, trie.pieces)]
+        ways = [
+            [trie.pieces.index(piece) for piece in way] for way in segmentations(word, trie.pieces)
+        ]
         chances = np.array([np.exp(table[way].sum(axis=0)) for way in ways])
         assert actual == pytest.approx(np.log(chances.sum(axis=0)))
         for way, chance in zip(ways, chances[:, 0]):
@@ -60,8 +68,13 @@ def test_every_document_gets_a_prediction(spark, corpus):
     assert predicted.schema.simpleString() == (
         "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
     )
-    described = predicted.selectExpr("doc_id", "held_out", "lang_pred != 'und'", "score > 0 AND score <= 1")
-    lettered = [(n, any(map(str.isalpha, t or ""))) for n, t in read_rows(corpus, "documents", "doc_id", "text")]
+    described = predicted.selectExpr(
+        "doc_id", "held_out", "lang_pred != 'und'", "score > 0 AND score <= 1"
+    )
+    lettered = [
+        (n, any(map(str.isalpha, t or "")))
+        for n, t in read_rows(corpus, "documents", "doc_id", "text")
+    ]
     assert_rows(described, [(n, held_out(n, 1, 3), has, has) for n, has in lettered])
 
 
@@ -81,13 +94,21 @@ def test_the_whole_text_decides(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = literal_table(spark, [(1, "same words", "b"), (2, "same words", "a")], SCHEMA)
-    row = identify_language(twins, LanguageModel.fit(twins, vocabulary_file(LANGUAGE_PIECES))).first()
+    row = identify_language(
+        twins, LanguageModel.fit(twins, vocabulary_file(LANGUAGE_PIECES))
+    ).first()
     assert row.lang_pred == "a" and math.isclose(row.score, 0.5)
 
 
 def test_filter_keeps_wanted_languages_with_their_columns(spark, model):
     german, english = prose(90, 30, SYLLABLES["de"]), prose(91, 30, SYLLABLES["en"])
-    rows = [(1, german, "own"), (1, german, "own"), (None, english, None), (2, None, "x"), (3, "12 !", "y")]
+    rows = [
+        (1, german, "own"),
+        (1, german, "own"),
+        (None, english, None),
+        (2, None, "x"),
+        (3, "12 !", "y"),
+    ]
     docs = literal_table(spark, rows, schema := "doc_id long, text string, score string")
     assert_rows(keep_languages(docs, model), rows[:3], schema)
     assert_rows(keep_languages(docs, model, ["de"]), rows[:2], schema)
@@ -96,5 +117,7 @@ def test_filter_keeps_wanted_languages_with_their_columns(spark, model):
 def test_without_labels_only_letterless_texts_go(spark):
     docs = literal_table(spark, [(1, "some words", None), (2, "42", None)], SCHEMA)
     unlabelled = LanguageModel.fit(docs, vocabulary_file(LANGUAGE_PIECES))
-    assert_rows(identify_language(docs, unlabelled).select("lang_pred", "score"), [("und", 0.0)] * 2)
+    assert_rows(
+        identify_language(docs, unlabelled).select("lang_pred", "score"), [("und", 0.0)] * 2
+    )
     assert_rows(keep_languages(docs, unlabelled), [(1, "some words", None)])

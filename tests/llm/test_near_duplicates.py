@@ -24,7 +24,9 @@ from tests.support import assert_rows, assert_same_rows
 
 def shingles(text, width):
     words = words_of(lowered(text))
-    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))
+    return frozenset(
+        tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))
+    )
 
 
 def all_links(sets, percent):
@@ -95,12 +97,18 @@ def test_pairs_match_all_pairs_across_many_blocks_and_tiles(spark, monkeypatch,
         for i, j in all_links(sets, 75)
         if sets.index(sets[i]) == i and sets.index(sets[j]) in (i, j)
     ]
-    assert_rows(similar_pairs(documents(spark, texts)), expected, "left long, right long, same_set boolean")
+    assert_rows(
+        similar_pairs(documents(spark, texts)), expected, "left long, right long, same_set boolean"
+    )
 
 
 def test_components_of_long_paths_and_large_stars(spark, tiny_limits):
     nodes = random.Random(0).sample(range(-200, 200), 400)
-    links = [*itertools.pairwise(nodes[:90]), *((nodes[100], n) for n in nodes[100:190]), (5000, 5001)]
+    links = [
+        *itertools.pairwise(nodes[:90]),
+        *((nodes[100], n) for n in nodes[100:190]),
+        (5000, 5001),
+    ]
     labels = smallest_reachable([*nodes, 5000, 5001], links)
     found = connected_components(literal_table(spark, links, "left long, right long"), stored)
     assert_rows(found, [(node, label) for node, label in labels.items() if node != label])
@@ -108,9 +116,17 @@ def test_components_of_long_paths_and_large_stars(spark, tiny_limits):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 100)
-    kept = [(1, text, "a"), (4, prose(2, 100), None), (5, None, "b"), (6, "", "c"), (None, text, "d")]
+    kept = [
+        (1, text, "a"),
+        (4, prose(2, 100), None),
+        (5, None, "b"),
+        (6, "", "c"),
+        (None, text, "d"),
+    ]
     dropped = [(1, text, "a"), (2, text.upper(), "e"), (3, text + " more", "f")]
-    docs = literal_table(spark, dropped + kept, schema := "doc_id long, text string, component_id string")
+    docs = literal_table(
+        spark, dropped + kept, schema := "doc_id long, text string, component_id string"
+    )
     assert_rows(drop_near_duplicates(docs), kept, schema)
 
 

@@ -25,7 +25,10 @@ def fewest_bins(sizes, capacity):
         if not left:
             return 0, capacity
         options = ((size, *best(left[:n] + left[n + 1 :])) for n, size in enumerate(left))
-        return min((n, load + size) if load + size <= capacity else (n + 1, size) for size, n, load in options)
+        return min(
+            (n, load + size) if load + size <= capacity else (n + 1, size)
+            for size, n, load in options
+        )
 
     return best(tuple(sorted(sizes)))[0]
 
@@ -89,7 +92,9 @@ def test_report_places_every_piece_tightly(spark, corpus):
 
 def test_a_frequent_length_and_repeated_rows(spark, any_limits):
     rows = [(n % 150 or None, 0, 3 if n % 3 else 1 + n % 10, "old", "kept") for n in range(600)]
-    pieces = literal_table(spark, rows, "doc_id long, piece int, length long, offset string, key string")
+    pieces = literal_table(
+        spark, rows, "doc_id long, piece int, length long, offset string, key string"
+    )
     placed = pack(pieces, 10)
     assert_same_rows(placed.select("doc_id", "piece", "length", "key"), pieces.drop("offset"))
     assert_gapless(placed, 10)
@@ -97,7 +102,9 @@ def test_a_frequent_length_and_repeated_rows(spark, any_limits):
 
 
 def test_sequences_hold_their_pieces_in_order(spark):
-    docs = documents(spark, [None, *(prose(n, 3 * n) for n in range(1, 20))]).withColumn("ids", F.lit(1))
+    docs = documents(
+        spark, [None, *(prose(n, 3 * n) for n in range(1, 20))]
+    ).withColumn("ids", F.lit(1))
     placed = pack(cut_into_pieces(docs, vocabulary_file(WORD_TOKENIZER), 0, 64), 64)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}
     for piece in placed.collect():

@@ -23,13 +23,25 @@ PLANTED = {
     24: f"{prose(24, 300)} {QUESTION.upper()}",
     25: f'{prose(25, 150)} password = "hunter2hunter2hunter2"',
 }
-CLASHING = ["score", "lang_pred", "component_id", "n_hit", "secrets", "original", "edited", "length", "a.`b"]
+CLASHING = [
+    "score",
+    "lang_pred",
+    "component_id",
+    "n_hit",
+    "secrets",
+    "original",
+    "edited",
+    "length",
+    "a.`b",
+]
 
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
     rows = [(n, text, "en", "web", len(text or "")) for n, text in (CLEAN | PLANTED).items()]
-    return write_corpus(tmp_path_factory.mktemp("planted"), documents=rows, benchmark=[(1, QUESTION)])
+    return write_corpus(
+        tmp_path_factory.mktemp("planted"), documents=rows, benchmark=[(1, QUESTION)]
+    )
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted):
@@ -47,7 +59,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted
 def test_run_packs_what_is_left_and_clears_its_workspaces(spark, planted):
     library = library_tokenizer(WORD_TOKENIZER)
     texts = CLEAN | {25: PLANTED[25].replace("hunter2" * 3, "[REDACTED]")}
-    expected = [(n, np.array([*library.encode(t).ids, 0], "<u4").tobytes()) for n, t in texts.items()]
+    expected = [
+        (n, np.array([*library.encode(t).ids, 0], "<u4").tobytes()) for n, t in texts.items()
+    ]
     assert_rows(corpus_pipeline.run(spark, planted).select("doc_id", "ids"), expected)
     assert not list(Path(shared_folder(spark)).glob("corpus-*"))
 
@@ -67,7 +81,14 @@ def test_an_empty_table_passes_through(spark, empty_corpus):
     ],
 )
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, kept_ids):
-    rows = [(1, CLEAN[1], "en"), (1, CLEAN[1], "en"), (None, CLEAN[2]), (2, None), (3, ""), (4, LONG_TEXT)]
+    rows = [
+        (1, CLEAN[1], "en"),
+        (1, CLEAN[1], "en"),
+        (None, CLEAN[2]),
+        (2, None),
+        (3, ""),
+        (4, LONG_TEXT),
+    ]
     source = write_corpus(tmp_path, documents=rows, benchmark=[(None, QUESTION), (1, None)])
     docs = read_corpus_table(spark, source, "documents")
     docs = docs.select("*", *(F.lit(column).alias(column) for column in CLASHING))

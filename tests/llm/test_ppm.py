@@ -45,7 +45,9 @@ def expected_scores(rows, order):
 
     n_all = words.total()
     for doc_id, text, unseen in rows:
-        counts, happened = [words[word] for word in [*words_of(lowered(text)), None]], events(text, order)
+        counts, happened = [
+            words[word] for word in [*words_of(lowered(text)), None]
+        ], events(text, order)
         base = sum(math.log10((n + 0.1) / (n_all + 0.1 * (len(words) + 1))) for n in counts)
         score = sum(n * math.log10(chance(*event)) for event, n in happened.items())
         bits = -score * math.log2(10) / happened.total()
@@ -53,17 +55,24 @@ def expected_scores(rows, order):
 
 
 def test_report_matches_brute_force(spark, corpus):
-    rows = [(n, text, held_out(n, 0, 10)) for n, text in read_rows(corpus, "documents", "doc_id", "text")]
+    rows = [
+        (n, text, held_out(n, 0, 10))
+        for n, text in read_rows(corpus, "documents", "doc_id", "text")
+    ]
     assert_rows(language_model_scores(spark, corpus), expected_scores(rows, 4), COLUMNS)
 
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_many_blocks_repeated_rows_and_clashing_columns(spark, monkeypatch, order):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 1000)
-    rows = [(n % 4 or None, text, [True, None, False, False][n % 4]) for n, text in enumerate(ODD_TEXTS)] * 2
+    rows = [
+        (n % 4 or None, text, [True, None, False, False][n % 4]) for n, text in enumerate(ODD_TEXTS)
+    ] * 2
     docs = literal_table(spark, rows, "doc_id long, text string, block boolean")
     expected = expected_scores([(n, text, flag is not False) for n, text, flag in rows], order)
-    assert_rows(score_documents(docs.withColumn("score", F.lit("x")), F.col("block"), order), expected)
+    assert_rows(
+        score_documents(docs.withColumn("score", F.lit("x")), F.col("block"), order), expected
+    )
 
 
 def test_without_training_every_byte_costs_eight_bits(spark):

@@ -50,7 +50,9 @@ def model(labelled):
 
 def test_measures_match_brute_force(spark, corpus):
     verdicts = quality_verdicts(spark, corpus)
-    expected = [(n, *base_measures(t or "")) for n, t in read_rows(corpus, "documents", "doc_id", "text")]
+    expected = [
+        (n, *base_measures(t or "")) for n, t in read_rows(corpus, "documents", "doc_id", "text")
+    ]
     assert_rows(verdicts.select(verdicts.columns[:7]), expected, COLUMNS)
     assert verdicts.columns[7] == "kept" and verdicts.where("kept AND base_failed").isEmpty()
 
@@ -58,7 +60,8 @@ def test_measures_match_brute_force(spark, corpus):
 def test_viterbi_finds_the_best_of_all_labellings():
     rng = np.random.default_rng(0)
     for _ in range(200):
-        scores, transitions, offsets = rng.normal(size=12), rng.normal(size=(2, 2)), [0, 0, 1, 5, 12]
+        scores, transitions = rng.normal(size=12), rng.normal(size=(2, 2))
+        offsets = [0, 0, 1, 5, 12]
         labels = ChainModel(np.ones(1), 0.0, transitions).decode(scores[:, None], np.array(offsets))
         for first, stop in itertools.pairwise(offsets[1:]):
             paths, totals = path_scores(scores[first:stop], transitions)
@@ -92,9 +95,19 @@ def test_the_share_of_content_decides(spark, model):
 
 
 def test_without_usable_labels_only_the_fixed_rules_reject(spark):
-    rows = [(1, prose(1, 20), "x"), (1, prose(1, 20), "x"), (None, prose(2, 19), None), (2, None, "y")]
+    rows = [
+        (1, prose(1, 20), "x"),
+        (1, prose(1, 20), "x"),
+        (None, prose(2, 19), None),
+        (2, None, "y"),
+    ]
     docs = literal_table(spark, rows, "doc_id long, text string, kept string")
-    labels = literal_table(spark, [(1, 0), (1, 1), (None, 0), (2, None), (9, 1)], "doc_id long, quality int")
+    labels = literal_table(
+        spark, [(1, 0), (1, 1), (None, 0), (2, None), (9, 1)], "doc_id long, quality int"
+    )
     model = fit_line_model(docs, labels)
     assert model.weights.tolist() == [0] * N_FEATURES
-    assert_rows(judge_quality(docs, model).select("doc_id", "kept"), [(1, True), (1, True), (None, False), (2, False)])
+    assert_rows(
+        judge_quality(docs, model).select("doc_id", "kept"),
+        [(1, True), (1, True), (None, False), (2, False)],
+    )

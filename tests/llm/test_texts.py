@@ -18,7 +18,14 @@ from stormsieve.llm.texts import Texts
 from stormsieve.llm.tokenizer import encode, token_spans, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, library_tokenizer, words_of
 
-FRAGMENTS = [*"abAÉé日' \n\t.,!|1  ́\x1c🙂", "'s", "'ll", "<|endoftext|>", "the", "x" * 17]
+FRAGMENTS = [
+    *"abAÉé日' \n\t.,!|1\u00a0\u2028\u0301\x1c🙂",
+    "'s",
+    "'ll",
+    "<|endoftext|>",
+    "the",
+    "x" * 17,
+]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6)
 
 
@@ -74,7 +81,9 @@ def test_chunked_encoding_equals_one_call_of_the_library(name, wanted):
     @given(TEXTS | st.just(ODD_TEXTS) | st.lists(st.text(), max_size=4))
     @settings(max_examples=300, deadline=None, database=None)
     def compare(texts):
-        expected = [getattr(library.encode(t or "", add_special_tokens=False), wanted) for t in texts]
+        expected = [
+            getattr(library.encode(t or "", add_special_tokens=False), wanted) for t in texts
+        ]
         if wanted == "ids":
             tokens = encode(definition, batch(texts))
             assert tokens.ids.tolist() == sum(expected, [])

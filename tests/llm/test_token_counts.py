@@ -34,7 +34,9 @@ def test_sections_tile_each_text_and_add_up(spark, corpus):
         offsets = library.encode(text or "").offsets
         cuts = [0, edges[doc_id, "lead"], edges[doc_id, "body"], len(text or "")]
         for name, low, high in zip(("lead", "body", "last_line"), cuts, cuts[1:]):
-            expected.append((doc_id, name, low, high, *allocated(offsets, low, high, "last"), len(offsets)))
+            expected.append(
+                (doc_id, name, low, high, *allocated(offsets, low, high, "last"), len(offsets))
+            )
         assert sum(row[4] for row in expected[-3:]) == len(offsets)
     assert_rows(counted, expected, COLUMNS)
 
@@ -43,7 +45,11 @@ def test_a_leading_space_follows_its_word(spark, tmp_path):
     source = write_corpus(tmp_path, documents=[(1, "Hello there. General news\nThe end")])
     assert_rows(
         section_token_counts(spark, source),
-        [(1, "lead", 0, 13, 3, 1, 8), (1, "body", 13, 26, 3, 1, 8), (1, "last_line", 26, 33, 2, 0, 8)],
+        [
+            (1, "lead", 0, 13, 3, 1, 8),
+            (1, "body", 13, 26, 3, 1, 8),
+            (1, "last_line", 26, 33, 2, 0, 8),
+        ],
     )
 
 
@@ -51,7 +57,9 @@ def test_a_leading_space_follows_its_word(spark, tmp_path):
 def test_any_sections_under_each_rule(spark, rule):
     rng, library = random.Random(0), library_tokenizer(BYTE_TOKENIZER)
     bounds = [None, *range(-3, 70)]
-    rows = [(t, [("s", rng.choice(bounds), rng.choice(bounds)) for _ in range(25)]) for t in ODD_TEXTS]
+    rows = [
+        (t, [("s", rng.choice(bounds), rng.choice(bounds)) for _ in range(25)]) for t in ODD_TEXTS
+    ]
     rows += [("no sections", None), ("none either", [])]
     docs = literal_table(spark, rows, "text string, parts array<struct<a: string, b: int, c: int>>")
     counted = count_section_tokens(docs, vocabulary_file(BYTE_TOKENIZER), F.col("parts"), rule)
@@ -66,4 +74,6 @@ def test_any_sections_under_each_rule(spark, rule):
 
 def test_an_unknown_rule_is_refused(spark):
     with pytest.raises(ValueError, match="rule"):
-        count_section_tokens(documents(spark, []), "unused", consecutive_sections(a=F.lit(1)), "most")
+        count_section_tokens(
+            documents(spark, []), "unused", consecutive_sections(a=F.lit(1)), "most"
+        )

@@ -26,13 +26,18 @@ def expected_documents(rows):
     library = library_tokenizer(WORD_TOKENIZER)
     ids = [library.encode(text or "", add_special_tokens=False).ids + [1] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    return [(n, at, len(own), np.array(own, "<u4").tobytes()) for (n, _), at, own in zip(rows, starts, ids)]
+    return [
+        (n, at, len(own), np.array(own, "<u4").tobytes())
+        for (n, _), at, own in zip(rows, starts, ids)
+    ]
 
 
 @given(st.lists(st.integers(0, 3).flatmap(lambda n: st.integers(256**n - 1, 256 ** (n + 1) - 1))))
 @settings(deadline=None, database=None)
 def test_numbers_survive_the_coding(numbers):
-    assert varbyte.decode(*varbyte.encode(np.array(numbers, "<u4")), len(numbers)).tolist() == numbers
+    assert varbyte.decode(
+        *varbyte.encode(np.array(numbers, "<u4")), len(numbers)
+    ).tolist() == numbers
 
 
 def test_control_bytes_are_separate_from_data():
@@ -49,10 +54,19 @@ def test_report_matches_the_library(spark, corpus):
 
 
 def test_several_files_hold_repeated_rows_and_null_ids_in_order(spark, tmp_path):
-    rows = [(None, "no id"), *((n // 2, f"{n % 2} {prose(n, 300)}") for n in range(60)), (99, "x"), (99, "x")]
-    docs = literal_table(spark, [(*row, "z") for row in reversed(rows)], "doc_id long, text string, ids string")
+    rows = [
+        (None, "no id"),
+        *((n // 2, f"{n % 2} {prose(n, 300)}") for n in range(60)),
+        (99, "x"),
+        (99, "x"),
+    ]
+    docs = literal_table(
+        spark, [(*row, "z") for row in reversed(rows)], "doc_id long, text string, ids string"
+    )
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        write_token_files(docs, vocabulary_file(WORD_TOKENIZER), 1, str(output := tmp_path / "my tokens"))
+        write_token_files(
+            docs, vocabulary_file(WORD_TOKENIZER), 1, str(output := tmp_path / "my tokens")
+        )
     expected = expected_documents(rows)
     assert_rows(read_token_files(spark, str(output)), expected)
 
@@ -65,7 +79,9 @@ def test_several_files_hold_repeated_rows_and_null_ids_in_order(spark, tmp_path)
 
 @pytest.mark.parametrize("damage", [lambda data: data[:8], lambda data: data[:-1] + b"?"])
 def test_a_damaged_file_is_an_error(spark, tmp_path, damage):
-    write_token_files(documents(spark, ["some text"]), vocabulary_file(WORD_TOKENIZER), 1, str(tmp_path))
+    write_token_files(
+        documents(spark, ["some text"]), vocabulary_file(WORD_TOKENIZER), 1, str(tmp_path)
+    )
     # The damage is made up for the test.
     (file,) = tmp_path.glob("version=1/tokens/*.bin")
     file.write_bytes(damage(file.read_bytes()))
