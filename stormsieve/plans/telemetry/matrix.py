@@ -30,8 +30,8 @@ def feature_vectors(spark: SparkSession, source: str, output: str | None = None)
     vectors = vocabulary.with_vectors(samples)
     with publishing(spark, output) as folder:
         vocabulary.save(spark, folder)
-        stored = write_table(vectors.select("sample_id", "label", "features"), folder, "vectors")
-    slots = each_input(stored, "sample_id", "label")
+        written = write_table(vectors.select("sample_id", "label", "features"), folder, "vectors")
+    slots = each_input(written, "sample_id", "label")
     return slots.select("sample_id", "slot", "slot_value", "label", "n_slots")
 
 
