@@ -11,7 +11,8 @@ the groups without comparing all pairs of a bucket:
 2. Of equal sets, one stands for all.
 3. Each set is compared with the most typical sets of its buckets. That joins most near copies.
 4. Only buckets that still hold several groups are searched pair by pair, and only across groups.
-   Exact bounds thin them out first, and large ones are cut into tiles.
+   Exact bounds thin them out first. Large ones are split by their members' rarest shared shingles,
+   and whatever is large even then is cut into tiles.
 """
 
 from dataclasses import dataclass
@@ -38,6 +39,7 @@ LEADERS_PER_SET = 2
 # A task compares at most about this many members of a bucket with as many others.
 TILE_MEMBERS = 500
 SKETCH_WORDS = 16
+SET = ["doc_id", "size"]
 SIGNED = """doc_id long, size long, digest binary, commonness double, sketch array<long>,
     shingles array<long>, signatures array<long>"""
 
@@ -162,7 +164,7 @@ class _Join:
 
         Such a pair has a member outside the leader's group, so only those look for partners.
         """
-        members = self._members_of_mixed_buckets(groups)
+        members = self._open_members(groups)
         outside = F.col("component") != F.col("home")
         tiles = self.store(
             members.groupBy("signature")
@@ -185,12 +187,13 @@ class _Join:
         a, b = F.col("a"), F.col("b")
         # Each differing element flips one bit of the sketch, so at least this many differ.
         flipped = sum(F.bit_count(a.sketch[i].bitwiseXOR(b.sketch[i])) for i in range(SKETCH_WORDS))
-        most_overlap = F.least(a.reach, b.reach, (a["size"] + b["size"] - flipped) / 2)
+        sizes = a["size"], b["size"]
         return (
             side(tiled.where(outside), "a", "row", "column")
             .join(side(tiled, "b", "column", "row").hint("merge"), ["signature", "row", "column"])
             .where((b.component == b.home) | (a.component < b.component))
-            .where(self.similarity.reached(most_overlap, a["size"], b["size"]))
+            .where(self.similarity.reached(F.least(a.reach, b.reach), *sizes))
+            .where(self.similarity.reached((sum(sizes) - flipped) / 2, *sizes))
             .select(F.least(a.doc_id, b.doc_id), F.greatest(a.doc_id, b.doc_id))
             .toDF("left", "right")
             .distinct()
@@ -206,23 +209,27 @@ class _Join:
         )
         return both.where(similar).select("left", "right")
 
-    def _members_of_mixed_buckets(self, groups: DataFrame) -> DataFrame:
-        """Of buckets with several groups, the members that could link with the smallest set."""
-        placed = self.store(
-            self.members.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id")
-            )
-        )
-        buckets = placed.groupBy("signature").agg(
-            (F.min("component") < F.max("component")).alias("mixed"),
-            F.min(F.when(F.col("doc_id") == F.col("leader"), F.col("component"))).alias("home"),
-            F.min("size").alias("least_size"),
-        )
-        mixed = self.store(join_evenly(placed, buckets.where("mixed"), ["signature"]))
-        sets = self.store(self.sets.join(mixed.select("doc_id", "component").distinct(), "doc_id"))
-        bounds = _reach(sets).join(sets.select("doc_id", "size", "sketch"), "doc_id")
-        hopeful = self.similarity.reached(F.col("reach"), F.col("size"), F.col("least_size"))
-        return self.store(mixed.join(bounds, ["doc_id", "size"]).where(hopeful))
+    def _open_members(self, groups: DataFrame) -> DataFrame:
+        """The members of buckets with several groups, each with a `reach` that bounds its overlaps.
+
+        Members of oversized buckets meet in a bucket per shared shingle instead. A pair need only
+        be found under the rarest one that it shares, which leaves most of them out of common ones.
+        """
+        placed = self.members.join(groups.toDF("doc_id", "component"), "doc_id", "left")
+        placed = self.store(placed.withColumn("component", F.coalesce("component", "doc_id")))
+        mixed = self.store(_in_mixed_buckets(placed, F.col("doc_id") == F.col("leader")))
+        oversized, reach, size = F.col("n_members") > TILE_MEMBERS, F.col("reach"), F.col("size")
+        docs = mixed.groupBy("doc_id", "component").agg(F.bool_or(oversized).alias("crowded"))
+        sets = self.store(self.sets.drop("signatures").join(docs, "doc_id"))
+        shared = _shared_shingles(sets).where(self.similarity.reached(reach, size, reach))
+        shared = self.store(shared.withColumnRenamed("shingle", "signature"))
+
+        reaches = shared.groupBy(SET).agg(F.max(reach).alias("reach"))
+        small = mixed.where(~oversized).drop("leader").join(reaches, SET)
+        split = _in_mixed_buckets(shared.where("crowded").drop("crowded"), reach / size)
+        hopeful = self.similarity.reached(reach, size, F.col("least_size"))
+        members = small.unionByName(split).where(hopeful)
+        return self.store(members.join(sets.select(*SET, "sketch"), SET))
 
 
 def _bucket_members(sets: DataFrame, store: Store) -> DataFrame:
@@ -249,16 +256,32 @@ def _bucket_members(sets: DataFrame, store: Store) -> DataFrame:
     return join_evenly(entries.select("signature", "doc_id", "size"), leaders, ["signature"])
 
 
-def _reach(sets: DataFrame) -> DataFrame:
-    """How many of each set's shingles occur in another group: a bound on any overlap with one.
+def _in_mixed_buckets(members: DataFrame, rank: Column) -> DataFrame:
+    """The members of buckets with several groups. `home` is the highest-ranking one's group."""
+    buckets = members.groupBy("signature").agg(
+        _several_groups(),
+        F.count("*").alias("n_members"),
+        F.min("size").alias("least_size"),
+        F.max(F.struct(rank, "component"))["component"].alias("home"),
+    )
+    return join_evenly(members, buckets.where("mixed").drop("mixed"), ["signature"])
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """Each set's shingles that occur in another group, with the `reach` of each.
 
-    It rules out the many documents that have only a common passage to share.
+    That is how many of them are at least as common. It bounds the overlap with any set of another
+    group that shares no rarer one, and so rules out documents that have only a passage in common.
     """
-    shingles = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    spread = (F.min("component") < F.max("component")).alias("spread")
-    common = shingles.groupBy("shingle").agg(spread).where("spread").select("shingle")
-    found = join_evenly(shingles.drop("component"), common, ["shingle"])
-    return found.groupBy("doc_id").agg(F.count("*").alias("reach"))
+    shingles = sets.select(*SET, "component", "crowded", F.explode("shingles").alias("shingle"))
+    uses = shingles.groupBy("shingle").agg(_several_groups(), F.count("*").alias("n_sets"))
+    common_first = Window.partitionBy(SET).orderBy(F.desc("n_sets"), "shingle")
+    reach = F.row_number().over(common_first).cast("long").alias("reach")
+    return join_evenly(shingles, uses.where("mixed"), ["shingle"]).select(*shingles.columns, reach)
+
+
+def _several_groups() -> Column:
+    return (F.min("component") < F.max("component")).alias("mixed")
 
 
 def _signings(similarity: Similarity, rows: pa.Table) -> tuple[list, list, np.ndarray]:

@@ -78,8 +78,11 @@ def test_sets_at_the_threshold_keep_a_common_signature_whatever_the_counts(perce
         assert first & second
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(60, 2)])
-def test_groups_match_all_pairs(spark, similarity):
+@pytest.mark.parametrize(
+    ("similarity", "tile"), [(Similarity(), 500), (Similarity(), 3), (Similarity(60, 2), 10)]
+)
+def test_groups_match_all_pairs(spark, monkeypatch, similarity, tile):
+    monkeypatch.setattr(near_duplicates, "TILE_MEMBERS", tile)
     texts = borderline_texts()
     sets = [shingles(text, similarity.shingle_words) for text in texts]
     labels = smallest_reachable(range(len(sets)), all_links(sets, similarity.percent))
