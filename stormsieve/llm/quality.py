@@ -34,7 +34,7 @@ BYTE_CLASSES = (
     string.ascii_uppercase.encode(),
     string.digits.encode(),
 )
-N_FEATURES = len(BYTE_CLASSES) + 9
+N_FEATURES = len(BYTE_CLASSES) + 10
 CHAIN_LINES = 64
 # A line is template text if this share of the sampled chains has it, and at least five do.
 TEMPLATE_SHARE = 0.005
@@ -160,6 +160,7 @@ class _Lines:
                 np.log(np.minimum(n_words, 200)),
                 np.log(np.minimum(self.word_chars / n_words, 30)),
                 n_words < FEWEST_WORDS,
+                np.sqrt(n_words / self.words.per_text[self.owners]),
                 at_edge,
                 at_edge & (n_words < FEWEST_WORDS),
             ]
@@ -167,12 +168,15 @@ class _Lines:
 
 
 def _chains(column: pa.Array) -> Values:
-    """Each text's lines in chains of `CHAIN_LINES`, as their features and their hashes."""
+    """Each text's lines in chains of `CHAIN_LINES`, as their features and their hashes.
+
+    A text with too few words has none: it is bad whatever its lines look like.
+    """
     lines = _Lines(Texts.of(column))
     features, hashes = lines.features().astype("<f8"), key_hashes(lines.keys).astype("<u8")
     chains = []
-    for first, stop in pairwise(lines.offsets):
-        cuts = pairwise([*range(first, stop, CHAIN_LINES), stop])
+    for (first, stop), n_words in zip(pairwise(lines.offsets), lines.words.per_text):
+        cuts = pairwise([*range(first, stop, CHAIN_LINES), stop] if n_words >= FEWEST_WORDS else [])
         chains.append([(features[a:b].tobytes(), hashes[a:b].tobytes()) for a, b in cuts])
     return [chains]
 
