@@ -59,6 +59,8 @@ MIN_BITS = 20.0
 LONGEST_EXAMPLE = 128
 FEWEST_EXAMPLES = 10
 MOST_KINDS = 200
+# A kind's examples are drawn from this many lots, so that no one task sees them all.
+LOTS = 50
 SECRETS = "secrets array<struct<kind: string, start: long, end: long, bits: double>>"
 
 # Start, place in `KINDS`, end, and the evidence for a learned span.
@@ -82,10 +84,11 @@ class Formats:
         """
         shape = rf"\A[{re.escape(ALPHABET.decode())}]{{1,{LONGEST_EXAMPLE}}}\z"
         usable = examples.select("kind", "value").dropna().where(F.col("value").rlike(shape))
-        order = [F.xxhash64("value"), "value"]
-        chosen = top_rows(usable.distinct(), ["kind"], order, per_kind, "place")
+        n_lots, draw = min(LOTS, per_kind), F.xxhash64("value")
+        dealt = usable.distinct().withColumn("lot", F.pmod(draw, F.lit(n_lots)))
+        chosen = top_rows(dealt, ["kind", "lot"], [draw, "value"], per_kind // n_lots, "place")
         values = defaultdict(list)
-        for kind, value, _ in sorted(collect_at_most(chosen, MOST_KINDS * per_kind, "examples")):
+        for kind, value, *_ in sorted(collect_at_most(chosen, MOST_KINDS * per_kind, "examples")):
             values[kind].append(value.encode())
         words = [_in_plain_case(word) for word in values.pop(ORDINARY, [])]
         return cls(
