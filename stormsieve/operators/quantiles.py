@@ -27,10 +27,8 @@ def column_counts(
 
     Returns the keys, `column_name`, `value` and `weight`. A row counts `weight` times if given.
     """
-    values = F.array(*(F.col(column).cast("double") for column in columns))
-    each = F.col(weight) if weight else F.lit(1)
     return (
-        rows.select(*keys, each.alias("weight"), F.posexplode(values).alias("_column", "value"))
+        column_values(rows, columns, keys, weight)
         .groupBy(*keys, "_column", "value")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("column_name", F.get(F.lit(list(columns)), "_column"))
@@ -38,6 +36,15 @@ def column_counts(
     )
 
 
+def column_values(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """A row per cell: the keys, the `weight`, the column's place as `_column`, and the `value`."""
+    values = F.array(*(F.col(column).cast("double") for column in columns))
+    each = F.col(weight) if weight else F.lit(1)
+    return rows.select(*keys, each.alias("weight"), F.posexplode(values).alias("_column", "value"))
+
+
 def quantiles(
     counts: DataFrame, keys: Sequence[str], points: Mapping[str, float], interpolate: bool = True
 ) -> DataFrame:

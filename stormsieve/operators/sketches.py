@@ -1,10 +1,18 @@
-"""The heaviest keys of a table, found without a total for every key."""
+"""Weighted summaries whose size does not grow with the number of distinct keys or values.
+
+Spark's own sketches take no weights. These are plain aggregates, so they stay in the JVM.
+"""
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormsieve.operators.quantiles import column_counts, column_values, quantiles
+
+BINS_PER_OCTAVE = 4096
 # With this many buckets per key that could be heavy, the second pass totals 1% of the keys at most.
 BUCKETS_PER_HEAVY_KEY = 100
 
@@ -24,3 +32,36 @@ def heavy_keys(rows: DataFrame, key: str, weight: str, share: float) -> DataFram
     totals = candidates.groupBy(key).agg(F.sum(weight).alias("total"))
     heavy = totals.where(F.col("total") >= share * grand_total)
     return heavy.withColumn("grand_total", F.lit(grand_total).cast("long"))
+
+
+def estimated_quantiles(
+    rows: DataFrame,
+    columns: Sequence[str],
+    weight: str | None,
+    shares: Sequence[float],
+    error: float,
+) -> dict[str, tuple[int, list[float | None]]]:
+    """Per column: the weight of its values, and per share a value whose rank is within `error`.
+
+    One pass fills a histogram on a logarithmic scale, so the range of the values bounds its size. A
+    quantile is the lowest value of its bin. If that bin is heavy and holds several values, which
+    takes values that are crowded very closely, the column's exact quantiles are computed instead.
+    """
+    value = F.col("value")
+    histogram = (
+        column_values(rows, columns, weight=weight)
+        .where(value.isNotNull())
+        .groupBy("_column", value < 0, F.floor(F.log2(F.abs(value)) * BINS_PER_OCTAVE))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.sum("weight").alias("n"))
+    )
+    estimates = {column: (0, [None] * len(shares)) for column in columns}
+    for place, bins in histogram.toArrow().to_pandas().sort_values("low").groupby("_column"):
+        total = int(bins["n"].sum())
+        chosen = bins.iloc[np.searchsorted(bins["n"].cumsum(), np.multiply(shares, total))]
+        found = chosen["low"].tolist()
+        if ((chosen["low"] < chosen["high"]) & (chosen["n"] > error * total)).any():
+            points = {f"p{number}": share for number, share in enumerate(shares)}
+            counts = column_counts(rows, [columns[place]], weight=weight)
+            found = list(quantiles(counts, [], points, interpolate=False).select(*points).first())
+        estimates[columns[place]] = total, found
+    return estimates

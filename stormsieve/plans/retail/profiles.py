@@ -1,7 +1,6 @@
 """How units and weather measures are distributed, and which sales are outliers."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,9 @@ from stormsieve.operators.quantiles import (
     outlier_side,
     quantiles,
 )
-from stormsieve.operators.sizing import spread
+from stormsieve.operators.sketches import estimated_quantiles
 from stormsieve.plans.retail.tables import ITEM, SALE, TARGET, RetailTables, has_target
+from stormsieve.sources.outputs import side_by_side
 from stormsieve.sources.scratch import checkpointed
 from stormsieve.sources.tables import literal_table, read_table
 
@@ -28,8 +28,8 @@ QUARTILE_PERCENTS = (25, 50, 75)
 FIVE_POINTS = {"min_value": 0, **QUARTILES, "max_value": 1}
 SUMMARY = ("min_value", "q1", "median_value", "mean_value", "q3", "max_value")
 DESCRIPTIVE = ("cal_date", "store_nbr", "item_nbr", "station_nbr", "codesum")
-# A sketch misses a rank by at most one part in this many.
-SKETCH_ACCURACY = 2500
+# An estimate misses its rank by at most this share of the rows.
+RANK_ERROR = 0.0005
 
 
 def profile(counts: DataFrame) -> DataFrame:
@@ -90,23 +90,22 @@ def profile_date_key_text(spark: SparkSession, source: str) -> DataFrame:
 def approx_profile_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the quartiles of units and every measure, to within 0.05% of the rows.
 
-    It is one job. After the join, each task sends on only a sketch of bounded size per column.
+    Beyond the joins, only histograms of bounded size are shuffled, and nothing is sorted or stored.
     """
     tables = RetailTables.read(spark, source)
-    tables = replace(tables, sales=spread(tables.sales), weather=spread(tables.weather))
-    joined = tables.cleaned().joined()
-    shares = ", ".join(str(pct / 100) for pct in QUARTILE_PERCENTS)
-    sketches = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS n_values, "
-        f"percentile_approx(double({name}), array({shares}), {SKETCH_ACCURACY}) AS estimates)"
-        for name in PROFILED
-    )
-    return (
-        joined.agg(F.expr(f"array({sketches})").alias("columns"))
-        .select(F.inline("columns"))
-        .select("*", F.posexplode(F.lit(list(QUARTILE_PERCENTS))).alias("place", "pct"))
-        .select("column_name", "pct", "n_values", F.get("estimates", "place").alias("estimate"))
-    )
+    shares = [pct / 100 for pct in QUARTILE_PERCENTS]
+    inputs = [
+        (tables.joined(), ["units"], None),
+        (tables.cleaned().weighted_reports(), MEASURES, "n_sales"),
+    ]
+    found = side_by_side(spark, lambda each: estimated_quantiles(*each, shares, RANK_ERROR), inputs)
+    rows = [
+        (column, pct, n_values, estimate)
+        for columns in found
+        for column, (n_values, estimates) in columns.items()
+        for pct, estimate in zip(QUARTILE_PERCENTS, estimates)
+    ]
+    return literal_table(spark, rows, "column_name string, pct int, n_values long, estimate double")
 
 
 def boxplot_stats(spark: SparkSession, source: str) -> DataFrame:

@@ -200,12 +200,12 @@ def saved_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def each_input(vectors: DataFrame, *kept: str) -> DataFrame:
     """Vectors as rows of `slot`, `slot_value` and `n_slots`, without raw features that are 0."""
-    stored = F.col("_stored")
-    inputs = F.inline(entries(stored["indices"], stored["values"])).alias("slot", "slot_value")
+    vector = F.col("_vector")
+    inputs = F.inline(entries(vector["indices"], vector["values"])).alias("slot", "slot_value")
     in_footprint = F.col("slot") >= F.col("n_slots") - len(FOOTPRINT)
     return (
-        vectors.withColumn("_stored", F.unwrap_udt("features"))
-        .select(*kept, inputs, stored["size"].alias("n_slots"))
+        vectors.withColumn("_vector", F.unwrap_udt("features"))
+        .select(*kept, inputs, vector["size"].alias("n_slots"))
         .where((F.col("slot_value") != 0) | in_footprint)
     )
 

@@ -13,7 +13,7 @@ from stormsieve.operators.joins import GROUP_ROWS, join_evenly, join_summary, no
 from stormsieve.operators.ordered import running_totals, with_rank
 from stormsieve.operators.quantiles import box_plots, column_counts, quantiles
 from stormsieve.operators.sizing import collect_at_most
-from stormsieve.operators.sketches import heavy_keys
+from stormsieve.operators.sketches import estimated_quantiles, heavy_keys
 from stormsieve.sources.tables import literal_table
 from tests.brute_force import Line, Tree
 from tests.support import assert_rows, assert_same_rows
@@ -201,3 +201,16 @@ def test_heavy_keys_are_found_with_their_exact_totals(spark, share):
     found = heavy_keys(spark.createDataFrame(frame).repartition(3), "key", "weight", share)
     heavy = truth[truth >= share * truth.sum()]
     assert_rows(found, [(key, total, truth.sum()) for key, total in heavy.items()])
+
+
+def test_estimated_quantiles_keep_every_rank_within_their_bound(spark):
+    rng, shares = np.random.default_rng(5), [0.01, 0.25, 0.5, 0.9]
+    frame = pd.DataFrame({"wide": rng.normal(size=4000), "weight": rng.integers(1, 9, 4000)})
+    frame["crowded"], total = 1e6 + frame["wide"], frame["weight"].sum()
+    rows = spark.createDataFrame(frame).repartition(3)
+    found = estimated_quantiles(rows, ["wide", "crowded"], "weight", shares, 0.002)
+    for column, (n_values, estimates) in found.items():
+        assert n_values == total and set(estimates) <= set(frame[column])
+        for share, estimate in zip(shares, estimates):
+            assert frame["weight"][frame[column] < estimate].sum() <= (share + 0.002) * total
+            assert frame["weight"][frame[column] <= estimate].sum() >= (share - 0.002) * total
