@@ -6,6 +6,7 @@ alone does not do this reliably: it goes by compressed bytes, and copies of a ro
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +24,27 @@ GROUP_ROWS = "group_rows"
 SALTED_GROUPS = 10_000
 SAMPLED_ROWS_PER_TASK = 100
 
+# Salting repeats the other side's rows, so no join may keep those that find no partner.
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 def join_evenly(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    sized_by: DataFrame | None = None,
+    how: JoinType = "inner",
 ) -> DataFrame:
-    """An inner join in which no key of `rows` overloads a task.
+    """A join in which no key of `rows` overloads a task. Null keys are not spread.
 
     A sample of the keys estimates the group sizes. It decides only where rows go, never which.
     `sized_by` is sampled instead of `rows`, where it has the same keys and is cheaper to read.
     """
     keys = list(keys)
     if planned_as_broadcast(other):
-        return rows.join(other, keys)
+        return rows.join(other, keys, how)
     sample = sample_for_sizes((rows if sized_by is None else sized_by).select(keys))
-    return join_salted(rows, other, keys, hot_keys(sample, keys))
+    return join_salted(rows, other, keys, hot_keys(sample, keys), how)
 
 
 def sample_for_sizes(rows: DataFrame) -> DataFrame:
@@ -80,12 +88,16 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
 
 
 def join_salted(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    how: JoinType = "inner",
 ) -> DataFrame:
-    """An inner join that spreads the keys which `hot_keys` has found in `rows`."""
+    """A join that spreads the keys which `hot_keys` has found in `rows`."""
     keys = list(keys)
     if hot is None:
-        return rows.join(other, keys)
+        return rows.join(other, keys, how)
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number scatters copies of a row. Unlike a random number, a retry repeats it.
     salt = F.pmod(F.xxhash64(*rows.columns) % salts + F.spark_partition_id(), salts)
@@ -93,4 +105,4 @@ def join_salted(
         side.join(F.broadcast(hot), keys, "left").select(*side.columns, value.alias("_salt"))
         for side, value in ((rows, salt), (other, F.explode(F.sequence(F.lit(0), salts - 1))))
     )
-    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -100,6 +100,14 @@ def test_copies_of_one_row_are_joined_in_many_tasks(spark, tiny_limits):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_hot_keys_with_and_without_partners_join_as_usual(spark, any_limits, how):
+    keys = [1] * 200 + [2] * 200 + [None] * 100 + list(range(20))
+    rows = literal_table(spark, enumerate(keys), "id long, key long")
+    other = literal_table(spark, [(1, "a"), (1, "b"), (5, "c"), (77, "d")], "key long, tag string")
+    assert_same_rows(join_evenly(rows, other, ["key"], how=how), rows.join(other, "key", how))
+
+
 def test_rows_not_yet_stored(spark, any_limits):
     assert_rows(not_yet_stored(spark.range(97, 102), spark.range(100), ["id"]), [(100,), (101,)])
 
