@@ -9,7 +9,8 @@ into as many shards:
 2. A shard adds up its tallies, and sends each block an *answer* with the values of its keys.
 3. Each block is read again beside its answers.
 
-So a key reaches its shard at most once per block, however frequent it is, and nothing is broadcast.
+So a key reaches its shard at most once per block, however frequent it is, and no count is broadcast.
+A row that is repeated very often would swell its block, so it is dealt once, with its `copies`.
 """
 
 import math
@@ -26,10 +27,15 @@ from pyspark.sql import functions as F
 from stormsieve.llm.arrays import batch_ranges, from_binary, runs
 from stormsieve.llm.columns import Values, arrow_schema
 from stormsieve.llm.workers import forget, ship_package
+from stormsieve.operators.joins import join_evenly
+from stormsieve.operators.sizing import rows_per_task
+from stormsieve.sources.scratch import stored
 
 BLOCK_BYTES = 12 * 2**20
 SMALLEST_BLOCK_BYTES = 2**18
 ROW_BYTES = 64
+# A row is dealt only once if its repeats take more than this.
+MOST_REPEAT_BYTES = 2**20
 TALLY = "block int, shard int, tally binary"
 ANSWER = "target int, keys binary, values binary"
 
@@ -41,22 +47,34 @@ Lookup = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a `doc_id`, a non-null `text` and a `block` below `count`."""
+    """Rows with a `doc_id`, a non-null `text`, a `block` below `count`, and their `copies`."""
 
     rows: DataFrame
     count: int
     n_tasks: int
+    has_copies: bool
 
     @classmethod
     def of(cls, texts: DataFrame) -> "Blocks":
         """Measure the texts, and deal them by a hash into blocks of about `BLOCK_BYTES` at most."""
         ship_package(texts.sparkSession)
-        size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+        keyed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+        row_bytes = F.octet_length("text") + ROW_BYTES
+        once, in_all = F.max(row_bytes), F.sum(row_bytes)
+        heavy = in_all - once > MOST_REPEAT_BYTES
+        alike = keyed.groupBy("row_hash").agg(
+            heavy.alias("heavy"), F.when(heavy, once).otherwise(in_all).alias("size")
+        )
+        size, has_copies = alike.agg(F.coalesce(F.sum("size"), F.lit(1)), F.max("heavy")).first()
+        rows = keyed.withColumn("copies", F.lit(1).cast("long"))
+        if has_copies:
+            rows = _collapsed(rows, stored(alike.where("heavy").select("row_hash")))
+
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tasks = min(partitions, math.ceil(size / SMALLEST_BLOCK_BYTES))
         count = n_tasks * math.ceil(size / n_tasks / BLOCK_BYTES)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(texts.withColumn("block", block), count, n_tasks)
+        rows = rows.withColumn("block", F.pmod("row_hash", F.lit(count)).cast("int"))
+        return cls(rows.drop("row_hash"), count, n_tasks, bool(has_copies))
 
     def tallies(self, keys_of: Callable[[pa.Table], Tally]) -> DataFrame:
         """The tally of each block for each shard. `keys_of` is called on batches of rows."""
@@ -109,18 +127,26 @@ class Blocks:
     def map_with(
         self, answers: DataFrame, compute: Callable[[pa.Table, Lookup], Values], schema: str
     ) -> DataFrame:
-        """The columns of `schema` that `compute` makes of each batch of rows and its answers."""
+        """The columns of `schema` that `compute` makes of each batch of rows and its answers.
+
+        It gives one result per row, which is then repeated for each of the row's copies.
+        """
+        schema = f"{schema}, copies long"
         columns = arrow_schema(schema)
 
         def apply(rows: pa.Table, told: pa.Table) -> pa.Table:
             lookup = _lookup(
                 from_binary(told["keys"], "<i8")[0], from_binary(told["values"], "<f8")[0]
             )
-            results = (pa.table(list(compute(b, lookup)), schema=columns) for b in _batches(rows))
+            results = (
+                pa.table([*compute(batch, lookup), batch["copies"]], schema=columns)
+                for batch in _batches(rows)
+            )
             return pa.concat_tables([columns.empty_table(), *results])
 
         both = self._by(self.rows, "block").cogroup(self._by(answers, "target"))
-        return both.applyInArrow(apply, schema)
+        results = both.applyInArrow(apply, schema)
+        return _expanded(results) if self.has_copies else results.drop("copies")
 
     def _by(self, rows: DataFrame, number: str) -> GroupedData:
         """Deal blocks or shards to the tasks in turn. So few keys would hash unevenly."""
@@ -142,6 +168,25 @@ def added_up(tallies: Iterable[Tally]) -> Tally:
     return distinct, totals
 
 
+def _collapsed(rows: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add up the `copies` of equal rows with a `heavy` hash. Each task does so before it sends."""
+    light, repeated = (
+        join_evenly(rows, heavy, ["row_hash"], how=how) for how in ("left_anti", "left_semi")
+    )
+    counted = repeated.groupBy(rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+    return light.unionByName(stored(counted))
+
+
+def _expanded(rows: DataFrame) -> DataFrame:
+    """Each row as often as its `copies` say. Many copies are made in lots, by many tasks."""
+    spark = rows.sparkSession
+    one, lot = F.lit(1), F.lit(rows_per_task(spark)).cast("long")
+    lots = rows.withColumn("copies", F.explode(F.sequence("copies", one, -lot)))
+    lots = lots.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    each = F.explode(F.sequence(one, F.least("copies", lot)))
+    return lots.withColumn("copies", each).drop("copies")
+
+
 def _batches(rows: pa.Table) -> Iterator[pa.Table]:
     """The rows of a block in batches. A block needs the memory that a word cache would hold."""
     forget()

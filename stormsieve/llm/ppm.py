@@ -137,7 +137,8 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def _training_keys(order: int, rows: pa.Table) -> Tally:
     """Held-out keys count 0: they teach nothing, but are answered."""
     texts = Texts.of(rows["text"]).lowered()
-    learned = (~rows["held_out"].to_numpy()).view(np.int8)
+    learned = np.where(rows["held_out"].to_numpy(), 0, rows["copies"].to_numpy())
+    learned = learned.astype(np.int8) if learned.max() <= 1 else learned
     both = _grams(texts, order), _tokens(texts)
     counts = [np.repeat(learned, np.diff(offsets)) for _, offsets in both]
     return np.concatenate([keys for keys, _ in both]), np.concatenate(counts)

@@ -75,6 +75,20 @@ def test_many_blocks_repeated_rows_and_clashing_columns(spark, monkeypatch, orde
     )
 
 
+def test_rows_that_are_dealt_once_still_count_and_score_each_time(spark, monkeypatch, any_limits):
+    monkeypatch.setattr(blocks, "MOST_REPEAT_BYTES", 1000)
+    rows = [(1, "the same row", False)] * 300 + [(1, "the same row", True)] * 41
+    rows += [(None, None, False)] * 80 + [(2, "the other row", False)] * 2 + [(3, "sane", True)]
+    docs = literal_table(spark, rows, "doc_id long, text string, copies boolean")
+    assert_rows(score_documents(docs, F.col("copies")), expected_scores(rows, 4), COLUMNS)
+
+
+def test_a_row_that_is_most_of_the_table_swells_no_block(spark):
+    texts = spark.range(60_000).selectExpr("if(id % 10 = 0, id, 7) as doc_id", "'a text' as text")
+    dealt = blocks.Blocks.of(texts).rows
+    assert_rows(dealt.agg(F.count("*"), F.sum("copies")).toDF("n", "copies"), [(6001, 60_000)])
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     scored = score_documents(documents(spark, ["é", None]), F.lit(True))
     assert_rows(scored.select("train_tokens", "n_known", "bits_per_byte"), [(0, 0, 8.0)] * 2)
