@@ -46,8 +46,8 @@ def write_token_files(docs: DataFrame, tokenizer: Path | str, end_id: int, outpu
     """Encode every document, close it with `end_id`, and publish the files under `output`.
 
     A null or empty text is just the end id. Null ids come first, rows with the same id are ordered
-    by their text, and repeated rows are all written. Tokens that are equally frequent are ranked by
-    id. An empty table gives an empty index. Further columns are ignored.
+    by Spark's `xxhash64` of their text, and repeated rows are all written. Tokens that are equally
+    frequent are ranked by id. An empty table gives an empty index. Further columns are ignored.
     """
     spark = docs.sparkSession
     definition = ship_tokenizer(spark, tokenizer)
@@ -56,9 +56,7 @@ def write_token_files(docs: DataFrame, tokenizer: Path | str, end_id: int, outpu
         tokens = encode(definition.value, Texts.of(column)).closed_with(end_id)
         return [to_binary(tokens.ids, tokens.offsets)]
 
-    ranged = ids_and_texts(docs).repartitionByRange("doc_id")
-    ordered = ranged.sortWithinPartitions("doc_id", "text")
-    numbered = ordered.withColumn("place", F.monotonically_increasing_id())
+    numbered = in_file_order(docs).withColumn("place", F.monotonically_increasing_id())
     with workspace(spark, "tokens") as store, publishing(spark, output) as folder:
         encoded = store(with_computed(numbered, tokenize, "ids binary", F.col("text")).drop("text"))
         by_rank = _ids_by_frequency(encoded)
@@ -98,6 +96,17 @@ def read_token_files(spark: SparkSession, output: str) -> DataFrame:
     return one_task_each(spark.read.parquet(f"{folder}/index")).mapInArrow(read, DOCUMENTS)
 
 
+def in_file_order(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text` in sorted, even partitions, even if one id or row is most of the table.
+
+    The ranges are cut on short keys, since their bounds are sampled. Equal rows may stand in any
+    order, so the partition that they came from can part them.
+    """
+    keys = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    ranged = ids_and_texts(docs).withColumns(keys).repartitionByRange("doc_id", *keys)
+    return ranged.sortWithinPartitions("doc_id", "text_hash").drop(*keys)
+
+
 def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     """The ids that occur, the most frequent first. The vocabulary bounds their number."""
 

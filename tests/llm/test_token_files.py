@@ -10,11 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from stormsieve.errors import MissingInputError
 from stormsieve.llm import varbyte
 from stormsieve.llm.reports import WORD_TOKENIZER, token_file_contents
-from stormsieve.llm.token_files import read_token_files, write_token_files
+from stormsieve.llm.token_files import in_file_order, read_token_files, write_token_files
 from stormsieve.llm.tokenizer import vocabulary_file
 from stormsieve.session import setting
 from stormsieve.sources.tables import literal_table
@@ -22,6 +24,11 @@ from tests.llm.corpus import documents, library_tokenizer, prose, read_rows
 from tests.support import assert_rows
 
 
+def file_order(row):
+    doc_id, text = row
+    return doc_id is not None, doc_id, int.from_bytes(xxh64_digest(text.encode(), 42), signed=True)
+
+
 def expected_documents(rows):
     library = library_tokenizer(WORD_TOKENIZER)
     ids = [library.encode(text or "", add_special_tokens=False).ids + [1] for _, text in rows]
@@ -53,6 +60,16 @@ def test_report_matches_the_library(spark, corpus):
     assert_rows(token_file_contents(spark, corpus), expected, columns)
 
 
+@pytest.mark.parametrize("doc_id, text", [("7", "'same'"), ("7", "id"), ("null", "id")])
+def test_one_id_or_row_that_is_most_of_the_table_is_spread_over_tasks(spark, doc_id, text):
+    docs = spark.range(4000, numPartitions=20).selectExpr(
+        f"if(id % 10 = 0, id, {doc_id}) as doc_id", f"string({text}) as text"
+    )
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        per_task = dict(in_file_order(docs).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 4000 and max(per_task.values()) < 1500
+
+
 def test_several_files_hold_repeated_rows_and_null_ids_in_order(spark, tmp_path):
     rows = [
         (None, "no id"),
@@ -67,7 +84,7 @@ def test_several_files_hold_repeated_rows_and_null_ids_in_order(spark, tmp_path)
         write_token_files(
             docs, vocabulary_file(WORD_TOKENIZER), 1, str(output := tmp_path / "my tokens")
         )
-    expected = expected_documents(rows)
+    expected = expected_documents(sorted(rows, key=file_order))
     assert_rows(read_token_files(spark, str(output)), expected)
 
     uses = Counter(np.frombuffer(b"".join(ids for *_, ids in expected), "<u4").tolist())
