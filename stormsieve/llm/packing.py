@@ -19,7 +19,8 @@ from stormsieve.llm.bin_plan import Bins, plan_bins
 from stormsieve.llm.columns import Values, quoted, whole_text, with_computed
 from stormsieve.llm.texts import Texts
 from stormsieve.llm.tokenizer import ID_BYTES, encode, ship_tokenizer
-from stormsieve.operators.sizing import rows_per_task
+from stormsieve.operators.joins import join_evenly
+from stormsieve.operators.sizing import large_groups, rows_per_task
 from stormsieve.sources.scratch import stored
 from stormsieve.sources.tables import literal_table
 
@@ -64,8 +65,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ids decide which goes where, and repeated rows each get a place of their own.
     """
     kept = [name for name in pieces.columns if name.lower() not in PLACEMENT]
-    key = F.xxhash64("doc_id", "piece").alias("key")
-    rows = stored(pieces.select("length", key, F.struct(*map(quoted, kept)).alias("original")))
+    keys = F.xxhash64("doc_id", "piece").alias("key"), F.monotonically_increasing_id().alias("row")
+    rows = stored(pieces.select("length", *keys, F.struct(*map(quoted, kept)).alias("original")))
     valid = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in rows.groupBy(valid).count().collect():
@@ -105,16 +106,24 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
-    """Add each piece's `number` among those of its length. Frequent lengths are cut into slices."""
-    spark = rows.sparkSession
+    """Add each piece's `number` among those of its length. Frequent lengths are cut into slices.
+
+    The `key` chooses the slice, unless it has too many pieces for a task. Then the stored `row`
+    does, which also settles ties in the same way whenever a task is run again.
+    """
+    spark, lot = rows.sparkSession, F.col("key")
+    if histogram.max() > rows_per_task(spark):
+        crowded = stored(large_groups(rows, ["length", "key"]).toDF("length", "key", "crowd"))
+        rows = join_evenly(rows, crowded, ["length", "key"], how="left")
+        lot = F.when(F.col("crowd").isNull(), lot).otherwise(F.xxhash64("row"))
     even_share = histogram.sum() // int(spark.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = min(rows_per_task(spark), max(even_share, SMALLEST_SLICE))
     slices = [(n, math.ceil(histogram[n] / slice_rows)) for n in np.flatnonzero(histogram).tolist()]
     slices = literal_table(spark, slices, "length long, n_slices long")
-    sliced = rows.join(F.broadcast(slices), "length").withColumn("slice", F.pmod("key", "n_slices"))
+    sliced = rows.join(F.broadcast(slices), "length").withColumn("slice", F.pmod(lot, "n_slices"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     starts = sliced.groupBy("length", "slice").count().withColumn("before", before)
-    place = F.row_number().over(Window.partitionBy("length", "slice").orderBy("key"))
+    place = F.row_number().over(Window.partitionBy("length", "slice").orderBy("key", "row"))
     number = F.col("before") + place - 1
     return sliced.join(starts, ["length", "slice"]).withColumn("number", number)
 

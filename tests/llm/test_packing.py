@@ -14,6 +14,7 @@ from stormsieve.llm.bin_plan import best_fit_decreasing, plan_bins, reduce_by_do
 from stormsieve.llm.packing import assemble_sequences, cut_into_pieces, pack
 from stormsieve.llm.reports import WORD_TOKENIZER, sequence_packing
 from stormsieve.llm.tokenizer import vocabulary_file
+from stormsieve.session import setting
 from stormsieve.sources.tables import literal_table
 from tests.llm.corpus import documents, library_tokenizer, prose, read_rows
 from tests.support import assert_rows, assert_same_rows
@@ -101,6 +102,15 @@ def test_a_frequent_length_and_repeated_rows(spark, any_limits):
     assert_same_rows(pack(pieces.repartition(7), 10).drop("doc_id"), placed.drop("doc_id"))
 
 
+def test_equal_pieces_without_an_id_are_placed_by_many_tasks(spark, tiny_limits):
+    pieces = spark.range(3000).selectExpr("bigint(null) as doc_id", "0 as piece", "5L as length")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        placed = pack(pieces, 10)
+        per_task = dict(placed.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 3000 and max(per_task.values()) < 1200
+    assert assert_gapless(placed, 10) == 1500
+
+
 def test_sequences_hold_their_pieces_in_order(spark):
     docs = documents(
         spark, [None, *(prose(n, 3 * n) for n in range(1, 20))]
