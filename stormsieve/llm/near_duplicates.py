@@ -102,15 +102,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep of each group the row with the smallest `doc_id`, with all its columns.
 
     Of rows that repeat that id, the one whose text sorts last stays. Rows without words or without
-    a `doc_id` are groups of their own.
+    a `doc_id` are groups of their own. Only the texts of repeated ids are sorted.
     """
-    groups = near_duplicate_groups(docs, similarity)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    named, first = F.col("doc_id").isNotNull(), F.col("doc_id") == F.col("component_id")
+    ids = near_duplicate_groups(docs, similarity).where(named).groupBy("doc_id", "component_id")
+    contested = stored(ids.count().where(~first | (F.col("count") > 1)))
     rows = set_aside(docs)
-    first = rows.where(F.col("doc_id").isNotNull()).join(later, "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    once = first.withColumn("place", place).where(F.col("place") == 1).drop("place")
-    return restored(once.union(rows.where(F.col("doc_id").isNull())))
+    kept = join_evenly(rows.where(named), contested, ["doc_id"], how="left_anti")
+    if not contested.where(first).isEmpty():
+        rivals = join_evenly(rows, contested.where(first), ["doc_id"], how="left_semi")
+        kept = kept.union(top_rows(rivals, ["doc_id"], [F.desc("text")], 1, "place").drop("place"))
+    return restored(kept.union(rows.where(~named)))
 
 
 def shingle_sets(texts: Texts, n_words: int) -> list[np.ndarray]:

@@ -133,6 +133,17 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_rows(drop_near_duplicates(docs), kept, schema)
 
 
+def test_much_repeated_rows_keep_their_links_and_leave_one_row(spark, monkeypatch, tiny_limits):
+    monkeypatch.setattr(blocks, "MOST_REPEAT_BYTES", 1000)
+    first, near, other = (1, prose(1, 60)), (2, prose(1, 60) + " more"), (3, prose(2, 60))
+    unnamed = [(None, first[1])] * 50
+    rows = [first] * 100 + [near] * 100 + [other, *unnamed]
+    docs = literal_table(spark, rows, "doc_id long, text string")
+    groups = [(1, 56, 1)] * 100 + [(2, 57, 1)] * 100 + [(3, 56, 3)] + [(None, 56, None)] * 50
+    assert_rows(near_duplicate_groups(docs), groups)
+    assert_rows(drop_near_duplicates(docs), [first, other, *unnamed])
+
+
 def test_an_impossible_threshold_is_refused():
     with pytest.raises(ValueError, match="50 to 100"):
         Similarity(percent=30)
