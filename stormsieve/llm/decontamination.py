@@ -5,19 +5,21 @@ and characters beyond ASCII. So case, punctuation and line breaks hide no leak.
 suffix automaton, through which the documents are streamed where they lie, without a shuffle.
 
 A benchmark is measured before it is shipped. One that is too large for a task is cut into shards,
-each of which takes one more pass over the documents.
+whose automata the executors build. The documents are then screened for excerpts that may hold a
+window, and each excerpt is streamed through only the shards that have one of its windows. So the
+number of passes over the corpus does not grow with the benchmark.
 """
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stormsieve.llm.arrays import run_starts
+from stormsieve.llm.arrays import batch_ranges, run_starts
 from stormsieve.llm.columns import (
     Values,
     arrow_schema,
@@ -28,18 +30,25 @@ from stormsieve.llm.columns import (
     with_filler,
 )
 from stormsieve.llm.lexicon import ABSENT, Lexicon
+from stormsieve.llm.screening import item_windows, normalised_words, suspect_excerpts
 from stormsieve.llm.suffix_automaton import SuffixAutomaton
 from stormsieve.llm.texts import Texts, Words
 from stormsieve.operators.joins import join_evenly
-from stormsieve.sources.scratch import stored
+from stormsieve.sources.scratch import stored, workspace
 
-SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 WINDOW = 10
 # The automaton of this much item text takes about 150 MB in a task.
 SHARD_BYTES = 2 * 2**20
+# A shard's excerpts are streamed in lots of about this size, however often its items are quoted.
+LOT_BYTES = 32 * 2**20
+EXCERPT = ["digest", "first_word"]
+FINDS = "digest string, hits array<array<long>>, item_ids array<string>"
 PASSAGES = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 LEAKS = f"n_words long, n_hit long, item_ids array<string>, passages {PASSAGES}"
 
+# Ranges of the words of one text, each as its first word and its exclusive end.
+Hits = Iterable[Sequence[int]]
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES
@@ -55,22 +64,21 @@ def find_leaks(
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    n_shards = math.ceil(size / shard_bytes)
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    first, *others = (items.where(shard == number) for number in range(n_shards))
-    if not others:
-        return _scan(docs, first, window)
-    # The text's digest ties the other shards' finds to the rows, whatever their ids are.
+    if size <= shard_bytes:
+        return _scan(docs, _Matcher(items.toArrow(), window))
+
+    def describe(column: pa.Array, *finds: pa.Array) -> Values:
+        texts = Texts.of(column)
+        hits, item_ids = ([some or () for some in values.to_pylist()] for values in finds)
+        return _leaks(texts, normalised_words(texts), hits, item_ids)
+
+    # The text's digest ties the finds to the rows, whatever their ids are.
     digest = F.sha2(whole_text(), 256).alias("digest")
-    texts = docs.select("text", digest)
-    finds = [stored(_scan(texts, shard, window).drop("text")) for shard in others]
-    earlier = stored(
-        reduce(DataFrame.union, finds)
-        .groupBy("digest")
-        .agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "passages")))
-    )
-    rows = join_evenly(set_aside(docs).select("*", digest), earlier, ["digest"], sized_by=finds[0])
-    found = _scan(rows, first, window, carry_on=True)
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(size / shard_bytes)))
+    texts = docs.select(digest, whole_text().alias("text"))
+    finds = _finds_in_shards(texts, items.withColumn("shard", shard), window)
+    rows = join_evenly(set_aside(docs).select("*", digest), finds, ["digest"], how="left")
+    found = with_computed(rows, describe, LEAKS, whole_text(), F.col("hits"), F.col("item_ids"))
     added = arrow_schema(LEAKS).names
     kept = [name for name in docs.columns if name.lower() not in added]
     return found.select(*(F.col("original")[name].alias(name) for name in kept), *added)
@@ -105,16 +113,17 @@ def decontaminate(
 class _Matcher:
     """The automaton of some items, and the lexicon that turns words into its symbols."""
 
-    def __init__(self, items: Sequence[Row], window: int) -> None:
-        words = _words(Texts.of(pa.array([item.text for item in items], pa.string())))
+    def __init__(self, items: pa.Table, window: int) -> None:
+        words = normalised_words(Texts.of(items["text"]))
         self._lexicon = Lexicon()
         coded = np.split(self._lexicon.add(words.keys())[0], words.offsets[1:-1])
-        sequences = [(item.item_id, codes.tolist()) for item, codes in zip(items, coded)]
+        sequences = list(zip(items["item_id"].to_pylist(), (codes.tolist() for codes in coded)))
         self._automaton = SuffixAutomaton(sequences, window)
         self._shortest = words.per_text[words.per_text > 0].min(initial=window)
 
-    def match(self, words: Words, hits: list[list], item_ids: list[set]) -> None:
-        """Add to each text's hits, as ranges of its words, and to its item ids."""
+    def match(self, words: Words) -> tuple[list[Hits], list[set[str]]]:
+        """Each text's hits, and the ids of the items that they are from."""
+        hits, item_ids = [[] for _ in words.per_text], [set() for _ in words.per_text]
         codes = self._lexicon.find(words.keys())
         texts = np.repeat(np.arange(len(words.per_text)), words.per_text)
         # A word of no item resets the automaton, so only long runs of other words need streaming.
@@ -128,43 +137,92 @@ class _Matcher:
                 before = int(start - words.offsets[text])
                 hits[text] += [(before + end - length, before + end) for end, length, _ in found]
                 for name in {name for *_, name in found}:
-                    item_ids[text] |= self._automaton.items_of[name]
+                    item_ids[text] |= self._automaton.items_of[name] - {None}
+        return hits, item_ids
 
 
-def _scan(docs: DataFrame, items: DataFrame, window: int, carry_on: bool = False) -> DataFrame:
-    """Stream the documents through one shard. `carry_on` adds to the finds in their columns."""
-    matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(items.collect(), window))
+def _scan(docs: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Stream the documents through the one automaton of a small benchmark."""
+    shipped = docs.sparkSession.sparkContext.broadcast(matcher)
 
-    def scan(column: pa.Array, *earlier: pa.Array) -> Values:
+    def scan(column: pa.Array) -> Values:
         texts = Texts.of(column)
-        words = _words(texts)
-        ids, firsts, ends = [values.to_pylist() for values in earlier] or [[()] * len(texts)] * 3
-        hits, item_ids = [list(zip(*pair)) for pair in zip(firsts, ends)], list(map(set, ids))
-        matcher.value.match(words, hits, item_ids)
-        passages = [_passages(texts, words, text, some) for text, some in enumerate(hits)]
-        n_hit = [sum(end - first for first, end, *_ in some) for some in passages]
-        return [words.per_text, n_hit, [sorted(some - {None}) for some in item_ids], passages]
+        words = normalised_words(texts)
+        return _leaks(texts, words, *shipped.value.match(words))
+
+    return with_computed(docs, scan, LEAKS, whole_text())
+
+
+def _finds_in_shards(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The `FINDS` of each distinct text that quotes an item of any `shard`."""
+    with workspace(texts.sparkSession, "leaks") as store:
+        items = store(items)
+        windows = store(item_windows(items, window))
+        excerpts = store(suspect_excerpts(texts, windows).dropDuplicates(EXCERPT))
+        hashes = excerpts.select(*EXCERPT, F.explode("hashes").alias("hash"))
+        routes = join_evenly(hashes, windows, ["hash"]).select(*EXCERPT, "shard").distinct()
+        routed = store(routes.join(excerpts.drop("hashes"), EXCERPT))
+
+        size = F.sum(F.octet_length("digest") + F.octet_length("text"))
+        lots = store(routed.groupBy("shard").agg(F.ceil(size / LOT_BYTES).alias("n_lots")))
+        dealt = _by_lot(routed, lots, F.pmod(F.xxhash64(*EXCERPT), "n_lots"))
+        repeated = _by_lot(items, lots, F.explode(F.sequence(F.lit(0), F.col("n_lots") - 1)))
+        finds = dealt.cogroup(repeated).applyInArrow(partial(_finds_in_lot, window), FINDS)
+        gathered = (
+            F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
+            for name in ("hits", "item_ids")
+        )
+        return stored(finds.groupBy("digest").agg(*gathered))
+
+
+def _by_lot(rows: DataFrame, lots: DataFrame, lot: Column) -> GroupedData:
+    placed = join_evenly(rows, lots, ["shard"]).select(*rows.columns, lot.alias("lot"))
+    return placed.groupBy("shard", "lot")
+
+
+def _finds_in_lot(window: int, excerpts: pa.Table, items: pa.Table) -> pa.Table:
+    """Stream excerpts through one shard's automaton, and place the hits in their whole texts."""
+    matcher, hits, item_ids = _Matcher(items, window), [], []
+    for batch in batch_ranges(excerpts["text"]):
+        found, ids = matcher.match(normalised_words(Texts.of(excerpts["text"][batch])))
+        for before, some in zip(excerpts["first_word"][batch].to_pylist(), found):
+            hits.append([(before + first, before + end) for first, end in _merged(some)])
+        item_ids += map(sorted, ids)
+    return pa.table(
+        {
+            "digest": excerpts["digest"],
+            "hits": pa.array(hits, pa.list_(pa.list_(pa.int64()))),
+            "item_ids": pa.array(item_ids, pa.list_(pa.string())),
+        }
+    )
 
-    carried = ("item_ids", "passages.first_word", "passages.end_word") if carry_on else ()
-    return with_computed(docs, scan, LEAKS, whole_text(), *map(F.col, carried))
 
+def _leaks(
+    texts: Texts, words: Words, hits: Iterable[Hits], item_ids: Iterable[Iterable[str]]
+) -> Values:
+    """The columns of `LEAKS`, from each text's hits and items."""
+    passages = [_passages(texts, words, text, some) for text, some in enumerate(hits)]
+    n_hit = [sum(end - first for first, end, *_ in some) for some in passages]
+    return [words.per_text, n_hit, [sorted(some) for some in item_ids], passages]
 
-def _passages(texts: Texts, words: Words, text: int, hits: list[tuple[int, int]]) -> list[tuple]:
-    """Merge the hits of one text where they touch, and add their places in code points."""
+
+def _merged(hits: Hits) -> Hits:
+    """The hits in order, joined where they touch."""
     merged: list[list[int]] = []
     for first, end in sorted(hits):
         if merged and first <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([first, end])
+    return merged
+
+
+def _passages(texts: Texts, words: Words, text: int, hits: Hits) -> list[tuple]:
+    """The merged hits of one text, with their places in code points."""
     passages = []
-    for first, end in merged:
+    for first, end in _merged(hits):
         before = words.offsets[text]
         places = texts.offsets[text], words.starts[before + first], words.ends[before + end - 1]
         origin, start, stop = texts.code_points(np.array(places)).tolist()
         passages.append((first, end, start - origin, stop - origin))
     return passages
-
-
-def _words(texts: Texts) -> Words:
-    return texts.lowered().words(SEPARATORS)

@@ -6,9 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stormsieve.llm import decontamination, screening
 from stormsieve.llm.decontamination import decontaminate, find_leaks
 from stormsieve.llm.reports import benchmark_contamination
 from stormsieve.llm.suffix_automaton import SuffixAutomaton
+from stormsieve.llm.tables import read_corpus_table
 from stormsieve.sources.tables import literal_table
 from tests.llm.corpus import corpus_sql, documents, prose
 from tests.support import assert_rows, assert_same_rows
@@ -69,6 +71,33 @@ def test_any_number_of_shards_gives_the_same_leaks(spark, shard_bytes):
         assert {n for p in row.passages for n in range(p.start // 2, p.end // 2 + 1)} == hit
 
 
+def sorted_leaks(docs, items, **options):
+    return sorted(find_leaks(docs, items, **options).drop("text").collect())
+
+
+def test_shards_find_what_one_automaton_finds(spark, corpus):
+    docs, items = (read_corpus_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    shard_bytes = 20 * items.count() or 0.5
+    assert sorted_leaks(docs, items, shard_bytes=shard_bytes) == sorted_leaks(docs, items)
+
+
+def test_a_full_filter_and_a_much_quoted_item_change_no_result(spark, monkeypatch, tiny_limits):
+    monkeypatch.setattr(screening, "MOST_CELLS", 1)
+    monkeypatch.setattr(decontamination, "LOT_BYTES", 2000)
+    texts = [f"{prose(n, 20)} {QUESTION * (n % 3)}" for n in range(150)] + [QUESTION] * 100
+    items = benchmark(spark, [(0, QUESTION), *((n, prose(n, 15)) for n in range(1, 30))])
+    docs = documents(spark, texts)
+    assert sorted_leaks(docs, items, shard_bytes=300) == sorted_leaks(docs, items)
+
+
+def test_screening_lets_only_the_quoted_words_through(spark):
+    items = benchmark(spark, [(1, QUESTION)]).selectExpr("text", "0 as shard")
+    docs = documents(spark, [prose(1, 500), f"{prose(2, 40)} {QUESTION} {prose(3, 40)}", ""])
+    windows = screening.item_windows(items, 10)
+    found = screening.suspect_excerpts(docs.toDF("digest", "text"), windows)
+    assert_rows(found.drop("hashes"), [(1, 40, QUESTION.lower().rstrip("?"))])
+
+
 def test_passages_are_cut_and_heavily_covered_documents_dropped(spark):
     body, disguised = prose(1, 100), QUESTION.upper().replace(" ", ",\n")
     rows = [
