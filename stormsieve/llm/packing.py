@@ -27,6 +27,8 @@ from stormsieve.sources.tables import literal_table
 SEQUENCE_TOKENS = 2048
 PLACEMENT = ("sequence_id", "offset", "fixed")
 SMALLEST_SLICE = 100
+# Pieces may carry their ids, so a slice is bounded in tokens too. These take 16 MB.
+SLICE_TOKENS = 2**22
 # A length's pieces from `first` to before `stop` go to consecutive sequences, `copies` in each.
 SLOTS = """length long, first long, stop long, first_sequence long, copies long, first_offset long,
     fixed boolean"""
@@ -118,7 +120,10 @@ def _numbered(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
         lot = F.when(F.col("crowd").isNull(), lot).otherwise(F.xxhash64("row"))
     even_share = histogram.sum() // int(spark.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = min(rows_per_task(spark), max(even_share, SMALLEST_SLICE))
-    slices = [(n, math.ceil(histogram[n] / slice_rows)) for n in np.flatnonzero(histogram).tolist()]
+    slices = [
+        (length, math.ceil(histogram[length] / min(slice_rows, SLICE_TOKENS / length)))
+        for length in np.flatnonzero(histogram).tolist()
+    ]
     slices = literal_table(spark, slices, "length long, n_slices long")
     sliced = rows.join(F.broadcast(slices), "length").withColumn("slice", F.pmod(lot, "n_slices"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
