@@ -9,7 +9,7 @@ into as many shards:
 2. A shard adds up its tallies, and sends each block an *answer* with the values of its keys.
 3. Each block is read again beside its answers.
 
-So a key reaches its shard at most once per block, however frequent it is, and no count is broadcast.
+So a key reaches its shard at most once per block, however frequent it is. No count is broadcast.
 A row that is repeated very often would swell its block, so it is dealt once, with its `copies`.
 """
 
