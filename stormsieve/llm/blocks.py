@@ -11,6 +11,11 @@ into as many shards:
 
 So a key reaches its shard at most once per block, however frequent it is. No count is broadcast.
 A row that is repeated very often would swell its block, so it is dealt once, with its `copies`.
+
+Tallies from every block to every shard grow with the square of the corpus, and shrink until each
+holds one key. So beyond `MOST_DIRECT_SHARDS`, the n blocks stand in a square and send only to the
+√n *relays* of their row. A relay adds up what it gets, sends that to the √n shards of its column,
+and passes their answers back. At 100 TB a task then packs about 3,000 tallies instead of millions.
 """
 
 import math
@@ -36,7 +41,8 @@ SMALLEST_BLOCK_BYTES = 2**18
 ROW_BYTES = 64
 # A row is dealt only once if its repeats take more than this.
 MOST_REPEAT_BYTES = 2**20
-TALLY = "block int, shard int, tally binary"
+MOST_DIRECT_SHARDS = 4096
+TALLY = "sender int, receiver int, tally binary"
 ANSWER = "target int, keys binary, values binary"
 
 # Signed 64-bit keys, which may repeat, and what each occurrence counts.
@@ -47,10 +53,14 @@ Lookup = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a `doc_id`, a non-null `text`, a `block` below `count`, and their `copies`."""
+    """Rows with a `doc_id`, a non-null `text`, a `block` below `count`, and their `copies`.
+
+    Each block sends `fan_out` tallies: to the shards if that is `count`, and else to relays.
+    """
 
     rows: DataFrame
     count: int
+    fan_out: int
     n_tasks: int
     has_copies: bool
 
@@ -72,24 +82,21 @@ class Blocks:
 
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tasks = min(partitions, math.ceil(size / SMALLEST_BLOCK_BYTES))
-        count = n_tasks * math.ceil(size / n_tasks / BLOCK_BYTES)
+        count = fan_out = n_tasks * math.ceil(size / n_tasks / BLOCK_BYTES)
+        if count > MOST_DIRECT_SHARDS:
+            # An odd side also spreads keys that agree in their lowest bits.
+            fan_out = math.ceil(math.sqrt(count)) | 1
+            count = fan_out**2
         rows = rows.withColumn("block", F.pmod("row_hash", F.lit(count)).cast("int"))
-        return cls(rows.drop("row_hash"), count, n_tasks, bool(has_copies))
+        return cls(rows.drop("row_hash"), count, fan_out, n_tasks, bool(has_copies))
 
     def tallies(self, keys_of: Callable[[pa.Table], Tally]) -> DataFrame:
-        """The tally of each block for each shard. `keys_of` is called on batches of rows."""
-        n_shards, schema = self.count, arrow_schema(TALLY)
+        """The tallies that the blocks send. `keys_of` is called on batches of rows."""
+        fan_out, schema = self.fan_out, arrow_schema(TALLY)
 
         def tally(rows: pa.Table) -> pa.Table:
-            keys, counts = added_up(added_up([keys_of(batch)]) for batch in _batches(rows))
-            shards = (keys % n_shards).astype(np.min_scalar_type(n_shards))
-            order = np.argsort(shards, kind="stable")
-            groups = [order[run] for run in runs(shards[order])]
-            packed = [_pack(keys[group] // n_shards, counts[group]) for group in groups]
-            targets = [int(shards[group[0]]) for group in groups]
-            return pa.table(
-                [[rows["block"][0].as_py()] * len(groups), targets, packed], schema=schema
-            )
+            whole = added_up(added_up([keys_of(batch)]) for batch in _batches(rows))
+            return _dealt(whole, rows["block"][0].as_py(), fan_out, schema)
 
         return self._by(self.rows, "block").applyInArrow(tally, TALLY)
 
@@ -100,7 +107,7 @@ class Blocks:
         def total(shard: pa.Table) -> pa.Table:
             return pa.table(list(added_up(_unpacked(shard, n_shards))), ["key", "count"])
 
-        return self._by(tallies, "shard").applyInArrow(total, "key long, count long")
+        return self._at_shards(tallies).applyInArrow(total, "key long, count long")
 
     def answers(self, tallies: DataFrame, values: DataFrame) -> DataFrame:
         """Answer each tally from a table with one `value` per `key`."""
@@ -111,8 +118,8 @@ class Blocks:
             return _answers(shard, n_shards, lookup, schema)
 
         sharded = values.withColumn("shard", F.pmod("key", F.lit(n_shards)).cast("int"))
-        both = self._by(tallies, "shard").cogroup(self._by(sharded, "shard"))
-        return both.applyInArrow(answer, ANSWER)
+        both = self._at_shards(tallies).cogroup(self._by(sharded, "shard"))
+        return self._passed_back(tallies, both.applyInArrow(answer, ANSWER))
 
     def repeat_counts(self, tallies: DataFrame) -> DataFrame:
         """Answer each tally with the total count of those keys that occur more than once."""
@@ -122,7 +129,7 @@ class Blocks:
             keys, counts = added_up(_unpacked(shard, n_shards))
             return _answers(shard, n_shards, _lookup(keys[counts > 1], counts[counts > 1]), schema)
 
-        return self._by(tallies, "shard").applyInArrow(answer, ANSWER)
+        return self._passed_back(tallies, self._at_shards(tallies).applyInArrow(answer, ANSWER))
 
     def map_with(
         self, answers: DataFrame, compute: Callable[[pa.Table, Lookup], Values], schema: str
@@ -135,9 +142,7 @@ class Blocks:
         columns = arrow_schema(schema)
 
         def apply(rows: pa.Table, told: pa.Table) -> pa.Table:
-            lookup = _lookup(
-                from_binary(told["keys"], "<i8")[0], from_binary(told["values"], "<f8")[0]
-            )
+            lookup = _lookup_in(told)
             results = (
                 pa.table([*compute(batch, lookup), batch["copies"]], schema=columns)
                 for batch in _batches(rows)
@@ -148,6 +153,30 @@ class Blocks:
         results = both.applyInArrow(apply, schema)
         return _expanded(results) if self.has_copies else results.drop("copies")
 
+    def _at_shards(self, tallies: DataFrame) -> GroupedData:
+        """The tallies that reach each shard, from the blocks or from their relays."""
+        n_shards, fan_out, schema = self.count, self.fan_out, arrow_schema(TALLY)
+
+        def relay(received: pa.Table) -> pa.Table:
+            whole = added_up(_unpacked(received, fan_out))
+            return _dealt(whole, received["receiver"][0].as_py(), n_shards, schema)
+
+        if fan_out < n_shards:
+            tallies = self._by(tallies, "receiver").applyInArrow(relay, TALLY)
+        return self._by(tallies, "receiver")
+
+    def _passed_back(self, tallies: DataFrame, answers: DataFrame) -> DataFrame:
+        """The answers for the blocks, from those that the shards gave their senders."""
+        if self.fan_out == self.count:
+            return answers
+        fan_out, schema = self.fan_out, arrow_schema(ANSWER)
+
+        def relay(received: pa.Table, told: pa.Table) -> pa.Table:
+            return _answers(received, fan_out, _lookup_in(told), schema)
+
+        both = self._by(tallies, "receiver").cogroup(self._by(answers, "target"))
+        return both.applyInArrow(relay, ANSWER)
+
     def _by(self, rows: DataFrame, number: str) -> GroupedData:
         """Deal blocks or shards to the tasks in turn. So few keys would hash unevenly."""
         return rows.repartitionById(self.n_tasks, number).groupBy(number)
@@ -193,17 +222,28 @@ def _batches(rows: pa.Table) -> Iterator[pa.Table]:
     return (rows[batch] for batch in batch_ranges(rows["text"]))
 
 
+def _dealt(whole: Tally, sender: int, width: int, schema: pa.Schema) -> pa.Table:
+    """Part rising keys by their remainders among the `width` receivers of the sender's row."""
+    keys, counts = whole
+    columns = (keys % width).astype(np.min_scalar_type(width))
+    order = np.argsort(columns, kind="stable")
+    groups = [order[run] for run in runs(columns[order])]
+    packed = [_pack(keys[group] // width, counts[group]) for group in groups]
+    receivers = [sender - sender % width + int(columns[group[0]]) for group in groups]
+    return pa.table([[sender] * len(groups), receivers, packed], schema=schema)
+
+
 def _pack(rising: np.ndarray, counts: np.ndarray) -> bytes:
     """Gaps and counts are small, so their bytes compress well once like bytes stand together."""
     numbers = np.column_stack([np.diff(rising, prepend=0), counts]).astype("<i8", copy=False)
     return zstandard.compress(numbers.view(np.uint8).T.tobytes(), 1)
 
 
-def _unpacked(tallies: pa.Table, n_shards: int) -> Iterator[Tally]:
-    for shard, packed in zip(tallies["shard"].to_pylist(), tallies["tally"]):
+def _unpacked(tallies: pa.Table, width: int) -> Iterator[Tally]:
+    for receiver, packed in zip(tallies["receiver"].to_pylist(), tallies["tally"]):
         planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(16, -1)
         gaps, counts = np.ascontiguousarray(planes.T).view("<i8").T
-        yield np.cumsum(gaps) * n_shards + shard, counts
+        yield np.cumsum(gaps) * width + receiver % width, counts
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray) -> Lookup:
@@ -211,10 +251,14 @@ def _lookup(keys: np.ndarray, values: np.ndarray) -> Lookup:
     return lambda wanted: values_then_zero[index.get_indexer(wanted)]
 
 
-def _answers(tallies: pa.Table, n_shards: int, lookup: Lookup, schema: pa.Schema) -> pa.Table:
+def _lookup_in(answers: pa.Table) -> Lookup:
+    return _lookup(from_binary(answers["keys"], "<i8")[0], from_binary(answers["values"], "<f8")[0])
+
+
+def _answers(tallies: pa.Table, width: int, lookup: Lookup, schema: pa.Schema) -> pa.Table:
     told_keys, told_values = [], []
-    for keys, _ in _unpacked(tallies, n_shards):
+    for keys, _ in _unpacked(tallies, width):
         values = lookup(keys)
         told_keys.append(keys[values != 0].astype("<i8").tobytes())
         told_values.append(values[values != 0].tobytes())
-    return pa.table([tallies["block"], told_keys, told_values], schema=schema)
+    return pa.table([tallies["sender"], told_keys, told_values], schema=schema)
