@@ -5,11 +5,15 @@ for them. A text's likelihood is the sum over every way to cut it into pieces, s
 favoured by the one cut that a tokenizer would make. The text is read in lower case as words, each
 with one space before it; ASCII digits and marks only part words. No piece spans two words, so the
 sum factors by word, and a worker runs the forward algorithm once for each word that is new to it.
+
+Some language is always the likeliest, even for a script that none of them is written in. So a flat
+model of *foreign* text competes with them, and takes the score of such a text towards 0.
 """
 
 import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +45,11 @@ SEPARATOR_PATTERN = r"[\p{ASCII}&&[^A-Za-z]]+"
 MOST_LANGUAGES = 250
 # Each language spreads this much of its probability evenly, so that no piece is impossible.
 SMOOTHING = 1e-3
+# A piece that no language has used gives these odds for foreign text if it has a new character,
+# and against it if not. So names and jargon in a known script are not foreign.
+FOREIGN_ODDS = 2
+# The space and UTF-8's continuation bytes. Pieces of only these are familiar in any script.
+SCRIPTLESS = b" " + bytes(range(0x80, 0xC0))
 # A lattice is built for so many bytes times languages at once.
 LATTICE_CELLS = 2**19
 
@@ -95,7 +104,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language as `lang_pred`, and its posterior probability as `score`.
 
     Only `text` is read. If it is null or has no letter, or the model knows no language, the result
-    is `und` with the score 0. A tie goes to the language that sorts first. Every row is kept.
+    is `und` with the score 0. A tie goes to the language that sorts first. A text in a script that
+    the model has not seen scores close to 0. Every row is kept.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -105,9 +115,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return [[UNDETERMINED] * len(column), np.zeros(len(column))]
         words = Texts.of(column).words(SEPARATORS)
         packed = remembered(_word_scores, model).results(words.raw, words.starts, words.ends)
-        scores = from_binary(packed, "<f4")[0].reshape(-1, len(model.languages))
-        joint = sums(scores, words.offsets) + model.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        scores = from_binary(packed, "<f4")[0].reshape(-1, len(model.languages) + 1)
+        likelihoods = sums(scores, words.offsets)
+        joint, foreign = likelihoods[:, :-1] + model.log_priors, likelihoods[:, -1]
+        evidence = np.logaddexp(np.logaddexp.reduce(joint, axis=1), foreign)
+        posterior = np.exp(joint.max(axis=1) - evidence)
         known = column.is_valid().to_numpy(zero_copy_only=False)
         best = np.array(model.languages, object)[joint.argmax(axis=1)]
         return [np.where(known, best, UNDETERMINED), np.where(known, posterior, 0.0)]
@@ -124,8 +136,8 @@ def keep_languages(
 ) -> DataFrame:
     """The unchanged rows in a `wanted` language, by default any, with at least `min_score`.
 
-    Null texts and those without a letter always go. A model that had no labels to learn from cannot
-    judge the other texts, so they stay.
+    Null texts and those without a letter always go, and those in an unseen script score too low. A
+    model that had no labels to learn from cannot judge texts with a letter, so they stay.
     """
     if not model.languages:
         return docs.where(_has_letter())
@@ -158,12 +170,13 @@ def _improved(words: DataFrame, trie: Broadcast, log_probabilities: np.ndarray)
 
 
 def _word_scores(model: LanguageModel) -> SpanCache:
-    """A worker's memory of each word's log likelihood in every language."""
-    width = len(model.languages)
+    """A worker's memory of each word's log likelihood in every language, and last as foreign."""
+    log_probabilities = np.column_stack([model.log_probabilities, _foreign_model(model)])
+    width = log_probabilities.shape[1]
 
     def score(words: list[bytes]) -> pa.Array:
         lattices = _lattices(model.trie, [word.decode() for word in words], width)
-        scores = [lattice.log_likelihoods(model.log_probabilities) for _, lattice in lattices]
+        scores = [lattice.log_likelihoods(log_probabilities) for _, lattice in lattices]
         return to_binary(
             np.concatenate(scores, dtype="<f4").ravel(), width * np.arange(len(words) + 1)
         )
@@ -171,6 +184,17 @@ def _word_scores(model: LanguageModel) -> SpanCache:
     return SpanCache(score)
 
 
+def _foreign_model(model: LanguageModel) -> np.ndarray:
+    """The log probability of each piece in a script that none of the languages uses."""
+    pieces, best = model.trie.pieces, model.log_probabilities.max(axis=1)
+    unused, odds = np.log(SMOOTHING / len(pieces)), np.log(FOREIGN_ODDS)
+    spelled = [piece.decode(errors="surrogateescape") for piece in pieces]
+    known = set().union(*compress(spelled, best > unused + odds))
+    flat = np.where(list(map(known.issuperset, spelled)), unused - odds, unused + odds)
+    scriptless = [not piece.strip(SCRIPTLESS) for piece in pieces]
+    return np.where(scriptless, best, flat).astype(np.float32)
+
+
 def _lattices(trie: PieceTrie, words: list[str], width: int) -> Iterator[tuple[slice, Lattice]]:
     """Lattices of runs of the words, each small enough for `width` numbers per node."""
     spelled = [f" {word.lower()}".encode() for word in words]

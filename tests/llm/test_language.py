@@ -114,6 +114,24 @@ def test_filter_keeps_wanted_languages_with_their_columns(spark, model):
     assert_rows(keep_languages(docs, model, ["de"]), rows[:2], schema)
 
 
+def test_unseen_scripts_are_rejected_but_quotations_and_jargon_are_not(spark, model):
+    greek, korean = prose(1, 60, "κα λη μέ ρα το ση"), prose(2, 60, "한 국 어 사 람 들")
+    quoting = f"{prose(3, 40, SYLLABLES['en'])} {greek}"
+    jargon = "The gardener is watering ferns in the northern greenhouse on an early morning."
+    docs = documents(spark, [greek, korean, quoting, jargon])
+    rows = identify_language(docs, model).orderBy("doc_id").collect()
+    assert all(row.lang_pred in SYLLABLES for row in rows)
+    assert [row.score for row in rows] == pytest.approx([0, 0, 1, 1], abs=1e-3)
+    assert_rows(keep_languages(docs, model), [(2, quoting), (3, jargon)])
+
+
+def test_unseen_words_in_a_known_script_are_not_foreign(spark):
+    pangram = literal_table(spark, [(1, "A quick brown fox jumps over the lazy dog", "en")], SCHEMA)
+    english = LanguageModel.fit(pangram, vocabulary_file(LANGUAGE_PIECES))
+    docs = documents(spark, ["Electromagnetic radiation converts chemical energy"])
+    assert_same_rows(keep_languages(docs, english), docs)
+
+
 def test_without_labels_only_letterless_texts_go(spark):
     docs = literal_table(spark, [(1, "some words", None), (2, "42", None)], SCHEMA)
     unlabelled = LanguageModel.fit(docs, vocabulary_file(LANGUAGE_PIECES))
