@@ -36,8 +36,12 @@ def escape_glob(path: str) -> str:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern; none if the folder is missing."""
-    file_system, target = resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(target) or []]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def matching_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The paths that `matching` gives, each with its bytes, from one listing."""
+    return {each.getPath().toString(): each.getLen() for each in _glob(spark, folder, pattern)}
 
 
 def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[FileInfo]:
@@ -103,3 +107,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not file_system.rename(unfinished, target):
         raise OSError(f"Could not finish writing {path}.")
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Iterable[JavaObject]:
+    file_system, target = resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(target) or []
