@@ -24,6 +24,9 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 LINK = re.compile(r"""\shref\s*=\s*(?:"([^"]*)|'([^']*)|(\S+))""", re.IGNORECASE)
+# A decimal character reference with more digits than any code point has. Its first eight, after
+# leading zeros, say all that matters.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # The HTML elements that start a new line.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br dd details div dl dt fieldset figcaption figure
@@ -95,7 +98,7 @@ class Page:
             elif name == "title":
                 titles.append(_tidy(content))
             elif name == "a" and (link := LINK.search(attributes)):
-                links.append(html.unescape(link[link.lastindex]))
+                links.append(_unescaped(link[link.lastindex]))
             if text:
                 lines[-1].append(text)
         tidy = (_tidy("".join(line)) for line in lines if line)
@@ -104,10 +107,15 @@ class Page:
 
 def _tidy(text: str) -> str:
     """Resolve character references, and make each run of white space one space."""
-    text = html.unescape(text).strip()
+    text = _unescaped(text).strip()
     return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
+def _unescaped(text: str) -> str:
+    """Resolve character references, even those with more digits than Python turns into a number."""
+    return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _without_chunking(body: bytes) -> bytes:
     """Some crawlers undo the chunks but keep the header. Such a body is returned as it is."""
     chunks, place = [], 0
