@@ -4,7 +4,7 @@ Both name their response in `WARC-Refers-To`, and keep its target URI and date.
 digests as `WARC-Refers-To-Block-Digest` and `WARC-Refers-To-Payload-Digest`, computed if the
 crawler gave none. The metadata block is JSON with every WARC and HTTP header field of the response
 in order, and the page's title and links. A derivative's own id follows from its response, so a
-rerun or a retried task writes the same records. Nothing is shuffled.
+rerun or a retried task writes the same records. Only oversized archives are shuffled.
 """
 
 import json

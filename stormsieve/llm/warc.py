@@ -8,6 +8,7 @@ Files are streamed a record at a time, one file per task.
 import base64
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from stormsieve.errors import MissingInputError, SchemaError
 from stormsieve.llm.arrays import BATCH_BYTES, batch_ranges
 from stormsieve.llm.workers import ship_package
-from stormsieve.sources.files import exists, matching
+from stormsieve.sources.files import exists, matching_sizes
 from stormsieve.sources.tables import literal_table
 from stormsieve.sources.task_files import new_file, new_folder, one_task_each, open_file, shared_uri
 
@@ -31,6 +32,9 @@ VERSION = "WARC/1.1"
 BLANK_LINE = b"\r\n\r\n"
 FILE_PATTERN = "*.{warc,warc.gz}"
 GZIP_WINDOW = 31
+# Crawlers close an archive at about 1 GB. A much larger one would hold up a job.
+LARGE_ARCHIVE_BYTES = 2 * 2**30
+SHARES_PER_LARGE_ARCHIVE = 16
 FIELD = re.compile(r"^([^\s:]+)[ \t]*:[ \t]*([^\r\n]*)", re.MULTILINE)
 FOLD = re.compile(r"\r?\n[ \t]+")
 
@@ -73,11 +77,15 @@ def header_field(name: str) -> Column:
 
 
 def read_warc(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> DataFrame:
-    """The records of a folder's plain or gzipped archives. A damaged one is a named error."""
+    """The records of a folder's plain or gzipped archives. A damaged one is a named error.
+
+    Without an index, an archive can only be read from its start. The records of oversized ones are
+    therefore dealt out to many tasks, which share all further work on them.
+    """
     if not exists(spark, folder):
         raise MissingInputError(f"The archive folder {folder} does not exist.")
     ship_package(spark)
-    uris = [(shared_uri(spark, path),) for path in sorted(matching(spark, folder, pattern))]
+    sizes = matching_sizes(spark, folder, pattern)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
@@ -87,7 +95,16 @@ def read_warc(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) ->
             except (ValueError, OSError) as error:
                 raise SchemaError(f"The archive {uri} cannot be read: {error}") from error
 
-    return one_task_each(literal_table(spark, uris, "uri string")).mapInArrow(read, RECORDS)
+    def records_of(paths: Iterable[str]) -> DataFrame:
+        uris = [(shared_uri(spark, path),) for path in sorted(paths)]
+        return one_task_each(literal_table(spark, uris, "uri string")).mapInArrow(read, RECORDS)
+
+    large = {path: size for path, size in sizes.items() if size > LARGE_ARCHIVE_BYTES}
+    records = records_of(sizes.keys() - large.keys())
+    if not large:
+        return records
+    n_tasks = math.ceil(SHARES_PER_LARGE_ARCHIVE * sum(large.values()) / LARGE_ARCHIVE_BYTES)
+    return records.union(records_of(large).repartition(n_tasks))
 
 
 def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:

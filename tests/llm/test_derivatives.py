@@ -9,8 +9,10 @@ from html.parser import HTMLParser
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from stormsieve.errors import MissingInputError
+from stormsieve.llm import warc
 from stormsieve.llm.derivatives import build_derivatives, derive_records, describe_derivatives
 from stormsieve.llm.warc import RECORDS, Record, read_warc, write_warc
 from stormsieve.llm.web_pages import BLOCK_TAGS, Page, Response
@@ -88,6 +90,24 @@ def test_records_survive_a_round_trip_as_separate_gzip_members(spark, tmp_path):
     assert records[0].header.count("\nWARC-Type") == 1
 
 
+def test_the_records_of_an_oversized_archive_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    records = [response(n, http(HTML)) for n in range(90)]
+    for name, some in {"small": records[:3], "large": records[3:]}.items():
+        content = b"".join(b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), block) for head, block in some)
+        (tmp_path / f"{name}.warc").write_bytes(content)
+    monkeypatch.setattr(warc, "LARGE_ARCHIVE_BYTES", len(content) - 1)
+    found = read_warc(spark, str(tmp_path))
+    assert_rows(found, records, RECORDS)
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) < 10
+    assert build_derivatives(spark, str(tmp_path)).count() == 2 * len(records)
+
+
+def test_character_references_of_any_length_are_resolved():
+    padded, endless = f"&#{'0' * 5000}65;", f"&#{'1' * 5000};"
+    page = Page.parse(f"<a href='{endless}'>{padded}{endless}&#000000000;&#66;")
+    assert (page.text, page.links) == ("A\ufffd\ufffdB", ("\ufffd",))
+
+
 def test_odd_records_have_defined_derivatives(spark):
     twice = response(1, http(b""), uri=None)
     records = [
