@@ -108,24 +108,26 @@ class Formats:
 def labelled_examples(docs: DataFrame, sample_bytes: int = 64 * 2**20) -> DataFrame:
     """`kind` and `value` of the pattern matches, and as `ordinary` the other candidates.
 
-    They come from whole documents that are drawn at random, about `sample_bytes` of them.
+    The matches come from every document, because credentials may be rare. Ordinary words are
+    plentiful, so they come from whole documents drawn at random, about `sample_bytes` of them.
     """
     texts = ids_and_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
-    def label(column: pa.Array) -> Values:
+    def label(column: pa.Array, in_sample: pa.Array) -> Values:
         batch = Texts.of(column)
         matches = _pattern_spans(batch)
         spans = [(start, end, KINDS[kind]) for start, kind, end, _ in matches]
-        spans += [(start, end, ORDINARY) for start, end in _candidates(batch, matches)]
+        others = _candidates(batch, matches, in_sample.to_numpy(zero_copy_only=False))
+        spans += [(start, end, ORDINARY) for start, end in others]
         spans.sort()
         found = [(kind, batch.raw[start:end]) for start, end, kind in spans]
         offsets = np.searchsorted([start for start, *_ in spans], batch.offsets)
         return [[found[first:stop] for first, stop in pairwise(offsets)]]
 
     schema = "found array<struct<kind: string, value: string>>"
-    sample = texts.where(drawn(sample_bytes / size))
-    return with_computed(sample, label, schema, F.col("text")).select(F.inline("found"))
+    labelled = with_computed(texts, label, schema, F.col("text"), drawn(sample_bytes / size))
+    return labelled.select(F.inline("found"))
 
 
 def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = MIN_BITS) -> DataFrame:
@@ -190,18 +192,27 @@ def _pattern_spans(texts: Texts) -> list[Span]:
     return sorted(spans)
 
 
-def _candidates(texts: Texts, matches: list[Span]) -> list[tuple[int, int]]:
-    """The start and end of each candidate that does not lie within one of the matches."""
+def _candidates(
+    texts: Texts, matches: list[Span], wanted: np.ndarray | None = None
+) -> list[tuple[int, int]]:
+    """The start and end of each candidate that does not lie within one of the matches.
+
+    `wanted` flags the texts to look in, by default all.
+    """
     starts = [start for start, *_ in matches]
     furthest = [0, *accumulate((end for _, _, end, _ in matches), max)]
-    runs = _long_runs(texts, ALPHABET)
+    runs = _long_runs(texts, ALPHABET, wanted)
     spans = (match.span() for run in runs for match in CANDIDATE.finditer(texts.raw, *run))
     return [(start, end) for start, end in spans if furthest[bisect_right(starts, start)] < end]
 
 
-def _long_runs(texts: Texts, members: bytes) -> Iterator[tuple[int, int]]:
+def _long_runs(
+    texts: Texts, members: bytes, wanted: np.ndarray | None = None
+) -> Iterator[tuple[int, int]]:
     runs = texts.words(all_but(members))
     long = runs.ends - runs.starts >= SHORTEST_RUN
+    if wanted is not None:
+        long &= np.repeat(wanted, runs.per_text)
     return zip(runs.starts[long].tolist(), runs.ends[long].tolist())
 
 
