@@ -12,8 +12,9 @@ alphabet, separators and a length are all learned.
 import math
 import string
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 
@@ -30,9 +31,16 @@ CLASSES = (
     *MARKS,
 )
 MEMBERSHIP = np.array([[chr(code) in members for code in range(128)] for members in CLASSES], float)
-EDGE_OF = bytes(code if chr(code) in MARKS else ord("a") for code in range(256))
+LETTER_EDGE = ord("a")
+EDGE_OF = bytes(code if chr(code) in MARKS else LETTER_EDGE for code in range(256))
 ALPHABET = "".join(CLASSES[1:]).encode()
 SIGNIFICANCE = 0.01
+# A long random token is apt to take some step that no example took. Once a string has followed a
+# format this far, such a step only counts as one in a million.
+STRICT_LENGTH = 64
+UNSEEN_BITS = -20.0
+# For each character, the counts of a state that has seen just that one.
+ONCE = list(np.eye(128, dtype=np.int32))
 
 
 @dataclass(frozen=True)
@@ -48,6 +56,9 @@ class Automaton:
         tolerance = math.sqrt(math.log(2 / significance) / 2)
         kept = [_prefix_tree(examples)]
         numbers = {kept[0]: 0}
+        # For a subtree, the path to its known difference from each kept state. Successors inherit
+        # these until the next merge, or else the work would be cubic in the examples' length.
+        known: dict[_Node, dict[_Node, bytes]] = {}
         while frontier := [
             (state, edge)
             for state in kept
@@ -55,13 +66,18 @@ class Automaton:
             if state.edges[edge] not in numbers
         ]:
             parent, edge = max(frontier, key=lambda step: step[0].edges[step[1]].counts.sum())
-            child = parent.edges[edge]
-            if twin := next((state for state in kept if _alike(state, child, tolerance)), None):
+            differences = known.pop(parent.edges[edge], {})
+            child = parent.successor(edge)
+            if twin := _twin(kept, child, tolerance, differences):
                 parent.edges[edge] = twin
                 _fold(twin, child)
+                known.clear()
             else:
                 numbers[child] = len(kept)
                 kept.append(child)
+                for state, path in differences.items():
+                    if path:
+                        known.setdefault(child.edges[path[0]], {})[state.edges[path[0]]] = path[1:]
         edges = [{edge: numbers[child] for edge, child in state.edges.items()} for state in kept]
         return cls([_smoothed_bits(state.counts) for state in kept], edges)
 
@@ -73,49 +89,109 @@ class Automaton:
         return cls([_smoothed_bits(counts)], [dict.fromkeys(EDGE_OF, 0)])
 
     def log2_probability(self, value: bytes) -> float:
-        """How likely the automaton is to write just this string. Minus infinity if it cannot."""
+        """How likely the automaton is to write just this string.
+
+        Minus infinity if it cannot, and that shows within the first `STRICT_LENGTH` characters.
+        """
         state, total = 0, 0.0
-        for code in value:
+        for code in value[:STRICT_LENGTH]:
             total += self.bits[state][code]
             if total == -math.inf:
                 return total
             state = self.edges[state][EDGE_OF[code]]
-        return total + self.bits[state][END]
+        if len(value) <= STRICT_LENGTH:
+            return total + self.bits[state][END]
+        for code in value[STRICT_LENGTH:]:
+            total += max(self.bits[state][code], UNSEEN_BITS)
+            edges = self.edges[state]
+            state = edges.get(EDGE_OF[code], edges.get(LETTER_EDGE, state))
+        return total + max(self.bits[state][END], UNSEEN_BITS)
 
 
 @dataclass(eq=False)
 class _State:
     counts: np.ndarray = field(default_factory=lambda: np.zeros(128, np.int32))
-    edges: dict[int, "_State"] = field(default_factory=dict)
+    edges: dict[int, "_Node"] = field(default_factory=dict)
+
+    def successor(self, edge: int) -> "_State":
+        """The state that an edge leads to, in the form that can be changed."""
+        if isinstance(tail := self.edges[edge], _Tail):
+            self.edges[edge] = _State(tail.counts.copy(), tail.edges)
+        return self.edges[edge]
+
+
+@dataclass(eq=False, slots=True)
+class _Tail:
+    """The states that only one example passes from `place` on, without a table for each."""
+
+    example: bytes
+    place: int = 0
+
+    @property
+    def counts(self) -> np.ndarray:
+        return ONCE[self.example[self.place] if self.place < len(self.example) else END]
+
+    @property
+    def edges(self) -> dict[int, "_Node"]:
+        if self.place == len(self.example):
+            return {}
+        return {EDGE_OF[self.example[self.place]]: _Tail(self.example, self.place + 1)}
+
+
+_Node = _State | _Tail
 
 
 def _prefix_tree(examples: Iterable[bytes]) -> _State:
     root = _State()
     for example in examples:
-        state = root
-        for code in example:
-            state.counts[code] += 1
-            if EDGE_OF[code] not in state.edges:
-                state.edges[EDGE_OF[code]] = _State()
-            state = state.edges[EDGE_OF[code]]
-        state.counts[END] += 1
+        _fold(root, _Tail(example))
     return root
 
 
-def _alike(state: _State, subtree: _State, tolerance: float) -> bool:
-    """Whether the shares of all characters and classes agree, here and in all common successors."""
-    pairs = deque([(state, subtree)])
+def _twin(
+    kept: list[_State], subtree: _State, tolerance: float, differences: dict[_Node, bytes]
+) -> _State | None:
+    """The first kept state that is like the subtree. Those before it are added to `differences`."""
+    for state in kept:
+        if state not in differences:
+            if (path := _difference(state, subtree, tolerance)) is None:
+                return state
+            differences[state] = path
+    return None
+
+
+def _difference(state: _State, subtree: _State, tolerance: float) -> bytes | None:
+    """The edges to where the shares of a character or class disagree, or None if they never do."""
+    pairs, size = _common_successors(state, subtree, tolerance), 1
+    while batch := list(islice(pairs, size)):
+        first, second, paths = zip(*batch)
+        first, second = np.array(first), np.array(second)
+        m, n = first.sum(axis=1), second.sum(axis=1)
+        gaps = first / m[:, None] - second / n[:, None]
+        widest = np.maximum(abs(gaps).max(axis=1), abs(gaps @ MEMBERSHIP.T).max(axis=1))
+        if (unlike := widest > tolerance * (m**-0.5 + n**-0.5)).any():
+            return paths[unlike.argmax()]
+        size = min(4 * size, 64)
+    return None
+
+
+def _common_successors(
+    state: _State, subtree: _State, tolerance: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    """The counts of each pair of states that the same edges reach, and those edges."""
+    pairs = deque([(state, subtree, b"")])
     while pairs:
-        first, second = pairs.popleft()
-        m, n = first.counts.sum(), second.counts.sum()
-        gaps = first.counts / m - second.counts / n
-        if max(abs(gaps).max(), abs(MEMBERSHIP @ gaps).max()) > tolerance * (m**-0.5 + n**-0.5):
-            return False
-        pairs.extend((first.edges[e], second.edges[e]) for e in second.edges if e in first.edges)
-    return True
+        first, second, path = pairs.popleft()
+        # Shares differ by at most one, so a single example is then like anything.
+        if tolerance >= 1 and (isinstance(first, _Tail) or isinstance(second, _Tail)):
+            continue
+        yield first.counts, second.counts, path
+        for edge, child in second.edges.items():
+            if edge in first.edges:
+                pairs.append((first.edges[edge], child, path + edge.to_bytes()))
 
 
-def _fold(state: _State, subtree: _State) -> None:
+def _fold(state: _State, subtree: _Node) -> None:
     """Add a subtree's counts to the states that the same strings reach from `state`."""
     pairs = deque([(state, subtree)])
     while pairs:
@@ -123,7 +199,7 @@ def _fold(state: _State, subtree: _State) -> None:
         target.counts += source.counts
         for edge, child in source.edges.items():
             if edge in target.edges:
-                pairs.append((target.edges[edge], child))
+                pairs.append((target.successor(edge), child))
             else:
                 target.edges[edge] = child
 

@@ -7,8 +7,8 @@ Three patterns find the secrets that announce themselves:
 - `hex`: 16 or more lower-case hexadecimal digits
 
 Their matches, or any other labelled credentials, teach one probabilistic automaton per kind. Every
-long run of key characters in the corpus is then a candidate, and is reported as `learned` if some
-kind explains it far better than the corpus's ordinary long words do. So a key is found without the
+run of 12 or more key characters is then a candidate, and is reported as `learned` if some kind
+explains it far better than the corpus's ordinary long words do. So a key is found without the
 `token =` that gave its like away elsewhere.
 """
 
@@ -50,13 +50,16 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX_DIGITS = b"0123456789abcdef"
 SHORTEST_VALUE = 12
-SHORTEST_RUN = 16
+SHORTEST_HEX = 16
 # Within a run of key characters: no dots at either end, and equals signs only as padding.
-CANDIDATE = re.compile(rb"[^.=][^=]{%d,}[^.=]=*" % (SHORTEST_RUN - 2))
+CANDIDATE = re.compile(rb"[^.=](?:[^=]*[^.=])?=*")
 
 # A learned format must explain a candidate about a million times better than ordinary text does.
 MIN_BITS = 20.0
-LONGEST_EXAMPLE = 128
+# Tokens travel in HTTP header fields, which servers commonly limit to this size.
+LONGEST_EXAMPLE = 8_192
+# A longer run is no word, and a few such would outweigh all words in the model of ordinary text.
+LONGEST_WORD = 128
 FEWEST_EXAMPLES = 10
 MOST_KINDS = 200
 # A kind's examples are drawn from this many lots, so that no one task sees them all.
@@ -75,26 +78,37 @@ class Formats:
     ordinary: tuple[Automaton, ...]
 
     @classmethod
-    def learn(cls, examples: DataFrame, per_kind: int = 1_000) -> "Formats":
+    def learn(
+        cls, examples: DataFrame, per_kind: int = 1_000, longest_example: int = LONGEST_EXAMPLE
+    ) -> "Formats":
         """Learn from rows of `kind` and `value`. The kind `ordinary` marks what is no secret.
 
         Each kind is learned from at most `per_kind` distinct values, chosen by a hash, and needs
-        at least ten. Nulls, values of over 128 characters and those with characters outside the
-        key alphabet are no examples. Without examples, scans find only what the patterns do.
+        at least ten. Nulls and values with characters outside the key alphabet are no examples.
+        Nor are those of over `longest_example` characters, so that encoded files cannot fill the
+        memory; scans still score any length. Without examples, they find only what the patterns do.
+
+        Ordinary examples are words of up to 128 characters, less the bare keys among them.
         """
-        shape = rf"\A[{re.escape(ALPHABET.decode())}]{{1,{LONGEST_EXAMPLE}}}\z"
+        shape = rf"\A[{re.escape(ALPHABET.decode())}]{{1,{longest_example}}}\z"
         usable = examples.select("kind", "value").dropna().where(F.col("value").rlike(shape))
+        usable = usable.where((F.col("kind") != ORDINARY) | (F.length("value") <= LONGEST_WORD))
         n_lots, draw = min(LOTS, per_kind), F.xxhash64("value")
         dealt = usable.distinct().withColumn("lot", F.pmod(draw, F.lit(n_lots)))
         chosen = top_rows(dealt, ["kind", "lot"], [draw, "value"], per_kind // n_lots, "place")
         values = defaultdict(list)
         for kind, value, *_ in sorted(collect_at_most(chosen, MOST_KINDS * per_kind, "examples")):
             values[kind].append(value.encode())
-        words = [_in_plain_case(word) for word in values.pop(ORDINARY, [])]
-        return cls(
-            {kind: Automaton.infer(v) for kind, v in values.items() if len(v) >= FEWEST_EXAMPLES},
-            (Automaton.memoryless(words), *([Automaton.infer(words)] if words else [])),
-        )
+        words = values.pop(ORDINARY, [])
+        kinds = {k: Automaton.infer(v) for k, v in values.items() if len(v) >= FEWEST_EXAMPLES}
+        # Bare keys would teach that their own format is ordinary. The words that fit no format
+        # tell them from the rest, provided that they are the majority and so stand for the text.
+        unsifted = cls(kinds, (Automaton.memoryless(words),))
+        plain = [word for word in words if unsifted.evidence(word) == -np.inf]
+        if len(words) / 2 < len(plain) < len(words):
+            sieve = cls(kinds, _word_models(plain))
+            words = [word for word in words if sieve.evidence(word) < MIN_BITS]
+        return cls(kinds, _word_models(words))
 
     def evidence(self, value: bytes) -> float:
         """The log2 of how much likelier a string is as a credential than as ordinary text."""
@@ -181,7 +195,8 @@ def _secrets(texts: Texts, formats: Formats, min_bits: float) -> list[list[tuple
 def _pattern_spans(texts: Texts) -> list[Span]:
     """The leftmost matches of each pattern that do not overlap, in bytes of the batch, in order."""
     assign, access, hexadecimal = range(len(PATTERN_KINDS))
-    spans = [(start, hexadecimal, end, None) for start, end in _long_runs(texts, HEX_DIGITS)]
+    runs = _long_runs(texts, HEX_DIGITS, SHORTEST_HEX)
+    spans = [(start, hexadecimal, end, None) for start, end in runs]
     lowered = texts.raw.lower()
     for bounds in pairwise(texts.offsets.tolist()):
         for match in ASSIGNMENT.finditer(lowered, *bounds):
@@ -201,21 +216,27 @@ def _candidates(
     """
     starts = [start for start, *_ in matches]
     furthest = [0, *accumulate((end for _, _, end, _ in matches), max)]
-    runs = _long_runs(texts, ALPHABET, wanted)
+    runs = _long_runs(texts, ALPHABET, SHORTEST_VALUE, wanted)
     spans = (match.span() for run in runs for match in CANDIDATE.finditer(texts.raw, *run))
-    return [(start, end) for start, end in spans if furthest[bisect_right(starts, start)] < end]
+    long = ((start, end) for start, end in spans if end - start >= SHORTEST_VALUE)
+    return [(start, end) for start, end in long if furthest[bisect_right(starts, start)] < end]
 
 
 def _long_runs(
-    texts: Texts, members: bytes, wanted: np.ndarray | None = None
+    texts: Texts, members: bytes, shortest: int, wanted: np.ndarray | None = None
 ) -> Iterator[tuple[int, int]]:
     runs = texts.words(all_but(members))
-    long = runs.ends - runs.starts >= SHORTEST_RUN
+    long = runs.ends - runs.starts >= shortest
     if wanted is not None:
         long &= np.repeat(wanted, runs.per_text)
     return zip(runs.starts[long].tolist(), runs.ends[long].tolist())
 
 
+def _word_models(words: list[bytes]) -> tuple[Automaton, ...]:
+    words = [_in_plain_case(word) for word in words]
+    return Automaton.memoryless(words), *([Automaton.infer(words)] if words else [])
+
+
 def _in_plain_case(value: bytes) -> bytes:
     """A word is as ordinary in capitals, or with a capital first, as it is in lower case."""
     return value.lower() if value.isupper() or value.istitle() else value
