@@ -50,6 +50,11 @@ def derive_records(records: DataFrame) -> DataFrame:
     gets a conversion record, and the two name each other in `WARC-Concurrent-To`. A null block is
     empty and so is no HTTP. Other record types and null headers give nothing, a missing field stays
     missing, repeated responses give repeated derivatives, and further columns are ignored.
+
+    A compressed or chunked body that breaks off is converted as far as it goes, and the metadata
+    says so in `conversion_incomplete`. One that cannot be decoded has no conversion, nor has one
+    that inflates beyond 256 MiB, which is taken for a decompression bomb. Whenever there is no
+    conversion, the metadata gives the reason in `conversion_skipped`.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +87,7 @@ def _derivatives(source: Record) -> Iterator[Record]:
     fields = parse_fields(source.header)
     given = {name.lower(): value for name, value in reversed(fields)}
     response = Response.parse(source.block)
-    page = response and _page(response)
+    page, problem = _page(response)
     payload = response.payload if response else source.block
     shared = {
         "WARC-Date": given.get("warc-date"),
@@ -96,6 +101,8 @@ def _derivatives(source: Record) -> Iterator[Record]:
         metadata |= {"http_status": response.status, "http_header": response.fields}
     if page:
         metadata |= {"title": page.title, "links": page.links}
+    if problem:
+        metadata["conversion_incomplete" if page else "conversion_skipped"] = problem
 
     origin = " ".join(map(str, shared.values()))
     kinds = ("metadata", "conversion") if page else ("metadata",)
@@ -116,8 +123,14 @@ def _derivatives(source: Record) -> Iterator[Record]:
         yield record("conversion", "metadata", "text/plain; charset=utf-8", page.text)
 
 
-def _page(response: Response) -> Page | None:
+def _page(response: Response | None) -> tuple[Page | None, str | None]:
+    """The page, and the reason if there is none or only its start."""
+    if response is None:
+        return None, "block is not an HTTP response"
     media_type = response.field("content-type").partition(";")[0].strip()
-    if media_type not in (*HTML_TYPES, "text/plain") or (content := response.content()) is None:
-        return None
-    return Page.parse(content) if media_type in HTML_TYPES else Page(content)
+    if media_type not in (*HTML_TYPES, "text/plain"):
+        return None, "media type is neither HTML nor plain text"
+    decoded = response.decoded()
+    if (text := decoded.text) is None:
+        return None, decoded.problem
+    return Page.parse(text) if media_type in HTML_TYPES else Page(text), decoded.problem

@@ -5,12 +5,17 @@ import re
 import zlib
 from dataclasses import dataclass
 
+import pyarrow as pa
+
 from stormsieve.llm.warc import parse_fields
 
 # A compressed body that grows beyond this is taken for a decompression bomb.
 LARGEST_BODY_BYTES = 2**28
+ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+GZIP_MAGIC = b"\x1f\x8b"
 HEAD_END = re.compile(rb"\r?\n\r?\n")
 CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+EXACT_CHUNK_SIZE = re.compile(rb"[0-9a-fA-F]+ *(?:;[^\n]*)?\r\n")
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 CHARSET_SEARCH_BYTES = 1024
 
@@ -35,6 +40,14 @@ BLOCK_TAGS = frozenset(
 )
 
 
+@dataclass(frozen=True)
+class Decoded:
+    """A payload's text. If that is only its start, or is None, `problem` says why."""
+
+    text: str | None
+    problem: str | None = None
+
+
 @dataclass(frozen=True)
 class Response:
     """An HTTP response: its status line, its header fields, and its payload as it was sent."""
@@ -57,17 +70,28 @@ class Response:
         return next((value.lower() for key, value in self.fields if key.lower() == name), "")
 
     def content(self) -> str | None:
-        """The payload as text, or None if its coding cannot be undone.
+        """The payload as text, or None if its coding cannot be undone."""
+        return self.decoded().text
+
+    def decoded(self) -> Decoded:
+        """Undo chunks and any series of gzip, deflate, br and zstd, as far as the payload goes.
 
+        There is no text if it is undecodable, or inflates beyond `LARGEST_BODY_BYTES`.
         The charset is that of the header, or else of the page's start, or else UTF-8.
         """
-        body = self.payload
+        listed = self.field("content-encoding").replace(",", " ").split()
+        codings = [coding for coding in listed if coding != "identity"]
+        body, whole = self.payload, True
         if "chunked" in self.field("transfer-encoding"):
-            body = _without_chunking(body)
-        if self.field("content-encoding") not in ("", "identity"):
-            body = _inflated(body)
-        if body is None:
-            return None
+            body, whole = _without_chunking(body, compressed=bool(codings))
+        while codings and body:
+            coding = codings.pop()
+            body, ended = (_unpacked if coding in ARROW_CODECS else _inflated)(body, coding)
+            if len(body) > LARGEST_BODY_BYTES:
+                return Decoded(None, f"body inflates beyond {LARGEST_BODY_BYTES} bytes")
+            if not (body or ended):
+                return Decoded(None, f"body cannot be decoded as {coding}")
+            whole &= ended
         named = CHARSET.search(
             b"%b %b" % (self.field("content-type").encode(), body[:CHARSET_SEARCH_BYTES])
         )
@@ -75,7 +99,8 @@ class Response:
             text = body.decode(named[1].decode() if named else "utf-8", "replace")
         except (LookupError, UnicodeError):
             text = body.decode("utf-8", "replace")
-        return text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+        text = text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+        return Decoded(text, None if whole else "body breaks off before its end")
 
 
 @dataclass(frozen=True)
@@ -116,24 +141,56 @@ def _unescaped(text: str) -> str:
     return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _without_chunking(body: bytes) -> bytes:
-    """Some crawlers undo the chunks but keep the header. Such a body is returned as it is."""
-    chunks, place = [], 0
+def _without_chunking(body: bytes, compressed: bool) -> tuple[bytes, bool]:
+    """The chunks joined, and whether none is missing.
+
+    Some crawlers undo the chunks but keep the header. Such a body is returned as it is.
+    """
+    chunks, place, framed = [], 0, compressed
     while place < len(body) and (size := CHUNK_SIZE.match(body, place)):
         place = size.end() + int(size[1], 16)
         if place == size.end():
-            return b"".join(chunks)
+            return b"".join(chunks), True
         chunks.append(body[size.end() : place])
-    return body
+        # A line of plain text can look like a size, so it takes a chunk that ends as announced.
+        framed |= body[place : place + 2] == b"\r\n"
+    if framed and EXACT_CHUNK_SIZE.match(body) and b"\n" not in body[place + 2 :]:
+        return b"".join(chunks), False
+    return body, True
 
 
-def _inflated(body: bytes) -> bytes | None:
-    """Undo gzip, zlib or raw deflate."""
+def _inflated(body: bytes, coding: str) -> tuple[bytes, bool]:
+    """What gzip, zlib or raw deflate yields, and whether it came to its end."""
     for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        inflater = zlib.decompressobj(window)
+        content, rest = bytearray(), body
         try:
-            content = inflater.decompress(body, LARGEST_BODY_BYTES)
+            while True:
+                inflater = zlib.decompressobj(window)
+                content += inflater.decompress(rest, LARGEST_BODY_BYTES + 1 - len(content))
+                rest = inflater.unused_data
+                if len(content) > LARGEST_BODY_BYTES or not rest.startswith(GZIP_MAGIC):
+                    break
         except zlib.error:
+            if content:
+                return content, False
             continue
-        return content if inflater.eof else None
-    return None
+        # Raw deflate has no signature, and much that is none would pass for its start.
+        if inflater.eof or window > 0 or coding == "deflate":
+            return content, inflater.eof
+    return b"", False
+
+
+def _unpacked(body: bytes, coding: str) -> tuple[bytes, bool]:
+    """What Brotli or Zstandard yields, and whether it came to its end."""
+    content = bytearray()
+    # A read that meets a break loses its bytes, so that stretch is read again in smaller steps.
+    for step in (2**16, 2**8, 1):
+        with pa.CompressedInputStream(pa.BufferReader(body), ARROW_CODECS[coding]) as stream:
+            try:
+                stream.read(len(content))
+                while len(content) <= LARGEST_BODY_BYTES and (part := stream.read(step)):
+                    content += part
+            except OSError:
+                continue
+        return content, True
+    return content, False

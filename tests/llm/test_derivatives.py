@@ -7,12 +7,13 @@ import json
 import zlib
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from stormsieve.errors import MissingInputError
-from stormsieve.llm import warc
+from stormsieve.llm import warc, web_pages
 from stormsieve.llm.derivatives import build_derivatives, derive_records, describe_derivatives
 from stormsieve.llm.warc import RECORDS, Record, read_warc, write_warc
 from stormsieve.llm.web_pages import BLOCK_TAGS, Page, Response
@@ -21,6 +22,13 @@ from tests.llm.corpus import LONG_TEXT, read_rows
 from tests.support import assert_rows
 
 HTML = b"<title>A &amp; B</title><p>One <a HREF='/x?a=1&amp;b'>two</a><script>'</p>'</script><br>3"
+COMPRESSORS = {
+    b"gzip": gzip.compress,
+    b"deflate": lambda body: zlib.compress(body, wbits=-zlib.MAX_WBITS),
+    b"br": lambda body: pa.compress(body, "brotli", asbytes=True),
+    b"zstd": lambda body: pa.compress(body, "zstd", asbytes=True),
+    b"gzip, br": lambda body: pa.compress(gzip.compress(body), "brotli", asbytes=True),
+}
 
 
 class VisibleText(HTMLParser):
@@ -165,6 +173,55 @@ def test_payload_codings(body, field, content):
     assert Response.parse(http(body, field)).content() == content
 
 
+@pytest.mark.parametrize("coding", COMPRESSORS)
+def test_compressed_bodies_are_read_as_far_as_they_go(coding, monkeypatch):
+    def decoded(body):
+        return Response.parse(http(body, b"Content-Encoding: " + coding)).decoded()
+
+    packed = COMPRESSORS[coding](LONG_TEXT.encode())
+    half = decoded(packed[: len(packed) // 2])
+    assert LONG_TEXT.startswith(half.text) and len(half.text) > len(LONG_TEXT) / 3
+    assert half.problem == "body breaks off before its end"
+    monkeypatch.setattr(web_pages, "LARGEST_BODY_BYTES", len(LONG_TEXT))
+    assert decoded(packed) == web_pages.Decoded(LONG_TEXT)
+    monkeypatch.setattr(web_pages, "LARGEST_BODY_BYTES", len(LONG_TEXT) - 1)
+    assert decoded(packed).text is None
+
+
+def test_cut_chunks_and_further_gzip_members_are_read():
+    chunked, zipped = b"Transfer-Encoding: chunked", b"Content-Encoding: gzip"
+    packed = gzip.compress(b"ab") + gzip.compress(b"cd")
+    cut = b"%x\r\n%b" % (len(packed), packed[:-8])
+    assert Response.parse(http(cut, chunked, zipped)).content() == "abcd"
+    assert Response.parse(http(b"2\r\nab\r\n9\r\ncd", chunked)).content() == "abcd"
+    assert Response.parse(http(b"2020\r\na year", chunked)).content() == "2020\r\na year"
+
+
+def test_metadata_says_why_a_conversion_is_missing_or_incomplete(spark):
+    zipped = (b"Content-Type: text/html", b"Content-Encoding: gzip")
+    blocks = [
+        http(gzip.compress(HTML), *zipped),
+        http(gzip.compress(HTML)[:-8], *zipped),
+        http(b"Some text", *zipped),
+        http(gzip.compress(bytes(2**20)) * 257, *zipped),
+        http(b"\x89PNG", b"Content-Type: image/png"),
+        b"no HTTP",
+    ]
+    records = literal_table(spark, [response(*block) for block in enumerate(blocks)], RECORDS)
+    rows = describe_derivatives(derive_records(records)).orderBy("refers_to").collect()
+    assert [row.content for row in rows if row.warc_type == "conversion"] == ["One two\n3"] * 2
+    whole, cut, *skipped = (json.loads(row.content) for row in rows if row.warc_type == "metadata")
+    assert not {"conversion_incomplete", "conversion_skipped"} & set(whole)
+    assert (cut["title"], cut["links"]) == (whole["title"], whole["links"])
+    assert cut["conversion_incomplete"] == "body breaks off before its end"
+    assert [metadata["conversion_skipped"] for metadata in skipped] == [
+        "body cannot be decoded as gzip",
+        "body inflates beyond 268435456 bytes",
+        "media type is neither HTML nor plain text",
+        "block is not an HTTP response",
+    ]
+
+
 def test_page_text_matches_the_standard_parser(sample_source):
     pages = [html for (html,) in read_rows(sample_source, "pages", "html")]
     for html in [*pages, "a < b <!-- <p> --> <i title='>'>c</i>d&nbsp;e<p>", ""]:
