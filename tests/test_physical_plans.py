@@ -1,12 +1,17 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from stormsieve.operators.sizing import BROADCAST_BYTES_SETTING, ROWS_PER_PARTITION_SETTING
 from stormsieve.plans.reports import all_reports
-from tests.support import plan_of
+from stormsieve.plans.retail.tables import RetailTables
+from stormsieve.session import setting
+from tests.support import assert_same_rows, plan_of, write_source
 
 REPORTS = all_reports()
 
@@ -113,3 +118,38 @@ def test_training_medians_shuffle_no_measures_per_sale(plans_of, tiny_limits):
 @pytest.mark.parametrize("name", ["predict_linear", "predict_tree", "forward_validation_r2"])
 def test_the_sales_are_sampled_for_hot_keys_once(plans_of, tiny_limits, name):
     assert sum(") Sample" in plan for plan in plans_of(name)) == 1
+
+
+def broadcasts_days(plans: list[str]) -> bool:
+    return bool(re.search(r"\) BroadcastExchange\nInput .*cal_date#", "".join(plans)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "factor_levels",
+    ],
+)
+def test_weather_that_is_small_only_as_a_file_is_not_broadcast(spark, plans_of, name):
+    with setting(spark, BROADCAST_BYTES_SETTING, "1000"):
+        assert not broadcasts_days(plans_of(name))
+
+
+def test_the_weather_join_takes_more_partitions_for_more_sales(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(400)]
+    source = write_source(
+        tmp_path,
+        daily_units=[(day, 1, item, 3) for day in days for item in range(5)],
+        store_stations=[(1, 1)],
+        station_weather=[(1, day) for day in days],
+    )
+    expected = RetailTables.read(spark, source).joined().toArrow()
+    each = len(expected) // 20
+    with (
+        setting(spark, BROADCAST_BYTES_SETTING, "1000"),
+        setting(spark, ROWS_PER_PARTITION_SETTING, str(each)),
+    ):
+        joined = RetailTables.read(spark, source).joined()
+        assert_same_rows(joined, expected)
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 3 * each
