@@ -130,7 +130,7 @@ def labelled_examples(docs: DataFrame, sample_bytes: int = 64 * 2**20) -> DataFr
 
     def label(column: pa.Array, in_sample: pa.Array) -> Values:
         batch = Texts.of(column)
-        matches = _pattern_spans(batch)
+        matches, _ = _pattern_spans(batch)
         spans = [(start, end, KINDS[kind]) for start, kind, end, _ in matches]
         others = _candidates(batch, matches, in_sample.to_numpy(zero_copy_only=False))
         spans += [(start, end, ORDINARY) for start, end in others]
@@ -144,18 +144,21 @@ def labelled_examples(docs: DataFrame, sample_bytes: int = 64 * 2**20) -> DataFr
     return labelled.select(F.inline("found"))
 
 
-def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = MIN_BITS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, formats: Formats, min_bits: float = MIN_BITS, whole_matches: bool = False
+) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each find, ordered by start and then kind.
 
-    Places count code points, and the end is exclusive. An `assign` span is the value alone. Finds
-    of different kinds may overlap. A candidate becomes a `learned` span, with its evidence as
-    `bits`, if that is at least `min_bits` and no pattern covers it. Null and empty texts have no
-    secrets. Every row is kept with its other columns.
+    Places count code points, and the end is exclusive. An `assign` span is the value alone, or with
+    `whole_matches` begins at its keyword. Finds of different kinds may overlap. A candidate becomes
+    a `learned` span, with its evidence as `bits`, if that is at least `min_bits` and no secret that
+    a pattern found covers it. Null and empty texts have no secrets. Every row is kept with its
+    other columns.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(formats)
 
     def scan(column: pa.Array) -> Values:
-        return [_secrets(Texts.of(column), shipped.value, min_bits)]
+        return [_secrets(Texts.of(column), shipped.value, min_bits, whole_matches)]
 
     return with_computed(docs, scan, SECRETS, whole_text())
 
@@ -177,12 +180,16 @@ def redact_secrets(
     return restored(with_computed(set_aside(docs), redact, "edited string", whole_text()))
 
 
-def _secrets(texts: Texts, formats: Formats, min_bits: float) -> list[list[tuple]]:
+def _secrets(
+    texts: Texts, formats: Formats, min_bits: float, whole_matches: bool = False
+) -> list[list[tuple]]:
     """For each text, the elements of `SECRETS`."""
-    spans = _pattern_spans(texts)
+    spans, assignments = _pattern_spans(texts)
     for start, end in _candidates(texts, spans):
         if (bits := formats.evidence(texts.raw[start:end])) >= min_bits:
             spans.append((start, KINDS.index(LEARNED), end, bits))
+    if whole_matches:
+        spans = [assignments.get(span, span) for span in spans]
     spans.sort()
     places = np.array([(start, end) for start, _, end, _ in spans], np.int64).reshape(-1, 2)
     offsets = np.searchsorted(places[:, 0], texts.offsets)
@@ -192,19 +199,23 @@ def _secrets(texts: Texts, formats: Formats, min_bits: float) -> list[list[tuple
     return [found[first:stop] for first, stop in pairwise(offsets)]
 
 
-def _pattern_spans(texts: Texts) -> list[Span]:
-    """The leftmost matches of each pattern that do not overlap, in bytes of the batch, in order."""
+def _pattern_spans(texts: Texts) -> tuple[list[Span], dict[Span, Span]]:
+    """The secrets in each pattern's leftmost matches that do not overlap, in bytes of the batch.
+
+    They come in order, and with them the whole match of each assigned value.
+    """
     assign, access, hexadecimal = range(len(PATTERN_KINDS))
     runs = _long_runs(texts, HEX_DIGITS, SHORTEST_HEX)
     spans = [(start, hexadecimal, end, None) for start, end in runs]
-    lowered = texts.raw.lower()
+    lowered, assignments = texts.raw.lower(), {}
     for bounds in pairwise(texts.offsets.tolist()):
         for match in ASSIGNMENT.finditer(lowered, *bounds):
             if len(match[1]) >= SHORTEST_VALUE:
-                spans.append((match.start(1), assign, match.end(1), None))
+                value = match.start(1), assign, match.end(1), None
+                assignments[value] = match.start(), assign, match.end(), None
         for match in ACCESS_KEY.finditer(texts.raw, *bounds):
             spans.append((match.start(), access, match.end(), None))
-    return sorted(spans)
+    return sorted([*spans, *assignments]), assignments
 
 
 def _candidates(
