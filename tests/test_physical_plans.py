@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stormsieve.operators.sizing import BROADCAST_BYTES_SETTING, ROWS_PER_PARTITION_SETTING
 from stormsieve.plans.reports import all_reports
+from stormsieve.plans.retail.forecast import forecast_demand, save_demand_models
 from stormsieve.plans.retail.tables import RetailTables
 from stormsieve.session import setting
 from tests.support import assert_same_rows, plan_of, write_source
@@ -153,3 +154,19 @@ def test_the_weather_join_takes_more_partitions_for_more_sales(spark, tmp_path):
         assert_same_rows(joined, expected)
         per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 3 * each
+
+
+def test_forecasts_are_written_without_being_shuffled(spark, odd_source, tmp_path, monkeypatch):
+    save_demand_models(spark, odd_source, str(tmp_path))
+    expected = forecast_demand(spark, str(tmp_path), odd_source)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_same_rows(forecast_demand(spark, str(tmp_path), odd_source), expected)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any("item_nbr#" in each and "cal_date#" in each for each in shuffled)
