@@ -170,3 +170,9 @@ def test_forecasts_are_written_without_being_shuffled(spark, odd_source, tmp_pat
         assert_same_rows(forecast_demand(spark, str(tmp_path), odd_source), expected)
     shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
     assert shuffled and not any("item_nbr#" in each and "cal_date#" in each for each in shuffled)
+
+
+def test_quantile_estimates_broadcast_no_large_weather(spark, odd_source, plans_of):
+    with setting(spark, BROADCAST_BYTES_SETTING, "1000"):
+        weighted = RetailTables.read(spark, odd_source).cleaned(["tavg"]).weighted_reports()
+        assert not broadcasts_days([plan_of(weighted), *plans_of("approx_profile_quantiles")])
