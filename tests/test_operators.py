@@ -12,11 +12,16 @@ from stormsieve.operators.imputation import fill_missing, medians
 from stormsieve.operators.joins import GROUP_ROWS, join_evenly, join_summary, not_yet_stored
 from stormsieve.operators.ordered import running_totals, with_rank
 from stormsieve.operators.quantiles import box_plots, column_counts, quantiles
-from stormsieve.operators.sizing import collect_at_most
+from stormsieve.operators.sizing import (
+    BROADCAST_BYTES_SETTING,
+    ROWS_PER_PARTITION_SETTING,
+    collect_at_most,
+)
 from stormsieve.operators.sketches import estimated_quantiles, heavy_keys
+from stormsieve.session import setting
 from stormsieve.sources.tables import literal_table
 from tests.brute_force import Line, Tree
-from tests.support import assert_rows, assert_same_rows
+from tests.support import assert_rows, assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -108,6 +113,19 @@ def test_hot_keys_with_and_without_partners_join_as_usual(spark, any_limits, how
     assert_same_rows(join_evenly(rows, other, ["key"], how=how), rows.join(other, "key", how))
 
 
+def test_only_the_rows_of_rare_groups_are_shuffled_to_a_large_summary(spark):
+    key = F.when(F.col("id") < 500, F.col("id")).when(F.col("id") > 600, F.col("id") % 3)
+    rows = spark.range(30_000).withColumn("key", key)
+    summary = rows.groupBy("key").agg(F.count("*").alias(GROUP_ROWS), F.max("id").alias("last"))
+    with (
+        setting(spark, BROADCAST_BYTES_SETTING, "1000"),
+        setting(spark, ROWS_PER_PARTITION_SETTING, "1000"),
+    ):
+        joined = join_summary(rows, summary, ["key"])
+    assert_same_rows(joined, rows.join(summary.drop(GROUP_ROWS), "key"))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(joined)
+
+
 def test_rows_not_yet_stored(spark, any_limits):
     assert_rows(not_yet_stored(spark.range(97, 102), spark.range(100), ["id"]), [(100,), (101,)])
 
