@@ -176,3 +176,8 @@ def test_quantile_estimates_broadcast_no_large_weather(spark, odd_source, plans_
     with setting(spark, BROADCAST_BYTES_SETTING, "1000"):
         weighted = RetailTables.read(spark, odd_source).cleaned(["tavg"]).weighted_reports()
         assert not broadcasts_days([plan_of(weighted), *plans_of("approx_profile_quantiles")])
+
+
+def test_store_models_shuffle_rows_and_not_their_wider_moments(plans_of):
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plans_of("ols_by_store_item")[-1])
+    assert shuffled and not any("xAvg#" in columns for columns in shuffled)
