@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stormsieve.functions.weather import MEASURES, day_type
 from stormsieve.operators import linear, trees
 from stormsieve.operators.imputation import fill_missing, medians
-from stormsieve.operators.joins import join_evenly
+from stormsieve.operators.joins import join_stored
 from stormsieve.operators.quantiles import column_counts
 from stormsieve.operators.splits import (
     PLAIN_SEED,
@@ -75,7 +75,7 @@ class SplitSales:
 
         The rain flag is set here, so that a filled-in precipitation never makes a day rainy.
         """
-        rows = join_evenly(self._sales, self._reports, REPORT)
+        rows = join_stored(self._sales, self._reports, REPORT)
         return with_features(rows).select(*MODEL_COLUMNS, *MEASURES)
 
 

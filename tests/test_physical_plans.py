@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stormsieve.operators.sizing import BROADCAST_BYTES_SETTING, ROWS_PER_PARTITION_SETTING
 from stormsieve.plans.reports import all_reports
 from stormsieve.plans.retail.forecast import forecast_demand, save_demand_models
+from stormsieve.plans.retail.study import SplitSales
 from stormsieve.plans.retail.tables import RetailTables
 from stormsieve.session import setting
 from tests.support import assert_same_rows, plan_of, write_source
@@ -181,3 +182,13 @@ def test_quantile_estimates_broadcast_no_large_weather(spark, odd_source, plans_
 def test_store_models_shuffle_rows_and_not_their_wider_moments(plans_of):
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plans_of("ols_by_store_item")[-1])
     assert shuffled and not any("xAvg#" in columns for columns in shuffled)
+
+
+def test_split_sales_meet_their_measures_in_partitions_of_bounded_size(spark, odd_source):
+    with (
+        setting(spark, BROADCAST_BYTES_SETTING, "1000"),
+        setting(spark, ROWS_PER_PARTITION_SETTING, "200"),
+    ):
+        rows = SplitSales(RetailTables.read(spark, odd_source)).rows()
+    assert not broadcasts_days([plan_of(rows)])
+    assert rows.rdd.getNumPartitions() >= rows.count() / 200
