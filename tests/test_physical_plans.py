@@ -13,6 +13,8 @@ from stormsieve.plans.retail.forecast import forecast_demand, save_demand_models
 from stormsieve.plans.retail.study import SplitSales
 from stormsieve.plans.retail.tables import RetailTables
 from stormsieve.session import setting
+from stormsieve.sources.tables import stream_table
+from stormsieve.streaming.retail import maintain_item_days
 from tests.support import assert_same_rows, plan_of, write_source
 
 REPORTS = all_reports()
@@ -193,3 +195,14 @@ def test_split_sales_meet_their_measures_in_partitions_of_bounded_size(spark, od
         rows = SplitSales(RetailTables.read(spark, odd_source)).rows()
     assert not broadcasts_days([plan_of(rows)])
     assert rows.rdd.getNumPartitions() >= rows.count() / 200
+
+
+def test_a_sales_stream_broadcasts_no_large_weather(spark, odd_source, tmp_path, plans_of):
+    tables, inbox = RetailTables.read(spark, odd_source), str(tmp_path / "inbox")
+    tables.sales.write.parquet(inbox)
+    sales = stream_table(spark, inbox, "daily_units")
+    with setting(spark, BROADCAST_BYTES_SETTING, "1000"):
+        streamed = RetailTables(sales, tables.stations, tables.weather)
+        maintain_item_days(streamed, str(tmp_path / "job")).awaitTermination()
+    *of_stream, _ = plans_of("clean_weather")
+    assert any("tavg#" in plan for plan in of_stream) and not broadcasts_days(of_stream)
