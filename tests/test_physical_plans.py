@@ -132,6 +132,7 @@ def broadcasts_days(plans: list[str]) -> bool:
     "name",
     [
         "factor_levels",
+        "mean_by_season",
         "boxplot_stats",
         "daily_sales_temperature",
         "mean_by_rain",
