@@ -15,6 +15,7 @@ from stormsieve.operators import linear, trees
 from stormsieve.operators.imputation import fill_missing, medians
 from stormsieve.operators.joins import join_stored
 from stormsieve.operators.quantiles import column_counts
+from stormsieve.operators.sizing import shuffles_sized_for
 from stormsieve.operators.splits import (
     PLAIN_SEED,
     TRAIN,
@@ -60,15 +61,20 @@ class SplitSales:
 
     def __init__(self, tables: RetailTables, seed: int = PLAIN_SEED) -> None:
         hashed = tables.cleaned().reporting(content_hash(MEASURES).alias("report_hash"), *MEASURES)
-        self._reports = stored(hashed.weather.groupBy(*REPORT, *MEASURES).count())
-        copies = self._reports.select(*REPORT, F.explode(F.sequence(F.lit(1), "count")))
-        joined = replace(tables, weather=copies.select(REPORT)).joined()
-        self._sales = split_exact(joined.select(*JOINED_SALE, "report_hash"), seed)
+        self._n_rows = tables.sales.count() + tables.weather.count()
+        with shuffles_sized_for(tables.sales.sparkSession, self._n_rows):
+            self._reports = stored(hashed.weather.groupBy(*REPORT, *MEASURES).count())
+            copies = self._reports.select(*REPORT, F.explode(F.sequence(F.lit(1), "count")))
+            joined = replace(tables, weather=copies.select(REPORT)).joined()
+            self._sales = split_exact(joined.select(*JOINED_SALE, "report_hash"), seed)
 
     def training_medians(self) -> dict[str, float | None]:
         """Each measure's median over the train rows, so that held-out rows influence no fill."""
         uses = self._sales.where(in_split(TRAIN)).groupBy(REPORT).agg(F.count("*").alias("n_train"))
-        return medians(self._reports.join(uses, REPORT), MEASURES, weight="n_train")
+        # Reports compress so well that the planner would broadcast far too many of them.
+        used = self._reports.join(uses.hint("merge"), REPORT)
+        with shuffles_sized_for(used.sparkSession, self._n_rows):
+            return medians(used, MEASURES, weight="n_train")
 
     def rows(self) -> DataFrame:
         """The sales with their features and cleaned measures. Gaps are not yet filled.

@@ -202,6 +202,29 @@ def test_split_sales_meet_their_measures_in_partitions_of_bounded_size(spark, od
     assert rows.rdd.getNumPartitions() >= rows.count() / 200
 
 
+def test_sales_are_split_in_more_partitions_even_if_their_weather_is_small(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(20)]
+    source = write_source(
+        tmp_path,
+        daily_units=[(day, 1, item, 3) for day in days for item in range(100)],
+        store_stations=[(1, 1)],
+        station_weather=[(1, day) for day in days],
+    )
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, ROWS_PER_PARTITION_SETTING, "100"),
+    ):
+        split = SplitSales(RetailTables.read(spark, source))._sales
+    per_task = [n for _, n in split.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_training_medians_broadcast_no_large_weather(spark, plans_of):
+    with setting(spark, BROADCAST_BYTES_SETTING, "1000"):
+        assert not broadcasts_days(plans_of("learned_medians"))
+
+
 def test_a_sales_stream_broadcasts_no_large_weather(spark, odd_source, tmp_path, plans_of):
     tables, inbox = RetailTables.read(spark, odd_source), str(tmp_path / "inbox")
     tables.sales.write.parquet(inbox)
