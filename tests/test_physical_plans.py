@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from stormsieve.operators.sizing import BROADCAST_BYTES_SETTING, ROWS_PER_PARTITION_SETTING
+from stormsieve.operators.sizing import (
+    BROADCAST_BYTES_SETTING,
+    ROWS_PER_PARTITION_SETTING,
+    partitions_for,
+)
 from stormsieve.plans.reports import all_reports
 from stormsieve.plans.retail.forecast import forecast_demand, save_demand_models
 from stormsieve.plans.retail.study import SplitSales
@@ -165,6 +169,11 @@ def test_the_weather_join_takes_more_partitions_for_more_sales(spark, tmp_path):
     assert max(per_task) < 3 * each
 
 
+def test_partitions_stretch_up_to_threefold_to_keep_a_shuffle_unbuffered(spark):
+    millions = [160, 400, 880, 1200, 1600]
+    assert [partitions_for(spark, n * 10**6) for n in millions] == [80, 200, 200, 200, 800]
+
+
 def test_forecasts_are_written_without_being_shuffled(spark, odd_source, tmp_path, monkeypatch):
     save_demand_models(spark, odd_source, str(tmp_path))
     expected = forecast_demand(spark, str(tmp_path), odd_source)
