@@ -77,7 +77,7 @@ class Classifier:
 
     def score(self, records: DataFrame, by_name: bool = False) -> DataFrame:
         """Replace each record by its footprint and its `probability` of being malware."""
-        vectors = self.vocabulary.with_vectors(records, by_name)
+        vectors = self.vocabulary.with_vectors(records, by_name, batched=True)
         return with_probability(vectors, self.trees).drop("features")
 
 

@@ -36,9 +36,9 @@ class Experiment:
 
     def __init__(self, spark: SparkSession, source: str, settings: Boosting, named: bool) -> None:
         dictionary = read_table(spark, source, "feature_dictionary") if named else None
-        self.samples = with_split(read_samples(spark, source))
+        self.samples = with_split(read_samples(spark, source, batched=True))
         vocabulary = vocabulary_of(self.samples, dictionary)
-        self.vectors = vocabulary.with_vectors(self.samples)
+        self.vectors = vocabulary.with_vectors(self.samples, batched=True)
         self.trees = fit_boosted(self.vectors.where(in_split(TRAIN)), settings)
         self.classifier = Classifier(self.trees, vocabulary)
 

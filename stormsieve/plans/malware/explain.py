@@ -28,7 +28,8 @@ def explain_verdicts(
 
     delivered = read_declared(spark, payloads, "scoring_payloads").select("payload_id", "calls")
     records = parse_payloads(delivered.dropDuplicates(["payload_id"]))
-    scored = with_probability(vocabulary.with_vectors(records, by_name=True), classifier.trees)
+    vectors = vocabulary.with_vectors(records, by_name=True, batched=True)
+    scored = with_probability(vectors, classifier.trees)
     explanation = F.inline(F.array(explainer.explain(F.col("features"))))
     reasons = (
         scored.select("payload_id", "probability", explanation)

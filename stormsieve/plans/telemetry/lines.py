@@ -10,13 +10,17 @@ have, so the lines are parsed by column expressions:
 """
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stormsieve.errors import MalformedLineError
 from stormsieve.functions.numeric import flag
 from stormsieve.functions.sparse import entries, footprint, last_entries
+from stormsieve.functions.sparse_batches import parse_batch
 from stormsieve.functions.text import to_number, trim
 from stormsieve.operators.ordered import running_totals
 from stormsieve.operators.sizing import spread
@@ -32,6 +36,7 @@ SHORT_NUMBER = r"[+-]?(?:\d{1,15}(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d\d?)?"
 PLAIN_LINE = rf"^[ \t]*+{SHORT_NUMBER}(?: [^ :]*(?::{SHORT_NUMBER}(?::[^ ]*)?)?)*+[\t\r]*\z"
 TOKEN_INDEX = r" ([^ :]*):"
 TOKEN_VALUE = r":([^ :]*)[^ ]*"
+RECORD_SCHEMA = "label int, apis array<string>, counts array<double>"
 IDS_PER_WORD = 64
 
 
@@ -71,8 +76,15 @@ def risk_label(threshold: float = RISK_THRESHOLD) -> Column:
     return flag(F.nanvl(risk, F.lit(None)) >= threshold)
 
 
-def parse_lines(lines: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
-    """The well-formed lines as records with a `label`. Other columns than `raw_line` stay."""
+def parse_lines(
+    lines: DataFrame, threshold: float = RISK_THRESHOLD, batched: bool = False
+) -> DataFrame:
+    """The well-formed lines as records with a `label`. Other columns than `raw_line` stay.
+
+    `batched` gives the same records faster, but takes Python workers and prunes no columns.
+    """
+    if batched:
+        return _parse_in_batches(spread(lines), threshold)
     kept = [*lines.drop("raw_line").columns, "label"]
     indices = F.regexp_extract_all("raw_line", F.lit(TOKEN_INDEX))
     values = F.regexp_extract_all("raw_line", F.lit(TOKEN_VALUE)).try_cast("array<double>")
@@ -93,9 +105,17 @@ def parse_lines(lines: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFram
     )
 
 
-def read_parsed(spark: SparkSession, source: str) -> DataFrame:
+def _parse_in_batches(lines: DataFrame, threshold: float) -> DataFrame:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (parse_batch(batch, threshold) for batch in batches)
+
+    schema = StructType([*lines.drop("raw_line").schema, *StructType.fromDDL(RECORD_SCHEMA)])
+    return lines.withColumn("raw_line", F.make_valid_utf8("raw_line")).mapInArrow(parse, schema)
+
+
+def read_parsed(spark: SparkSession, source: str, batched: bool = False) -> DataFrame:
     """The well-formed lines of the table `log_lines`, as records."""
-    return parse_lines(read_table(spark, source, "log_lines"))
+    return parse_lines(read_table(spark, source, "log_lines"), batched=batched)
 
 
 def each_feature(records: DataFrame, *kept: str) -> DataFrame:

@@ -50,9 +50,10 @@ def distinct_samples(records: DataFrame, *aggregates: Column) -> DataFrame:
     return with_fingerprint(records).groupBy(SAMPLE_KEY).agg(*one_record(), *aggregates)
 
 
-def read_samples(spark: SparkSession, source: str) -> DataFrame:
+def read_samples(spark: SparkSession, source: str, batched: bool = False) -> DataFrame:
     """The samples of the table `log_lines`. A sample's `sample_id` is its lowest line id."""
-    return distinct_samples(read_parsed(spark, source), F.min("line_id").alias("sample_id"))
+    records = read_parsed(spark, source, batched)
+    return distinct_samples(records, F.min("line_id").alias("sample_id"))
 
 
 def with_split(samples: DataFrame, seed: int = STRATIFIED_SEED) -> DataFrame:

@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from stormsieve.errors import TooLargeError
 from stormsieve.functions.sparse import FOOTPRINT, entries, footprint, lookup_in, to_vector
+from stormsieve.functions.sparse_batches import lay_out
 from stormsieve.operators.joins import join_evenly
 from stormsieve.operators.ordered import with_rank
 from stormsieve.operators.sizing import MAX_COLUMNS_SETTING, fits_broadcast, max_columns
@@ -95,11 +99,16 @@ class Vocabulary:
             headers.append(name)
         return headers
 
-    def with_vectors(self, records: DataFrame, by_name: bool = False) -> DataFrame:
+    def with_vectors(
+        self, records: DataFrame, by_name: bool = False, batched: bool = False
+    ) -> DataFrame:
         """Replace each record by its footprint and its sparse input vector, `features`.
 
         Unknown APIs count for nothing. By name, all features that share a name take its value.
+        `batched` gives the same rows faster, but takes Python workers.
         """
+        if batched:
+            return _vectors_in_batches(records, self._slots_by_api(by_name), len(self.indices))
         return _as_vectors(self._align(records, by_name), len(self.indices))
 
     def widen(
@@ -127,11 +136,14 @@ class Vocabulary:
             .toDF(*before, *self.headers([*before, *after]), *after)
         )
 
-    def _align(self, records: DataFrame, by_name: bool) -> DataFrame:
+    def _slots_by_api(self, by_name: bool) -> dict[str, list[int]]:
         slots_by_api = defaultdict(list)
         for slot, api in enumerate(self.names if by_name else self.indices):
             slots_by_api[api].append(slot)
-        slots_of = lookup_in(slots_by_api, "array<int>")
+        return slots_by_api
+
+    def _align(self, records: DataFrame, by_name: bool) -> DataFrame:
+        slots_of = lookup_in(self._slots_by_api(by_name), "array<int>")
 
         def place(api: Column, count: Column) -> Column:
             return F.transform(slots_of(api), lambda slot: _in_slot(slot, count))
@@ -160,8 +172,10 @@ class TableVocabulary:
         """The length of an input vector."""
         return self.width + len(FOOTPRINT)
 
-    def with_vectors(self, records: DataFrame, by_name: bool = False) -> DataFrame:
-        """As `Vocabulary.with_vectors`: each record's entries are joined and gathered again."""
+    def with_vectors(
+        self, records: DataFrame, by_name: bool = False, batched: bool = False
+    ) -> DataFrame:
+        """As `Vocabulary.with_vectors`. Batched or not, entries are joined and gathered again."""
         numbered = stored(records.withColumn("_record", F.monotonically_increasing_id()))
         api = F.col("feature_name" if by_name else "feature_index").alias("feature_index")
         listed, slots = each_feature(numbered, "_record"), self.slots.select(api, "slot")
@@ -238,3 +252,18 @@ def _as_vectors(aligned: DataFrame, width: int) -> DataFrame:
     values = F.concat("counts", F.array(*FOOTPRINT))
     vectors = aligned.withColumn("features", to_vector(slots, values, n_inputs))
     return vectors.drop("slots", "counts")
+
+
+def _vectors_in_batches(
+    records: DataFrame, slots_by_api: dict[str, list[int]], width: int
+) -> DataFrame:
+    known = pa.array(list(slots_by_api), pa.string())
+    their_slots = pa.array(list(slots_by_api.values()), pa.list_(pa.int32()))
+
+    def as_inputs(apis: pa.Array, counts: pa.Array) -> pa.Array:
+        return lay_out(apis, counts, known, their_slots, width)
+
+    fields = map(StructField, (*FOOTPRINT, "features"), (DoubleType(), LongType(), VectorUDT()))
+    inputs = F.arrow_udf(as_inputs, StructType(list(fields)))("apis", "counts")
+    laid_out = records.withColumn("_inputs", inputs).select("*", "_inputs.*")
+    return laid_out.drop("apis", "counts", "_inputs")
